@@ -1,0 +1,48 @@
+"""NumPy on batches of a tall dense matrix ``(i, vals)``, inside Spark's tasks.
+
+The task functions are closures over NumPy and Arrow alone, so executors do not need this package.
+"""
+
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+# Above this many triangular factors, they are merged in a stage of their own before being fetched.
+FACTORS_FETCHED = 256
+
+
+def map_rows(dense: DataFrame, rule: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """Replace ``vals`` by ``rule``, which maps a 2-D array of rows to as many new rows."""
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            rows = rule(batch["vals"].flatten().to_numpy().reshape(len(batch), -1))
+            offsets = np.arange(len(batch) + 1, dtype=np.int32) * rows.shape[1]
+            yield pa.record_batch({"i": batch["i"], "vals": pa.ListArray.from_arrays(offsets, rows.ravel())})
+
+    return dense.select("i", "vals").mapInArrow(apply, "i bigint, vals array<double>")
+
+
+def singular_directions(dense: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The singular values, descending, and the right singular vectors as columns.
+
+    Each task reduces its rows to the triangle of their QR decomposition, which has the same
+    singular values (tall-skinny QR). Unlike a Gram matrix, that does not square the condition
+    number, so weak directions survive beside a very strong one.
+    """
+
+    def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        triangle = np.zeros((width, width))
+        for batch in batches:
+            rows = batch["vals"].flatten().to_numpy().reshape(-1, width)
+            triangle = np.linalg.qr(np.vstack([triangle, rows]), mode="r")
+        yield pa.record_batch({"vals": [triangle.ravel()]})
+
+    triangles = dense.select("vals").mapInArrow(reduce, "vals array<double>")
+    if dense.rdd.getNumPartitions() > FACTORS_FETCHED:
+        triangles = triangles.repartition(FACTORS_FETCHED).mapInArrow(reduce, "vals array<double>")
+    stacked = np.array([[0.0] * width**2, *(row.vals for row in triangles.collect())])
+    _, values, directions = np.linalg.svd(stacked.reshape(-1, width), full_matrices=False)
+    return values, directions.T
