@@ -29,7 +29,7 @@ def weak_components(cells: DataFrame) -> DataFrame:
     edges = materialize(links(cells))
     labelled = nodes_of(cells).selectExpr("i", "i as label")
     for phase in itertools.count():
-        starts = nodes_of(edges).select(F.lit(0).alias("search"), "i", _priority(phase).alias("value"))
+        starts = nodes_of(edges).withColumn("value", _priority(phase))
         lowest, settled = relax(
             both_ways(edges).withColumn("v", F.lit(0)), starts, SWEEPS_PER_CONTRACTION, Iterates()
         )
@@ -71,7 +71,7 @@ def _lowest_priorities(edges: DataFrame, phase: int) -> DataFrame:
     """Search both directions at once, the reversed graph on mirrored nodes ``~i`` below zero."""
     doubled = edges.selectExpr("stack(2, i, j, ~j, ~i) as (i, j)", "0L as v")
     starts = nodes_of(edges).withColumn("value", _priority(phase))
-    lowest = settle(doubled, starts.selectExpr("0 as search", "explode(array(i, ~i)) as i", "value"))
+    lowest = settle(doubled, starts.selectExpr("explode(array(i, ~i)) as i", "value"))
     halves = lowest.selectExpr("greatest(i, ~i) as i", "i < 0 as mirrored", "value")
     return halves.groupBy("i").agg(
         F.struct(

@@ -1,43 +1,51 @@
 """Routes through a graph of positive edges ``(i, j, v)``."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellweave.graph.edges import with_end_values
+from cellweave.graph.edges import nodes_of, with_end_values
 from cellweave.graph.relaxation import settle
 from cellweave.operators.terms import product_terms
-from cellweave.plans.lineage import materialize
 from cellweave.plans.ordering import top_per_group
 
 
-def most_linked(edges: DataFrame, count: int) -> DataFrame:
-    """The ``count`` nodes with the most incoming edges, as ``target``; ties to the smaller node."""
-    incoming = edges.groupBy(F.col("j").alias("target")).count()
-    return incoming.orderBy(F.desc("count"), "target").limit(count).select("target")
-
+def most_linked(edges: DataFrame, count: int) -> list[int]:
+    """The ``count`` nodes with the most incoming edges; ties go to the smaller node."""
+    incoming = edges.groupBy("j").count()
+    return [row.j for row in incoming.orderBy(F.desc("count"), "j").limit(count).collect()]
 
-def distances_to(edges: DataFrame, targets: DataFrame) -> DataFrame:
-    """``(target, node, distance)`` for every node that can reach a target, all in one search."""
-    starts = materialize(targets).selectExpr("target as search", "target as i", "0L as value")
-    return settle(edges, starts).selectExpr("search as target", "i as node", "value as distance")
 
+def hops_to(edges: DataFrame, targets: Sequence[int]) -> DataFrame:
+    """``(target, node, hops)``: the fewest edges from each node to each target that it reaches.
 
-def hops_to(edges: DataFrame, targets: DataFrame) -> DataFrame:
-    """``(target, node, hops)``: the fewest edges from each node to each target that it reaches."""
-    found = distances_to(edges.selectExpr("i", "j", "1L as v"), targets)
-    return found.selectExpr("target", "node", "int(distance) as hops")
+    The few targets are searched side by side, in one pass over the edges per hop.
+    """
+    if not targets:
+        return edges.sparkSession.createDataFrame([], "target bigint, node bigint, hops int")
+    searches = {int(target): f"to_{target}" for target in targets}
+    starts = _among(edges, targets).selectExpr(
+        "i", *(f"if(i = {target}, 0L, null) as {name}" for target, name in searches.items())
+    )
+    reached = settle(edges.selectExpr("i", "j", "1L as v"), starts)
+    results = ", ".join(f"{target}L, i, int({name})" for target, name in searches.items())
+    return reached.selectExpr(f"stack({len(searches)}, {results}) as (target, node, hops)").dropna()
 
 
-def routes_to(edges: DataFrame, targets: DataFrame) -> DataFrame:
+def routes_to(edges: DataFrame, targets: Sequence[int]) -> DataFrame:
     """``(node, distance, next_node)`` towards the nearest of the targets.
 
     ``next_node`` is the smallest successor on a cheapest path, and null at a target.
     """
-    starts = materialize(targets).selectExpr("0 as search", "target as i", "0L as value")
-    reached = settle(edges, starts)
-    on_route = with_end_values(edges, reached, "value").where("i_value = v + j_value")
+    reached = settle(edges, _among(edges, targets).selectExpr("i", "0L as distance"))
+    on_route = with_end_values(edges, reached, "distance").where("i_distance = v + j_distance")
     successors = on_route.groupBy("i").agg(F.min("j").alias("next_node"))
-    return reached.join(successors, "i", "left").selectExpr("i as node", "value as distance", "next_node")
+    return reached.join(successors, "i", "left").withColumnRenamed("i", "node")
+
+
+def _among(edges: DataFrame, nodes: Sequence[int]) -> DataFrame:
+    return nodes_of(edges).where(F.col("i").isin(*nodes))
 
 
 def link_suggestions(edges: DataFrame, count: int = 5) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cellweave.functions.indices import require_positive
 from cellweave.operators.cells import positive_cells, transpose
 from cellweave.plans.lineage import Iterates, materialize, materialize_measured
-from cellweave.plans.pinned import PinnedMatrix
+from cellweave.plans.pinned import pinned
 from cellweave.plans.skew import lookup
 
 # Scores are rescaled this often, which keeps even the largest cells from overflowing a double.
@@ -31,14 +31,13 @@ def page_ranks(cells: DataFrame, damping: float = 0.85, iterations: int = 20) ->
 
     # Whatever does not travel along an edge, by damping or from a dead end, is shared by all.
     size = max(counted["rows"], 1)
-    scores = nodes.select("i", F.lit(1 / size).alias("score"))
+    scores = nodes.select("i", F.lit(1 / size).alias("x"))
     states = Iterates()
-    with PinnedMatrix(materialize(flow)) as matrix:
+    with pinned(materialize(flow)) as (matrix,):
         for _ in range(iterations):
-            passed = matrix.meet(scores).groupBy("i").agg(F.expr("sum(v * score) as received"))
-            passed, seen = states.advance(passed, total=F.expr("coalesce(sum(received), 0)"))
-            scores = passed.select("i", (F.col("received") + (1 - seen["total"]) / size).alias("score"))
-    return scores.withColumnRenamed("i", "node")
+            passed, seen = states.advance(matrix.times_vector(scores), total=F.sum("x"))
+            scores = passed.selectExpr("i", f"x + {(1 - (seen['total'] or 0)) / size!r}D as x")
+    return scores.toDF("node", "score")
 
 
 def hubs_and_authorities(cells: DataFrame, iterations: int = 10) -> tuple[DataFrame, DataFrame]:
@@ -49,14 +48,14 @@ def hubs_and_authorities(cells: DataFrame, iterations: int = 10) -> tuple[DataFr
     """
     require_positive(iterations=iterations)
     weights = materialize(positive_cells(cells))
-    scores = weights.selectExpr("j as i", "1D as score").distinct()
+    scores = weights.selectExpr("j as i", "1D as x").distinct()
     states = Iterates(keep=2)
     unit_scores = []
-    with PinnedMatrix(weights) as to_rows, PinnedMatrix(transpose(weights)) as to_columns:
-        for done, matrix in enumerate([to_rows, to_columns] * iterations, start=1):
-            scores = matrix.meet(scores).groupBy("i").agg(F.expr("sum(v * score) as score"))
+    with pinned(weights, transpose(weights)) as both_directions:
+        for done, matrix in enumerate(both_directions * iterations, start=1):
+            scores = matrix.times_vector(scores)
             if done % PRODUCTS_PER_RESCALE == 0 or done >= 2 * iterations - 1:
-                scores, seen = states.advance(scores, square=F.expr("sum(score * score)"))
-                scores = scores.withColumn("score", F.col("score") / math.sqrt(seen["square"] or 1))
-                unit_scores.append(scores)
+                scores, seen = states.advance(scores, square=F.expr("sum(x * x)"))
+                scores = scores.withColumn("x", F.col("x") / math.sqrt(seen["square"] or 1))
+                unit_scores.append(scores.toDF("i", "score"))
     return unit_scores[-2], unit_scores[-1]

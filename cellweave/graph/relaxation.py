@@ -1,50 +1,54 @@
-"""Repeated min-plus products of a graph with a vector, the core of searches and labellings.
+"""Repeated min-plus products of a graph with vectors, the core of searches and labellings.
 
-A *state* holds rows ``(search, i, value)`` for any number of independent searches. In a hop, node
-``i`` takes ``v + value[j]`` over an edge ``(i, j, v)`` if that is less than what it has.
+A *state* has a node ``i`` and one further column per independent search, null where that search
+has not arrived. In a hop, node ``i`` takes ``v`` plus the value of ``j`` over an edge
+``(i, j, v)``, if that is less than what it has.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellweave.plans.lineage import Iterates
-from cellweave.plans.pinned import PinnedMatrix
+from cellweave.plans.pinned import PinnedMatrix, pinned
 from cellweave.plans.skew import lookup
 
 HOPS_PER_SWEEP = 6
 # Most graphs are crossed within this many sweeps. Only beyond it are shortcuts worth their cost.
-SWEEPS_BEFORE_SHORTCUTS = 4
+SWEEPS_BEFORE_SHORTCUTS = 6
 # A node is bypassed if it has at most this many pairs of an incoming and an outgoing edge.
 MAX_BYPASSES = 16
 
 
-def relax(edges: DataFrame, state: DataFrame, sweeps: int, states: Iterates) -> tuple[DataFrame, bool]:
+def relax(
+    edges: DataFrame, state: DataFrame, sweeps: int, states: Iterates
+) -> tuple[DataFrame, bool]:
     """Advance ``state`` by at most ``sweeps`` sweeps. Return it and whether it has settled.
 
-    A null cost marks the loop by which a node keeps its value. With those loops each hop reads the
-    state just once, so a whole sweep is one plan without branches. Only values that improved in
-    the previous hop travel along real edges.
+    A null cost marks the loop by which a node keeps its values. With those loops each hop reads
+    the state just once, so a whole sweep is one plan without branches. Only nodes that improved in
+    the previous hop send along real edges.
     """
+    searches = [name for name in state.columns if name != "i"]
     holders = edges.select("i").union(state.select("i")).distinct()
     loops = holders.selectExpr("i", "i as j", "bigint(null) as v")
     state = state.withColumn("fresh", F.lit(True))
-    with PinnedMatrix(edges.unionByName(loops)) as matrix:
+    with pinned(edges.unionByName(loops)) as (matrix,):
         for _ in range(sweeps):
             for _ in range(HOPS_PER_SWEEP):
-                state = _hop(matrix, state)
+                state = _hop(matrix, state, searches)
             state, seen = states.advance(state, fresh=F.count_if("fresh"))
             if not seen["fresh"]:
                 break
     return state.drop("fresh"), not seen["fresh"]
 
 
-def _hop(matrix: PinnedMatrix, state: DataFrame) -> DataFrame:
+def _hop(matrix: PinnedMatrix, state: DataFrame, searches: list[str]) -> DataFrame:
+    best = {name: f"min({name} + coalesce(v, 0))" for name in searches}
+    improved = [f"{best[name]} is distinct from min(if(v is null, {name}, null))" for name in best]
     offers = matrix.meet(state).where("fresh or v is null")
-    best = offers.groupBy("search", "i").agg(
-        F.expr("min(value + v) as offered"), F.expr("min(if(v is null, value, null)) as held")
-    )
-    return best.selectExpr(
-        "search", "i", "least(offered, held) as value", "coalesce(offered < held, held is null) as fresh"
+    return offers.groupBy("i").agg(
+        *(F.expr(f"{best[name]} as {name}") for name in searches),
+        F.expr(f"{' or '.join(improved)} as fresh"),
     )
 
 

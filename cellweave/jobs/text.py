@@ -79,7 +79,8 @@ def import_lines(lines: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:
         entries.write.partitionBy("folder").parquet(f"{output}/entries")
         rejected.write.parquet(f"{output}/rejected")
     return (
-        spark.read.schema(entries.schema).parquet(f"{output}/entries"),
+        # An empty name is stored like a missing one.
+        spark.read.schema(entries.schema).parquet(f"{output}/entries").fillna("", ["folder"]),
         spark.read.schema(rejected.schema).parquet(f"{output}/rejected"),
     )
 

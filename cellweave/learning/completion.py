@@ -12,7 +12,7 @@ from cellweave.functions.vectors import dot
 from cellweave.learning.tall import map_rows
 from cellweave.operators.cells import transpose
 from cellweave.plans.lineage import Iterates, materialize_measured
-from cellweave.plans.pinned import PinnedMatrix
+from cellweave.plans.pinned import PinnedMatrix, pinned
 from cellweave.plans.skew import lookup
 
 INITIAL_FACTOR = 0.3
@@ -64,7 +64,7 @@ def fit_completion(
     start = F.transform(draw_signs(rank, seed, "completion", "i"), lambda sign: sign * INITIAL_FACTOR)
     columns = known.selectExpr("j as i").distinct().withColumn("vals", F.array_append(start, 0.0))
     sides = Iterates(keep=2)
-    with PinnedMatrix(scaled) as to_rows, PinnedMatrix(transpose(scaled)) as to_columns:
+    with pinned(scaled, transpose(scaled)) as (to_rows, to_columns):
         for _ in range(iterations):
             rows, _ = sides.advance(_best_response(to_rows, columns, penalty))
             columns, _ = sides.advance(_best_response(to_columns, rows, penalty))

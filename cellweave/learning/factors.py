@@ -11,7 +11,7 @@ from cellweave.functions.indices import require_positive
 from cellweave.learning.tall import map_rows, singular_directions
 from cellweave.operators.cells import positive_cells, transpose
 from cellweave.plans.lineage import Iterates, materialize
-from cellweave.plans.pinned import PinnedMatrix
+from cellweave.plans.pinned import pinned
 
 # Directions carried beyond the wanted ones. They cost little and speed up convergence.
 SPARE_DIRECTIONS = 11
@@ -42,9 +42,9 @@ def top_singular_vectors(
     basis = _random_columns(values, width, seed, centre=0)
     images = Iterates(keep=2)
     earlier = np.zeros(width)
-    with PinnedMatrix(values) as forward, PinnedMatrix(transpose(values)) as backward:
+    with pinned(values, transpose(values)) as (forward, backward):
         for products, matrix in enumerate(itertools.cycle([forward, backward]), start=1):
-            image, _ = images.advance(matrix.times(basis, width))
+            image, _ = images.advance(matrix.times_dense(basis, width))
             sigmas, directions = singular_directions(image, width)
             width = int(np.sum(sigmas > NUMERICAL_ZERO * sigmas[0]))
             count = min(count, width)
@@ -87,10 +87,10 @@ def nonnegative_factorisation(
 
     columns, column_gram = store(_random_columns(values, rank, seed, centre=0.5))
     explained = 0.0
-    with PinnedMatrix(values) as to_rows, PinnedMatrix(transpose(values)) as to_columns:
+    with pinned(values, transpose(values)) as (to_rows, to_columns):
         while True:
-            rows, row_gram = store(_nonnegative_fit(to_rows.times(columns, rank), column_gram))
-            columns, column_gram = store(_nonnegative_fit(to_columns.times(rows, rank), row_gram))
+            rows, row_gram = store(_nonnegative_fit(to_rows.times_dense(columns, rank), column_gram))
+            columns, column_gram = store(_nonnegative_fit(to_columns.times_dense(rows, rank), row_gram))
             # At a least squares optimum, what the model explains is its own sum of squares.
             earlier, explained = explained, float(np.sum(row_gram * column_gram))
             if explained - earlier <= tolerance * explained:

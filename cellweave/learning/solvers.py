@@ -12,7 +12,7 @@ from cellweave.graph.edges import both_ways, degrees, links, nodes_of
 from cellweave.operators.algebra import gram
 from cellweave.operators.cells import transpose
 from cellweave.plans.lineage import Iterates, materialize, materialize_measured
-from cellweave.plans.pinned import PinnedMatrix
+from cellweave.plans.pinned import pinned
 from cellweave.plans.skew import lookup
 
 # Up to this many unknowns, the normal equations take at most 32 MiB and are solved directly.
@@ -42,13 +42,14 @@ def conjugate_gradient(
     is a single job.
     """
     states = Iterates()
-    state = system.selectExpr("i", "b", "shift", "diagonal", "0D as x", "b as r", "0D as p", "0D as s")
+    fixed = ["i", "b", "shift", "diagonal"]
+    state = system.selectExpr(*fixed, "0D as x", "b as r", "0D as p", "0D as s")
     alpha = gamma = None
     for _ in range(max_iterations + 1):
         # ``w`` is the matrix times the preconditioned residual, and ``s`` the matrix times ``p``.
         applied = apply(state.selectExpr("i", "r / diagonal as x")).toDF("i", "w")
         state, seen = states.advance(
-            state.join(applied, "i", "left").withColumn("w", F.expr("coalesce(w, 0) + shift * r / diagonal")),
+            state.join(applied.hint("merge"), "i", "left").withColumn("w", F.expr("coalesce(w, 0) + shift * r / diagonal")),
             gamma=F.expr("sum(r * r / diagonal)"),
             delta=F.expr("sum(w * r / diagonal)"),
             progress=F.expr("array(sum(r * r), sum(b * b), sum(x * (b + r)))"),
@@ -58,18 +59,17 @@ def conjugate_gradient(
         beta = seen["gamma"] / gamma if gamma else 0.0
         gamma = seen["gamma"]
         alpha = gamma / (seen["delta"] - (beta * gamma / alpha if alpha else 0.0))
-        state = (
-            state.withColumns({"p": F.expr("r / diagonal") + beta * F.col("p"), "s": F.col("w") + beta * F.col("s")})
-            .withColumns({"x": F.col("x") + alpha * F.col("p"), "r": F.col("r") - alpha * F.col("s")})
-            .drop("w")
+        direction, image = f"(r / diagonal + {beta!r}D * p)", f"(w + {beta!r}D * s)"
+        state = state.selectExpr(
+            *fixed,
+            f"x + {alpha!r}D * {direction} as x",
+            f"r - {alpha!r}D * {image} as r",
+            f"{direction} as p",
+            f"{image} as s",
         )
     raise RuntimeError(f"the residual is still too large after {max_iterations} iterations")
 
 
-def _times(matrix: PinnedMatrix, vector: DataFrame) -> DataFrame:
-    return matrix.meet(vector).groupBy("i").agg(F.expr("sum(v * x) as x"))
-
-
 def smooth_over_graph(
     cells: DataFrame, vector: DataFrame, tolerance: float = 1e-4, max_iterations: int = 500
 ) -> DataFrame:
@@ -83,10 +83,11 @@ def smooth_over_graph(
     system = nodes.selectExpr(
         "i", "double(coalesce(x, 0)) as b", "coalesce(degree, 0) + 1 as shift", "coalesce(degree, 0) + 1 as diagonal"
     )
-    with PinnedMatrix(both_ways(edges).withColumn("v", F.lit(-1))) as neighbours:
+    system = materialize(system)
+    with pinned(both_ways(edges).withColumn("v", F.lit(-1))) as (neighbours,):
         solution = conjugate_gradient(
-            materialize(system),
-            lambda x: _times(neighbours, x),
+            system,
+            neighbours.times_vector,
             lambda now: now.residual_square < tolerance**2 * now.rhs_square,
             max_iterations,
         )
@@ -148,5 +149,5 @@ def _descend(
         return excess <= tolerance * (initial_loss - now.descent - excess)
 
     values = training.drop("target")
-    with PinnedMatrix(values) as to_rows, PinnedMatrix(transpose(values)) as to_columns:
-        return conjugate_gradient(system, lambda x: _times(to_columns, _times(to_rows, x)), is_done, max_iterations)
+    with pinned(values, transpose(values)) as (to_rows, to_columns):
+        return conjugate_gradient(system, lambda x: to_columns.times_vector(to_rows.times_vector(x)), is_done, max_iterations)

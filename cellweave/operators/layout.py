@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from cellweave.functions.indices import cyclic_part, range_part, require_positive
 from cellweave.operators.cells import shape_of, to_cells
-from cellweave.plans.lineage import materialize
 from cellweave.plans.ordering import number_rows
 from cellweave.plans.skew import lookup
 
@@ -69,10 +68,9 @@ def renumber(cells: DataFrame) -> DataFrame:
     ``new_i`` and ``new_j`` number the non-empty rows and columns; ``pos`` numbers the cells row by
     row. Cells are ranged by both indices, so even one row may span many tasks.
     """
-    cells = materialize(cells)
-    renumbered = cells
+    positioned, _ = number_rows(cells, ["i", "j"], "pos")
+    renumbered = positioned
     for index in "ij":
-        numbers, _ = number_rows(cells.select(index).distinct(), [index], f"new_{index}")
+        numbers, _ = number_rows(positioned.select(index).distinct(), [index], f"new_{index}")
         renumbered = lookup(renumbered, numbers, index)
-    renumbered, _ = number_rows(renumbered, ["i", "j"], "pos")
     return renumbered.select("i", "j", "v", "new_i", "new_j", "pos")

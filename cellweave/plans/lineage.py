@@ -47,7 +47,8 @@ class Scratch:
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Write ``rows`` as this folder's one table, and read it back."""
-        rows.write.mode("append").parquet(self.folder)
+        # Indices and scores hardly repeat, so building dictionaries for them is wasted time.
+        rows.write.option("parquet.enable.dictionary", False).parquet(self.folder, mode="append")
         return self._spark.read.schema(rows.schema).parquet(self.folder)
 
     def store_measured(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:

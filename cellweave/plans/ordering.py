@@ -1,4 +1,8 @@
-"""Order-dependent results without a single-task sort."""
+"""Order-dependent results without a single-task sort.
+
+For a global order, which must be unique, rows are cut into sorted ranges and stored, so that the
+sampled boundaries cannot move between passes. One subtotal per range tells each range its start.
+"""
 
 from collections.abc import Sequence
 from itertools import accumulate
@@ -10,38 +14,46 @@ from cellweave.functions.indices import require_positive
 from cellweave.plans.lineage import materialize
 from cellweave.plans.sizing import task_count
 
+# ``monotonically_increasing_id`` counts the rows of a partition in its lower 33 bits.
+ROW_IN_PARTITION = 2**33 - 1
 
-def sum_before(
-    rows: DataFrame, order: Sequence[Column | str], amount: Column, name: str
-) -> tuple[DataFrame, int]:
-    """Add column ``name``: the sum of ``amount`` over all earlier rows. Also return the total.
+Order = Sequence[Column | str]
 
-    ``order`` must be unique. Rows are cut into sorted ranges, and stored so that the sampled
-    boundaries cannot move between passes. One subtotal per range gives each range its start, and a
-    window inside the range does the rest.
-    """
+
+def number_rows(rows: DataFrame, order: Order, name: str) -> tuple[DataFrame, int]:
+    """Add column ``name``, which numbers the rows from 0. Also return their count."""
+    tasks = task_count(rows)
+    in_range = F.monotonically_increasing_id().bitwiseAND(ROW_IN_PARTITION)
+    ranged = materialize(
+        rows.repartitionByRange(tasks, *order)
+        .sortWithinPartitions(*order)
+        .withColumns({"_range": F.spark_partition_id(), name: in_range})
+    )
+    start, total = _range_starts(ranged, F.lit(1), tasks)
+    return ranged.withColumn(name, start + F.col(name)).drop("_range"), total
+
+
+def sum_before(rows: DataFrame, order: Order, amount: Column, name: str) -> tuple[DataFrame, int]:
+    """Add column ``name``, the sum of ``amount`` over all earlier rows. Also return the total."""
     tasks = task_count(rows)
     ranged = materialize(
         rows.repartitionByRange(tasks, *order).withColumn("_range", F.spark_partition_id())
     )
-    subtotals = dict(ranged.groupBy("_range").agg(F.sum(amount)).collect())
-    starts = list(accumulate((subtotals.get(part, 0) for part in range(tasks)), initial=0))
-    start = F.expr(f"array({', '.join(f'{value}L' for value in starts)})[_range]")
+    start, total = _range_starts(ranged, amount, tasks)
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     summed = ranged.repartitionById(tasks, "_range").withColumn(
         name, start + F.sum(amount).over(so_far) - amount
     )
-    return summed.drop("_range"), starts[-1]
+    return summed.drop("_range"), total
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> tuple[DataFrame, int]:
-    """Add column ``name`` numbering the rows from 0 in a unique order. Also return their count."""
-    return sum_before(rows, order, F.lit(1), name)
+def _range_starts(ranged: DataFrame, amount: Column, ranges: int) -> tuple[Column, int]:
+    subtotals = dict(ranged.groupBy("_range").agg(F.sum(amount)).collect())
+    starts = list(accumulate((subtotals.get(part, 0) for part in range(ranges)), initial=0))
+    return F.expr(f"array({', '.join(f'{start}L' for start in starts)})[_range]"), starts[-1]
 
 
-def top_per_group(
-    rows: DataFrame, group: str, order: Sequence[Column | str], count: int
-) -> DataFrame:
+def top_per_group(rows: DataFrame, group: str, order: Order, count: int) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1 in column ``place``.
 
     Spark applies a limit on ``row_number`` in every task before the shuffle (for counts up to

@@ -1,44 +1,76 @@
 """A matrix that stays in place while many vectors are multiplied by it."""
 
-from typing import Self
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cellweave.functions.vectors import elementwise
-from cellweave.plans.sizing import task_count
+from cellweave.plans.sizing import estimated_bytes, task_count
 from cellweave.plans.skew import salt_hot_keys
+from cellweave.session import settings
+
+# A matrix smaller than this per core is not worth a task on every core in every iteration.
+MIN_BYTES_PER_TASK = 32 * 2**10
+
+LOOP_SETTINGS = {
+    # The layout is fixed, so re-planning after every shuffle could only cost time.
+    "spark.sql.adaptive.enabled": False,
+    # Identical steps of a chain then share one generated class, which is compiled once.
+    "spark.sql.codegen.useIdInClassName": False,
+    # Inferring constraints through a long chain of joins is slow and finds nothing.
+    "spark.sql.constraintPropagation.enabled": False,
+}
 
 
 class PinnedMatrix:
     """Cells cached by column, so that an iteration shuffles only its vector and partial sums.
 
     Hot columns are found once and spread over several tasks. The cache keeps its lineage: a lost
-    partition is rebuilt from ``cells``. Use it as a context manager, and store whatever was
-    derived from it before leaving.
+    partition is rebuilt from the cells. Get one from ``pinned``.
     """
 
-    def __init__(self, cells: DataFrame) -> None:
-        self._tasks = task_count(cells)
-        self._salting = salt_hot_keys(cells, ["j"], self._tasks)
+    def __init__(self, cells: DataFrame, tasks: int) -> None:
+        self._tasks = tasks
+        self._salting = salt_hot_keys(cells, ["j"], tasks)
         self._keys = ["j", *self._salting.columns]
-        placed = self._salting.split(cells).repartition(self._tasks, *self._keys)
-        self._cells = placed.sortWithinPartitions(*self._keys)
+        placed = self._salting.split(cells).repartition(tasks, *self._keys)
+        self._cells = placed.sortWithinPartitions(*self._keys).persist()
 
-    def __enter__(self) -> Self:
-        # The planner trusts the partitioning and order of a cache only after it has been filled.
-        self._cells.persist().count()
-        return self
-
-    def __exit__(self, *failure: object) -> None:
+    def release(self) -> None:
+        """Drop the cache."""
         self._cells.unpersist()
 
     def meet(self, vector: DataFrame) -> DataFrame:
-        """Each cell ``(i, j, ...)`` with the other columns of the rows of ``vector`` at ``i = j``."""
+        """Each cell ``(i, j, ...)`` with the other columns of the row of ``vector`` at ``j``."""
         sent = self._salting.replicate(vector.withColumnRenamed("i", "j"))
         sent = sent.repartition(self._tasks, *self._keys).hint("merge")
-        return self._cells.join(sent, self._keys).drop(*self._salting.columns)
+        return self._cells.join(sent, self._keys)
+
+    def times_vector(self, vector: DataFrame) -> DataFrame:
+        """The product with a vector ``(i, x)``, in the same form."""
+        return self.meet(vector).groupBy("i").agg(F.expr("sum(v * x) as x"))
 
-    def times(self, dense: DataFrame, width: int) -> DataFrame:
+    def times_dense(self, dense: DataFrame, width: int) -> DataFrame:
         """The product with a dense matrix of rows ``(i, vals)``, in the same form."""
         sums = elementwise("sum(v * vals[{n}])", width)
         return self.meet(dense).groupBy("i").agg(sums.alias("vals"))
+
+
+@contextmanager
+def pinned(*matrices: DataFrame) -> Iterator[list[PinnedMatrix]]:
+    """Pin matrices for a loop. Whatever is derived from them should be stored before leaving.
+
+    Inside, the session shuffles into as many partitions as the matrices have, and does not merge
+    them adaptively. The sums of one product then already lie where the next product needs them,
+    and a chain of products is one job with one shuffle each.
+    """
+    tasks = min(task_count(matrices[0]), 2 + estimated_bytes(matrices[0]) // MIN_BYTES_PER_TASK)
+    layout = {"spark.sql.shuffle.partitions": tasks, **LOOP_SETTINGS}
+    with settings(matrices[0].sparkSession, layout), ExitStack() as cleanup:
+        held = []
+        for cells in matrices:
+            held.append(PinnedMatrix(cells, tasks))
+            cleanup.callback(held[-1].release)
+        yield held

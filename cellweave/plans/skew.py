@@ -19,6 +19,8 @@ from cellweave.plans.sizing import fits_broadcast, task_count
 
 # Pieces are hashed to tasks and may collide, so each is kept well below a task's share.
 PIECES_PER_SHARE = 8
+# A key with a task's share of the rows stands out when only one row in this many is counted.
+COUNT_ONE_IN = 64
 
 
 @dataclass(frozen=True)
@@ -42,7 +44,7 @@ class Salting:
         """Give each row one piece, chosen by its content so that a retried task agrees."""
         if not self.pieces:
             return rows
-        piece = F.pmod(F.xxhash64(*rows.columns), self._piece_count())
+        piece = F.pmod(F.xxhash64(*_identity(rows, self.on)), self._piece_count())
         return rows.withColumn(self.column, piece.cast("int"))
 
     def replicate(self, rows: DataFrame) -> DataFrame:
@@ -60,6 +62,15 @@ class Salting:
         return F.coalesce(*counts, F.lit(1))
 
 
+def _identity(rows: DataFrame, on: Sequence[str]) -> list[str]:
+    """The columns that tell the rows of a key apart: their other matrix indices, or else all.
+
+    A filter on indices alone sinks below the aggregate that made the cells, down to the scan.
+    """
+    indices = [name for name in rows.columns if name in ("i", "j", "k") and name not in on]
+    return [*on, *indices] if indices else rows.columns
+
+
 def _hot_keys(loads: DataFrame, tasks: int) -> list[tuple[Row, int]]:
     """The rows of ``loads`` above a fair share, each with how often its load must be halved."""
     seen = Observation()
@@ -80,8 +91,12 @@ def _hot_keys(loads: DataFrame, tasks: int) -> list[tuple[Row, int]]:
 
 
 def salt_hot_keys(rows: DataFrame, on: Sequence[str], tasks: int) -> Salting:
-    """Count the keys of ``rows`` and plan pieces for those that would overload one of ``tasks``."""
-    loads = rows.groupBy(F.xxhash64(*on).alias("key")).agg(F.count("*").alias("load"))
+    """Plan pieces for the keys of ``rows`` that would overload one of ``tasks``.
+
+    Keys are counted on a sample. It decides only where rows go, never which rows are kept.
+    """
+    counted = rows.where(F.hash(*_identity(rows, on)) % COUNT_ONE_IN == 0)
+    loads = counted.groupBy(F.xxhash64(*on).alias("key")).agg(F.count("*").alias("load"))
     return Salting(on, {row.key: 2**halvings for row, halvings in _hot_keys(loads, tasks)})
 
 

@@ -108,9 +108,9 @@ def dense_product_at_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DENSE_PRODUCT_AT_CELLS_SQL = f"""{with_cells("square")}
-SELECT s.i, s.j, sum(a.v * b.v)::BIGINT AS dot, (s.v * sum(a.v * b.v))::BIGINT AS v
-FROM square_cells s JOIN {_DENSE_CELLS} a ON a.i = s.i
-JOIN {_DENSE_CELLS} b ON b.i = s.j AND b.j = a.j GROUP BY s.i, s.j, s.v"""
+SELECT i, j, dot, v * dot AS v FROM (
+    SELECT s.*, list_sum([x[1] * x[2] FOR x IN list_zip(a.vals, b.vals)])::BIGINT AS dot
+    FROM square_cells s JOIN {_DENSE} a ON a.i = s.i JOIN {_DENSE} b ON b.i = s.j)"""
 
 
 def coarsen_triple_product(spark: SparkSession, data_dir: str) -> DataFrame:

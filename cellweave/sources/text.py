@@ -2,8 +2,9 @@
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from cellweave.sources.files import hadoop_path, matching, refuse_existing
 
@@ -16,6 +17,16 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).toDF("line")
 
 
+def read_folder_lines(reader: DataFrameReader | DataStreamReader, parent: str) -> DataFrame:
+    """``(folder, line)`` for the text files in the subfolders of ``parent``, one per matrix.
+
+    Pass ``spark.read`` for the files that are there, or ``spark.readStream`` to follow new ones.
+    """
+    # The path is a URI, in which a plus sign stands for itself.
+    folder = "url_decode(replace(split_part(_metadata.file_path, '/', -2), '+', '%2B'))"
+    return reader.text(f"{parent}/[!._]*").selectExpr(f"{folder} as folder", "value as line")
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add ``i``, ``j``, ``v`` and ``reason`` to a table with column ``line``.
 

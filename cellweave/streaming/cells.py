@@ -11,16 +11,6 @@ from cellweave.sources.text import accepted_lines, parse_lines, rejected_lines
 from cellweave.streaming.runner import start_merging
 
 
-def landing_lines(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
-    """A stream ``(folder, line)`` of the text files that appear in the subfolders of ``landing``."""
-    reader = spark.readStream
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # The path is a URI, in which a plus sign stands for itself.
-    folder = "url_decode(replace(split_part(_metadata.file_path, '/', -2), '+', '%2B')) as folder"
-    return reader.text(f"{landing}/[!._]*").selectExpr(folder, "value as line")
-
-
 class LineIngest:
     """One matrix per ``folder``, added up from a stream of text lines."""
 
