@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from cellweave.sources.files import hadoop_path
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a local session without one gets a temporary folder."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
@@ -34,7 +35,7 @@ class Scratch:
 
     def __init__(self, spark: SparkSession) -> None:
         self._spark = spark
-        self.folder = f"{_shared_folder(spark)}/cellweave-{uuid.uuid4().hex}"
+        self.folder = f"{shared_folder(spark)}/cellweave-{uuid.uuid4().hex}"
         self._files, self._path = hadoop_path(spark, self.folder)
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)

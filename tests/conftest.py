@@ -22,8 +22,11 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             ("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse"))),
             ("spark.ui.enabled", "false"),
             ("spark.ui.showConsoleProgress", "false"),
-            ("spark.buffer.pageSize", "1m"),
             ("spark.driver.memory", "4g"),
+            # Tiny tables gain nothing from large memory pages or from the optimising JIT compiler.
+            ("spark.buffer.pageSize", "1m"),
+            ("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g"),
+            ("spark.python.sql.dataFrameDebugging.enabled", "false"),
         ]
     )
     session = SparkSession.builder.master("local[*]").config(conf=conf).getOrCreate()
@@ -39,6 +42,13 @@ def no_broadcast(spark) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def no_coalescing(spark) -> Iterator[None]:
+    """Keep small shuffle partitions apart, so that their balance can be seen."""
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        yield
+
+
 @pytest.fixture(params=["broadcast", "shuffle"])
 def either_plan(request) -> None:
     """Run a test on both sides of the size check."""

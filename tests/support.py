@@ -1,14 +1,20 @@
-"""Moving small matrices between Python and Spark."""
+"""Helpers to move small matrices between Python, Spark and files, and to look at plans."""
 
 import random
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
+from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
+from cellweave.sources import store
+from cellweave.sources.files import touch
 from cellweave.sources.tables import ENTRY_SCHEMA
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -54,6 +60,31 @@ def random_cells(seed: int, rows: int, cols: int, density: float = 0.2, low: int
     return {position: draw.randint(low, 3) for position in positions}
 
 
+def write_lines(folder: Path, *lines: str, name: str = "lines") -> str:
+    folder.mkdir(parents=True, exist_ok=True)
+    (folder / f"{name}.txt").write_text("".join(f"{line}\n" for line in lines))
+    return str(folder)
+
+
+def lines_in(folder: Path) -> list[str]:
+    return sorted(line for file in folder.glob("[!._]*") for line in file.read_text().splitlines())
+
+
+@contextmanager
+def stopped_before(step: str) -> Iterator[None]:
+    """Expect the block to die while it writes a step whose path holds ``step``, losing a file."""
+
+    def touch_or_stop(spark: SparkSession, marker: str) -> None:
+        if step in marker:
+            next(Path(marker).parent.rglob("*.parquet")).write_bytes(b"")
+            raise InterruptedError("stopped by the test")
+        touch(spark, marker)
+
+    with patch.object(store, "touch", touch_or_stop):
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
+
+
 def final_plan(result: DataFrame) -> str:
     """The physical plan as it ran."""
     result.collect()
