@@ -1,25 +1,29 @@
 """Estimates of a product's size, magnitude and values."""
 
-import itertools
 import math
-import statistics
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellweave.functions.draws import draw_signs
 from cellweave.functions.indices import cyclic_part
-from cellweave.functions.vectors import elementwise
+from cellweave.functions.vectors import elementwise, weighted_sums
+from cellweave.operators.cells import transpose
 from cellweave.operators.dense import times_dense
-from cellweave.plans.lineage import Iterates
+from cellweave.operators.tall import triangular_factor
+from cellweave.plans.lineage import Iterates, materialize
 from cellweave.plans.skew import lookup
 
 # 2**14 registers give a standard error of 0.8%. A sketch of a short row takes 4 bytes per cell.
 DISTINCT_SKETCH_BITS = 14
 # At this size the rank error of a quantile sketch stays below 0.1 percentage points.
 QUANTILE_SKETCH_SIZE = 4096
-PROBES_PER_PASS = 32
+# With this many directions measured exactly, the probes reach the standard error on any matrix.
+PROBES = 32
+DOMINANT = 12
+NORM_STANDARD_ERROR = 0.02
 
 
 def product_size(left: DataFrame, right: DataFrame, blocks: int = 16) -> DataFrame:
@@ -62,32 +66,37 @@ def value_quantiles(
     return listed.select(F.inline(F.arrays_zip("pct", "v")))
 
 
-def chain_norm(chain: Sequence[DataFrame], standard_error: float = 0.025, seed: int = 42) -> float:
-    """The Frobenius norm of the product of ``chain``, to a relative ``standard_error``.
+def chain_norm(chain: Sequence[DataFrame], seed: int = 42) -> float:
+    """The Frobenius norm of the product of ``chain``, with a standard error of at most about 2%.
 
     The squared length of the product applied to a vector of random signs has the squared norm as
-    its mean (Hutchinson's estimator), and applying it takes one matrix-vector product per factor.
-    Probes are added until their spread shows the wanted accuracy: one pass if many directions
-    share the norm, and about 25 at the default accuracy if a single direction holds it all.
+    its mean (Hutchinson), and applying it takes one matrix-vector product per factor. Probes
+    disagree widely only if a few directions hold most of the norm. Their images then span those
+    directions, so a second pass measures that part exactly and probes just the rest (Hutch++).
     """
-    if standard_error <= 0:
-        raise ValueError(f"standard_error must be positive, not {standard_error!r}")
-    squares: list[float] = []
+    images = _applied(chain, chain[-1].withColumn("vals", draw_signs(PROBES, seed, "norm", "j")), PROBES)
+    squares = np.array(images.agg(elementwise("coalesce(sum(pow(vals[{n}], 2)), 0)", PROBES)).first()[0])
+    # Taking the root halves the relative error.
+    if squares.std(ddof=1) / math.sqrt(PROBES) <= 2 * NORM_STANDARD_ERROR * squares.mean():
+        return math.sqrt(squares.mean())
+
+    backward = [transpose(factor) for factor in reversed(chain)]
+    probes = draw_signs(PROBES, seed, "remainder", "i")
+    starts = materialize(images.withColumn("vals", F.concat(F.slice("vals", 1, DOMINANT), probes)))
+    width = DOMINANT + PROBES
+    ends = _applied(backward, lookup(backward[-1], starts.toDF("j", "vals"), "j"), width)
+
+    # The triangular factors keep all lengths and angles between columns, and the rest is linear.
+    before, after = triangular_factor(starts, width), triangular_factor(materialize(ends), width)
+    on_span = after[:, :DOMINANT] @ np.linalg.pinv(before[:, :DOMINANT], 1e-10)
+    off_span = after[:, DOMINANT:] - on_span @ before[:, DOMINANT:]
+    return math.sqrt(np.sum(on_span**2) + np.sum(off_span**2) / PROBES)
+
+
+def _applied(chain: Sequence[DataFrame], last_met: DataFrame, width: int) -> DataFrame:
+    """The chain times a dense matrix, given the last factor's cells with that matrix's ``vals``."""
+    image = last_met.groupBy("i").agg(weighted_sums(width))
     images = Iterates()
-    for batch in itertools.count():
-        signs = draw_signs(PROBES_PER_PASS, seed, f"norm/{batch}", "j")
-        image = (
-            chain[-1]
-            .select("i", F.col("v").cast("double"), signs.alias("vals"))
-            .groupBy("i")
-            .agg(elementwise("sum(v * vals[{n}])", PROBES_PER_PASS).alias("vals"))
-        )
-        for factor in reversed(chain[:-1]):
-            image = times_dense(factor, images.advance(image)[0], PROBES_PER_PASS)
-        lengths = elementwise("coalesce(sum(vals[{n}] * vals[{n}]), 0)", PROBES_PER_PASS)
-        squares += image.agg(lengths).first()[0]
-
-        mean = statistics.fmean(squares)
-        # Taking the root halves the relative error.
-        if statistics.stdev(squares) / math.sqrt(len(squares)) <= 2 * standard_error * mean:
-            return math.sqrt(mean)
+    for factor in reversed(chain[:-1]):
+        image = times_dense(factor, images.advance(image)[0], width)
+    return image

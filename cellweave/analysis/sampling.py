@@ -10,8 +10,8 @@ from cellweave.functions.indices import require_positive
 from cellweave.functions.vectors import elementwise
 from cellweave.operators.cells import drop_zeros, transpose
 from cellweave.operators.terms import product_terms, sum_of_terms
-from cellweave.plans.lineage import materialize_measured
-from cellweave.plans.skew import lookup
+from cellweave.plans.lineage import materialize, materialize_measured
+from cellweave.plans.skew import gather, lookup
 
 # Sampling thresholds that are tried, as multiples of one that is always safe.
 THRESHOLD_LADDER = tuple(1.25**step for step in range(24))
@@ -35,8 +35,7 @@ def project_rows(cells: DataFrame, width: int = 32, seed: int = 42) -> DataFrame
     joined.
     """
     require_positive(width=width)
-    signs = draw_signs(width, seed, "projection", "j")
-    signed = cells.select("i", F.col("v").cast("double"), signs.alias("signs"))
+    signed = gather(cells, "i").withColumn("signs", draw_signs(width, seed, "projection", "j"))
     sums = elementwise(f"sum(v * signs[{{n}}]) / {math.sqrt(width)}D", width)
     return signed.groupBy("i").agg(sums.alias("projected"))
 
@@ -64,7 +63,7 @@ def sampled_gram(cells: DataFrame, relative_error: float = 0.05, seed: int = 42)
     threshold = _largest_threshold(rows, totals["mass"], relative_error**2 * totals["diagonal"])
     weights = rows.select("i", F.greatest(threshold / F.col("mass"), F.lit(1.0)).alias("weight"))
     kept = weights.where(draw_uniform(seed, "gram", "i") * F.col("weight") < 1)
-    sample, _ = materialize_measured(lookup(values, kept, "i"))
+    sample = materialize(lookup(values, kept, "i"))
     weighted = sample.selectExpr("i", "j", "v * weight as v")
     terms = product_terms(transpose(weighted), sample.drop("weight")).where("i < j")
     return terms.groupBy("i", "j").agg(sum_of_terms()).unionByName(diagonal)

@@ -1,8 +1,9 @@
 """Where the work of a product lies, from counts per inner index. No term is ever formed."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellweave.functions.indices import grid_side, range_part
@@ -59,14 +60,11 @@ def replication_cost(
     left: DataFrame, right: DataFrame, block_counts: Sequence[int] = (4, 16, 64, 256)
 ) -> DataFrame:
     """The copies of operand cells that each block layout holds at each (square) block count."""
+    wanting = [_blocks_with_a_row(count).alias(f"wanting{count}") for count in set(block_counts)]
     per_index = (
         _by_inner_index(left, right)
         .groupBy("k")
-        .agg(
-            F.count("i").alias("a"),
-            F.count("j").alias("b"),
-            *(F.expr(f"count(distinct i % {count}) as wanting{count}") for count in block_counts),
-        )
+        .agg(F.count("i").alias("a"), F.count("j").alias("b"), *wanting)
     )
     costs = [
         F.struct(
@@ -85,6 +83,15 @@ def replication_cost(
     return per_index.agg(F.array(*costs).alias("costs")).select(F.inline("costs"))
 
 
+def _blocks_with_a_row(blocks: int) -> Column:
+    """Counts distinct ``i mod blocks`` in a bitmap, as ``count(distinct)`` would copy every row."""
+    words = [
+        f"bit_or(if(i % {blocks} div 64 = {word}, shiftleft(1L, int(i % {blocks} % 64)), 0L))"
+        for word in range(math.ceil(blocks / 64))
+    ]
+    return F.expr(" + ".join(f"bit_count({word})" for word in words))
+
+
 def even_row_ranges(left: DataFrame, right: DataFrame, blocks: int = 16) -> DataFrame:
     """Cut the rows of ``left`` into contiguous ranges with about equally many terms.
 

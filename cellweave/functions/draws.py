@@ -8,6 +8,8 @@ made for the same row independent of each other.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cellweave.functions.vectors import elementwise
+
 WORD_BITS = 64
 MANTISSA_BITS = 53
 
@@ -28,10 +30,7 @@ def draw_below(bound: int, seed: int, purpose: str, *identity: Column | str) ->
     return F.pmod(draw_bits(seed, purpose, *identity), F.lit(bound))
 
 
-def draw_signs(width: int, seed: int, purpose: str, *identity: Column | str) -> Column:
-    """An array of ``width`` independent values, each -1 or 1."""
-    signs = []
-    for start in range(0, width, WORD_BITS):
-        word = draw_bits(seed, f"{purpose}/{start}", *identity)
-        signs += [F.bit_get(word, F.lit(bit)) * 2 - 1 for bit in range(min(WORD_BITS, width - start))]
-    return F.array(*signs)
+def draw_signs(width: int, seed: int, purpose: str, index: str) -> Column:
+    """An array of ``width`` independent doubles, each -1 or 1."""
+    word = f"xxhash64('{seed}/{purpose}', {{n}} div {WORD_BITS}, {index})"
+    return elementwise(f"if(bit_get({word}, {{n}} % {WORD_BITS}) = 1, 1D, -1D)", width)

@@ -13,6 +13,11 @@ def elementwise(template: str, width: int) -> Column:
     return F.expr(f"array({', '.join(template.format(n=n) for n in range(width))})")
 
 
+def weighted_sums(width: int) -> Column:
+    """The aggregate ``vals``: the sum of a group's vectors ``vals``, each times its ``v``."""
+    return elementwise("sum(v * vals[{n}])", width).alias("vals")
+
+
 def dot(left: str, right: str, width: int) -> Column:
     """The dot product of two array columns."""
     return F.expr(" + ".join(f"{left}[{n}] * {right}[{n}]" for n in range(width)))

@@ -5,18 +5,20 @@ import itertools
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellweave.graph.edges import both_ways, links, name_groups, nodes_of, with_end_values
+from cellweave.graph.edges import links, name_groups, nodes_of, with_end_values
 from cellweave.graph.relaxation import relax, settle
+from cellweave.operators.cells import both_ways
 from cellweave.plans.lineage import Iterates, materialize
 from cellweave.plans.skew import lookup
 from cellweave.plans.stacking import union_all
 
 SWEEPS_PER_CONTRACTION = 3
+ORDERS_PER_PHASE = 6
 
 
-def _priority(phase: int) -> Column:
+def _priority(order: int, node: str) -> Column:
     """A random order of the nodes. The hash of one 64-bit integer is one-to-one, so none tie."""
-    return F.xxhash64(F.lit(phase), "i")
+    return F.xxhash64(F.lit(order), node)
 
 
 def weak_components(cells: DataFrame) -> DataFrame:
@@ -29,12 +31,12 @@ def weak_components(cells: DataFrame) -> DataFrame:
     edges = materialize(links(cells))
     labelled = nodes_of(cells).selectExpr("i", "i as label")
     for phase in itertools.count():
-        starts = nodes_of(edges).withColumn("value", _priority(phase))
+        starts = nodes_of(edges).withColumn("value", _priority(phase, "i"))
         lowest, settled = relax(
             both_ways(edges).withColumn("v", F.lit(0)), starts, SWEEPS_PER_CONTRACTION, Iterates()
         )
         # A finished group has no edges left. It takes its own priority, which no other can have.
-        own = F.xxhash64(F.lit(phase), "label")
+        own = _priority(phase, "label")
         merged = lookup(labelled, lowest.selectExpr("i as label", "value"), "label", "left")
         labelled = materialize(merged.select("i", F.coalesce("value", own).alias("label")))
         if settled:
@@ -49,33 +51,36 @@ def strongly_connected(cells: DataFrame) -> DataFrame:
     In a phase, each node learns the lowest priority that it reaches and the lowest that reaches
     it. Where the two are the same, that priority's owner and the node lie on a cycle, and the
     whole component is found. Nodes that disagree on either cannot share a component, so the edges
-    between them are dropped. Random priorities cut even long chains up in a few phases.
+    between them are dropped. Several random orders at once cut even long chains up in few phases.
     """
     graphs = Iterates()
     edges, remaining = graphs.advance(cells.where("v != 0 and i != j").select("i", "j"))
     found = []
     while remaining["rows"]:
-        phase = len(found)
-        bounds = _lowest_priorities(edges, phase)
-        on_cycle = bounds.where("lowest.ahead = lowest.behind")
-        found.append(on_cycle.selectExpr("i", f"{phase} as phase", "lowest.ahead as owner"))
-        undecided = with_end_values(edges, bounds.where("lowest.ahead != lowest.behind"), "lowest")
-        edges, remaining = graphs.advance(undecided.where("i_lowest = j_lowest").select("i", "j"))
-
-    alone = nodes_of(cells).selectExpr("i", "-1 as phase", "i as owner")
-    labelled = union_all([alone, *found]).groupBy("i").agg(F.expr("max(struct(phase, owner)) as label"))
+        first_order = len(found) * ORDERS_PER_PHASE
+        bounds = _priority_bounds(edges, range(first_order, first_order + ORDERS_PER_PHASE))
+        found.append(bounds.where("label is not null").select("i", "label"))
+        undecided = with_end_values(edges, bounds.where("label is null"), "bounds")
+        edges, remaining = graphs.advance(undecided.where("i_bounds = j_bounds").select("i", "j"))
+
+    alone = nodes_of(cells).selectExpr("i", "struct(-1 as draw, i as owner) as label")
+    labelled = union_all([alone, *found]).groupBy("i").agg(F.max("label").alias("label"))
     return name_groups(materialize(labelled), "component")
 
 
-def _lowest_priorities(edges: DataFrame, phase: int) -> DataFrame:
-    """Search both directions at once, the reversed graph on mirrored nodes ``~i`` below zero."""
+def _priority_bounds(edges: DataFrame, orders: range) -> DataFrame:
+    """Per node, a hash ``bounds`` of its lowest priorities, and a ``label`` if they close a cycle.
+
+    Both directions are searched at once, the reversed graph on mirrored nodes ``~i`` below zero.
+    """
     doubled = edges.selectExpr("stack(2, i, j, ~j, ~i) as (i, j)", "0L as v")
-    starts = nodes_of(edges).withColumn("value", _priority(phase))
-    lowest = settle(doubled, starts.selectExpr("explode(array(i, ~i)) as i", "value"))
-    halves = lowest.selectExpr("greatest(i, ~i) as i", "i < 0 as mirrored", "value")
-    return halves.groupBy("i").agg(
-        F.struct(
-            F.expr("min(value) filter (where not mirrored) as ahead"),
-            F.expr("min(value) filter (where mirrored) as behind"),
-        ).alias("lowest")
+    starts = nodes_of(edges).withColumns({f"lowest{n}": _priority(n, "i") for n in orders})
+    lowest = settle(doubled, starts.withColumn("i", F.expr("explode(array(i, ~i))")))
+    labels = [
+        f"if(min(lowest{n}) = max(lowest{n}), struct({n} as draw, min(lowest{n}) as owner), null)"
+        for n in orders
+    ]
+    return lowest.groupBy(F.expr("greatest(i, ~i) as i")).agg(
+        F.bit_xor(F.xxhash64(F.col("i") < 0, *(f"lowest{n}" for n in orders))).alias("bounds"),
+        F.expr(f"coalesce({', '.join(labels)}) as label"),
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellweave.operators.cells import both_ways
 from cellweave.plans.skew import lookup
 
 
@@ -22,12 +23,6 @@ def links(cells: DataFrame) -> DataFrame:
     return joined.selectExpr("least(i, j) as i", "greatest(i, j) as j").distinct()
 
 
-def both_ways(edges: DataFrame) -> DataFrame:
-    """Each edge and its reverse."""
-    others = [name for name in edges.columns if name not in ("i", "j")]
-    return edges.selectExpr("stack(2, i, j, j, i) as (i, j)", *others)
-
-
 def degrees(undirected: DataFrame) -> DataFrame:
     """``(i, degree)`` for every node with a neighbour."""
     return both_ways(undirected).groupBy("i").agg(F.count("*").alias("degree"))

@@ -7,7 +7,7 @@ from cellweave.operators.terms import product_terms, sum_of_terms
 from cellweave.operators.updates import CELL, operand, refusal_reason, updated_cells
 from cellweave.plans.lineage import Scratch
 from cellweave.plans.stacking import stack
-from cellweave.sources.store import VersionedTable, appending, newest, summing
+from cellweave.sources.store import APPENDING, VersionedTable, newest, summing
 from cellweave.sources.tables import ENTRY_SCHEMA, UPDATE_SCHEMA
 
 INITIAL = 0
@@ -23,8 +23,8 @@ class OperandStore:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
         judged = f"{UPDATE_SCHEMA}, reason string"
-        self._updates = VersionedTable(spark, f"{folder}/updates", judged, appending)
-        self._quarantine = VersionedTable(spark, f"{folder}/quarantine", judged, appending)
+        self._updates = VersionedTable(spark, f"{folder}/updates", judged, APPENDING)
+        self._quarantine = VersionedTable(spark, f"{folder}/quarantine", judged, APPENDING)
         self._cells = VersionedTable(
             spark,
             f"{folder}/cells",

@@ -1,8 +1,12 @@
-"""Long products cut into stored steps. Run again with the same folder, a job does only what is left."""
+"""Long products cut into stored steps. Run again on its folder, a job does only what is left.
+
+These jobs take raw entries. One scan of them, without a shuffle, yields a fingerprint that ties the
+folder to its inputs.
+"""
 
 import hashlib
 import itertools
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
@@ -10,9 +14,11 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellweave.operators.cells import shape_of
+from cellweave.operators.cells import is_valid_entry, shape_of, to_cells, transpose
+from cellweave.operators.dense import cells_to_dense, dense_to_cells, times_dense
 from cellweave.operators.layout import grid_tiles
 from cellweave.operators.multiply import multiply
+from cellweave.plans.lineage import materialize
 from cellweave.plans.stacking import stack
 from cellweave.sources.files import matching, touch
 from cellweave.sources.store import Steps
@@ -21,13 +27,15 @@ from cellweave.sources.tables import ENTRY_SCHEMA
 TILE_SCHEMA = f"tile_row int, tile_col int, {ENTRY_SCHEMA}"
 # Tiles in progress at once, so that the last tasks of one do not leave the cluster idle.
 CONCURRENT_TILES = 8
+DENSE_CHAIN_WIDTH = 32
 
 
 def _steps_for(operands: Sequence[DataFrame], settings: str, folder: str) -> Steps:
     """Open ``folder``, refusing it if its steps were computed from other operands or settings."""
     spark = operands[0].sparkSession
-    numbered = stack(dict(enumerate(operands)), "operand")
-    content = numbered.agg(F.count("*"), F.bit_xor(F.xxhash64("operand", "i", "j", "v"))).first()
+    numbered = stack({n: rows.select("i", "j", "v") for n, rows in enumerate(operands)}, "operand")
+    hashes = numbered.where(is_valid_entry()).selectExpr("xxhash64(operand, i, j, v) as h")
+    content = hashes.selectExpr("count(h)", "bit_xor(h)", "sum(h % 1000000)").first()
     digest = hashlib.sha256(repr((settings, *content)).encode()).hexdigest()[:32]
     claims = matching(spark, f"{folder}/_inputs-*")
     if not claims:
@@ -41,36 +49,46 @@ def multiply_chain(chain: Sequence[DataFrame], folder: str, from_right: bool = T
     """The product of two or more matrices, stored in ``folder`` with every intermediate product.
 
     Start ``from_right`` if the last matrix is narrow, and from the left if the first is short:
-    every intermediate product is then narrow or short as well.
+    every intermediate product is then narrow or short as well. Very narrow ones are multiplied and
+    stored as dense rows, which takes one joined row per cell instead of one per term.
     """
     if len(chain) < 2:
         raise ValueError("a chain needs at least two matrices")
     spark = chain[0].sparkSession
-    steps = _steps_for(chain, f"chain of {len(chain)}", folder)
-
-    def stored(first: int, last: int, build: Callable[[], DataFrame]) -> DataFrame:
-        return spark.read.schema(ENTRY_SCHEMA).parquet(steps.once(f"product-{first}-{last}", build))
-
-    end = len(chain) - 1
-    product = chain[end] if from_right else chain[0]
-    for done in range(1, len(chain)):
-        if from_right:
-            product = stored(end - done, end, partial(multiply, chain[end - done], product))
+    steps = _steps_for(chain, f"chain of {len(chain)}, from_right={from_right}", folder)
+    # From the left is the same as from the right on the transposed chain.
+    product, *factors = map(to_cells, reversed(chain) if from_right else map(transpose, chain))
+    width = shape_of(product).cols
+    dense = 0 < width <= DENSE_CHAIN_WIDTH
+
+    def extended(earlier: DataFrame, done: int) -> DataFrame:
+        if dense:
+            earlier = earlier if done else materialize(cells_to_dense(earlier, width))
+            result = times_dense(factors[done], earlier, width)
         else:
-            product = stored(0, done, partial(multiply, product, chain[done]))
+            result = multiply(factors[done], earlier)
+        if done + 1 < len(factors):
+            return result
+        result = dense_to_cells(result) if dense else result
+        return result if from_right else transpose(result)
+
+    for done in range(len(factors)):
+        stored = steps.once(f"product-of-{done + 2}", partial(extended, product, done))
+        product = spark.read.parquet(stored)
     return product
 
 
-def square_by_tiles(cells: DataFrame, folder: str, side: int = 4) -> DataFrame:
+def square_by_tiles(entries: DataFrame, folder: str, side: int = 4) -> DataFrame:
     """Square a matrix into ``side`` by ``side`` stored tiles, each a distributed product of its own.
 
     The operand is stored by tile first, so a product tile reads one strip of rows and one of
     columns instead of the whole matrix.
     """
-    spark = cells.sparkSession
-    steps = _steps_for([cells], f"square on a grid of side {side}", folder)
+    spark = entries.sparkSession
+    steps = _steps_for([entries], f"square on a grid of side {side}", folder)
 
     def tile_operand() -> DataFrame:
+        cells = to_cells(entries)
         size = max(shape_of(cells))
         return grid_tiles(cells, side, (size, size))
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cellweave.functions.draws import draw_signs
 from cellweave.functions.indices import require_positive
 from cellweave.functions.vectors import dot
-from cellweave.learning.tall import map_rows
+from cellweave.operators.tall import map_rows
 from cellweave.operators.cells import transpose
 from cellweave.plans.lineage import Iterates, materialize_measured
 from cellweave.plans.pinned import PinnedMatrix, pinned

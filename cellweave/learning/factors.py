@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cellweave.functions.draws import draw_uniform
 from cellweave.functions.indices import require_positive
-from cellweave.learning.tall import map_rows, singular_directions
+from cellweave.operators.tall import map_rows, triangular_factor
 from cellweave.operators.cells import positive_cells, transpose
 from cellweave.plans.lineage import Iterates, materialize
 from cellweave.plans.pinned import pinned
@@ -45,16 +45,16 @@ def top_singular_vectors(
     with pinned(values, transpose(values)) as (forward, backward):
         for products, matrix in enumerate(itertools.cycle([forward, backward]), start=1):
             image, _ = images.advance(matrix.times_dense(basis, width))
-            sigmas, directions = singular_directions(image, width)
+            _, sigmas, directions = np.linalg.svd(triangular_factor(image, width))
             width = int(np.sum(sigmas > NUMERICAL_ZERO * sigmas[0]))
             count = min(count, width)
             gain = np.abs(1 - earlier[:count] / sigmas[:count]).max(initial=0)
             if count == 0 or (matrix is forward and products > 1 and gain * products < tolerance):
                 break
-            basis = _times_small(image, directions[:, :width] / sigmas[:width])
+            basis = _times_small(image, directions[:width].T / sigmas[:width])
             earlier = sigmas
 
-    loadings = _times_small(basis, directions[:, :count]).select("i", F.posexplode("vals"))
+    loadings = _times_small(basis, directions[:count].T).select("i", F.posexplode("vals"))
     sigma = F.lit(sigmas.tolist())[F.col("pos")]
     return loadings.select(
         F.expr("pos + 1 as component"), F.expr("i as j"), sigma.alias("sigma"), F.expr("col as loading")

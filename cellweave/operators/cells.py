@@ -71,6 +71,12 @@ def transpose(cells: DataFrame) -> DataFrame:
     return cells.withColumns({"i": F.col("j"), "j": F.col("i")})
 
 
+def both_ways(rows: DataFrame) -> DataFrame:
+    """Each row and its mirror image, with ``i`` and ``j`` swapped, from one pass."""
+    others = [name for name in rows.columns if name not in ("i", "j")]
+    return rows.selectExpr("stack(2, i, j, j, i) as (i, j)", *others)
+
+
 def drop_zeros(cells: DataFrame) -> DataFrame:
     """Remove the cells that are stored as zero or whose entries cancel."""
     return cells.where(F.col("v") != 0)

@@ -7,8 +7,9 @@ have the same small width. Both have one row per index.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellweave.functions.vectors import dot, elementwise
-from cellweave.plans.skew import lookup
+from cellweave.functions.vectors import dot, elementwise, weighted_sums
+from cellweave.plans.sizing import fits_broadcast
+from cellweave.plans.skew import gather, lookup
 
 
 def complete_rows(rows: DataFrame, width: int) -> DataFrame:
@@ -18,11 +19,17 @@ def complete_rows(rows: DataFrame, width: int) -> DataFrame:
 
 
 def dense_to_cells(dense: DataFrame) -> DataFrame:
-    """One cell per element of a dense matrix."""
-    elements = dense.select("i", F.posexplode("vals").alias("j", "v"))
+    """One cell per non-null element of a dense matrix."""
+    elements = dense.selectExpr("i", "posexplode(vals) as (j, v)").where("v is not null")
     return elements.withColumn("j", F.col("j").cast("bigint"))
 
 
+def cells_to_dense(cells: DataFrame, width: int) -> DataFrame:
+    """A matrix of at most ``width`` columns in dense form, with null where it has no cell."""
+    elements = elementwise("sum(if(j = {n}, v, null))", width)
+    return gather(cells, "i").groupBy("i").agg(elements.alias("vals"))
+
+
 def times_vector(cells: DataFrame, vector: DataFrame) -> DataFrame:
     """``(i, y)`` for every row with a cell. Missing and null elements of the vector count as 0."""
     met = lookup(cells, vector.selectExpr("i as j", "x"), "j", "left")
@@ -33,10 +40,11 @@ def times_dense(cells: DataFrame, dense: DataFrame, width: int) -> DataFrame:
     """The dense product, for the rows that meet a row of ``dense``.
 
     A dense row travels as one record, so the join and the sum handle ``width`` times fewer rows
-    than they would with the matrix in coordinate form.
+    than they would with the matrix in coordinate form. An element without any term is null.
     """
-    met = lookup(cells, dense.selectExpr("i as j", "vals"), "j")
-    return met.groupBy("i").agg(elementwise("sum(v * vals[{n}])", width).alias("vals"))
+    dense = dense.selectExpr("i as j", "vals")
+    met = lookup(gather(cells, "i") if fits_broadcast(dense) else cells, dense, "j")
+    return met.groupBy("i").agg(weighted_sums(width))
 
 
 def sampled_dense_product(cells: DataFrame, dense: DataFrame, width: int) -> DataFrame:

@@ -23,15 +23,15 @@ def to_row_vectors(cells: DataFrame, segment_width: int | None = None) -> DataFr
     return rows.select("i", F.col("row.j").alias("cols"), F.col("row.v").alias("vals"))
 
 
-def from_row_vectors(rows: DataFrame) -> DataFrame:
-    """The cells of records ``(i, cols, vals)``, or of ``(i, entries)`` with ``(j, v)`` elements.
-
-    A row may be split over records and may name a column twice. Null lists and elements give
-    nothing.
-    """
+def row_vector_entries(rows: DataFrame) -> DataFrame:
+    """The raw entries of records ``(i, cols, vals)``, or ``(i, entries)`` with ``(j, v)`` items."""
     elements = F.col("entries") if "entries" in rows.columns else F.arrays_zip("cols", "vals")
-    entries = rows.select("i", F.inline(elements)).withColumnsRenamed({"cols": "j", "vals": "v"})
-    return to_cells(entries)
+    return rows.select("i", F.inline(elements)).withColumnsRenamed({"cols": "j", "vals": "v"})
+
+
+def from_row_vectors(rows: DataFrame) -> DataFrame:
+    """The cells of row vectors. A row may be split over records and may name a column twice."""
+    return to_cells(row_vector_entries(rows))
 
 
 def row_blocks(cells: DataFrame, blocks: int = 16) -> DataFrame:

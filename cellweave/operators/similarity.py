@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cellweave.functions.draws import draw_uniform
 from cellweave.operators.algebra import row_dot_products
-from cellweave.operators.cells import drop_zeros, transpose
+from cellweave.operators.cells import both_ways, drop_zeros, transpose
 from cellweave.operators.terms import product_terms, sum_of_terms
 from cellweave.plans.lineage import materialize
 from cellweave.plans.ordering import top_per_group
@@ -27,19 +27,19 @@ def _with_column_lengths(cells: DataFrame) -> DataFrame:
 def nearest_columns(cells: DataFrame, count: int = 5) -> DataFrame:
     """Each column's most similar others as ``(j, place, neighbor, cosine)``, exactly.
 
-    Only positive cosines qualify. The lengths travel with the cells, so the much larger table of
-    column pairs is never joined.
+    Only positive cosines qualify. Each pair is summed once and then offered to both its columns.
+    The lengths travel with the cells, so the much larger table of pairs is never joined.
     """
     measured = _with_column_lengths(cells)
     terms = product_terms(transpose(measured).withColumnRenamed("length", "own_length"), measured)
     pairs = (
-        terms.where("i != j")
+        terms.where("i < j")
         .groupBy("i", "j")
         .agg(F.expr("sum(a * b) / max(own_length * length) as cosine"))
         .where("cosine > 0")
         .withColumn("closeness", F.floor(F.col("cosine") * TIE_SCALE + 0.5))
     )
-    nearest = top_per_group(pairs, "i", [F.desc("closeness"), "j"], count)
+    nearest = top_per_group(both_ways(pairs), "i", [F.desc("closeness"), "j"], count)
     return nearest.selectExpr("i as j", "place", "j as neighbor", "cosine")
 
 

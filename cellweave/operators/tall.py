@@ -25,12 +25,12 @@ def map_rows(dense: DataFrame, rule: Callable[[np.ndarray], np.ndarray]) -> Data
     return dense.select("i", "vals").mapInArrow(apply, "i bigint, vals array<double>")
 
 
-def singular_directions(dense: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The singular values, descending, and the right singular vectors as columns.
+def triangular_factor(dense: DataFrame, width: int) -> np.ndarray:
+    """``R`` of the QR decomposition of a stored matrix. It has the same singular values.
 
-    Each task reduces its rows to the triangle of their QR decomposition, which has the same
-    singular values (tall-skinny QR). Unlike a Gram matrix, that does not square the condition
-    number, so weak directions survive beside a very strong one.
+    Each task reduces its rows to a triangle, and the triangles are reduced likewise (tall-skinny
+    QR). Unlike a Gram matrix, that does not square the condition number, so weak directions
+    survive beside a very strong one.
     """
 
     def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -44,5 +44,4 @@ def singular_directions(dense: DataFrame, width: int) -> tuple[np.ndarray, np.nd
     if dense.rdd.getNumPartitions() > FACTORS_FETCHED:
         triangles = triangles.repartition(FACTORS_FETCHED).mapInArrow(reduce, "vals array<double>")
     stacked = np.array([[0.0] * width**2, *(row.vals for row in triangles.collect())])
-    _, values, directions = np.linalg.svd(stacked.reshape(-1, width), full_matrices=False)
-    return values, directions.T
+    return np.linalg.qr(stacked.reshape(-1, width), mode="r")

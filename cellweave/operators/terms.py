@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellweave.plans.sizing import estimated_bytes, fits_broadcast, task_count
-from cellweave.plans.skew import balanced_join
+from cellweave.plans.skew import JOIN_GROWTH, balanced_join
 from cellweave.session import enforce_overflow_checks
 
 
@@ -54,7 +54,7 @@ def broadcast_terms(
     cells with a partner travel and it meets each cell of ``small`` at most once.
     """
     on = [*by, "k"]
-    tasks = task_count(large)
+    tasks = task_count(large, growth=JOIN_GROWTH)
     if not fits_broadcast(large):
-        large = large.join(F.broadcast(small), on, "left_semi")
+        large = large.join(F.broadcast(small.select(*on).distinct()), on, "left_semi")
     return large.repartition(tasks, *by, line).join(F.broadcast(small), on)

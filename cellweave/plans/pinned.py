@@ -6,8 +6,8 @@ from contextlib import ExitStack, contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellweave.functions.vectors import elementwise
-from cellweave.plans.sizing import estimated_bytes, task_count
+from cellweave.functions.vectors import weighted_sums
+from cellweave.plans.sizing import input_bytes, task_count
 from cellweave.plans.skew import salt_hot_keys
 from cellweave.session import settings
 
@@ -54,8 +54,7 @@ class PinnedMatrix:
 
     def times_dense(self, dense: DataFrame, width: int) -> DataFrame:
         """The product with a dense matrix of rows ``(i, vals)``, in the same form."""
-        sums = elementwise("sum(v * vals[{n}])", width)
-        return self.meet(dense).groupBy("i").agg(sums.alias("vals"))
+        return self.meet(dense).groupBy("i").agg(weighted_sums(width))
 
 
 @contextmanager
@@ -66,7 +65,7 @@ def pinned(*matrices: DataFrame) -> Iterator[list[PinnedMatrix]]:
     them adaptively. The sums of one product then already lie where the next product needs them,
     and a chain of products is one job with one shuffle each.
     """
-    tasks = min(task_count(matrices[0]), 2 + estimated_bytes(matrices[0]) // MIN_BYTES_PER_TASK)
+    tasks = min(task_count(matrices[0]), 2 + input_bytes(matrices[0]) // MIN_BYTES_PER_TASK)
     layout = {"spark.sql.shuffle.partitions": tasks, **LOOP_SETTINGS}
     with settings(matrices[0].sparkSession, layout), ExitStack() as cleanup:
         held = []

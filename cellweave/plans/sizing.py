@@ -1,9 +1,10 @@
 """Size checks that decide between broadcasting and shuffling, and how many tasks to use."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 
-# Stored bytes of operands per task. It is low because a product is much larger than its operands.
-BYTES_PER_TASK = 8 * 2**20
+# Cells take several times more room in a hash table or a sort than they do in Parquet.
+STORED_BYTES_PER_TASK = 8 * 2**20
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -13,7 +14,17 @@ def estimated_bytes(rows: DataFrame) -> int:
     that a join multiplies its sides. It does not see rows copied by ``explode``, so ask before
     replicating.
     """
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return _size(rows._jdf.queryExecution().optimizedPlan())
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the tables that a plan reads."""
+    tables = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(_size(tables.apply(position)) for position in range(tables.size()))
+
+
+def _size(plan: JavaObject) -> int:
+    return int(str(plan.stats().sizeInBytes()))
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -21,9 +32,13 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def task_count(*inputs: DataFrame) -> int:
-    """Tasks for a stage over ``inputs``: every core, and more up to the session's shuffle width."""
+def task_count(*inputs: DataFrame, growth: int = 1) -> int:
+    """Tasks for a stage that reads ``inputs`` and makes about ``growth`` times as many rows.
+
+    Every core gets one. Large inputs get more, up to the session's number of shuffle partitions,
+    or ``growth`` per core if that is more.
+    """
     spark = inputs[0].sparkSession
-    by_size = sum(map(estimated_bytes, inputs)) // BYTES_PER_TASK
-    shuffle_width = spark._jconf.numShufflePartitions()
-    return max(spark.sparkContext.defaultParallelism, min(by_size, shuffle_width))
+    cores = spark.sparkContext.defaultParallelism
+    waves = 1 + growth * sum(map(input_bytes, inputs)) // (STORED_BYTES_PER_TASK * cores)
+    return min(waves * cores, max(spark._jconf.numShufflePartitions(), growth * cores))

@@ -21,6 +21,8 @@ from cellweave.plans.sizing import fits_broadcast, task_count
 PIECES_PER_SHARE = 8
 # A key with a task's share of the rows stands out when only one row in this many is counted.
 COUNT_ONE_IN = 64
+# The stage of a many-to-many join is sized for this many matches per row.
+JOIN_GROWTH = 8
 
 
 @dataclass(frozen=True)
@@ -118,6 +120,17 @@ def lookup(
     return joined.drop(*salting.columns)
 
 
+def gather(rows: DataFrame, key: str) -> DataFrame:
+    """Bring the rows of each key into one task, and those of a hot key into several.
+
+    A partial aggregate gains nothing while a key's rows are scattered. Where its sums are much
+    wider than its input, it is cheaper to move the narrow rows together first.
+    """
+    tasks = task_count(rows)
+    salting = Salting([key], {}) if fits_broadcast(rows) else salt_hot_keys(rows, [key], tasks)
+    return salting.split(rows).repartition(tasks, key, *salting.columns).drop(*salting.columns)
+
+
 def balanced_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """A shuffled many-to-many inner join in which no task gets much more than its share.
 
@@ -126,7 +139,7 @@ def balanced_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataF
     more to count their keys.
     """
     _require_same_key_types(left, right, on)
-    tasks = task_count(left, right)
+    tasks = task_count(left, right, growth=JOIN_GROWTH)
     left_pieces, right_pieces = {}, {}
     for row, halvings in _hot_keys(_match_loads(left, right, on), tasks):
         for _ in range(halvings):

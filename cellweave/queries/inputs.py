@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cellweave.operators.cells import to_cells
 from cellweave.operators.dense import complete_rows
-from cellweave.operators.layout import from_row_vectors
+from cellweave.operators.layout import row_vector_entries
 from cellweave.plans.lineage import Scratch
 from cellweave.sources.tables import read_table
 
@@ -20,11 +20,16 @@ ENTRY_TABLES = {
 }
 
 
-def matrix(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The cells of one of ``ENTRY_TABLES``, or of ``features``, which is stored by row."""
+def entries(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The raw entries of one of ``ENTRY_TABLES``, or of ``features``, which is stored by row."""
     if name == "features":
-        return from_row_vectors(read_table(spark, data_dir, "row_vectors"))
-    return to_cells(read_table(spark, data_dir, ENTRY_TABLES[name]))
+        return row_vector_entries(read_table(spark, data_dir, "row_vectors"))
+    return read_table(spark, data_dir, ENTRY_TABLES[name])
+
+
+def matrix(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The cells of a matrix."""
+    return to_cells(entries(spark, data_dir, name))
 
 
 def matrices(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -47,9 +52,9 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
     return output or f"{Scratch(spark).folder}/output"
 
 
-def _cells_sql(name: str, entries: str) -> str:
+def _cells_sql(name: str, source: str) -> str:
     return f"""{name}_cells AS (
-    SELECT i, j, sum(v)::BIGINT AS v FROM {entries}
+    SELECT i, j, sum(v)::BIGINT AS v FROM {source}
     WHERE i >= 0 AND j >= 0 AND v IS NOT NULL GROUP BY i, j)"""
 
 

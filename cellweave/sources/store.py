@@ -7,17 +7,18 @@ at a time.
 
 import uuid
 from collections.abc import Callable, Sequence
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellweave.plans.sizing import fits_broadcast
 from cellweave.sources.files import matching, touch
 
 FINISHED_MARKER = "_FINISHED"
 VERSIONS_PER_FOLD = 8
 
-Fold = Callable[[DataFrame], DataFrame]
-
 
 class Steps:
     """Named results under one folder, laid out as ``<folder>/<name>/<attempt>``."""
@@ -43,20 +44,27 @@ class Steps:
         return attempt
 
 
-def summing(keys: Sequence[str], amounts: Sequence[str]) -> Fold:
-    """Fold for a table whose changes are amounts to add."""
-    return lambda rows: rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in amounts))
+class Fold(NamedTuple):
+    """How the rows of one key combine. Without keys, rows are only ever appended."""
 
+    keys: Sequence[str] = ()
+    aggregates: Sequence[str] = ()
 
-def newest(keys: Sequence[str], values: Sequence[str]) -> Fold:
-    """Fold for a table whose changes replace a row, and carry a ``version`` column."""
-    latest = [F.max_by(name, "version").alias(name) for name in values]
-    return lambda rows: rows.groupBy(*keys).agg(*latest, F.max("version").alias("version"))
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.keys).agg(*map(F.expr, self.aggregates)) if self.keys else rows
+
+
+APPENDING = Fold()
 
 
-def appending(rows: DataFrame) -> DataFrame:
-    """Fold for a table that only gains rows."""
-    return rows
+def summing(keys: Sequence[str], amounts: Sequence[str]) -> Fold:
+    """For a table whose changes are amounts to add."""
+    return Fold(keys, [f"sum({name}) as {name}" for name in amounts])
+
+
+def newest(keys: Sequence[str], values: Sequence[str]) -> Fold:
+    """For a table whose changes replace a row, and carry a ``version`` column."""
+    return Fold(keys, [f"max_by({name}, version) as {name}" for name in [*values, "version"]])
 
 
 class VersionedTable:
@@ -84,8 +92,7 @@ class VersionedTable:
         self._store(version, version, changes)
         span = VERSIONS_PER_FOLD
         while version > 0 and version % span == 0:
-            folded = self.read(after=version - span)
-            self._store(version - span + 1, version, lambda rows=folded: rows)
+            self._store(version - span + 1, version, partial(self.read, after=version - span))
             span *= VERSIONS_PER_FOLD
 
     def read(self, version: int | None = None, after: int = -1) -> DataFrame:
@@ -96,10 +103,23 @@ class VersionedTable:
             if first > after and (version is None or last <= version):
                 folders.append(pieces[first, last])
                 after = last
-        rows = self._spark.read.schema(self._schema).parquet(*folders)
         if not folders:
-            return rows.limit(0)
-        return rows if len(folders) == 1 else self._fold(rows).select(*rows.columns)
+            return self._scan([]).limit(0)
+        return self._folded(folders) if len(folders) > 1 and self._fold.keys else self._scan(folders)
+
+    def _folded(self, folders: Sequence[str]) -> DataFrame:
+        base, later = self._scan(folders[:1]), self._scan(folders[1:])
+        changed = later.select(*self._fold.keys)
+        if fits_broadcast(base) or not fits_broadcast(changed):
+            return self._fold(self._scan(folders))
+        # Few keys have changed, so the other rows of a large first piece need no shuffle.
+        untouched, touched = (
+            base.join(F.broadcast(changed), changed.columns, how) for how in ("anti", "semi")
+        )
+        return untouched.unionByName(self._fold(touched.unionByName(later)))
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(*folders)
 
     def _pieces(self) -> dict[tuple[int, ...], str]:
         finished = self._steps.finished()

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cellweave.jobs.incremental import OperandStore
-from cellweave.sources.store import VersionedTable, appending, summing
+from cellweave.sources.store import APPENDING, VersionedTable, summing
 from cellweave.sources.tables import ENTRY_SCHEMA
 from cellweave.sources.text import accepted_lines, parse_lines, rejected_lines
 from cellweave.streaming.runner import start_merging
@@ -21,7 +21,7 @@ class LineIngest:
             spark, f"{folder}/cells", f"folder string, {ENTRY_SCHEMA}, entries bigint", self._add_up
         )
         self._quarantine = VersionedTable(
-            spark, f"{folder}/quarantine", "folder string, line string, reason string", appending
+            spark, f"{folder}/quarantine", "folder string, line string, reason string", APPENDING
         )
 
     def follow(self, lines: DataFrame, interval: str | None = None) -> StreamingQuery:

@@ -15,6 +15,8 @@ from cellweave.sources.store import VersionedTable, summing
 from cellweave.sources.tables import ENTRY_SCHEMA
 from cellweave.streaming.runner import start_merging
 
+ADDING_CELLS = summing(["i", "j"], ["v"])
+
 
 class FixedRightProduct:
     """``L * right``, where ``L`` is streamed.
@@ -25,8 +27,8 @@ class FixedRightProduct:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._folder = folder
-        self._right = VersionedTable(spark, f"{folder}/right", ENTRY_SCHEMA, sum_cells)
-        self._product = VersionedTable(spark, f"{folder}/product", ENTRY_SCHEMA, sum_cells)
+        self._right = VersionedTable(spark, f"{folder}/right", ENTRY_SCHEMA, ADDING_CELLS)
+        self._product = VersionedTable(spark, f"{folder}/product", ENTRY_SCHEMA, ADDING_CELLS)
 
     def follow(self, updates: DataFrame, right: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start merging the additions to ``L`` from a stream of updates."""
@@ -53,7 +55,7 @@ class TwoSidedProduct:
         self._folder = folder
         self._add_up = summing(CELL, ["v"])
         self._operands = VersionedTable(spark, f"{folder}/operands", f"tag string, {ENTRY_SCHEMA}", self._add_up)
-        self._product = VersionedTable(spark, f"{folder}/product", ENTRY_SCHEMA, sum_cells)
+        self._product = VersionedTable(spark, f"{folder}/product", ENTRY_SCHEMA, ADDING_CELLS)
 
     def follow(self, updates: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start merging the additions to ``L`` and ``R`` from a stream of updates."""

@@ -31,16 +31,16 @@ def test_a_versioned_table_folds_its_changes_and_ignores_replays(spark, tmp_path
     assert len(counts.read().inputFiles()) == 4
 
 
-@pytest.mark.parametrize(
-    ("from_right", "kept", "redone"), [(True, "2-3", "1-3"), (False, "0-1", "0-2")]
-)
-def test_a_chain_resumes_from_its_finished_products(spark, tmp_path, from_right, kept, redone):
-    matrices = [random_cells(seed, 10, 10) for seed in range(4)]
+@pytest.mark.parametrize("from_right", [True, False])
+@pytest.mark.parametrize("size", [10, 40], ids=["narrow", "wide"])
+def test_a_chain_resumes_from_its_finished_products(spark, tmp_path, from_right, size):
+    matrices = [random_cells(seed, size, size, density=2 / size) for seed in range(4)]
     chain = [frame(spark, matrix) for matrix in matrices]
-    with stopped_before(f"/product-{redone}/"):
+    with stopped_before("/product-of-3/"):
         multiply_chain(chain, str(tmp_path), from_right)
-    assert cells_of(multiply_chain(chain, str(tmp_path), from_right)) == brute_force.product(*matrices)
-    assert attempts(tmp_path) == {f"product-{kept}": 1, f"product-{redone}": 2, "product-0-3": 1}
+    resumed = multiply_chain(chain, str(tmp_path), from_right)
+    assert cells_of(resumed) == brute_force.product(*matrices) != {}
+    assert attempts(tmp_path) == {"product-of-2": 1, "product-of-3": 2, "product-of-4": 1}
 
 
 def test_steps_of_other_operands_are_not_reused(spark, tmp_path):
