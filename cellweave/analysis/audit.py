@@ -21,7 +21,7 @@ def expected_checksums(left: DataFrame, right: DataFrame) -> DataFrame:
 
 
 def _row_checksums(left: DataFrame, right: DataFrame) -> DataFrame:
-    sums = right.groupBy(F.col("i").alias("j")).agg(F.count("*").alias("length"), F.sum("v").alias("x"))
+    sums = transpose(right).groupBy("j").agg(F.count("*").alias("length"), F.sum("v").alias("x"))
     return (
         lookup(left, sums, "j")
         .groupBy(F.col("i").alias("idx"))
@@ -29,7 +29,9 @@ def _row_checksums(left: DataFrame, right: DataFrame) -> DataFrame:
     )
 
 
-def rows_changed_by(left: DataFrame, right: DataFrame, replica: DataFrame, seed: int = 42) -> DataFrame:
+def rows_changed_by(
+    left: DataFrame, right: DataFrame, replica: DataFrame, seed: int = 42
+) -> DataFrame:
     """The rows ``i`` in which ``left * right`` and ``left * replica`` have different values.
 
     This is Freivalds' test: ``left * (right - replica)`` is applied to a random vector modulo each
@@ -39,13 +41,15 @@ def rows_changed_by(left: DataFrame, right: DataFrame, replica: DataFrame, seed:
     """
     width = len(PRIMES)
     prime = f"array{PRIMES}[{{n}}]"
-    residues = elementwise(f"sum(v % {prime} * vals[{{n}}] % {prime}) % {prime}", width).alias("vals")
+    residue = f"sum(v % {prime} * vals[{{n}}] % {prime}) % {prime}"
+    residues = elementwise(residue, width).alias("vals")
     is_non_zero = F.expr(" or ".join(f"vals[{n}] != 0" for n in range(width)))
 
     def probed(cells: DataFrame, sign: int) -> DataFrame:
         probe = [sign * draw_below(modulus, seed, f"probe/{modulus}", "j") for modulus in PRIMES]
         return cells.select("i", "v", F.array(*probe).alias("vals"))
 
-    drift = probed(right, 1).union(probed(replica, -1)).groupBy("i").agg(residues).where(is_non_zero)
+    difference = probed(right, 1).union(probed(replica, -1))
+    drift = difference.groupBy("i").agg(residues).where(is_non_zero)
     met = lookup(left, drift.withColumnRenamed("i", "j"), "j")
     return met.groupBy("i").agg(residues).where(is_non_zero).select("i")

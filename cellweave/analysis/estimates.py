@@ -57,7 +57,8 @@ def value_quantiles(
     doubles, and report values above 2**53 that no cell has.
     """
     sketched = cells.agg(
-        F.kll_sketch_agg_bigint("v", QUANTILE_SKETCH_SIZE).alias("sketch"), F.count("*").alias("cells")
+        F.kll_sketch_agg_bigint("v", QUANTILE_SKETCH_SIZE).alias("sketch"),
+        F.count("*").alias("cells"),
     )
     values = F.kll_sketch_get_quantile_bigint("sketch", F.lit([pct / 100 for pct in percents]))
     listed = sketched.select(
@@ -74,8 +75,10 @@ def chain_norm(chain: Sequence[DataFrame], seed: int = 42) -> float:
     disagree widely only if a few directions hold most of the norm. Their images then span those
     directions, so a second pass measures that part exactly and probes just the rest (Hutch++).
     """
-    images = _applied(chain, chain[-1].withColumn("vals", draw_signs(PROBES, seed, "norm", "j")), PROBES)
-    squares = np.array(images.agg(elementwise("coalesce(sum(pow(vals[{n}], 2)), 0)", PROBES)).first()[0])
+    probed = chain[-1].withColumn("vals", draw_signs(PROBES, seed, "norm", "j"))
+    images = _applied(chain, probed, PROBES)
+    squared_lengths = elementwise("coalesce(sum(vals[{n}] * vals[{n}]), 0)", PROBES)
+    squares = np.array(images.agg(squared_lengths).first()[0])
     # Taking the root halves the relative error.
     if squares.std(ddof=1) / math.sqrt(PROBES) <= 2 * NORM_STANDARD_ERROR * squares.mean():
         return math.sqrt(squares.mean())

@@ -37,6 +37,6 @@ def profile(entries: DataFrame) -> DataFrame:
         "longest_row": "max(cells) filter (where is_row)",
         "longest_col": "max(cells) filter (where not is_row)",
     }
-    totals = lines.agg(*(F.expr(f"coalesce({rule}, 0L) as {name}") for name, rule in figures.items()))
+    totals = lines.selectExpr(*(f"coalesce({sql}, 0L) as {name}" for name, sql in figures.items()))
     density = F.expr("try_divide(cells, double(n_rows) * n_cols) as density")
     return totals.select(*totals.columns[:-2], density, *totals.columns[-2:])

@@ -70,7 +70,7 @@ def sampled_gram(cells: DataFrame, relative_error: float = 0.05, seed: int = 42)
 
 
 def _largest_threshold(rows: DataFrame, total_mass: float, variance_budget: float) -> float:
-    """Keeping a row of mass ``m`` with chance ``m / t`` adds a variance of at most ``(t - m) m / 2``."""
+    """A row of mass ``m``, kept with chance ``m / t``, adds a variance below ``(t - m) m / 2``."""
     candidates = [factor * 2 * variance_budget / total_mass for factor in THRESHOLD_LADDER]
     variances = rows.agg(
         *(F.expr(f"sum(greatest({candidate!r}D - mass, 0) * mass) / 2") for candidate in candidates)

@@ -43,7 +43,8 @@ def _trial(left: DataFrame, right: DataFrame, strategy: str, blocks: int | None)
     nodes = list(_plan_nodes(summary._jdf.queryExecution().executedPlan()))
 
     def total(operator: str, metric: str) -> int:
-        return sum(node.metrics().apply(metric).value() for node in nodes if node.nodeName() == operator)
+        matching = (node for node in nodes if node.nodeName() == operator)
+        return sum(node.metrics().apply(metric).value() for node in matching)
 
     return (
         strategy,

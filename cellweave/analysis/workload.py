@@ -7,21 +7,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellweave.functions.indices import grid_side, range_part
-from cellweave.operators.cells import shape_of
+from cellweave.operators.cells import shapes_of
 from cellweave.plans.lineage import materialize
 from cellweave.plans.ordering import sum_before
 from cellweave.plans.skew import lookup
+from cellweave.plans.stacking import report, total
 
 
 def _by_inner_index(left: DataFrame, right: DataFrame) -> DataFrame:
-    """The positions of both operands as ``(k, i, j)``; ``j`` is null on the left, ``i`` on the right."""
+    """The cells of both operands as ``(k, i, j)``, with null for the index that a side lacks."""
     return left.selectExpr("j as k", "i").unionByName(
         right.selectExpr("i as k", "j"), allowMissingColumns=True
     )
 
 
 def work_by_inner_index(left: DataFrame, right: DataFrame) -> DataFrame:
-    """The terms that each inner index ``k`` causes, with their running sum from the heaviest down."""
+    """The terms that each inner index ``k`` causes, and their running sum, heaviest first."""
     work = (
         _by_inner_index(left, right)
         .groupBy("k")
@@ -35,25 +36,25 @@ def work_by_inner_index(left: DataFrame, right: DataFrame) -> DataFrame:
 def tile_load(left: DataFrame, right: DataFrame, side: int = 4) -> DataFrame:
     """The operand cells and terms that fall on each tile of a contiguous grid over the product."""
     positions = _by_inner_index(left, right)
-    rows, cols = shape_of(positions.fillna(0))
+    (rows, _), (_, cols) = shapes_of(left, right)
     strips = range(side)
     per_index = (
-        positions.select("k", range_part("i", rows, side).alias("r"), range_part("j", cols, side).alias("c"))
+        positions.withColumns({"r": range_part("i", rows, side), "c": range_part("j", cols, side)})
         .groupBy("k")
         .agg(*(F.expr(f"count_if({axis} = {n}) as {axis}{n}") for axis in "rc" for n in strips))
     )
     tiles = [
-        F.struct(
-            F.lit(row).alias("tile_row"),
-            F.lit(col).alias("tile_col"),
-            F.expr(f"coalesce(sum(r{row}), 0) as left_cells"),
-            F.expr(f"coalesce(sum(c{col}), 0) as right_cells"),
-            F.expr(f"coalesce(sum(r{row} * c{col}), 0) as terms"),
-        )
+        {
+            "tile_row": row,
+            "tile_col": col,
+            "left_cells": total(f"r{row}"),
+            "right_cells": total(f"c{col}"),
+            "terms": total(f"r{row} * c{col}"),
+        }
         for row in strips
         for col in strips
     ]
-    return per_index.agg(F.array(*tiles).alias("tiles")).select(F.inline("tiles"))
+    return report(per_index, tiles)
 
 
 def replication_cost(
@@ -67,12 +68,12 @@ def replication_cost(
         .agg(F.count("i").alias("a"), F.count("j").alias("b"), *wanting)
     )
     costs = [
-        F.struct(
-            F.lit(layout).alias("layout"),
-            F.lit(count).alias("blocks"),
-            F.expr(f"coalesce(sum(a * {left_factor}), 0) as left_copies"),
-            F.expr(f"coalesce(sum(b * {right_factor}), 0) as right_copies"),
-        )
+        {
+            "layout": f"'{layout}'",
+            "blocks": count,
+            "left_copies": total(f"a * {left_factor}"),
+            "right_copies": total(f"b * {right_factor}"),
+        }
         for count in block_counts
         for layout, left_factor, right_factor in (
             ("row_block", 1, count),
@@ -80,7 +81,7 @@ def replication_cost(
             ("grid", grid_side(count), grid_side(count)),
         )
     ]
-    return per_index.agg(F.array(*costs).alias("costs")).select(F.inline("costs"))
+    return report(per_index, costs)
 
 
 def _blocks_with_a_row(blocks: int) -> Column:
@@ -100,8 +101,8 @@ def even_row_ranges(left: DataFrame, right: DataFrame, blocks: int = 16) -> Data
     """
     lengths = right.groupBy("i").count().toDF("j", "length")
     work = materialize(lookup(left, lengths, "j").groupBy("i").agg(F.sum("length").alias("terms")))
-    placed, total = sum_before(work, ["i"], F.col("terms"), "before")
-    return placed.groupBy(range_part("before", total, blocks).alias("block")).agg(
+    placed, all_terms = sum_before(work, ["i"], F.col("terms"), "before")
+    return placed.groupBy(range_part("before", all_terms, blocks).alias("block")).agg(
         F.min("i").alias("first_row"),
         F.max("i").alias("last_row"),
         F.count("*").alias("row_count"),

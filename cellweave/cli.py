@@ -15,7 +15,7 @@ from cellweave.operators.cells import to_cells
 from cellweave.operators.multiply import STRATEGIES, check_strategy
 from cellweave.queries.catalog import QUERIES
 from cellweave.session import build_session
-from cellweave.sources.tables import UPDATE_SCHEMA
+from cellweave.sources.tables import UPDATE_SCHEMA, stream_reader
 from cellweave.sources.text import read_folder_lines, read_text, write_text, write_text_file
 from cellweave.streaming.activity import BlockActivity
 from cellweave.streaming.cells import LineIngest, LiveOperands
@@ -69,10 +69,10 @@ def _chain(spark: SparkSession, args: Namespace) -> None:
 def _follow(spark: SparkSession, args: Namespace) -> None:
     """Keep stored tables current from arriving text files or Parquet files of updates."""
     if args.table == "lines":
-        lines = read_folder_lines(spark.readStream, args.source)
+        lines = read_folder_lines(stream_reader(spark), args.source)
         query = LineIngest(spark, args.store).follow(lines, args.interval)
     else:
-        updates = spark.readStream.schema(UPDATE_SCHEMA).parquet(args.source)
+        updates = stream_reader(spark).schema(UPDATE_SCHEMA).parquet(args.source)
         if args.right:
             right = _read_matrix(spark, args.right, args.format)
             query = FixedRightProduct(spark, args.store).follow(updates, right, args.interval)

@@ -1,9 +1,17 @@
 """Short dense vectors of known width, held in array columns."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def constants(values: Iterable[int | float]) -> Column:
+    """An array of 64-bit integers or of doubles. ``lit`` would call the JVM once per element."""
+    literals = (f"{value}L" if isinstance(value, int) else f"double('{value}')" for value in values)
+    return F.expr(f"array({', '.join(literals)})")
+
+
 def elementwise(template: str, width: int) -> Column:
     """An array whose element ``n`` is the SQL expression ``template`` with ``{n}`` filled in.
 

@@ -1,4 +1,4 @@
-"""The blocks into which a square matrix falls apart. Both kinds give ``(node, component, members)``."""
+"""The blocks into which a square matrix falls apart, as ``(node, component, members)``."""
 
 import itertools
 

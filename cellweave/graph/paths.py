@@ -49,7 +49,7 @@ def _among(edges: DataFrame, nodes: Sequence[int]) -> DataFrame:
 
 
 def link_suggestions(edges: DataFrame, count: int = 5) -> DataFrame:
-    """Each node's strongest two-step connections that are not edges: ``(i, place, j, paths, score)``."""
+    """``(i, place, j, paths, score)``: each node's strongest two-step links that are not edges."""
     two_steps = (
         product_terms(edges, edges)
         .where("i != j")

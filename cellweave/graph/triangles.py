@@ -13,7 +13,7 @@ def list_triangles(undirected: DataFrame) -> DataFrame:
     """Every triangle once, as its three ``corners`` in ascending order.
 
     Edges point from the end of lower degree to that of higher degree. A hub then has almost no
-    outgoing edges, and no node has more than ``sqrt(2 * edges)``, which bounds the lists built here.
+    outgoing edges, and no node has more than ``sqrt(2 * edges)``, which bounds its list here.
     """
     weighed = with_end_values(undirected, degrees(undirected), "degree")
     upward = weighed.selectExpr(
@@ -34,7 +34,9 @@ def triangles_per_node(cells: DataFrame) -> DataFrame:
     tallies = [
         cells.selectExpr(ends, "0 as degree", "0 as triangles"),
         undirected.selectExpr(ends, "1 as degree", "0 as triangles"),
-        list_triangles(undirected).selectExpr("explode(corners) as node", "0 as degree", "1 as triangles"),
+        list_triangles(undirected).selectExpr(
+            "explode(corners) as node", "0 as degree", "1 as triangles"
+        ),
     ]
     return union_all(tallies).groupBy("node").agg(
         F.sum("degree").alias("degree"), F.sum("triangles").alias("triangles")

@@ -16,7 +16,9 @@ def random_squares(
     spark: SparkSession, size: int, density: float, seed: int = 42
 ) -> dict[str, DataFrame]:
     """Two independent ``size`` by ``size`` matrices, named ``a`` and ``b``."""
-    return {name: random_matrix(spark, size, size, density, SQUARE_VALUES, seed, name) for name in "ab"}
+    return {
+        name: random_matrix(spark, size, size, density, SQUARE_VALUES, seed, name) for name in "ab"
+    }
 
 
 def write_square_pair(

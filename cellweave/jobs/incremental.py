@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellweave.operators.cells import operand
 from cellweave.operators.terms import product_terms, sum_of_terms
-from cellweave.operators.updates import CELL, operand, refusal_reason, updated_cells
+from cellweave.operators.updates import CELL, refusal_reason, updated_cells
 from cellweave.plans.lineage import Scratch
 from cellweave.plans.stacking import stack
 from cellweave.sources.store import APPENDING, VersionedTable, newest, summing
@@ -22,9 +23,9 @@ class OperandStore:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
-        judged = f"{UPDATE_SCHEMA}, reason string"
-        self._updates = VersionedTable(spark, f"{folder}/updates", judged, APPENDING)
-        self._quarantine = VersionedTable(spark, f"{folder}/quarantine", judged, APPENDING)
+        with_reason = f"{UPDATE_SCHEMA}, reason string"
+        self._updates = VersionedTable(spark, f"{folder}/updates", with_reason, APPENDING)
+        self._quarantine = VersionedTable(spark, f"{folder}/quarantine", with_reason, APPENDING)
         self._cells = VersionedTable(
             spark,
             f"{folder}/cells",
@@ -37,11 +38,11 @@ class OperandStore:
         return self._cells.version()
 
     def load(self, left: DataFrame, right: DataFrame) -> None:
-        """Store the initial cells. Does nothing in a store that already has cells or updates merged."""
-        cells = stack({"L": left, "R": right}, "tag")
-        self._cells.commit(
-            INITIAL, lambda: cells.selectExpr("*", "bigint(null) as last_update_id", f"{INITIAL} as version")
+        """Store the initial cells. Does nothing unless the store is new."""
+        cells = stack({"L": left, "R": right}, "tag").withColumns(
+            {"last_update_id": F.lit(None).cast("bigint"), "version": F.lit(INITIAL)}
         )
+        self._cells.commit(INITIAL, lambda: cells)
 
     def merge(self, updates: DataFrame) -> None:
         """Apply the updates that the store has not seen, and quarantine the unusable ones.
@@ -57,7 +58,8 @@ class OperandStore:
             delivered = delivered.join(seen, "update_id", "left_anti")
             if delivered.isEmpty():
                 return
-        self._updates.commit(max(recorded, INITIAL) + 1, lambda: delivered.withColumn("reason", refusal_reason()))
+        checked = delivered.withColumn("reason", refusal_reason())
+        self._updates.commit(max(recorded, INITIAL) + 1, lambda: checked)
         self._catch_up()
 
     def _catch_up(self) -> None:
@@ -68,16 +70,17 @@ class OperandStore:
         self._quarantine.commit(version, lambda: arrived.where(F.col("reason").isNotNull()))
         usable = arrived.where(F.col("reason").isNull())
         earlier = self._updates.read(version - 1).where(F.col("reason").isNull())
-        history = usable.unionByName(earlier.join(usable.select(*CELL).distinct(), CELL, "left_semi"))
+        earlier = earlier.join(usable.select(*CELL).distinct(), CELL, "left_semi")
+        history = usable.unionByName(earlier)
         outcome = updated_cells(self.cells(INITIAL), history)
         self._cells.commit(version, lambda: outcome.withColumn("version", F.lit(version)))
 
     def cells(self, version: int | None = None) -> DataFrame:
-        """The cells ``(tag, i, j, v, last_update_id)`` that exist at ``version``, by default now."""
+        """The cells ``(tag, i, j, v, last_update_id)`` at ``version``, by default now."""
         return self._cells.read(version).where(F.col("v").isNotNull()).drop("version")
 
     def touched(self, after: int) -> DataFrame:
-        """``(tag, i, j, old_v, new_v)`` for the cells updated since version ``after``; null is absent."""
+        """``(tag, i, j, old_v, new_v)`` for cells updated since a version; null is absent."""
         new = self._cells.read(after=after).selectExpr(*CELL, "v as new_v")
         old = self.cells(after).join(new, CELL, "left_semi").selectExpr(*CELL, "v as old_v")
         return new.join(old, CELL, "left")
@@ -98,7 +101,10 @@ class ProductStore:
         self._spark = spark
         self.operands = OperandStore(spark, folder)
         self._product = VersionedTable(
-            spark, f"{folder}/product", f"{ENTRY_SCHEMA}, terms bigint", summing(["i", "j"], ["v", "terms"])
+            spark,
+            f"{folder}/product",
+            f"{ENTRY_SCHEMA}, terms bigint",
+            summing(["i", "j"], ["v", "terms"]),
         )
 
     def version(self) -> int:
@@ -113,7 +119,8 @@ class ProductStore:
         if stored < INITIAL:
             cells = self.operands.cells().select(*CELL, "v")
             terms = product_terms(operand(cells, "L"), operand(cells, "R"))
-            self._product.commit(current, lambda: _counted_cells(terms.withColumn("gained", F.lit(1))))
+            terms = terms.withColumn("gained", F.lit(1))
+            self._product.commit(current, lambda: _counted_cells(terms))
             return
         with Scratch(self._spark) as scratch:
             changes = scratch.store(_differences(self.operands.touched(stored)))
@@ -129,7 +136,7 @@ class ProductStore:
         return self._product.read(version).where("terms > 0").drop("terms")
 
     def changes(self, after: int = INITIAL) -> DataFrame:
-        """``(i, j, old_v, new_v)`` for the cells that differ from version ``after``; null is absent."""
+        """``(i, j, old_v, new_v)`` for cells that differ from a version; null is absent."""
         shifts = self._product.read(after=after).toDF("i", "j", "added_v", "added_terms")
         old = self._product.read(after).join(shifts, ["i", "j"], "left_semi")
         compared = shifts.join(old, ["i", "j"], "left").selectExpr(
@@ -142,7 +149,7 @@ class ProductStore:
 
 
 def _differences(touched: DataFrame) -> DataFrame:
-    """Per changed cell, the change ``v`` of its value and whether it was ``gained`` (1) or lost (-1)."""
+    """Per changed cell, its change ``v`` and whether it was ``gained`` (1), lost (-1) or kept."""
     return touched.where("old_v is distinct from new_v").selectExpr(
         *CELL,
         "coalesce(new_v, 0) - coalesce(old_v, 0) as v",

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellweave.operators.pairs import judge_pairs, multiply_pairs
+from cellweave.operators.pairs import screen_pairs, multiply_pairs
 from cellweave.plans.lineage import materialize
 
 
 def run_pair_batch(shapes: DataFrame, entries: DataFrame, quarantine: str) -> DataFrame:
     """The products of all sound pairs. The others go to ``quarantine`` as ``(pair_id, reason)``."""
-    verdicts = materialize(judge_pairs(shapes, entries))
-    verdicts.where(F.col("reason").isNotNull()).select("pair_id", "reason").write.parquet(quarantine)
+    verdicts = materialize(screen_pairs(shapes, entries))
+    refused = verdicts.where(F.col("reason").isNotNull()).select("pair_id", "reason")
+    refused.write.parquet(quarantine)
     return multiply_pairs(verdicts, entries)

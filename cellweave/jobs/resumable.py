@@ -79,7 +79,7 @@ def multiply_chain(chain: Sequence[DataFrame], folder: str, from_right: bool = T
 
 
 def square_by_tiles(entries: DataFrame, folder: str, side: int = 4) -> DataFrame:
-    """Square a matrix into ``side`` by ``side`` stored tiles, each a distributed product of its own.
+    """Square a matrix into ``side`` by ``side`` stored tiles, each a distributed product itself.
 
     The operand is stored by tile first, so a product tile reads one strip of rows and one of
     columns instead of the whole matrix.
@@ -97,12 +97,14 @@ def square_by_tiles(entries: DataFrame, folder: str, side: int = 4) -> DataFrame
     )
 
     def tile_product(row: int, col: int) -> DataFrame:
-        product = multiply(tiled.where(F.col("tile_row") == row), tiled.where(F.col("tile_col") == col))
+        rows, columns = tiled.where(f"tile_row = {row}"), tiled.where(f"tile_col = {col}")
+        product = multiply(rows, columns)
         return product.select(F.lit(row).alias("tile_row"), F.lit(col).alias("tile_col"), "*")
 
+    run_step = inheritable_thread_target(spark)(steps.once)
     with ThreadPoolExecutor(CONCURRENT_TILES) as pool:
         tiles = [
-            pool.submit(inheritable_thread_target(spark)(steps.once), f"tile-{row}-{col}", partial(tile_product, row, col))
+            pool.submit(run_step, f"tile-{row}-{col}", partial(tile_product, row, col))
             for row, col in itertools.product(range(side), repeat=2)
         ]
     return spark.read.schema(TILE_SCHEMA).parquet(*(tile.result() for tile in tiles))

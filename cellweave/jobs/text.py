@@ -41,15 +41,16 @@ def multiply_folders(
     check_strategy(strategy, blocks)
     enforce_overflow_checks(spark)
     refuse_existing(spark, output)
-    lines = stack({"left": read_lines(spark, left_folder), "right": read_lines(spark, right_folder)}, "operand")
+    folders = {"left": left_folder, "right": right_folder}
+    lines = stack({side: read_lines(spark, folder) for side, folder in folders.items()}, "operand")
 
     with Scratch(spark) as scratch:
         parsed, rejected = _parse_once(lines, scratch)
         if rejected and strict:
             bad = rejected_lines(parsed).first()
-            raise ValueError(f"cannot read line {bad.line!r} of the {bad.operand} operand: {bad.reason}")
+            raise ValueError(f"cannot read {bad.line!r} of the {bad.operand} operand: {bad.reason}")
         entries = accepted_lines(parsed)
-        left, right = (sum_cells(entries.where(F.col("operand") == side)) for side in ("left", "right"))
+        left, right = (sum_cells(entries.where(F.col("operand") == side)) for side in folders)
         if rejected:
             quarantine = quarantine or f"{output.rstrip('/')}-rejected"
             rejected_lines(parsed).write.parquet(quarantine)
@@ -68,8 +69,8 @@ def _parse_once(lines: DataFrame, scratch: Scratch) -> tuple[DataFrame, int]:
 def import_lines(lines: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:
     """Load lines ``(folder, line, ...)`` into typed tables. Return the two tables as stored.
 
-    ``<output>/entries`` holds the accepted entries, divided by ``folder``, and ``<output>/rejected``
-    every other line with its reason.
+    ``<output>/entries`` holds the accepted entries, divided by ``folder``. Every other line goes
+    to ``<output>/rejected`` with its reason.
     """
     spark = lines.sparkSession
     refuse_existing(spark, f"{output}/entries", f"{output}/rejected")
@@ -86,7 +87,7 @@ def import_lines(lines: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:
 
 
 def export_pair(left: DataFrame, right: DataFrame, output: str) -> None:
-    """Write two operands as the new tagged text folders ``<output>/left`` and ``<output>/right``."""
+    """Write two operands as new tagged text folders ``<output>/left`` and ``<output>/right``."""
     refuse_existing(left.sparkSession, f"{output}/left", f"{output}/right")
     write_text(left, f"{output}/left", tag="L")
     write_text(right, f"{output}/right", tag="R")

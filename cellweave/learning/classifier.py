@@ -38,7 +38,8 @@ def classify(
     classes = F.lit([label for label, _ in tally])
     priors = F.lit([math.log(count) for _, count in tally])
 
-    membership = taught.select("i", F.transform(classes, lambda c: (c == F.col("label")).cast("double")).alias("vals"))
+    one_hot = F.transform(classes, lambda label: (label == F.col("label")).cast("double"))
+    membership = taught.select("i", one_hot.alias("vals"))
     evidence = times_dense(features, _log_likelihoods(features, membership, len(tally)), len(tally))
     neighbours = lookup(graph.where("v != 0"), nodes, "i").select(
         "i", "j", (neighbour_weight * F.col("v") / F.col("weight")).alias("v")
@@ -54,9 +55,10 @@ def classify(
 
 
 def _log_likelihoods(features: DataFrame, membership: DataFrame, classes: int) -> DataFrame:
-    """Per feature, the log of its share among the features of each class, with add-one smoothing."""
+    """Per feature, the log of its share in each class, with add-one smoothing."""
     counts = times_dense(transpose(features), membership, classes)
     counts = counts.withColumn("vals", elementwise("greatest(vals[{n}], 0) + 1", classes))
-    counts, seen = materialize_measured(counts, totals=elementwise("coalesce(sum(vals[{n}]), 1)", classes))
+    totals = elementwise("coalesce(sum(vals[{n}]), 1)", classes)
+    counts, seen = materialize_measured(counts, totals=totals)
     shares = elementwise("ln(vals[{n}] / totals[{n}])", classes)
     return counts.withColumn("totals", F.lit(seen["totals"])).select("i", shares.alias("vals"))

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from cellweave.functions.draws import draw_signs
 from cellweave.functions.indices import require_positive
 from cellweave.functions.vectors import dot
-from cellweave.operators.tall import map_rows
 from cellweave.operators.cells import transpose
+from cellweave.operators.tall import map_rows
 from cellweave.plans.lineage import Iterates, materialize_measured
 from cellweave.plans.pinned import PinnedMatrix, pinned
 from cellweave.plans.skew import lookup
@@ -32,12 +32,13 @@ class CompletionModel:
     columns: DataFrame
 
     def predict(self, positions: DataFrame) -> DataFrame:
-        """Add ``predicted`` to positions ``(i, j)``. An unseen row or column contributes nothing."""
+        """Add ``predicted`` to positions ``(i, j)``. An unseen row or column adds nothing."""
         met = lookup(positions, self.rows.toDF("i", "of_row"), "i", "left")
         met = lookup(met, self.columns.toDF("j", "of_column"), "j", "left")
-        parts = [dot("of_row", "of_column", self.rank), F.col("of_row")[self.rank], F.col("of_column")[self.rank]]
-        deviation = sum(F.coalesce(part, F.lit(0.0)) for part in parts)
-        return met.select(*positions.columns, (self.mean + self.scale * deviation).alias("predicted"))
+        offsets = [F.col(side)[self.rank] for side in ("of_row", "of_column")]
+        parts = [dot("of_row", "of_column", self.rank), *offsets]
+        predicted = self.mean + self.scale * sum(F.coalesce(part, F.lit(0.0)) for part in parts)
+        return met.select(*positions.columns, predicted.alias("predicted"))
 
 
 def fit_completion(
@@ -61,7 +62,7 @@ def fit_completion(
     scaled = known.withColumn("v", (F.col("v") - mean) / scale)
     penalty = np.diag([factor_penalty] * rank + [offset_penalty])
 
-    start = F.transform(draw_signs(rank, seed, "completion", "i"), lambda sign: sign * INITIAL_FACTOR)
+    start = F.transform(draw_signs(rank, seed, "start", "i"), lambda sign: sign * INITIAL_FACTOR)
     columns = known.selectExpr("j as i").distinct().withColumn("vals", F.array_append(start, 0.0))
     sides = Iterates(keep=2)
     with pinned(scaled, transpose(scaled)) as (to_rows, to_columns):
@@ -78,7 +79,7 @@ def _best_response(matrix: PinnedMatrix, other_side: DataFrame, penalty: np.ndar
     lower = np.tril_indices(size)
     sums = [f"sum({term} * (v - vals[{size - 1}]))" for term in inputs]
     sums += [f"sum({inputs[a]} * {inputs[b]})" for a, b in zip(*lower)]
-    equations = matrix.meet(other_side).groupBy("i").agg(F.expr(f"array({', '.join(sums)}) as vals"))
+    equations = matrix.meet(other_side).groupBy("i").agg(F.array(*map(F.expr, sums)).alias("vals"))
 
     def solve(packed: np.ndarray) -> np.ndarray:
         grams = np.zeros((len(packed), size, size))

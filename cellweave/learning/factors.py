@@ -1,4 +1,4 @@
-"""Low-rank factorisations. Both factors stay distributed; only rank-by-rank matrices are fetched."""
+"""Low-rank factorisations. Both factors stay distributed; only rank-sized matrices are fetched."""
 
 import itertools
 
@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from cellweave.functions.draws import draw_uniform
 from cellweave.functions.indices import require_positive
-from cellweave.operators.tall import map_rows, triangular_factor
+from cellweave.functions.vectors import constants
 from cellweave.operators.cells import positive_cells, transpose
+from cellweave.operators.tall import map_rows, triangular_factor
 from cellweave.plans.lineage import Iterates, materialize
 from cellweave.plans.pinned import pinned
 
@@ -22,8 +23,10 @@ COORDINATE_SWEEPS = 30
 
 def _random_columns(cells: DataFrame, width: int, seed: int, centre: float) -> DataFrame:
     """A dense row of uniform values around ``centre`` for every column of ``cells``."""
-    draws = [draw_uniform(seed, f"start/{n}", "i") + (centre - 0.5) for n in range(width)]
-    return cells.selectExpr("j as i").distinct().withColumn("vals", F.array(*draws))
+    draws = F.transform(
+        constants(range(width)), lambda n: draw_uniform(seed, "start", "i", n) + (centre - 0.5)
+    )
+    return cells.selectExpr("j as i").distinct().withColumn("vals", draws)
 
 
 def top_singular_vectors(
@@ -55,9 +58,12 @@ def top_singular_vectors(
             earlier = sigmas
 
     loadings = _times_small(basis, directions[:count].T).select("i", F.posexplode("vals"))
-    sigma = F.lit(sigmas.tolist())[F.col("pos")]
+    sigma = constants(sigmas)[F.col("pos")]
     return loadings.select(
-        F.expr("pos + 1 as component"), F.expr("i as j"), sigma.alias("sigma"), F.expr("col as loading")
+        F.expr("pos + 1 as component"),
+        F.col("i").alias("j"),
+        sigma.alias("sigma"),
+        F.col("col").alias("loading"),
     )
 
 
@@ -76,7 +82,8 @@ def nonnegative_factorisation(
     """
     require_positive(rank=rank)
     values = materialize(positive_cells(cells))
-    products = ", ".join(f"coalesce(sum(vals[{a}] * vals[{b}]), 0)" for a in range(rank) for b in range(a + 1))
+    lower = zip(*np.tril_indices(rank))
+    products = ", ".join(f"coalesce(sum(vals[{a}] * vals[{b}]), 0)" for a, b in lower)
     factors = Iterates(keep=2)
 
     def store(factor: DataFrame) -> tuple[DataFrame, np.ndarray]:
@@ -89,8 +96,10 @@ def nonnegative_factorisation(
     explained = 0.0
     with pinned(values, transpose(values)) as (to_rows, to_columns):
         while True:
-            rows, row_gram = store(_nonnegative_fit(to_rows.times_dense(columns, rank), column_gram))
-            columns, column_gram = store(_nonnegative_fit(to_columns.times_dense(rows, rank), row_gram))
+            targets = to_rows.times_dense(columns, rank)
+            rows, row_gram = store(_nonnegative_fit(targets, column_gram))
+            targets = to_columns.times_dense(rows, rank)
+            columns, column_gram = store(_nonnegative_fit(targets, row_gram))
             # At a least squares optimum, what the model explains is its own sum of squares.
             earlier, explained = explained, float(np.sum(row_gram * column_gram))
             if explained - earlier <= tolerance * explained:
@@ -98,7 +107,7 @@ def nonnegative_factorisation(
 
 
 def _nonnegative_fit(targets: DataFrame, gram: np.ndarray) -> DataFrame:
-    """For each row ``t``, the ``x >= 0`` that minimises ``x gram x - 2 t x``, by coordinate descent."""
+    """Per row ``t``, the ``x >= 0`` that minimises ``x gram x - 2 t x``, by coordinate descent."""
     sweeps = list(np.flatnonzero(np.diag(gram) > 0)) * COORDINATE_SWEEPS
 
     def solve(rows: np.ndarray) -> np.ndarray:

@@ -8,9 +8,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellweave.graph.edges import both_ways, degrees, links, nodes_of
+from cellweave.graph.edges import degrees, links, nodes_of
 from cellweave.operators.algebra import gram
-from cellweave.operators.cells import transpose
+from cellweave.operators.cells import both_ways, transpose
 from cellweave.plans.lineage import Iterates, materialize, materialize_measured
 from cellweave.plans.pinned import pinned
 from cellweave.plans.skew import lookup
@@ -48,8 +48,9 @@ def conjugate_gradient(
     for _ in range(max_iterations + 1):
         # ``w`` is the matrix times the preconditioned residual, and ``s`` the matrix times ``p``.
         applied = apply(state.selectExpr("i", "r / diagonal as x")).toDF("i", "w")
+        joined = state.join(applied.hint("merge"), "i", "left")
         state, seen = states.advance(
-            state.join(applied.hint("merge"), "i", "left").withColumn("w", F.expr("coalesce(w, 0) + shift * r / diagonal")),
+            joined.withColumn("w", F.expr("coalesce(w, 0) + shift * r / diagonal")),
             gamma=F.expr("sum(r * r / diagonal)"),
             delta=F.expr("sum(w * r / diagonal)"),
             progress=F.expr("array(sum(r * r), sum(b * b), sum(x * (b + r)))"),
@@ -73,7 +74,7 @@ def conjugate_gradient(
 def smooth_over_graph(
     cells: DataFrame, vector: DataFrame, tolerance: float = 1e-4, max_iterations: int = 500
 ) -> DataFrame:
-    """``(node, y)`` with ``(I + L) y = b``, for the graph's Laplacian ``L`` and a vector ``(i, x)``.
+    """``(node, y)`` with ``(I + L) y = b``, for the graph's Laplacian and a vector ``(i, x)``.
 
     Missing and null elements of the vector are 0. The residual ends at most ``tolerance`` times as
     long as ``b``; otherwise the call fails.
@@ -81,7 +82,10 @@ def smooth_over_graph(
     edges = materialize(links(cells))
     nodes = nodes_of(cells).join(degrees(edges), "i", "left").join(vector, "i", "left")
     system = nodes.selectExpr(
-        "i", "double(coalesce(x, 0)) as b", "coalesce(degree, 0) + 1 as shift", "coalesce(degree, 0) + 1 as diagonal"
+        "i",
+        "double(coalesce(x, 0)) as b",
+        "coalesce(degree, 0) + 1 as shift",
+        "coalesce(degree, 0) + 1 as diagonal",
     )
     system = materialize(system)
     with pinned(both_ways(edges).withColumn("v", F.lit(-1))) as (neighbours,):
@@ -102,9 +106,9 @@ def ridge_weights(
     max_iterations: int = 500,
     direct_limit: int = DIRECT_SOLVE_LIMIT,
 ) -> DataFrame:
-    """``(j, support, weight)`` minimising the squared error plus ``penalty`` times the squared weights.
+    """``(j, support, weight)`` with the least squared error plus ``penalty`` times squared weights.
 
-    Training rows have a cell and a non-null ``target``; ``support`` counts a column's cells in them.
+    Training rows have a cell and a non-null ``target``; ``support`` counts a column's cells there.
     With at most ``direct_limit`` columns, Spark sums the normal equations and NumPy solves them.
     Wider problems are solved iteratively, until the loss is provably within ``tolerance`` of its
     minimum.
@@ -141,7 +145,8 @@ def _solve_normal_equations(upper: DataFrame, system: DataFrame, penalty: float)
 def _descend(
     training: DataFrame, system: DataFrame, penalty: float, tolerance: float, max_iterations: int
 ) -> DataFrame:
-    initial_loss = training.select("i", "target").distinct().agg(F.expr("sum(target * target)")).first()[0]
+    targets = training.select("i", "target").distinct()
+    (initial_loss,) = targets.selectExpr("sum(target * target)").first()
 
     def is_done(now: Progress) -> bool:
         # No eigenvalue is below the penalty, which bounds how much further the loss can fall.
@@ -150,4 +155,8 @@ def _descend(
 
     values = training.drop("target")
     with pinned(values, transpose(values)) as (to_rows, to_columns):
-        return conjugate_gradient(system, lambda x: to_columns.times_vector(to_rows.times_vector(x)), is_done, max_iterations)
+
+        def normal_product(vector: DataFrame) -> DataFrame:
+            return to_columns.times_vector(to_rows.times_vector(vector))
+
+        return conjugate_gradient(system, normal_product, is_done, max_iterations)

@@ -1,10 +1,12 @@
 """Products with a twist: accumulated, repeated, masked, by panels, or over minimum and plus."""
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellweave.functions.indices import range_part, require_positive
-from cellweave.operators.cells import shape_of, sum_cells, transpose
+from cellweave.operators.cells import shapes_of, sum_cells, transpose
 from cellweave.operators.multiply import multiply
 from cellweave.operators.terms import product_terms, sum_of_terms
 from cellweave.plans.lineage import Iterates, materialize
@@ -54,14 +56,15 @@ def min_plus(left: DataFrame, right: DataFrame) -> DataFrame:
 
 
 def largest_per_row(cells: DataFrame, count: int) -> DataFrame:
-    """The ``count`` largest cells of each row as ``(i, place, j, v)``, ties to the smaller column."""
+    """``(i, place, j, v)``: the ``count`` largest cells of each row, ties to the smaller column."""
     return top_per_group(cells, "i", [F.desc("v"), "j"], count).select("i", "place", "j", "v")
 
 
 def with_transpose(cells: DataFrame) -> DataFrame:
     """The cell-wise sum, difference and product of a matrix and its transpose."""
     # A position and its mirror image share one record, so each cell is shuffled once.
-    mirrored = cells.groupBy(F.least("i", "j").alias("low"), F.greatest("i", "j").alias("high")).agg(
+    position = [F.least("i", "j").alias("low"), F.greatest("i", "j").alias("high")]
+    mirrored = cells.groupBy(*position).agg(
         F.expr("sum(if(i <= j, v, 0)) as above"), F.expr("sum(if(i >= j, v, 0)) as below")
     )
     sides = mirrored.selectExpr(
@@ -80,21 +83,16 @@ def panel_products(left: DataFrame, right: DataFrame, panels: int = 4) -> DataFr
     panels of a cell are summed side by side, which takes one aggregation and no sort.
     """
     require_positive(panels=panels)
-    inner_size = shape_of(transpose(left).unionByName(right)).rows
+    left_shape, right_shape = shapes_of(left, right)
+    inner_size = max(left_shape.cols, right_shape.rows)
     terms = product_terms(left, right).withColumn("panel", range_part("k", inner_size, panels))
     sums = terms.groupBy("i", "j").agg(
         *(F.expr(f"sum(a * b) filter (where panel = {n}) as v{n}") for n in range(panels))
     )
-    parts = [
-        F.struct(
-            F.lit(n).alias("panel"),
-            F.col(f"v{n}").alias("v"),
-            F.expr(" + ".join(f"coalesce(v{m}, 0)" for m in range(n + 1))).alias("running_v"),
-        )
-        for n in range(panels)
-    ]
-    partial = sums.select("i", "j", F.inline(F.array(*parts))).where(F.col("v").isNotNull())
-    return partial.select("panel", "i", "j", "v", "running_v")
+    running = list(accumulate((f"coalesce(v{n}, 0)" for n in range(panels)), "{} + {}".format))
+    parts = ", ".join(f"{n}, v{n}, {running[n]}" for n in range(panels))
+    partial = sums.selectExpr("i", "j", f"stack({panels}, {parts}) as (panel, v, running_v)")
+    return partial.where("v is not null").select("panel", "i", "j", "v", "running_v")
 
 
 def row_dot_products(cells: DataFrame, wanted: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from cellweave.plans.stacking import stack
 from cellweave.session import enforce_overflow_checks
 
 
@@ -62,8 +63,14 @@ def sum_cells(entries: DataFrame) -> DataFrame:
 
 def shape_of(cells: DataFrame) -> Shape:
     """The smallest shape that holds every cell; ``(0, 0)`` if there is none. Runs a job."""
-    last_row, last_col = cells.agg(F.max("i"), F.max("j")).first()
-    return Shape(0, 0) if last_row is None else Shape(last_row + 1, last_col + 1)
+    return shapes_of(cells)[0]
+
+
+def shapes_of(*matrices: DataFrame) -> list[Shape]:
+    """The shapes of several matrices, from one job that only scans their indices."""
+    corners = [cells.selectExpr("max(i) as i", "max(j) as j") for cells in matrices]
+    found = sorted(stack(dict(enumerate(corners)), "n").collect())
+    return [Shape(0, 0) if i is None else Shape(i + 1, j + 1) for _, i, j in found]
 
 
 def transpose(cells: DataFrame) -> DataFrame:
@@ -77,6 +84,11 @@ def both_ways(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("stack(2, i, j, j, i) as (i, j)", *others)
 
 
+def operand(tagged: DataFrame, tag: str) -> DataFrame:
+    """The rows of one matrix out of a table that holds several, without their ``tag``."""
+    return tagged.where(F.col("tag") == tag).drop("tag")
+
+
 def drop_zeros(cells: DataFrame) -> DataFrame:
     """Remove the cells that are stored as zero or whose entries cancel."""
     return cells.where(F.col("v") != 0)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellweave.functions.indices import cyclic_part, range_part, require_positive
+from cellweave.functions.indices import cyclic_part, every_part, range_part, require_positive
 from cellweave.operators.cells import shape_of, to_cells
 from cellweave.plans.ordering import number_rows
 from cellweave.plans.skew import lookup
@@ -44,9 +44,19 @@ def column_support(blocked: DataFrame) -> DataFrame:
     return blocked.select("block", "j").distinct()
 
 
-def needed_rows(right: DataFrame, support: DataFrame) -> DataFrame:
-    """A copy of row ``k`` of ``right`` for each block whose ``support`` includes column ``k``."""
-    return lookup(right, support.withColumnRenamed("j", "i"), "i").select("block", "i", "j", "v")
+def needed_rows(right: DataFrame, left: DataFrame, blocks: int = 16) -> DataFrame:
+    """A copy of row ``k`` of ``right`` for each row block of ``left`` with a cell in column ``k``.
+
+    The blocks that want a row are packed 64 to a word, which keeps the joined table that small.
+    """
+    wanted = (
+        row_blocks(left, blocks)
+        .groupBy(F.col("j").alias("i"), F.expr("block - block % 64 as first_block"))
+        .agg(F.expr("bit_or(shiftleft(1L, block % 64)) as wanting"))
+    )
+    offered = lookup(right, wanted, "i").withColumn("bit", every_part(min(blocks, 64)))
+    copies = offered.where("bit_get(wanting, bit) = 1")
+    return copies.selectExpr("first_block + bit as block", "i", "j", "v")
 
 
 def grid_tiles(cells: DataFrame, side: int = 4, shape: tuple[int, int] | None = None) -> DataFrame:

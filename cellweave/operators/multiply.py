@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellweave.functions.indices import every_part, grid_side, hashed_part, require_positive
-from cellweave.operators.layout import column_support, needed_rows, row_blocks
+from cellweave.operators.layout import needed_rows, row_blocks
 from cellweave.operators.terms import (
     as_left,
     as_right,
@@ -107,8 +107,7 @@ def _place_row_blocks(left: DataFrame, right: DataFrame, blocks: int) -> Placeme
 
 
 def _place_pruned_row_blocks(left: DataFrame, right: DataFrame, blocks: int) -> Placement:
-    blocked = row_blocks(left, blocks)
-    return blocked, needed_rows(right, column_support(blocked)), blocks
+    return row_blocks(left, blocks), needed_rows(right, left, blocks), blocks
 
 
 def _place_grid(left: DataFrame, right: DataFrame, blocks: int) -> Placement:

@@ -1,14 +1,14 @@
 """Many independent products in one table, told apart by ``pair_id``.
 
-``shapes`` declares ``left_rows``, ``inner_size`` and ``right_cols`` once per pair. ``entries`` holds
-``(pair_id, tag, i, j, v)`` with tag ``L`` or ``R``. Pairs are join keys, not groups handed to a
-task, so one huge pair among many small ones is spread like any other product.
+``shapes`` declares ``left_rows``, ``inner_size`` and ``right_cols`` once per pair. ``entries``
+holds ``(pair_id, tag, i, j, v)`` with tag ``L`` or ``R``. Pairs are join keys, not groups handed to
+a task, so one huge pair among many small ones is spread like any other product.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellweave.operators.cells import is_valid_entry
+from cellweave.operators.cells import is_valid_entry, operand
 from cellweave.operators.terms import product_terms, sum_of_terms
 from cellweave.plans.lineage import materialize
 from cellweave.plans.skew import lookup
@@ -56,7 +56,7 @@ def validate_pairs(shapes: DataFrame, entries: DataFrame) -> DataFrame:
     return report.withColumn("passed", F.expr("shape_ok and malformed = 0 and out_of_shape = 0"))
 
 
-def judge_pairs(shapes: DataFrame, entries: DataFrame) -> DataFrame:
+def screen_pairs(shapes: DataFrame, entries: DataFrame) -> DataFrame:
     """Per pair, the ``reason`` to refuse it or null, and whether it is too ``wide`` for 64 bits.
 
     The extremes of a pair decide both, so its entries are reduced before any shuffle or join.
@@ -82,7 +82,7 @@ def judge_pairs(shapes: DataFrame, entries: DataFrame) -> DataFrame:
 
 
 def multiply_pairs(verdicts: DataFrame, entries: DataFrame) -> DataFrame:
-    """The products ``(pair_id, i, j, v)`` of the pairs that ``judge_pairs`` has accepted.
+    """The products ``(pair_id, i, j, v)`` of the pairs that ``screen_pairs`` has accepted.
 
     Sums are exact however large they get on the way. ``v`` is null where the final value does not
     fit 64 bits, so one such cell does not fail the other pairs.
@@ -98,7 +98,7 @@ def multiply_pairs(verdicts: DataFrame, entries: DataFrame) -> DataFrame:
 
 
 def _pair_terms(cells: DataFrame) -> DataFrame:
-    left, right = (cells.where(F.col("tag") == tag).select("pair_id", "i", "j", "v") for tag in "LR")
+    left, right = (operand(cells.select("pair_id", "tag", "i", "j", "v"), tag) for tag in "LR")
     return product_terms(left, right, by=["pair_id"])
 
 

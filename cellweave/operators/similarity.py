@@ -1,12 +1,14 @@
 """Cosine similarity between the columns of a matrix. Only columns that share a row ever meet."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellweave.functions.draws import draw_uniform
 from cellweave.operators.algebra import row_dot_products
 from cellweave.operators.cells import both_ways, drop_zeros, transpose
-from cellweave.operators.terms import product_terms, sum_of_terms
+from cellweave.operators.terms import product_terms
 from cellweave.plans.lineage import materialize
 from cellweave.plans.ordering import top_per_group
 from cellweave.plans.skew import lookup
@@ -15,13 +17,12 @@ from cellweave.plans.skew import lookup
 TIE_SCALE = 1e9
 # A sampled cosine has a standard deviation of about 0.5 / oversampling; allow four of them.
 SAMPLING_SLACK = 2.0
+# In rows with more cells than this, columns meet only if those rows could make them similar.
+LONG_ROW = 128
 
 
-def _with_column_lengths(cells: DataFrame) -> DataFrame:
-    """The non-zero cells as doubles, each with the Euclidean ``length`` of its column."""
-    values = drop_zeros(cells).selectExpr("i", "j", "double(v) as v")
-    lengths = values.groupBy("j").agg(F.expr("sqrt(sum(v * v)) as length"))
-    return materialize(lookup(values, lengths, "j"))
+def _as_doubles(cells: DataFrame) -> DataFrame:
+    return drop_zeros(cells).selectExpr("i", "j", "double(v) as v")
 
 
 def nearest_columns(cells: DataFrame, count: int = 5) -> DataFrame:
@@ -30,7 +31,9 @@ def nearest_columns(cells: DataFrame, count: int = 5) -> DataFrame:
     Only positive cosines qualify. Each pair is summed once and then offered to both its columns.
     The lengths travel with the cells, so the much larger table of pairs is never joined.
     """
-    measured = _with_column_lengths(cells)
+    values = _as_doubles(cells)
+    lengths = values.groupBy("j").agg(F.expr("sqrt(sum(v * v)) as length"))
+    measured = materialize(lookup(values, lengths, "j"))
     terms = product_terms(transpose(measured).withColumnRenamed("length", "own_length"), measured)
     pairs = (
         terms.where("i < j")
@@ -48,20 +51,53 @@ def similar_columns(
 ) -> DataFrame:
     """Nearly all pairs ``(i, j, cosine)``, ``i < j``, whose cosine reaches ``threshold``.
 
-    After scaling the columns to length 1, a cell ``x`` is kept with probability
-    ``oversampling * |x|`` and reweighted (after Zadeh and Carlsson's DIMSUM). That thins a column
-    of ``n`` cells to at most about ``oversampling * sqrt(n)``. The pairs whose estimate comes near
-    the threshold are then measured exactly: a pair can be missed, but never misreported.
+    Cosines are first estimated from a part of the terms. The pairs that come near the threshold
+    are then measured exactly, so a pair can be missed but never misreported. More ``oversampling``
+    misses fewer.
     """
-    cutoff = threshold - SAMPLING_SLACK / oversampling
-    if oversampling <= 0 or not 0 < cutoff < threshold <= 1:
+    if not (0 < threshold <= 1 and threshold * oversampling > SAMPLING_SLACK):
         raise ValueError(f"need {SAMPLING_SLACK} / oversampling < threshold <= 1")
-    unit = _with_column_lengths(cells).selectExpr("i", "j", "v / length as v")
+    unit = _unit_columns(cells)
+    # As in Zadeh and Carlsson's DIMSUM, a column of n cells thins to oversampling * sqrt(n).
     chance = F.least(F.abs("v") * oversampling, F.lit(1.0))
     sample = unit.where(draw_uniform(seed, "similar", "i", "j") < chance)
     sample = sample.withColumn("v", F.col("v") / chance)
 
-    terms = product_terms(transpose(sample), sample).where("i < j")
-    candidates = terms.groupBy("i", "j").agg(sum_of_terms()).where(F.col("v") >= cutoff)
-    measured = row_dot_products(transpose(unit), materialize(candidates.select("i", "j")))
-    return measured.where(F.col("v") >= threshold - 1 / TIE_SCALE).selectExpr("i", "j", "v as cosine")
+    candidates = _pairs_that_may_reach(sample, threshold - SAMPLING_SLACK / oversampling)
+    measured = row_dot_products(transpose(unit.select("i", "j", "v")), materialize(candidates))
+    cosines = measured.selectExpr("least(i, j) as i", "greatest(i, j) as j", "v as cosine")
+    return cosines.where(F.col("cosine") >= threshold - 1 / TIE_SCALE)
+
+
+def _unit_columns(cells: DataFrame) -> DataFrame:
+    """Columns scaled to length 1, each with ``reach``: the length of its part in long rows."""
+    values = _as_doubles(cells)
+    long_rows = values.groupBy("i").agg((F.count("*") > LONG_ROW).alias("long")).where("long")
+    values = lookup(values, materialize(long_rows), "i", "left")
+    columns = values.groupBy("j").agg(
+        F.expr("sqrt(sum(v * v)) as length"),
+        F.expr("sqrt(sum(if(long, v * v, 0)) / sum(v * v)) as reach"),
+    )
+    scaled = lookup(values, columns, "j").selectExpr("i", "j", "v / length as v", "long", "reach")
+    return materialize(scaled)
+
+
+def _pairs_that_may_reach(unit: DataFrame, cutoff: float) -> DataFrame:
+    """The column pairs whose dot product is, or for all that is known could be, ``cutoff`` or more.
+
+    Long rows add at most the product of two columns' ``reach``. They are joined only for columns
+    where that could be enough alone, and the bound stands in for them elsewhere. So even a row
+    with a cell in every column does not pair all columns.
+    """
+    high, low = math.sqrt(cutoff), cutoff
+    first = unit.where(f"long is null or reach >= {high}D").drop("long")
+    second = unit.where(f"long is null or reach >= {low}D").drop("long")
+    terms = product_terms(transpose(first).withColumnRenamed("reach", "first_reach"), second)
+    unseen = f"if(first_reach >= {high}D and reach >= {low}D, 0, first_reach * reach)"
+    return (
+        terms.where("first_reach > reach or (first_reach = reach and i < j)")
+        .groupBy("i", "j")
+        .agg(F.expr(f"sum(a * b) + max({unseen}) as bound"))
+        .where(F.col("bound") >= cutoff)
+        .select("i", "j")
+    )

@@ -20,7 +20,8 @@ def map_rows(dense: DataFrame, rule: Callable[[np.ndarray], np.ndarray]) -> Data
         for batch in filter(len, batches):
             rows = rule(batch["vals"].flatten().to_numpy().reshape(len(batch), -1))
             offsets = np.arange(len(batch) + 1, dtype=np.int32) * rows.shape[1]
-            yield pa.record_batch({"i": batch["i"], "vals": pa.ListArray.from_arrays(offsets, rows.ravel())})
+            vals = pa.ListArray.from_arrays(offsets, rows.ravel())
+            yield pa.record_batch({"i": batch["i"], "vals": vals})
 
     return dense.select("i", "vals").mapInArrow(apply, "i bigint, vals array<double>")
 

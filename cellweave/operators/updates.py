@@ -27,22 +27,16 @@ REQUIREMENTS = {
 
 def refusal_reason() -> Column:
     """Why an update cannot be applied, or null if it can."""
-    return F.coalesce(
-        *(F.when(F.expr(f"({rule}) is not true"), reason) for rule, reason in REQUIREMENTS.items())
-    )
+    cases = (f"when ({rule}) is not true then '{reason}'" for rule, reason in REQUIREMENTS.items())
+    return F.expr(f"case {' '.join(cases)} end")
 
 
 def additions(updates: DataFrame, *tags: str) -> DataFrame:
-    """The valid ``add`` updates of the given matrices. They commute, so their time is not needed."""
+    """The valid ``add`` updates of the given matrices. They commute, so they need no time."""
     wanted = (F.col("op") == "add") & F.col("tag").isin(*tags) & is_valid_entry()
     return updates.where(wanted).select("update_id", *CELL, "v")
 
 
-def operand(tagged: DataFrame, tag: str) -> DataFrame:
-    """The rows of one matrix, without the tag."""
-    return tagged.where(F.col("tag") == tag).drop("tag")
-
-
 def updated_cells(initial: DataFrame, updates: DataFrame) -> DataFrame:
     """The outcome ``(tag, i, j, v, last_update_id)`` for every cell that ``updates`` touch.
 
@@ -54,7 +48,8 @@ def updated_cells(initial: DataFrame, updates: DataFrame) -> DataFrame:
     enforce_overflow_checks(updates.sparkSession)
     updates = updates.select(*CELL, "op", "v", F.struct("ts", "update_id").alias("turn"))
     resets = updates.where("op != 'add'").groupBy(*CELL).agg(F.max("turn").alias("last_reset"))
-    effective = lookup(updates, resets, CELL, "left").where("last_reset is null or turn >= last_reset")
+    still_counts = "last_reset is null or turn >= last_reset"
+    effective = lookup(updates, resets, CELL, "left").where(still_counts)
     net = effective.groupBy(*CELL).agg(
         F.expr("sum(v) filter (where op != 'delete') as amount"),
         F.expr("bool_or(op != 'add') as was_reset"),

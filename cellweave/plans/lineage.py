@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from cellweave.sources.files import hadoop_path
 
+# A stored table, and aggregates over its rows by name.
+Measured = tuple[DataFrame, dict[str, Any]]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session without one gets a temporary folder."""
@@ -52,7 +55,7 @@ class Scratch:
         rows.write.option("parquet.enable.dictionary", False).parquet(self.folder, mode="append")
         return self._spark.read.schema(rows.schema).parquet(self.folder)
 
-    def store_measured(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    def store_measured(self, rows: DataFrame, **measures: Column) -> Measured:
         """As ``store``, also evaluating global aggregates on the way at no extra pass."""
         seen = Observation()
         named = [measure.alias(name) for name, measure in measures.items()]
@@ -70,7 +73,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return Scratch(rows.sparkSession).store(rows)
 
 
-def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_measured(rows: DataFrame, **measures: Column) -> Measured:
     """As ``materialize``, with the named aggregates and the count ``rows`` of what was stored."""
     return Scratch(rows.sparkSession).store_measured(rows, **measures)
 
@@ -82,7 +85,7 @@ class Iterates:
         self._keep = keep
         self._kept: list[Scratch] = []
 
-    def advance(self, state: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    def advance(self, state: DataFrame, **measures: Column) -> Measured:
         """Store the next state, as ``materialize_measured`` does."""
         self._kept.append(Scratch(state.sparkSession))
         stored = self._kept[-1].store_measured(state, **measures)

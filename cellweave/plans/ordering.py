@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellweave.functions.indices import require_positive
+from cellweave.functions.vectors import constants
 from cellweave.plans.lineage import materialize
 from cellweave.plans.sizing import task_count
 
@@ -50,7 +51,7 @@ def sum_before(rows: DataFrame, order: Order, amount: Column, name: str) -> tupl
 def _range_starts(ranged: DataFrame, amount: Column, ranges: int) -> tuple[Column, int]:
     subtotals = dict(ranged.groupBy("_range").agg(F.sum(amount)).collect())
     starts = list(accumulate((subtotals.get(part, 0) for part in range(ranges)), initial=0))
-    return F.expr(f"array({', '.join(f'{start}L' for start in starts)})[_range]"), starts[-1]
+    return constants(starts)[F.col("_range")], starts[-1]
 
 
 def top_per_group(rows: DataFrame, group: str, order: Order, count: int) -> DataFrame:

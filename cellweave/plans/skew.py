@@ -53,7 +53,8 @@ class Salting:
         """Copy each row to every piece of its key."""
         if not self.pieces:
             return rows
-        return rows.withColumn(self.column, F.explode(F.sequence(F.lit(0), self._piece_count() - 1)))
+        pieces = F.sequence(F.lit(0), self._piece_count() - 1)
+        return rows.withColumn(self.column, F.explode(pieces))
 
     def _piece_count(self) -> Column:
         keys_by_count = defaultdict(list)
@@ -163,7 +164,7 @@ def _match_loads(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFr
     counts = sides.groupBy("key").agg(
         F.count_if("is_left").alias("left_rows"), F.count_if(~F.col("is_left")).alias("right_rows")
     )
-    return counts.withColumn("load", F.expr("double(left_rows) * right_rows + left_rows + right_rows"))
+    return counts.selectExpr("*", "double(left_rows) * right_rows + left_rows + right_rows as load")
 
 
 def _require_same_key_types(left: DataFrame, right: DataFrame, on: Sequence[str]) -> None:

@@ -1,6 +1,6 @@
-"""Several tables of the same columns as one."""
+"""Several tables, or several sets of aggregates, as the rows of one table."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -15,3 +15,18 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
 def stack(tables: Mapping[str | int, DataFrame], label: str) -> DataFrame:
     """All rows of the tables, with each table's key in a leading column named ``label``."""
     return union_all(table.select(F.lit(key).alias(label), "*") for key, table in tables.items())
+
+
+def report(rows: DataFrame, lines: Sequence[Mapping[str, str | int]]) -> DataFrame:
+    """A row for each of ``lines``, which give SQL aggregates over all ``rows`` by column name.
+
+    It takes one pass, and gives every line even if ``rows`` is empty.
+    """
+    structs = (", ".join(f"{sql} as {name}" for name, sql in line.items()) for line in lines)
+    listed = ", ".join(f"struct({fields})" for fields in structs)
+    return rows.selectExpr(f"array({listed}) as lines").selectExpr("inline(lines)")
+
+
+def total(amount: str) -> str:
+    """SQL for a sum that is 0, not null, over no rows."""
+    return f"coalesce(sum({amount}), 0)"

@@ -59,7 +59,7 @@ SELECT * FROM {product_sql("square_cells", product_sql("square_cells", "square_c
 
 
 def gram_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dot product and the number of shared rows for all columns of the left operand that meet."""
+    """The dot product and the shared rows of all pairs of left columns that meet."""
     return gram(matrix(spark, data_dir, "left"))
 
 
@@ -102,7 +102,7 @@ SELECT * FROM {product_sql("left_cells", _DENSE_CELLS)}"""
 
 
 def dense_product_at_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dense matrix times its transpose, at the cells of the square matrix and weighted by them."""
+    """The dense matrix times its transpose, at the square matrix's cells and weighted by them."""
     square, dense = matrix(spark, data_dir, "square"), dense_matrix(spark, data_dir)
     return sampled_dense_product(square, dense, DENSE_WIDTH)
 
@@ -163,8 +163,10 @@ dots AS {product_sql(transpose_sql("left_cells"), "left_cells")},
 lengths AS (SELECT i, sqrt(v) AS length FROM dots WHERE i = j),
 cosines AS (
     SELECT d.i AS j, d.j AS neighbor, d.v / (a.length * b.length) AS cosine
-    FROM dots d JOIN lengths a ON a.i = d.i JOIN lengths b ON b.i = d.j WHERE d.i <> d.j AND d.v > 0)
-SELECT j, (row_number() OVER (PARTITION BY j ORDER BY round(cosine, 9) DESC, neighbor))::INT AS place,
+    FROM dots d JOIN lengths a ON a.i = d.i JOIN lengths b ON b.i = d.j
+    WHERE d.i <> d.j AND d.v > 0)
+SELECT j,
+       (row_number() OVER (PARTITION BY j ORDER BY round(cosine, 9) DESC, neighbor))::INT AS place,
        neighbor, cosine
 FROM cosines QUALIFY place <= 5"""
 

@@ -90,7 +90,8 @@ sizes AS (
 SELECT 'row_block' AS layout, blocks, a AS left_copies, blocks * b AS right_copies FROM sizes
 UNION ALL SELECT 'grid', blocks, sqrt(blocks)::INT * a, sqrt(blocks)::INT * b FROM sizes
 UNION ALL SELECT 'row_block_pruned', blocks, a, (
-    SELECT count(DISTINCT (x.i % blocks, y.i, y.j)) FROM left_cells x JOIN right_cells y ON x.j = y.i)
+    SELECT count(DISTINCT (x.i % blocks, y.i, y.j))
+    FROM left_cells x JOIN right_cells y ON x.j = y.i)
 FROM sizes"""
 
 

@@ -51,7 +51,7 @@ BLOCK_COLUMN_SUPPORT_SQL = f"{with_cells('left')} {_SUPPORT}"
 def rows_needed_per_block(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each row block of the left operand, the rows of the right operand that it needs."""
     left, right = matrices(spark, data_dir, "left", "right")
-    return needed_rows(right, column_support(row_blocks(left)))
+    return needed_rows(right, left)
 
 
 ROWS_NEEDED_PER_BLOCK_SQL = f"""{with_cells("left", "right")}

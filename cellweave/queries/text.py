@@ -24,7 +24,7 @@ def import_matrix_text(spark: SparkSession, data_dir: str, output: str | None =
 IMPORT_MATRIX_TEXT_SQL = """
 WITH cut AS (SELECT *, string_split(line[2:-2], ',') AS fields FROM operand_lines),
 numbers AS (
-    SELECT *, [CASE WHEN regexp_full_match(field, ' *[+-]?[0-9]+ *') THEN try_cast(field AS BIGINT) END
+    SELECT *, [try_cast(regexp_extract(field, '^ *[+-]?[0-9]+ *$') AS BIGINT)
                FOR field IN CASE WHEN len(fields) > 3 THEN fields[2:4] ELSE fields END] AS n
     FROM cut)
 SELECT line_id, folder,
@@ -66,7 +66,7 @@ def generate_square_pair(
 def generate_tagged_pair(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Random ``2n`` by ``n`` and ``n`` by ``n / 2`` operands for ``n`` dense rows, as tagged text."""
+    """Random ``2n`` by ``n`` and ``n`` by ``n / 2`` operands for ``n`` dense rows, through text."""
     size = read_table(spark, data_dir, "dense_rows").count()
     if not size:
         return spark.createDataFrame([], f"tag string, {ENTRY_SCHEMA}")

@@ -63,7 +63,7 @@ MERGE_ENTRY_UPDATES_SQL = f"{_WITH_MERGED} SELECT tag, i, j, v FROM merged"
 def refresh_stored_product(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Store left times right, bring it up to date with the feed, and list the cells that changed."""
+    """Store left times right, bring it up to date with the feed, and list the changed cells."""
     product = ProductStore(spark, output_folder(spark, output))
     product.operands.load(*matrices(spark, data_dir, "left", "right"))
     product.refresh()

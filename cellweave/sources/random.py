@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cellweave.functions.draws import draw_below, draw_uniform
 from cellweave.functions.indices import require_positive
+from cellweave.functions.vectors import constants
 
 # From this density on, testing every position is no dearer than throwing darts.
 DENSE = 0.25
@@ -47,7 +48,8 @@ def _lattice(spark: SparkSession, rows: int, cols: int, draws_each: int) -> Data
     """Every ``(i, j)`` of a rectangle, in tasks of bounded size."""
     by_size = rows * cols * draws_each // DRAWS_PER_TASK
     tasks = max(spark.sparkContext.defaultParallelism, by_size)
-    return spark.range(0, rows * cols, 1, tasks).selectExpr(f"id div {cols} as i", f"id % {cols} as j")
+    positions = spark.range(0, rows * cols, 1, tasks)
+    return positions.selectExpr(f"id div {cols} as i", f"id % {cols} as j")
 
 
 def _dart_hits(
@@ -64,7 +66,7 @@ def _dart_hits(
     width = cols if rate * cols <= DARTS_PER_STRETCH else int(DARTS_PER_STRETCH / rate)
     mean = rate * width
     chances = (math.exp(-mean) * mean**n / math.factorial(n) for n in range(POISSON_TABLE_SIZE))
-    at_most = F.lit(list(accumulate(chances)))
+    at_most = constants(accumulate(chances))
 
     stretches = _lattice(spark, rows, -(-cols // width), DARTS_PER_STRETCH).toDF("i", "stretch")
     luck = draw_uniform(seed, f"{name}/darts", "i", "stretch")

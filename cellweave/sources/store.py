@@ -86,7 +86,7 @@ class VersionedTable:
         return max((last for _, last in self._pieces()), default=-1)
 
     def commit(self, version: int, changes: Callable[[], DataFrame]) -> None:
-        """Store ``changes()``, already folded in itself, unless the table has reached ``version``."""
+        """Store ``changes()``, one row per key, unless the table has reached ``version``."""
         if version <= self.version():
             return
         self._store(version, version, changes)
@@ -105,7 +105,9 @@ class VersionedTable:
                 after = last
         if not folders:
             return self._scan([]).limit(0)
-        return self._folded(folders) if len(folders) > 1 and self._fold.keys else self._scan(folders)
+        if len(folders) == 1 or not self._fold.keys:
+            return self._scan(folders)
+        return self._folded(folders)
 
     def _folded(self, folders: Sequence[str]) -> DataFrame:
         base, later = self._scan(folders[:1]), self._scan(folders[1:])

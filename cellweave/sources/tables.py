@@ -1,6 +1,9 @@
 """Parquet tables of a data folder, one ``<name>.parquet`` file or folder each."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+BATCH_BYTES_PER_CORE = 128 * 2**20
 
 ENTRY_SCHEMA = "i bigint, j bigint, v bigint"
 UPDATE_SCHEMA = f"update_id bigint, ts timestamp, tag string, op string, {ENTRY_SCHEMA}"
@@ -28,7 +31,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(f"{data_dir}/{name}.parquet")
 
 
+def stream_reader(spark: SparkSession) -> DataStreamReader:
+    """A file stream that works a backlog off in batches, so that a stop loses only the last."""
+    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return spark.readStream.option("maxBytesPerTrigger", batch_bytes)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``name`` as a stream of its files."""
     # A streaming source rejects the path of a single file, but takes a pattern that matches it.
-    return spark.readStream.schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}}}.parquet")
+    return stream_reader(spark).schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}}}.parquet")

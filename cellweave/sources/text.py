@@ -2,13 +2,19 @@
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from cellweave.sources.files import hadoop_path, matching, refuse_existing
 
 INTEGER_FIELD = r"\A *[+-]?[0-9]+ *\z"
+REJECTION_REASON = """
+    case when right(line, 1) between '0' and '9' then 'ends in a digit'
+         when line is null or size(_fields) < 3 then 'fewer than three fields'
+         when i is null or j is null or v is null then 'not a 64-bit integer'
+         when i < 0 or j < 0 then 'negative index'
+    end"""
 SINGLE_FILE_NAME = "part-00000"
 
 
@@ -35,27 +41,24 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     and null numbers. A line that ends in a digit was cut off or has no brackets; reading it would
     silently lose that digit.
     """
-    first = (F.size("_fields") > 3).cast("int")
-    numbers = {f"_{name}": _integer(F.get("_fields", first + at)) for at, name in enumerate("ijv")}
-    reason = (
-        F.when(F.substring("line", -1, 1).between("0", "9"), "ends in a digit")
-        .when(F.col("line").isNull() | (F.size("_fields") < 3), "fewer than three fields")
-        .when(F.expr("_i is null or _j is null or _v is null"), "not a 64-bit integer")
-        .when(F.least("_i", "_j") < 0, "negative index")
-    )
-    entry = [F.when(F.col("_reason").isNull(), F.col(f"_{name}")).alias(name) for name in "ijv"]
-    # Filters cannot sink below ``inline``, where each would parse the line all over again.
-    parsed = F.inline(F.array(F.struct(*entry, F.col("_reason").alias("reason"))))
+    given = [f"`{name}`" for name in lines.columns]
+    fields = "split(substring(line, 2, length(line) - 2), ',', 5) as _fields"
+    numbers = [
+        f"{_integer(f'get(_fields, int(size(_fields) > 3) + {place})')} as {name}"
+        for place, name in enumerate("ijv")
+    ]
+    entry = ", ".join(f"if(reason is null, {name}, null) as {name}" for name in "ijv")
     return (
-        lines.withColumn("_fields", F.expr("split(substring(line, 2, length(line) - 2), ',', 5)"))
-        .withColumns(numbers)
-        .withColumn("_reason", reason)
-        .select(*lines.columns, parsed)
+        lines.selectExpr(*given, fields)
+        .selectExpr("*", *numbers)
+        .selectExpr("*", f"{REJECTION_REASON} as reason")
+        # Filters cannot sink below ``inline``, where each would parse the line all over again.
+        .selectExpr(*given, f"inline(array(struct({entry}, reason)))")
     )
 
 
-def _integer(field: Column) -> Column:
-    return F.when(field.rlike(INTEGER_FIELD), field.try_cast("bigint"))
+def _integer(field: str) -> str:
+    return f"if({field} rlike r'{INTEGER_FIELD}', try_cast({field} as bigint), null)"
 
 
 def accepted_lines(parsed: DataFrame) -> DataFrame:
@@ -70,9 +73,9 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
 
 def read_text(spark: SparkSession, path: str) -> DataFrame:
     """The entries of a text matrix. A line that cannot be read fails the job, and is quoted."""
-    failure = F.raise_error(F.format_string("cannot read line '%s': %s", "line", "reason"))
+    failure = r"raise_error(printf('cannot read line \'%s\': %s', line, reason))"
     parsed = parse_lines(read_lines(spark, path))
-    return parsed.select(*(F.coalesce(name, failure).alias(name) for name in "ijv"))
+    return parsed.selectExpr(*(f"coalesce({name}, {failure}) as {name}" for name in "ijv"))
 
 
 def format_lines(cells: DataFrame, tag: str | None = None) -> DataFrame:

@@ -9,7 +9,9 @@ from cellweave.operators.updates import CELL, refusal_reason
 from cellweave.sources.store import VersionedTable, summing
 from cellweave.streaming.runner import start_merging
 
-HOURLY_SCHEMA = "hour_start timestamp, tag string, block int, updates bigint, deletes bigint, cells bigint"
+HOURLY_SCHEMA = (
+    "hour_start timestamp, tag string, block int, updates bigint, deletes bigint, cells bigint"
+)
 GROUP = ["hour_start", "tag", "block"]
 
 
@@ -40,7 +42,8 @@ class BlockActivity:
         new_cells = usable.dropDuplicates(["hour_start", *CELL]).selectExpr(
             *GROUP, "0 as updates", "0 as deletes", "1 as cells"
         )
-        return start_merging(new_updates.unionByName(new_cells), self._folder, self._merge, interval)
+        tallies = new_updates.unionByName(new_cells)
+        return start_merging(tallies, self._folder, self._merge, interval)
 
     def _merge(self, tallies: DataFrame, batch_id: int) -> None:
         self._hours.commit(batch_id, lambda: self._add_up(tallies))

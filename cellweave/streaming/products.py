@@ -8,9 +8,9 @@ return arbitrarily late, so those ids are kept for good: use the RocksDB state s
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cellweave.operators.cells import sum_cells
+from cellweave.operators.cells import operand, sum_cells
 from cellweave.operators.multiply import multiply
-from cellweave.operators.updates import CELL, additions, operand
+from cellweave.operators.updates import CELL, additions
 from cellweave.sources.store import VersionedTable, summing
 from cellweave.sources.tables import ENTRY_SCHEMA
 from cellweave.streaming.runner import start_merging
@@ -30,7 +30,9 @@ class FixedRightProduct:
         self._right = VersionedTable(spark, f"{folder}/right", ENTRY_SCHEMA, ADDING_CELLS)
         self._product = VersionedTable(spark, f"{folder}/product", ENTRY_SCHEMA, ADDING_CELLS)
 
-    def follow(self, updates: DataFrame, right: DataFrame, interval: str | None = None) -> StreamingQuery:
+    def follow(
+        self, updates: DataFrame, right: DataFrame, interval: str | None = None
+    ) -> StreamingQuery:
         """Start merging the additions to ``L`` from a stream of updates."""
         self._right.commit(0, lambda: right)
         entries = additions(updates, "L").dropDuplicates(["update_id"])
@@ -54,7 +56,9 @@ class TwoSidedProduct:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._folder = folder
         self._add_up = summing(CELL, ["v"])
-        self._operands = VersionedTable(spark, f"{folder}/operands", f"tag string, {ENTRY_SCHEMA}", self._add_up)
+        self._operands = VersionedTable(
+            spark, f"{folder}/operands", f"tag string, {ENTRY_SCHEMA}", self._add_up
+        )
         self._product = VersionedTable(spark, f"{folder}/product", ENTRY_SCHEMA, ADDING_CELLS)
 
     def follow(self, updates: DataFrame, interval: str | None = None) -> StreamingQuery:

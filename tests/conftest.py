@@ -11,6 +11,8 @@ from cellweave.session import settings
 from tests.datasets import Dataset, write_awkward_tables, write_empty_tables
 from tests.support import NO_BROADCAST
 
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
@@ -25,7 +27,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             ("spark.driver.memory", "4g"),
             # Tiny tables gain nothing from large memory pages or from the optimising JIT compiler.
             ("spark.buffer.pageSize", "1m"),
-            ("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g"),
+            ("spark.driver.extraJavaOptions", QUICK_START),
             ("spark.python.sql.dataFrameDebugging.enabled", "false"),
         ]
     )

@@ -169,12 +169,14 @@ def _dense_rows(draw: random.Random) -> list[tuple]:
 
 
 def _pairs(draw: random.Random) -> dict[str, list[tuple]]:
-    shapes = [(pair, 4, 3, 5) for pair in range(9)] + [(9, 4, None, 5), (10, 0, 3, 5), (12, 1, 1, 1)]
+    shapes = [(pair, 4, 3, 5) for pair in range(9)]
+    shapes += [(9, 4, None, 5), (10, 0, 3, 5), (12, 1, 1, 1)]
     entries = [
         (pair, tag, draw.randrange(rows), draw.randrange(cols), draw.randint(-2, 2))
         for pair in [0] * 6 + list(range(12))
         for tag, rows, cols in [("L", 4, 3), ("R", 3, 5)] * 8
     ]
     entries += [(1, "L", 0, 3, 1), (2, "R", 3, 0, 1), (3, "l", 0, 0, 1), (4, "L", 0, 0, None)]
-    entries += [(5, None, 0, 0, 1), (6, "R", -1, 0, 1), (7, "L", 0, 0, 2**40), (7, "R", 0, 0, 2**40)]
+    entries += [(5, None, 0, 0, 1), (6, "R", -1, 0, 1)]
+    entries += [(7, "L", 0, 0, 2**40), (7, "R", 0, 0, 2**40)]
     return {"pair_shapes": shapes, "pair_entries": entries}

@@ -7,6 +7,10 @@ from tests import brute_force
 from tests.support import cells_of, lines_in, write_lines
 
 
+def read_matrices(spark, folder, *names):
+    return [cells_of(read_text(spark, f"{folder}/{name}")) for name in names]
+
+
 @pytest.fixture
 def run(spark, monkeypatch, tmp_path):
     """Run a command line, in which ``@`` stands for the test's folder."""
@@ -44,7 +48,7 @@ def test_wrong_arguments_are_rejected(run, line):
 def test_generated_operands_are_multiplied(spark, run, tmp_path, capsys):
     assert run("generate-tagged 20 15 10 0.3 @") == 0
     assert run("multiply @/left @/right @/product") == 0
-    left, right, product = (cells_of(read_text(spark, f"{tmp_path}/{name}")) for name in ("left", "right", "product"))
+    left, right, product = read_matrices(spark, tmp_path, "left", "right", "product")
     assert product == brute_force.product(left, right) != {}
     assert {line[:3] for line in lines_in(tmp_path / "right")} == {"(R,"}
     assert run("generate-tagged 20 15 10 0.3 @") == 1
@@ -54,7 +58,7 @@ def test_generated_operands_are_multiplied(spark, run, tmp_path, capsys):
 def test_square_operands_are_replaced_and_chained(spark, run, tmp_path):
     assert run("generate-square 30 0.5 @") == run("generate-square 4 1 @") == 0
     assert run("chain @/a @/b @/a --store @/steps --output @/product") == 0
-    a, b, product = (cells_of(read_text(spark, f"{tmp_path}/{name}")) for name in ("a", "b", "product"))
+    a, b, product = read_matrices(spark, tmp_path, "a", "b", "product")
     assert len(a) == 16
     assert product == brute_force.product(a, b, a)
 

@@ -38,18 +38,20 @@ def test_a_long_road_takes_far_fewer_hops_than_it_has_nodes(spark, hops):
 
 def test_long_paths_are_contracted(spark, hops):
     paths = {(n, n + 1): int(n not in (5, 6, 1200)) for n in range(2000)}
-    assert keyed(weak_components(frame(spark, paths))) == brute_force.components(paths, strong=False)
+    expected = brute_force.components(paths, strong=False)
+    assert keyed(weak_components(frame(spark, paths))) == expected
     assert len(hops) < 100
 
 
 def test_a_chain_of_rings_falls_into_its_rings(spark):
     rings = {(n, n + 1): 1 for n in range(30)} | {(n + 2, n): -1 for n in range(0, 28, 4)}
-    assert keyed(strongly_connected(frame(spark, rings))) == brute_force.components(rings, strong=True)
+    expected = brute_force.components(rings, strong=True)
+    assert keyed(strongly_connected(frame(spark, rings))) == expected
 
 
 def test_peeling_cascades_but_spares_a_clique(spark):
-    steps = [(0, 1), (1, 0), (1, 1)]
-    mesh = {(10 * x + y, 10 * (x + dx) + y + dy): 1 for x in range(6) for y in range(6) for dx, dy in steps}
+    corners = [10 * x + y for x in range(6) for y in range(6)]
+    mesh = {(corner, corner + step): 1 for corner in corners for step in (1, 10, 11)}
     core = clique([0, 100, 101, 102])
     assert keyed(four_truss(frame(spark, mesh | core)), 2) == dict.fromkeys(core, 2)
 

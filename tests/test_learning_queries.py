@@ -66,7 +66,8 @@ def test_completion_predicts_every_held_out_cell(spark, awkward, no_broadcast):
 
 def test_completion_beats_the_mean(spark, supplied):
     mean = np.mean([v for at, v in supplied.matrix("left").items() if sum(at) % 10])
-    true, predicted = np.array(list(keyed(learning.complete_matrix(spark, supplied.folder), 2).values())).T
+    found = keyed(learning.complete_matrix(spark, supplied.folder), 2)
+    true, predicted = np.array(list(found.values())).T
     assert np.linalg.norm(true - predicted) <= 0.85 * np.linalg.norm(true - mean)
 
 

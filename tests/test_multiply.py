@@ -108,7 +108,7 @@ def test_an_overloaded_block_is_split(spark, no_broadcast):
 
 
 @every_strategy
-def test_large_operands_are_never_broadcast_crossed_or_sent_to_python(spark, no_broadcast, strategy):
+def test_large_operands_stay_distributed_and_in_the_jvm(spark, no_broadcast, strategy):
     operand = frame(spark, random_cells(4, 20, 20))
     plan = final_plan(multiply(operand, operand, strategy))
     for operator in ("Broadcast", "Cartesian", "Python", "SinglePartition"):
@@ -138,7 +138,8 @@ def test_cross_check_fails_on_a_wrong_cell(spark, monkeypatch, spoil):
 @pytest.mark.parametrize("exponent", [1, 2, 5])
 def test_powers(spark, exponent):
     matrix = random_cells(5, 10, 10)
-    assert cells_of(power(frame(spark, matrix), exponent)) == brute_force.product(*[matrix] * exponent)
+    expected = brute_force.product(*[matrix] * exponent)
+    assert cells_of(power(frame(spark, matrix), exponent)) == expected
 
 
 def test_the_last_running_value_is_the_product(spark):

@@ -21,8 +21,9 @@ from tests.support import LONG_MAX, cells_of, frame, keyed, random_cells, table
 
 def test_changes_that_cancel_or_hide_behind_a_prime_are_found(spark):
     left = {(0, 0): 1, (1, 1): 1, (2, 2): 1, (2, 3): -1, (3, 4): 1, (4, 5): LONG_MAX}
-    right = {(0, 0): 1, (0, 1): -1, (1, 0): PRIMES[0], (2, 0): 5, (3, 0): 5, (4, 0): 0, (5, 0): LONG_MAX}
-    changed = rows_changed_by(frame(spark, left), frame(spark, right), frame(spark, {(5, 0): -LONG_MAX}))
+    right = {(0, 0): 1, (0, 1): -1, (1, 0): PRIMES[0], (2, 0): 5, (3, 0): 5, (4, 0): 0}
+    right, replica = right | {(5, 0): LONG_MAX}, {(5, 0): -LONG_MAX}
+    changed = rows_changed_by(frame(spark, left), frame(spark, right), frame(spark, replica))
     assert keyed(changed).keys() == {0, 1, 4}
 
 
@@ -32,7 +33,7 @@ def test_norm_of_a_product_of_rank_one(spark):
 
 
 def test_size_of_rows_too_long_for_an_exact_sketch(spark):
-    right = spark.range(200_000).selectExpr("id % 2 as i", "id div 2 + id % 2 * 50000 as j", "1L as v")
+    right = spark.range(100_000).selectExpr("stack(2, 0L, id, 1L, id + 50000) as (i, j)", "1L as v")
     sizes = keyed(product_size(frame(spark, {(3, 0): 1, (3, 1): 1}), right))
     assert sizes == {3: (200_000, pytest.approx(150_000, rel=0.05))}
 
@@ -52,11 +53,20 @@ def test_gram_matrix_of_a_tall_matrix_is_sampled(spark):
 
 
 def test_long_similar_columns_survive_the_thinning(spark):
-    columns = {(i, j): 1 for j, start in enumerate([0, 1800, 3600]) for i in range(start, start + 4000)}
+    columns = {(1800 * j + i, j): 1 for j in range(3) for i in range(4000)}
     found = keyed(similar_columns(frame(spark, columns)), 2)
     assert found == pytest.approx({(0, 1): 0.55, (1, 2): 0.55})
 
 
+def test_a_full_row_does_not_pair_all_columns(spark):
+    # All columns share row 0. It dominates columns 0 and 1, and tips 2 and 3 over the threshold.
+    special = {(0, 0): 9, (1, 0): 1, (0, 1): 3, (2, 1): 4}
+    special |= {(i, 2): 1 for i in (0, 3, 4, 5)} | {(i, 3): 1 for i in (0, 3, 6, 7)}
+    others = spark.range(10, 200_000).selectExpr("stack(2, 0L, id, 1L, id, id, 4L) as (i, j, v)")
+    found = keyed(similar_columns(frame(spark, special).union(others)), 2)
+    assert found == pytest.approx({(0, 1): 27 / 5 / math.sqrt(82), (2, 3): 0.5})
+
+
 def test_draws_do_not_depend_on_the_partitioning(spark):
     cells = frame(spark, random_cells(1, 30, 30) | {(0, 0): -LONG_MAX - 1})
     thinned = cells_of(sparsify(cells, threshold=4))
@@ -66,7 +76,8 @@ def test_draws_do_not_depend_on_the_partitioning(spark):
 
 
 def test_projection_is_linear(spark):
-    rows = keyed(project_rows(frame(spark, {(0, 5): 2, (1, 6): 3, (2, 5): 2, (2, 6): -3, (3, 5): 0})))
+    cells = frame(spark, {(0, 5): 2, (1, 6): 3, (2, 5): 2, (2, 6): -3, (3, 5): 0})
+    rows = keyed(project_rows(cells))
     assert rows[2] == pytest.approx(np.subtract(rows[0], rows[1]))
     assert rows[3] == [0] * 32
 
@@ -81,7 +92,8 @@ def test_projection_is_linear(spark):
     ids=["zero", "rank two", "one towering cell"],
 )
 def test_singular_values_of_degenerate_matrices(spark, matrix, sigmas):
-    found = keyed(top_singular_vectors(frame(spark, matrix)).select("component", "sigma").distinct())
+    vectors = top_singular_vectors(frame(spark, matrix))
+    found = keyed(vectors.select("component", "sigma").distinct())
     assert found == pytest.approx(dict(enumerate(sigmas, start=1)), rel=1e-4)
 
 

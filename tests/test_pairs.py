@@ -11,7 +11,8 @@ LONG_MIN = -LONG_MAX - 1
 
 
 def run(spark, tmp_path, shapes, entries):
-    shapes, entries = table(spark, shapes, SCHEMAS["pair_shapes"]), table(spark, entries, SCHEMAS["pair_entries"])
+    shapes = table(spark, shapes, SCHEMAS["pair_shapes"])
+    entries = table(spark, entries, SCHEMAS["pair_entries"])
     return keyed(run_pair_batch(shapes, entries, f"{tmp_path}/refused"), 3)
 
 
@@ -41,13 +42,15 @@ def test_a_value_is_null_only_if_the_final_sum_does_not_fit(spark, tmp_path, eit
     draw = random.Random(3)
     for _ in range(150):
         a, b = (draw.randint(-(2**bits), 2**bits) for bits in draw.choices([20, 32, 45, 62], k=2))
-        nearly_cancelling = [(0, a), (1, draw.randint(-4, 4) - a)], [(0, b), (1, b + draw.randint(-4, 4))]
-        pairs.append(nearly_cancelling)
+        nearly_minus_a, nearly_b = draw.randint(-4, 4) - a, draw.randint(-4, 4) + b
+        pairs.append(([(0, a), (1, nearly_minus_a)], [(0, b), (1, nearly_b)]))
 
     entries, expected = [], {}
     for pair, (row, column) in enumerate(pairs):
         left, right = [(0, k, v) for k, v in row], [(k, 0, v) for k, v in column]
-        entries += [(pair, "L", *entry) for entry in left] + [(pair, "R", *entry) for entry in right]
+        entries += [(pair, "L", *entry) for entry in left]
+        entries += [(pair, "R", *entry) for entry in right]
         exact = brute_force.product(brute_force.cells(left), brute_force.cells(right))[0, 0]
         expected[pair, 0, 0] = exact if LONG_MIN <= exact <= LONG_MAX else None
-    assert run(spark, tmp_path, [(pair, 1, 2, 1) for pair in range(len(pairs))], entries) == expected
+    shapes = [(pair, 1, 2, 1) for pair in range(len(pairs))]
+    assert run(spark, tmp_path, shapes, entries) == expected

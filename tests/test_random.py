@@ -29,14 +29,16 @@ def assert_uniformly_random(matrix, rows, cols, density, values):
     # Row lengths tell independent cells from ones that merely have the right average.
     typical = int(cols * density)
     miss = math.log1p(-density)
-    short = sum(math.comb(cols, n) * density**n * math.exp(miss * (cols - n)) for n in range(typical + 1))
+    short = sum(
+        math.comb(cols, n) * density**n * math.exp(miss * (cols - n)) for n in range(typical + 1)
+    )
     lengths = Counter(i for i, _ in matrix)
     assert_binomial(sum(lengths[i] <= typical for i in range(rows)), rows, short)
 
 
 @pytest.mark.parametrize(
     ("rows", "cols", "density"),
-    [(3000, 1001, 0.02), (2000, 101, 0.2), (1000, 60, 0.6), (20_000, 3, 0.1), (5000, 10**15, 5e-15)],
+    [(3000, 1001, 0.02), (2000, 101, 0.2), (1000, 60, 0.6), (20000, 3, 0.1), (5000, 10**15, 5e-15)],
 )
 def test_cells_are_independent_and_uniform(spark, rows, cols, density):
     matrix = cells_of(random_matrix(spark, rows, cols, density))

@@ -6,7 +6,7 @@ import pytest
 
 from cellweave.jobs.incremental import OperandStore, ProductStore
 from cellweave.jobs.resumable import multiply_chain, read_tile, square_by_tiles
-from cellweave.operators.updates import operand
+from cellweave.operators.cells import operand
 from cellweave.sources.store import VersionedTable, summing
 from cellweave.sources.tables import UPDATE_SCHEMA
 from tests import brute_force
@@ -111,9 +111,8 @@ def test_a_product_follows_overlapping_feeds_with_late_updates(spark, tmp_path):
     assert old.keys() - new.keys()
     assert product.version() == 3
     assert cells_of(product.cells()) == new
-    assert keyed(product.changes(), 2) == {
-        at: (old.get(at), new.get(at)) for at in old.keys() | new.keys() if old.get(at) != new.get(at)
-    }
+    both = {at: (old.get(at), new.get(at)) for at in old.keys() | new.keys()}
+    assert keyed(product.changes(), 2) == {at: (a, b) for at, (a, b) in both.items() if a != b}
 
 
 def test_a_merge_that_overflows_fails(spark, tmp_path):

@@ -5,8 +5,10 @@ from collections import defaultdict
 
 import pytest
 
-from cellweave.operators.updates import operand
+from cellweave.operators.cells import operand
+from cellweave.queries.updates import stream_product_both_sides
 from cellweave.session import settings
+from cellweave.sources import tables
 from cellweave.sources.tables import UPDATE_SCHEMA
 from cellweave.sources.text import read_folder_lines
 from cellweave.streaming.activity import BlockActivity
@@ -21,7 +23,7 @@ UPDATES = awkward_updates(random.Random(2), 250)
 
 @pytest.fixture
 def deliver(spark, tmp_path):
-    """Feed the updates in three files. The second batch fails once, while ``unfinished`` is written."""
+    """Feed the updates in three files. The second batch fails once, writing ``unfinished``."""
 
     def run(follow, unfinished):
         feed = tmp_path / "feed"
@@ -49,7 +51,8 @@ def test_late_updates_take_their_place(spark, tmp_path, deliver):
     deliver(store.follow, "/cells/")
     expected = brute_force.replayed({}, UPDATES)
     assert {tag: cells_of(operand(store.cells(), tag)) for tag in "LR"} == expected
-    last = {(tag, i, j): number for number, _, tag, _, i, j, _ in brute_force.usable_updates(UPDATES)}
+    in_order = brute_force.usable_updates(UPDATES)
+    last = {(tag, i, j): update_id for update_id, _, tag, _, i, j, _ in in_order}
     assert keyed(store.cells().drop("v"), 3).items() <= last.items()
 
 
@@ -81,6 +84,17 @@ def test_activity_is_counted_in_utc_hours_in_any_session(spark, tmp_path, delive
     }
 
 
+def test_a_table_of_many_files_is_streamed_in_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "BATCH_BYTES_PER_CORE", 1)
+    feed = tmp_path / "entry_updates.parquet"
+    feed.mkdir()
+    for part in range(2):
+        write_table(feed / f"part-{part}.parquet", "entry_updates", UPDATES[part::2])
+    product = stream_product_both_sides(spark, str(tmp_path), f"{tmp_path}/store")
+    assert cells_of(product) == brute_force.product(*(brute_force.added(UPDATES, t) for t in "LR"))
+    assert len(list((tmp_path / "store/product").iterdir())) == 2
+
+
 def test_landing_files_are_ingested_once(spark, tmp_path):
     landing = tmp_path / "landing"
     ingest = LineIngest(spark, f"{tmp_path}/store")

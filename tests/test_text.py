@@ -44,7 +44,8 @@ REJECTED = {
 def test_every_line_is_read_or_rejected_with_a_reason(spark):
     expected = {line: (*entry, None) for line, entry in ACCEPTED.items()}
     expected |= {line: (None, None, None, why) for why, lines in REJECTED.items() for line in lines}
-    assert keyed(parse_lines(table(spark, [(line,) for line in expected], "line string"))) == expected
+    lines = table(spark, [(line,) for line in expected], "line string")
+    assert keyed(parse_lines(lines)) == expected
 
 
 @pytest.mark.parametrize(("tag", "line"), [(None, "(1,2,0)"), ("L", "(L,1,2,0)")])
