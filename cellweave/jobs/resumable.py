@@ -12,7 +12,6 @@ from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cellweave.operators.cells import is_valid_entry, shape_of, to_cells, transpose
 from cellweave.operators.dense import cells_to_dense, dense_to_cells, times_dense
@@ -24,7 +23,6 @@ from cellweave.sources.files import matching, touch
 from cellweave.sources.store import Steps
 from cellweave.sources.tables import ENTRY_SCHEMA
 
-TILE_SCHEMA = f"tile_row int, tile_col int, {ENTRY_SCHEMA}"
 # Tiles in progress at once, so that the last tasks of one do not leave the cluster idle.
 CONCURRENT_TILES = 8
 DENSE_CHAIN_WIDTH = 32
@@ -86,33 +84,30 @@ def square_by_tiles(entries: DataFrame, folder: str, side: int = 4) -> DataFrame
     """
     spark = entries.sparkSession
     steps = _steps_for([entries], f"square on a grid of side {side}", folder)
-
-    def tile_operand() -> DataFrame:
-        cells = to_cells(entries)
-        size = max(shape_of(cells))
-        return grid_tiles(cells, side, (size, size))
-
-    tiled = spark.read.schema(TILE_SCHEMA).parquet(
-        steps.once("operand", tile_operand, partition_by=["tile_row", "tile_col"])
+    cells = to_cells(entries)
+    shape = (max(shape_of(cells)),) * 2
+    operand = steps.once(
+        "operand", partial(grid_tiles, cells, side, shape), partition_by=["tile_row", "tile_col"]
     )
+    tiled = spark.read.schema(f"{ENTRY_SCHEMA}, tile_row int, tile_col int").parquet(operand)
 
-    def tile_product(row: int, col: int) -> DataFrame:
-        rows, columns = tiled.where(f"tile_row = {row}"), tiled.where(f"tile_col = {col}")
-        product = multiply(rows, columns)
-        return product.select(F.lit(row).alias("tile_row"), F.lit(col).alias("tile_col"), "*")
+    def store_tile(row: int, col: int) -> str:
+        strips = tiled.where(f"tile_row = {row}"), tiled.where(f"tile_col = {col}")
+        return steps.once(f"tile-{row}-{col}", partial(multiply, *strips))
 
-    run_step = inheritable_thread_target(spark)(steps.once)
     with ThreadPoolExecutor(CONCURRENT_TILES) as pool:
+        # Each thread needs its own copy of the job properties, so each call is wrapped anew.
         tiles = [
-            pool.submit(run_step, f"tile-{row}-{col}", partial(tile_product, row, col))
+            pool.submit(inheritable_thread_target(spark)(store_tile), row, col)
             for row, col in itertools.product(range(side), repeat=2)
         ]
-    return spark.read.schema(TILE_SCHEMA).parquet(*(tile.result() for tile in tiles))
+    product = spark.read.schema(ENTRY_SCHEMA).parquet(*(tile.result() for tile in tiles))
+    return grid_tiles(product, side, shape)
 
 
 def read_tile(spark: SparkSession, folder: str, row: int, col: int) -> DataFrame:
-    """One finished tile of ``square_by_tiles``."""
+    """The cells of one finished tile of ``square_by_tiles``."""
     stored = Steps(spark, folder).finished().get(f"tile-{row}-{col}")
     if stored is None:
         raise FileNotFoundError(f"tile ({row}, {col}) in {folder} is not finished")
-    return spark.read.schema(TILE_SCHEMA).parquet(stored)
+    return spark.read.schema(ENTRY_SCHEMA).parquet(stored)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellweave.functions.vectors import dot, elementwise, weighted_sums
-from cellweave.plans.sizing import fits_broadcast
+from cellweave.plans.sizing import looks_small
 from cellweave.plans.skew import gather, lookup
 
 
@@ -43,7 +43,7 @@ def times_dense(cells: DataFrame, dense: DataFrame, width: int) -> DataFrame:
     than they would with the matrix in coordinate form. An element without any term is null.
     """
     dense = dense.selectExpr("i as j", "vals")
-    met = lookup(gather(cells, "i") if fits_broadcast(dense) else cells, dense, "j")
+    met = lookup(gather(cells, "i") if looks_small(dense) else cells, dense, "j")
     return met.groupBy("i").agg(weighted_sums(width))
 
 

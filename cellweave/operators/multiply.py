@@ -30,7 +30,7 @@ from cellweave.operators.terms import (
     product_terms,
     sum_of_terms,
 )
-from cellweave.plans.sizing import fits_broadcast, task_count
+from cellweave.plans.sizing import fits_broadcast, looks_small, task_count
 from cellweave.plans.skew import balanced_join
 from cellweave.session import enforce_overflow_checks
 
@@ -82,14 +82,14 @@ def _block_terms(left: DataFrame, right: DataFrame, strategy: str, blocks: int)
     placed_left, placed_right = as_left(placed_left), as_right(placed_right)
     on = ["block", "k"]
 
-    small = fits_broadcast(left) and fits_broadcast(right)
+    small = looks_small(left) and looks_small(right)
     if count < task_count(left, right) or not (small or _is_even(placed_left, placed_right, count)):
         return balanced_join(placed_left, placed_right, on)
     # A plain ``repartition`` would be replaced by hashing on both join keys. A hash join cannot
-    # spill its build side, so it is only for operands of checked size.
+    # spill its build side, so it is only for an operand of checked size.
     placed_right = placed_right.repartitionById(count, "block")
     return placed_left.repartitionById(count, "block").join(
-        placed_right.hint("shuffle_hash" if small else "merge"), on
+        placed_right.hint("shuffle_hash" if fits_broadcast(right) else "merge"), on
     )
 
 

@@ -42,7 +42,7 @@ def triangular_factor(dense: DataFrame, width: int) -> np.ndarray:
         yield pa.record_batch({"vals": [triangle.ravel()]})
 
     triangles = dense.select("vals").mapInArrow(reduce, "vals array<double>")
-    if dense.rdd.getNumPartitions() > FACTORS_FETCHED:
+    if len(dense.inputFiles()) > FACTORS_FETCHED:
         triangles = triangles.repartition(FACTORS_FETCHED).mapInArrow(reduce, "vals array<double>")
     stacked = np.array([[0.0] * width**2, *(row.vals for row in triangles.collect())])
     return np.linalg.qr(stacked.reshape(-1, width), mode="r")

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellweave.plans.sizing import estimated_bytes, fits_broadcast, task_count
+from cellweave.plans.sizing import estimated_bytes, fits_broadcast, looks_small, task_count
 from cellweave.plans.skew import JOIN_GROWTH, balanced_join
 from cellweave.session import enforce_overflow_checks
 
@@ -55,6 +55,6 @@ def broadcast_terms(
     """
     on = [*by, "k"]
     tasks = task_count(large, growth=JOIN_GROWTH)
-    if not fits_broadcast(large):
+    if not looks_small(large):
         large = large.join(F.broadcast(small.select(*on).distinct()), on, "left_semi")
     return large.repartition(tasks, *by, line).join(F.broadcast(small), on)

@@ -1,18 +1,22 @@
 """Size checks that decide between broadcasting and shuffling, and how many tasks to use."""
 
+import math
+from urllib.parse import unquote
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 
 # Cells take several times more room in a hash table or a sort than they do in Parquet.
 STORED_BYTES_PER_TASK = 8 * 2**20
+# What a row counts towards the broadcast threshold, however well it is compressed.
+MIN_BYTES_PER_ROW = 4
 
 
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's size for a plan, found without running it.
 
     It starts from the size of the files and assumes that no filter or aggregate removes a row and
-    that a join multiplies its sides. It does not see rows copied by ``explode``, so ask before
-    replicating.
+    that a join multiplies its sides. It does not see compression, nor rows made by ``explode``.
     """
     return _size(rows._jdf.queryExecution().optimizedPlan())
 
@@ -27,9 +31,33 @@ def _size(plan: JavaObject) -> int:
     return int(str(plan.stats().sizeInBytes()))
 
 
+def looks_small(rows: DataFrame) -> bool:
+    """Whether the estimate is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
+    return estimated_bytes(rows) <= _broadcast_threshold(rows)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    """Whether ``rows`` looks small and is also counted to be: 2.6 million rows at most by default.
+
+    The estimate alone proves nothing, as a regular matrix compresses to almost no bytes.
+    """
+    limit = _broadcast_threshold(rows) // MIN_BYTES_PER_ROW
+    return looks_small(rows) and (_bound_from_footers(rows) <= limit or rows.count() <= limit)
+
+
+def _broadcast_threshold(rows: DataFrame) -> int:
+    return rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def _bound_from_footers(rows: DataFrame) -> float:
+    """For a plan that only drops and merges the rows of a Parquet table, that table's count."""
+    files = rows.inputFiles()
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() in ("Project", "Filter", "Aggregate"):
+        plan = plan.child()
+    if plan.children().isEmpty() and files and all(file.endswith(".parquet") for file in files):
+        return rows.sparkSession.read.schema("_none int").parquet(*map(unquote, files)).count()
+    return math.inf
 
 
 def task_count(*inputs: DataFrame, growth: int = 1) -> int:

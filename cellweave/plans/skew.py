@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
-from cellweave.plans.sizing import fits_broadcast, task_count
+from cellweave.plans.sizing import fits_broadcast, looks_small, task_count
 
 # Pieces are hashed to tasks and may collide, so each is kept well below a task's share.
 PIECES_PER_SHARE = 8
@@ -116,6 +116,9 @@ def lookup(
     _require_same_key_types(rows, table, keys)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
+    if looks_small(table):
+        # It has failed the count, but Spark would go by the estimate and broadcast it.
+        table = table.hint("merge")
     salting = salt_hot_keys(rows, keys, task_count(rows))
     joined = salting.split(rows).join(salting.replicate(table), keys + salting.columns, how)
     return joined.drop(*salting.columns)
@@ -128,7 +131,7 @@ def gather(rows: DataFrame, key: str) -> DataFrame:
     wider than its input, it is cheaper to move the narrow rows together first.
     """
     tasks = task_count(rows)
-    salting = Salting([key], {}) if fits_broadcast(rows) else salt_hot_keys(rows, [key], tasks)
+    salting = Salting([key], {}) if looks_small(rows) else salt_hot_keys(rows, [key], tasks)
     return salting.split(rows).repartition(tasks, key, *salting.columns).drop(*salting.columns)
 
 

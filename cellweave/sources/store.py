@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellweave.plans.sizing import fits_broadcast
+from cellweave.plans.sizing import fits_broadcast, looks_small
 from cellweave.sources.files import matching, touch
 
 FINISHED_MARKER = "_FINISHED"
@@ -112,7 +112,7 @@ class VersionedTable:
     def _folded(self, folders: Sequence[str]) -> DataFrame:
         base, later = self._scan(folders[:1]), self._scan(folders[1:])
         changed = later.select(*self._fold.keys)
-        if fits_broadcast(base) or not fits_broadcast(changed):
+        if looks_small(base) or not fits_broadcast(changed):
             return self._fold(self._scan(folders))
         # Few keys have changed, so the other rows of a large first piece need no shuffle.
         untouched, touched = (

@@ -28,7 +28,12 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             # Tiny tables gain nothing from large memory pages or from the optimising JIT compiler.
             ("spark.buffer.pageSize", "1m"),
             ("spark.driver.extraJavaOptions", QUICK_START),
+            # With so many short jobs, planning and code generation take most of the time.
             ("spark.python.sql.dataFrameDebugging.enabled", "false"),
+            ("spark.sql.artifact.isolation.enabled", "false"),
+            ("spark.sql.codegen.cache.maxEntries", "5000"),
+            ("spark.sql.codegen.useIdInClassName", "false"),
+            ("spark.sql.ui.explainMode", "simple"),
         ]
     )
     session = SparkSession.builder.master("local[*]").config(conf=conf).getOrCreate()
