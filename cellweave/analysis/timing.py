@@ -17,7 +17,7 @@ TRIAL_SCHEMA = (
 
 
 def time_strategies(
-    left: DataFrame, right: DataFrame, block_counts: Sequence[int] = (4, 16, 64)
+    left: DataFrame, right: DataFrame, block_counts: Sequence[int] = (4, 9, 16)
 ) -> DataFrame:
     """Run every strategy at every block count, one after the other, and report what each cost.
 

@@ -11,7 +11,7 @@ from cellweave.operators.cells import shapes_of
 from cellweave.plans.lineage import materialize
 from cellweave.plans.ordering import sum_before
 from cellweave.plans.skew import lookup
-from cellweave.plans.stacking import report, total
+from cellweave.plans.stacking import report, total, union_all
 
 
 def _by_inner_index(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -108,3 +108,36 @@ def even_row_ranges(left: DataFrame, right: DataFrame, blocks: int = 16) -> Data
         F.count("*").alias("row_count"),
         F.sum("terms").alias("terms"),
     )
+
+
+def chain_spans(chain: Sequence[DataFrame]) -> DataFrame:
+    """How large the product of each run of two or more matrices in a chain can get.
+
+    For the run from position ``first`` to ``last``, ``walks`` counts the ways through it from a row
+    to a column; for two matrices those are the terms. ``max_cells`` bounds the product's cells: a
+    row has no more than its walks, nor than the last matrix has columns. Multiply from the end at
+    which the runs stay small.
+    """
+    if len(chain) < 2:
+        raise ValueError("a chain needs at least two matrices")
+    widths = [shape.cols for shape in shapes_of(*chain)]
+    end = len(chain) - 1
+    # Column ``to<n>`` counts the walks from a row of the current matrix to the end of matrix n.
+    walks = chain[end].groupBy("i").agg(F.count("*").alias(f"to{end}"))
+    spans = []
+    for first in reversed(range(end)):
+        lasts = range(first + 1, end + 1)
+        met = lookup(chain[first], walks.withColumnRenamed("i", "j"), "j", "left")
+        onward = [F.expr(total(f"to{last}")).alias(f"to{last}") for last in lasts]
+        walks = materialize(met.groupBy("i").agg(F.count("*").alias(f"to{first}"), *onward))
+        lines = [
+            {
+                "first": first,
+                "last": last,
+                "walks": total(f"to{last}"),
+                "max_cells": total(f"bigint(least(to{last}, {widths[last]}))"),
+            }
+            for last in lasts
+        ]
+        spans.append(report(walks, lines))
+    return union_all(spans)

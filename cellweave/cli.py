@@ -5,6 +5,7 @@ import sys
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from cellweave.jobs.cross_check import StrategyMismatchError, cross_check
@@ -212,7 +213,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         parser.error(str(problem))
     try:
         args.run(build_session(f"cellweave {args.command}"), args)
-    except (FileExistsError, StrategyMismatchError, ValueError) as problem:
+    except (AnalysisException, FileExistsError, StrategyMismatchError, ValueError) as problem:
         print(f"cellweave: {problem}", file=sys.stderr)
         return 1
     return 0

@@ -22,7 +22,6 @@ class OperandStore:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._spark = spark
         with_reason = f"{UPDATE_SCHEMA}, reason string"
         self._updates = VersionedTable(spark, f"{folder}/updates", with_reason, APPENDING)
         self._quarantine = VersionedTable(spark, f"{folder}/quarantine", with_reason, APPENDING)

@@ -6,7 +6,7 @@ folder to its inputs.
 
 import hashlib
 import itertools
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
@@ -25,6 +25,7 @@ from cellweave.sources.tables import ENTRY_SCHEMA
 
 # Tiles in progress at once, so that the last tasks of one do not leave the cluster idle.
 CONCURRENT_TILES = 8
+# Products with at most this many columns are carried as dense rows.
 DENSE_CHAIN_WIDTH = 32
 
 
@@ -54,26 +55,27 @@ def multiply_chain(chain: Sequence[DataFrame], folder: str, from_right: bool = T
         raise ValueError("a chain needs at least two matrices")
     spark = chain[0].sparkSession
     steps = _steps_for(chain, f"chain of {len(chain)}, from_right={from_right}", folder)
+
+    def stored(length: int, build: Callable[[], DataFrame]) -> DataFrame:
+        return spark.read.parquet(steps.once(f"product-of-{length}", build))
+
     # From the left is the same as from the right on the transposed chain.
-    product, *factors = map(to_cells, reversed(chain) if from_right else map(transpose, chain))
+    matrices = [to_cells(entries) for entries in chain]
+    product, *inner, outermost = reversed(matrices) if from_right else map(transpose, matrices)
     width = shape_of(product).cols
     dense = 0 < width <= DENSE_CHAIN_WIDTH
-
-    def extended(earlier: DataFrame, done: int) -> DataFrame:
-        if dense:
-            earlier = earlier if done else materialize(cells_to_dense(earlier, width))
-            result = times_dense(factors[done], earlier, width)
-        else:
-            result = multiply(factors[done], earlier)
-        if done + 1 < len(factors):
-            return result
-        result = dense_to_cells(result) if dense else result
-        return result if from_right else transpose(result)
-
-    for done in range(len(factors)):
-        stored = steps.once(f"product-of-{done + 2}", partial(extended, product, done))
-        product = spark.read.parquet(stored)
-    return product
+    times = partial(times_dense, width=width) if dense else multiply
+    if dense:
+        product = materialize(cells_to_dense(product, width))
+    for length, factor in enumerate(inner, start=2):
+        product = stored(length, partial(times, factor, product))
+
+    def whole_chain() -> DataFrame:
+        result = times(outermost, product)
+        cells = dense_to_cells(result) if dense else result
+        return cells if from_right else transpose(cells)
+
+    return stored(len(chain), whole_chain)
 
 
 def square_by_tiles(entries: DataFrame, folder: str, side: int = 4) -> DataFrame:

@@ -40,7 +40,8 @@ def multiply_folders(
     """
     check_strategy(strategy, blocks)
     enforce_overflow_checks(spark)
-    refuse_existing(spark, output)
+    quarantine = quarantine or f"{output.rstrip('/')}-rejected"
+    refuse_existing(spark, output, quarantine)
     folders = {"left": left_folder, "right": right_folder}
     lines = stack({side: read_lines(spark, folder) for side, folder in folders.items()}, "operand")
 
@@ -52,7 +53,6 @@ def multiply_folders(
         entries = accepted_lines(parsed)
         left, right = (sum_cells(entries.where(F.col("operand") == side)) for side in folders)
         if rejected:
-            quarantine = quarantine or f"{output.rstrip('/')}-rejected"
             rejected_lines(parsed).write.parquet(quarantine)
             logger.warning("%d lines were rejected; see %s", rejected, quarantine)
         write_text(multiply(left, right, strategy, blocks), output)

@@ -1,5 +1,8 @@
 """Profiles, workloads, audits and estimates of the stored matrices and their products."""
 
+from functools import reduce
+from itertools import combinations
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +12,7 @@ from cellweave.analysis.profile import profile
 from cellweave.analysis.sampling import project_rows, sampled_gram, sparsify
 from cellweave.analysis.timing import time_strategies
 from cellweave.analysis.workload import (
+    chain_spans,
     even_row_ranges,
     replication_cost,
     tile_load,
@@ -16,7 +20,7 @@ from cellweave.analysis.workload import (
 )
 from cellweave.operators.multiply import multiply
 from cellweave.plans.stacking import stack
-from cellweave.queries.inputs import matrices, matrix, with_cells
+from cellweave.queries.inputs import CHAIN, matrices, matrix, product_sql, with_cells
 from cellweave.sources.tables import read_table
 
 PROFILED_TABLES = ("left_entries", "right_entries", "square_entries")
@@ -108,6 +112,21 @@ SELECT block::INT AS block, min(i) AS first_row, max(i) AS last_row, count(*) AS
 FROM placed GROUP BY block"""
 
 
+def chain_span_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How large each partial product of left, square, features and weights can get."""
+    return chain_spans(matrices(spark, data_dir, *CHAIN))
+
+
+_PATTERNS = [f"(SELECT i, j, 1 AS v FROM {name}_cells)" for name in CHAIN]
+CHAIN_SPAN_SIZES_SQL = with_cells(*CHAIN) + " UNION ALL".join(
+    f"""
+SELECT {first} AS first, {last} AS last, coalesce(sum(n), 0)::BIGINT AS walks,
+       coalesce(sum(least(n, (SELECT 1 + max(j) FROM {CHAIN[last]}_cells))), 0)::BIGINT AS max_cells
+FROM (SELECT sum(v) AS n FROM {reduce(product_sql, _PATTERNS[first : last + 1])} GROUP BY i)"""
+    for first, last in combinations(range(len(CHAIN)), 2)
+)
+
+
 def product_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row and column totals that left times right must have."""
     return expected_checksums(*matrices(spark, data_dir, "left", "right"))
@@ -120,7 +139,7 @@ UNION ALL SELECT 'column', j, count(*), sum(v)::BIGINT FROM terms GROUP BY j"""
 
 def compare_strategy_run_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time and the data moved for left times right, per strategy and block count."""
-    return time_strategies(*matrices(spark, data_dir, "left", "right"), block_counts=(16, 64))
+    return time_strategies(*matrices(spark, data_dir, "left", "right"))
 
 
 def estimate_product_size(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from cellweave.plans.lineage import Scratch
 from cellweave.sources.tables import read_table
 
 DENSE_WIDTH = 8
+CHAIN = ("left", "square", "features", "weights")
 
 # Each matrix by its short name, with the table that holds its entries.
 ENTRY_TABLES = {

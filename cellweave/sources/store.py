@@ -8,6 +8,7 @@ at a time.
 import uuid
 from collections.abc import Callable, Sequence
 from functools import partial
+from posixpath import basename, dirname
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,17 +27,25 @@ class Steps:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
         self._folder = folder
+        self._finished: dict[str, str] = {}
 
     def finished(self) -> dict[str, str]:
         """The Parquet folder of every finished step, by name."""
-        markers = matching(self._spark, f"{self._folder}/*/*/{FINISHED_MARKER}")
-        return {marker.split("/")[-3]: marker.rpartition("/")[0] for marker in markers}
+        # A finished step stays finished, so a long history costs one listing and not one per step.
+        names = map(basename, matching(self._spark, f"{self._folder}/[!._]*"))
+        found = {name: self._finished.get(name) or self._finished_attempt(name) for name in names}
+        self._finished = {name: attempt for name, attempt in found.items() if attempt}
+        return self._finished
+
+    def _finished_attempt(self, name: str) -> str | None:
+        markers = matching(self._spark, f"{self._folder}/{name}/*/{FINISHED_MARKER}")
+        return dirname(markers[0]) if markers else None
 
     def once(
         self, name: str, build: Callable[[], DataFrame], partition_by: Sequence[str] = ()
     ) -> str:
         """The folder of step ``name``, after building and writing it if it is not finished."""
-        if attempt := self.finished().get(name):
+        if attempt := self._finished_attempt(name):
             return attempt
         attempt = f"{self._folder}/{name}/{uuid.uuid4().hex}"
         build().write.partitionBy(*partition_by).parquet(attempt)

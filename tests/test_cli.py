@@ -55,6 +55,11 @@ def test_generated_operands_are_multiplied(spark, run, tmp_path, capsys):
     assert "already exists" in capsys.readouterr().err
 
 
+def test_a_missing_operand_is_reported(run, capsys):
+    assert run("multiply @/missing @/missing @/product") == 1
+    assert "does not exist" in capsys.readouterr().err
+
+
 def test_square_operands_are_replaced_and_chained(spark, run, tmp_path):
     assert run("generate-square 30 0.5 @") == run("generate-square 4 1 @") == 0
     assert run("chain @/a @/b @/a --store @/steps --output @/product") == 0
