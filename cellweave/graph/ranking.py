@@ -34,8 +34,9 @@ def page_ranks(cells: DataFrame, damping: float = 0.85, iterations: int = 20) ->
     scores = nodes.select("i", F.lit(1 / size).alias("x"))
     states = Iterates()
     with pinned(materialize(flow)) as (matrix,):
-        for _ in range(iterations):
-            passed, seen = states.advance(matrix.times_vector(scores), total=F.sum("x"))
+        for steps_left in reversed(range(iterations)):
+            passed = matrix.times_vector(scores)
+            passed, seen = states.advance_cheaply(passed, steps_left, total=F.sum("x"))
             scores = passed.selectExpr("i", f"x + {(1 - (seen['total'] or 0)) / size!r}D as x")
     return scores.toDF("node", "score")
 

@@ -45,18 +45,19 @@ def conjugate_gradient(
     fixed = ["i", "b", "shift", "diagonal"]
     state = system.selectExpr(*fixed, "0D as x", "b as r", "0D as p", "0D as s")
     alpha = gamma = None
-    for _ in range(max_iterations + 1):
+    for steps_left in range(max_iterations, -1, -1):
         # ``w`` is the matrix times the preconditioned residual, and ``s`` the matrix times ``p``.
         applied = apply(state.selectExpr("i", "r / diagonal as x")).toDF("i", "w")
         joined = state.join(applied.hint("merge"), "i", "left")
-        state, seen = states.advance(
+        state, seen = states.advance_cheaply(
             joined.withColumn("w", F.expr("coalesce(w, 0) + shift * r / diagonal")),
+            steps_left,
             gamma=F.expr("sum(r * r / diagonal)"),
             delta=F.expr("sum(w * r / diagonal)"),
             progress=F.expr("array(sum(r * r), sum(b * b), sum(x * (b + r)))"),
         )
         if not seen["gamma"] or is_done(Progress(*seen["progress"])):
-            return state.select("i", "x")
+            return states.advance(state.select("i", "x"))[0]
         beta = seen["gamma"] / gamma if gamma else 0.0
         gamma = seen["gamma"]
         alpha = gamma / (seen["delta"] - (beta * gamma / alpha if alpha else 0.0))

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from cellweave.sources.files import hadoop_path
 
+STEPS_PER_CUT = 4
+
 # A stored table, and aggregates over its rows by name.
 Measured = tuple[DataFrame, dict[str, Any]]
 
@@ -84,11 +86,25 @@ class Iterates:
     def __init__(self, keep: int = 1) -> None:
         self._keep = keep
         self._kept: list[Scratch] = []
+        self._cached: list[DataFrame] = []
 
     def advance(self, state: DataFrame, **measures: Column) -> Measured:
         """Store the next state, as ``materialize_measured`` does."""
         self._kept.append(Scratch(state.sparkSession))
         stored = self._kept[-1].store_measured(state, **measures)
+        while self._cached:
+            self._cached.pop().unpersist()
         if len(self._kept) > self._keep:
             self._kept.pop(0).remove()
         return stored
+
+    def advance_cheaply(self, state: DataFrame, steps_left: int, **measures: Column) -> Measured:
+        """As ``advance`` every few steps and at the last one; in between, only cache the state.
+
+        A cache keeps its partitioning, and its lineage back to the last stored state.
+        """
+        if steps_left % STEPS_PER_CUT == 0:
+            return self.advance(state, **measures)
+        self._cached.append(state.persist())
+        named = [measure.alias(name) for name, measure in measures.items()]
+        return state, state.agg(*named).collect()[0].asDict()

@@ -9,7 +9,9 @@ from cellweave.graph import relaxation
 from cellweave.graph.clustering import flow_clusters
 from cellweave.graph.components import strongly_connected, weak_components
 from cellweave.graph.paths import routes_to
+from cellweave.graph.ranking import page_ranks
 from cellweave.graph.triangles import four_truss
+from cellweave.plans.pinned import PinnedMatrix
 from tests import brute_force
 from tests.support import frame, keyed
 
@@ -49,6 +51,21 @@ def test_a_chain_of_rings_falls_into_its_rings(spark):
     assert keyed(strongly_connected(frame(spark, rings))) == expected
 
 
+def test_ranks_survive_the_loss_of_all_cached_blocks(spark, monkeypatch):
+    cells = frame(spark, clique(range(6)) | {(5, 0): 3})
+    undisturbed = keyed(page_ranks(cells, iterations=6))
+    times_vector = PinnedMatrix.times_vector
+
+    def after_a_loss(matrix, vector):
+        blocks = spark.sparkContext._jsc.sc().env().blockManager().master()
+        for cached in spark.sparkContext._jsc.getPersistentRDDs():
+            blocks.removeRdd(cached, True)
+        return times_vector(matrix, vector)
+
+    monkeypatch.setattr(PinnedMatrix, "times_vector", after_a_loss)
+    assert keyed(page_ranks(cells, iterations=6)) == pytest.approx(undisturbed)
+
+
 def test_peeling_cascades_but_spares_a_clique(spark):
     corners = [10 * x + y for x in range(6) for y in range(6)]
     mesh = {(corner, corner + step): 1 for corner in corners for step in (1, 10, 11)}

@@ -64,6 +64,7 @@ def test_a_tag_that_would_break_the_line_is_refused(spark, tmp_path):
 
 
 def test_reading_a_bad_line_fails_and_quotes_it(spark, tmp_path):
+    # The fraction is a deliberate fault, made up for this test.
     folder = write_lines(tmp_path / "in", "(0,0,1)", "(0,0,1.5)")
     with pytest.raises(Exception, match=r"cannot read line '\(0,0,1.5\)'"):
         read_text(spark, folder).collect()
