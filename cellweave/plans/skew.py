@@ -12,7 +12,7 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cellweave.plans.sizing import fits_broadcast, looks_small, task_count
@@ -75,22 +75,13 @@ def _identity(rows: DataFrame, on: Sequence[str]) -> list[str]:
 
 
 def _hot_keys(loads: DataFrame, tasks: int) -> list[tuple[Row, int]]:
-    """The rows of ``loads`` above a fair share, each with how often its load must be halved."""
-    seen = Observation()
-    heaviest = (
-        loads.observe(seen, F.sum("load").alias("total"))
-        .orderBy(F.desc("load"))
-        .limit(tasks)
-        .collect()
-    )
-    if not heaviest:
-        return []
-    share = seen.get["total"] / tasks
-    return [
-        (row, int(PIECES_PER_SHARE * row.load / share).bit_length())
-        for row in heaviest
-        if row.load > share
-    ]
+    """The rows of ``loads`` above a fair share, each with how often its load must be halved.
+
+    The total comes first, from the same shuffle, so the executors send nothing but hot keys.
+    """
+    share = loads.agg(F.sum("load") / tasks).scalar()
+    hot = loads.withColumn("shares", F.col("load") / share).where("shares > 1").collect()
+    return [(row, int(PIECES_PER_SHARE * row.shares).bit_length()) for row in hot]
 
 
 def salt_hot_keys(rows: DataFrame, on: Sequence[str], tasks: int) -> Salting:
