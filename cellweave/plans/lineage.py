@@ -12,6 +12,7 @@ from typing import Any, Self
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from cellweave.session import for_execution
 from cellweave.sources.files import hadoop_path
 
 STEPS_PER_CUT = 4
@@ -53,17 +54,20 @@ class Scratch:
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Write ``rows`` as this folder's one table, and read it back."""
-        # Indices and scores hardly repeat, so building dictionaries for them is wasted time.
-        rows.write.option("parquet.enable.dictionary", False).parquet(self.folder, mode="append")
-        return self._spark.read.schema(rows.schema).parquet(self.folder)
+        return self._write(for_execution(rows))
 
     def store_measured(self, rows: DataFrame, **measures: Column) -> Measured:
         """As ``store``, also evaluating global aggregates on the way at no extra pass."""
         seen = Observation()
         named = [measure.alias(name) for name, measure in measures.items()]
-        stored = self.store(rows.observe(seen, F.count("*").alias("rows"), *named))
+        stored = self._write(for_execution(rows).observe(seen, F.count("*").alias("rows"), *named))
         return stored, seen.get
 
+    def _write(self, rows: DataFrame) -> DataFrame:
+        # Indices and scores hardly repeat, so building dictionaries for them is wasted time.
+        rows.write.option("parquet.enable.dictionary", False).parquet(self.folder, mode="append")
+        return self._spark.read.schema(rows.schema).parquet(self.folder)
+
     def remove(self) -> None:
         """Remove the folder early, once nothing reads from it any more."""
         self._files.cancelDeleteOnExit(self._path)
@@ -105,6 +109,10 @@ class Iterates:
         """
         if steps_left % STEPS_PER_CUT == 0:
             return self.advance(state, **measures)
-        self._cached.append(state.persist())
+        self._cached.append(for_execution(state).persist())
         named = [measure.alias(name) for name, measure in measures.items()]
-        return state, state.agg(*named).collect()[0].asDict()
+        return state, self._cached[-1].agg(*named).collect()[0].asDict()
+
+    def finish(self, state: DataFrame) -> DataFrame:
+        """The last state, stored if so far it is only cached."""
+        return self.advance(state)[0] if self._cached else state

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cellweave.functions.vectors import weighted_sums
 from cellweave.plans.sizing import input_bytes, task_count
 from cellweave.plans.skew import salt_hot_keys
-from cellweave.session import settings
+from cellweave.session import for_execution, own_session
 
 # A matrix smaller than this per core is not worth a task on every core in every iteration.
 MIN_BYTES_PER_TASK = 32 * 2**10
@@ -36,7 +36,8 @@ class PinnedMatrix:
         self._salting = salt_hot_keys(cells, ["j"], tasks)
         self._keys = ["j", *self._salting.columns]
         placed = self._salting.split(cells).repartition(tasks, *self._keys)
-        self._cells = placed.sortWithinPartitions(*self._keys).persist()
+        self._cells = placed.sortWithinPartitions(*self._keys)
+        for_execution(self._cells).persist()
 
     def release(self) -> None:
         """Drop the cache."""
@@ -61,13 +62,13 @@ class PinnedMatrix:
 def pinned(*matrices: DataFrame) -> Iterator[list[PinnedMatrix]]:
     """Pin matrices for a loop. Whatever is derived from them should be stored before leaving.
 
-    Inside, the session shuffles into as many partitions as the matrices have, and does not merge
-    them adaptively. The sums of one product then already lie where the next product needs them,
-    and a chain of products is one job with one shuffle each.
+    What is stored inside runs in a session of its own, which shuffles into as many partitions as
+    the matrices have and does not merge them adaptively. The sums of one product then already lie
+    where the next product needs them, and a chain of products is one job with one shuffle each.
     """
     tasks = min(task_count(matrices[0]), 2 + input_bytes(matrices[0]) // MIN_BYTES_PER_TASK)
     layout = {"spark.sql.shuffle.partitions": tasks, **LOOP_SETTINGS}
-    with settings(matrices[0].sparkSession, layout), ExitStack() as cleanup:
+    with own_session(matrices[0].sparkSession, layout), ExitStack() as cleanup:
         held = []
         for cells in matrices:
             held.append(PinnedMatrix(cells, tasks))

@@ -39,10 +39,16 @@ def looks_small(rows: DataFrame) -> bool:
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows`` looks small and is also counted to be: 2.6 million rows at most by default.
 
-    The estimate alone proves nothing, as a regular matrix compresses to almost no bytes.
+    The estimate alone proves nothing, as a regular matrix compresses to almost no bytes. Every
+    element of an array counts like a row.
     """
+    if not looks_small(rows):
+        return False
     limit = _broadcast_threshold(rows) // MIN_BYTES_PER_ROW
-    return looks_small(rows) and (_bound_from_footers(rows) <= limit or rows.count() <= limit)
+    if arrays := [name for name, kind in rows.dtypes if kind.startswith("array")]:
+        elements = " + ".join(f"greatest(size(`{name}`), 0)" for name in arrays)
+        return rows.selectExpr(f"coalesce(sum(1L + {elements}), 0)").first()[0] <= limit
+    return _bound_from_footers(rows) <= limit or rows.count() <= limit
 
 
 def _broadcast_threshold(rows: DataFrame) -> int:

@@ -2,10 +2,10 @@
 
 import logging
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
+from contextvars import ContextVar
 
-from pyspark import SparkConf
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 logger = logging.getLogger(__name__)
 
@@ -13,13 +13,12 @@ ANSI_MODE = "spark.sql.ansi.enabled"
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+_OWN_SESSION: ContextVar[SparkSession | None] = ContextVar("own_session", default=None)
+
 
 def build_session(name: str) -> SparkSession:
     """A session for the command line. Anything given to ``spark-submit`` takes precedence."""
-    spark = SparkSession.builder.appName(name).getOrCreate()
-    if not SparkConf().contains(STATE_STORE):
-        spark.conf.set(STATE_STORE, STATE_ON_DISK)
-    return spark
+    return SparkSession.builder.appName(name).getOrCreate()
 
 
 @contextmanager
@@ -38,6 +37,32 @@ def settings(spark: SparkSession, values: Mapping[str, str | int | bool]) -> Ite
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def own_session(spark: SparkSession, values: Mapping[str, str | int | bool]) -> Iterator[None]:
+    """Let ``for_execution`` use a copy of the session with other settings, in this thread only."""
+    token = _OWN_SESSION.set(SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession()))
+    try:
+        for key, value in values.items():
+            _OWN_SESSION.get().conf.set(key, value)
+        yield
+    finally:
+        _OWN_SESSION.reset(token)
+
+
+def for_execution(rows: DataFrame) -> DataFrame:
+    """The same rows, under the settings of the surrounding ``own_session`` if there is one."""
+    session = _OWN_SESSION.get()
+    if session is None:
+        return rows
+    datasets = session._jvm.org.apache.spark.sql.classic.Dataset
+    return DataFrame(datasets.ofRows(session._jsparkSession, rows._jdf.logicalPlan()), session)
+
+
+def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:
+    """Streams that start inside keep their state in RocksDB, unless the session names a store."""
+    return settings(spark, {STATE_STORE: spark.conf.get(STATE_STORE, None) or STATE_ON_DISK})
+
+
 def enforce_overflow_checks(spark: SparkSession) -> None:
     """Make 64-bit overflow fail the job instead of wrapping around.
 

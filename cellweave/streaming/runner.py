@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from cellweave.plans.lineage import Scratch
-from cellweave.session import enforce_overflow_checks
+from cellweave.session import enforce_overflow_checks, state_on_disk
 
 
 def start_merging(
@@ -27,4 +27,5 @@ def start_merging(
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.option("checkpointLocation", f"{folder}/checkpoint")
-    return writer.foreachBatch(merge_stored).trigger(**trigger).start()
+    with state_on_disk(spark):
+        return writer.foreachBatch(merge_stored).trigger(**trigger).start()

@@ -1,6 +1,5 @@
 """A local session, and the two ways in which most operators can be planned."""
 
-import os
 from collections.abc import Iterator
 
 import pytest
@@ -8,7 +7,7 @@ from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 from cellweave.session import settings
-from tests.datasets import Dataset, write_awkward_tables, write_empty_tables
+from tests.datasets import Dataset, supplied_folder, write_awkward_tables, write_empty_tables
 from tests.support import NO_BROADCAST
 
 QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g"
@@ -25,6 +24,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             ("spark.ui.enabled", "false"),
             ("spark.ui.showConsoleProgress", "false"),
             ("spark.driver.memory", "4g"),
+            ("spark.driver.maxResultSize", "20m"),
             # Tiny tables gain nothing from large memory pages or from the optimising JIT compiler.
             ("spark.buffer.pageSize", "1m"),
             ("spark.driver.extraJavaOptions", QUICK_START),
@@ -66,7 +66,7 @@ def either_plan(request) -> None:
 @pytest.fixture(scope="session")
 def supplied() -> Dataset:
     """The smallest of the supplied data folders."""
-    return Dataset(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return Dataset(supplied_folder())
 
 
 @pytest.fixture(scope="session")

@@ -1,5 +1,6 @@
 """Data folders for the ready-made queries: an odd one, an empty one, and access without Spark."""
 
+import os
 import random
 from datetime import UTC, datetime, timedelta
 from functools import cached_property
@@ -8,6 +9,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from cellweave.queries.inputs import ENTRY_TABLES
 from tests import brute_force
@@ -67,18 +69,24 @@ class Dataset:
         return brute_force.cells((i, item["j"], item["v"]) for i, item in elements if item)
 
 
+def supplied_folder(scale: str = "sf0.001") -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 def write_table(path: Path, name: str, rows: list[tuple]) -> None:
     pq.write_table(arrow_table(rows, pa.schema(COLUMNS[name])), path)
 
 
-def _write_tables(folder: Path, contents: dict[str, list[tuple]]) -> Dataset:
+def write_tables(folder: Path, contents: dict[str, list[tuple]]) -> Dataset:
     for name in COLUMNS:
         write_table(folder / f"{name}.parquet", name, contents.get(name, []))
     return Dataset(folder)
 
 
 def write_empty_tables(folder: Path) -> Dataset:
-    return _write_tables(folder, {})
+    return write_tables(folder, {})
 
 
 def write_awkward_tables(folder: Path) -> Dataset:
@@ -100,7 +108,7 @@ def write_awkward_tables(folder: Path) -> Dataset:
         "customer": [(1, -4), (2, 6), (3, None)],
         **_pairs(draw),
     }
-    return _write_tables(folder, contents)
+    return write_tables(folder, contents)
 
 
 def awkward_entries(draw: random.Random) -> list[tuple]:

@@ -10,6 +10,7 @@ from unittest.mock import patch
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
@@ -91,5 +92,11 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def largest_share(rows: DataFrame) -> float:
+    """The share of the rows that the fullest task holds."""
+    sizes = keyed(rows.groupBy(F.spark_partition_id()).count()).values()
+    return max(sizes) / sum(sizes)
+
+
 def shuffles_after_last_join(plan: str) -> int:
     return len(re.findall(r"\bExchange ", plan.split("Join")[0]))
