@@ -3,7 +3,7 @@
 from cellweave.operators.cells import Shape, drop_zeros, shape_of, to_cells, transpose
 from cellweave.operators.compare import diff, equal
 from cellweave.operators.layout import from_row_vectors, grid_tiles, row_blocks, to_row_vectors
-from cellweave.operators.multiply import STRATEGIES, multiply
+from cellweave.operators.multiply import STRATEGIES, multiply, multiply_entries, plan_product
 from cellweave.sources.random import random_matrix
 from cellweave.sources.text import read_text, write_text, write_text_file
 
@@ -16,6 +16,8 @@ __all__ = [
     "from_row_vectors",
     "grid_tiles",
     "multiply",
+    "multiply_entries",
+    "plan_product",
     "random_matrix",
     "read_text",
     "row_blocks",

@@ -1,5 +1,6 @@
 """Trial runs of the product strategies on real operands."""
 
+import math
 import time
 from collections.abc import Iterator, Sequence
 
@@ -7,40 +8,48 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellweave.operators.multiply import STRATEGIES, check_strategy, multiply
+from cellweave.operators.multiply import STRATEGIES, check_strategy, plan_product
 from cellweave.plans.lineage import materialize
+from cellweave.plans.sizing import task_count
 
 TRIAL_SCHEMA = (
-    "strategy string, blocks int, seconds double, shuffled_rows bigint, shuffled_bytes bigint,"
-    " broadcast_rows bigint, cells bigint, checksum bigint"
+    "strategy string, blocks int, plan string, pieces int, seconds double, shuffled_rows bigint,"
+    " shuffled_bytes bigint, broadcast_rows bigint, cells bigint, checksum bigint"
 )
 
 
 def time_strategies(
-    left: DataFrame, right: DataFrame, block_counts: Sequence[int] = (4, 9, 16)
+    left: DataFrame, right: DataFrame, block_counts: Sequence[int] | None = None
 ) -> DataFrame:
     """Run every strategy at every block count, one after the other, and report what each cost.
 
+    By default the counts are three squares around the number of tasks that the cluster needs. Each
+    strategy runs as itself: ``plan`` names what ran, and ``pieces`` counts the blocks after heavy
+    ones were cut. ``outer_product`` has no blocks and runs once, with null for both counts.
+
     The operands are stored first, so the figures cover the product alone. Rows and bytes are those
-    that Spark counted in the run. ``outer_product`` has no blocks and runs once, with null for
-    them. Equal ``cells`` and ``checksum`` show that all trials built the same product.
+    that Spark counted in the run. Equal ``cells`` and ``checksum`` show that all trials built the
+    same product.
     """
+    left, right = materialize(left), materialize(right)
+    if block_counts is None:
+        side = max(math.ceil(math.sqrt(task_count(left, right))), 2)
+        block_counts = [(side * halves // 2) ** 2 for halves in (2, 3, 4)]
     blocked = [(strategy, blocks) for blocks in block_counts for strategy in STRATEGIES[1:]]
     for strategy, blocks in blocked:
         check_strategy(strategy, blocks)
-    left, right = materialize(left), materialize(right)
     trials = [_trial(left, right, *choice) for choice in [(STRATEGIES[0], None), *blocked]]
     return left.sparkSession.createDataFrame(trials, TRIAL_SCHEMA)
 
 
 def _trial(left: DataFrame, right: DataFrame, strategy: str, blocks: int | None) -> tuple:
     started = time.perf_counter()
-    product = multiply(left, right, strategy, blocks or 1)
+    product, plan, pieces = plan_product(left, right, strategy, blocks or 1, insist=True)
     summary = product.agg(F.count("*"), F.bit_xor(F.xxhash64("i", "j", "v")))
     ((cells, checksum),) = summary.collect()
     seconds = time.perf_counter() - started
 
-    nodes = list(_plan_nodes(summary._jdf.queryExecution().executedPlan()))
+    nodes = list(plan_nodes(summary._jdf.queryExecution().executedPlan()))
 
     def total(operator: str, metric: str) -> int:
         matching = (node for node in nodes if node.nodeName() == operator)
@@ -49,6 +58,8 @@ def _trial(left: DataFrame, right: DataFrame, strategy: str, blocks: int | None)
     return (
         strategy,
         blocks,
+        plan,
+        pieces,
         seconds,
         total("Exchange", "shuffleRecordsWritten"),
         total("Exchange", "shuffleBytesWritten"),
@@ -58,14 +69,14 @@ def _trial(left: DataFrame, right: DataFrame, strategy: str, blocks: int | None)
     )
 
 
-def _plan_nodes(node: JavaObject) -> Iterator[JavaObject]:
+def plan_nodes(node: JavaObject) -> Iterator[JavaObject]:
     """The operators of a finished plan, including those inside adaptive stages."""
     yield node
     if node.nodeName() == "AdaptiveSparkPlan":
-        yield from _plan_nodes(node.executedPlan())
+        yield from plan_nodes(node.executedPlan())
     elif node.nodeName().endswith("QueryStage"):
-        yield from _plan_nodes(node.plan())
+        yield from plan_nodes(node.plan())
     else:
         children = node.children()
         for position in range(children.size()):
-            yield from _plan_nodes(children.apply(position))
+            yield from plan_nodes(children.apply(position))

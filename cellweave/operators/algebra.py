@@ -5,12 +5,13 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellweave.functions.indices import range_part, require_positive
+from cellweave.functions.indices import LONG_MAX, range_part, require_positive
 from cellweave.operators.cells import shapes_of, sum_cells, transpose
 from cellweave.operators.multiply import multiply
 from cellweave.operators.terms import product_terms, sum_of_terms
 from cellweave.plans.lineage import Iterates, materialize
 from cellweave.plans.ordering import top_per_group
+from cellweave.plans.sizing import fits_broadcast
 from cellweave.plans.skew import lookup
 
 
@@ -51,8 +52,10 @@ def gram(cells: DataFrame) -> DataFrame:
 
 def min_plus(left: DataFrame, right: DataFrame) -> DataFrame:
     """The cheapest two-leg connections ``(i, j, cost, via)``; ties go to the smaller midpoint."""
-    legs = product_terms(left, right).selectExpr("i", "j", "struct(a + b as cost, k as via) as leg")
-    return legs.groupBy("i", "j").agg(F.min("leg").alias("best")).select("i", "j", "best.*")
+    # Cost and midpoint share one wide number. The minimum of a struct would sort all the terms.
+    packed = f"min(cast(a + b as decimal(19, 0)) * {LONG_MAX + 1} + k)"
+    via = F.expr(f"bigint(pmod({packed}, {LONG_MAX + 1})) as via")
+    return product_terms(left, right).groupBy("i", "j").agg(F.expr("min(a + b) as cost"), via)
 
 
 def largest_per_row(cells: DataFrame, count: int) -> DataFrame:
@@ -113,6 +116,9 @@ def row_dot_products(cells: DataFrame, wanted: DataFrame) -> DataFrame:
     )
     # In a step, ``i`` is the longer row, ``k`` the shorter one and ``j`` one of its columns.
     steps = product_terms(walks, cells)
+    if not fits_broadcast(cells):
+        # A shuffled lookup reads its rows twice, and these come from a many-to-many join.
+        steps = materialize(steps)
     found = lookup(steps, cells.withColumnRenamed("v", "a"), ["i", "j"]).selectExpr(
         "if(swapped, k, i) as i", "if(swapped, i, k) as j", "a * b as v", "1L as terms"
     )

@@ -37,6 +37,13 @@ def to_cells(
     declared ``shape``, an entry beyond it always fails the job. Repeats are added before the
     shuffle, so a position that is stored millions of times costs one row per task.
     """
+    return sum_cells(valid_entries(entries, strict, shape))
+
+
+def valid_entries(
+    entries: DataFrame, strict: bool = False, shape: tuple[int, int] | None = None
+) -> DataFrame:
+    """The entries that ``to_cells`` adds up, as 64-bit integers."""
     enforce_overflow_checks(entries.sparkSession)
     for name in "ijv":
         if not isinstance(entries.schema[name].dataType, IntegralType):
@@ -49,7 +56,7 @@ def to_cells(
     if strict:
         keep = F.when(keep, True).otherwise(_fail("has a null field or a negative index"))
     typed = entries.selectExpr("bigint(i) as i", "bigint(j) as j", "bigint(v) as v")
-    return sum_cells(typed.where(keep))
+    return typed.where(keep)
 
 
 def _fail(problem: str) -> Column:
@@ -89,6 +96,16 @@ def operand(tagged: DataFrame, tag: str) -> DataFrame:
     return tagged.where(F.col("tag") == tag).drop("tag")
 
 
+def widened(cells: DataFrame) -> DataFrame:
+    """Values as decimals, so that their products and sums are exact far beyond 64 bits."""
+    return cells.withColumn("v", F.col("v").cast("decimal(19, 0)"))
+
+
+def narrowed(cells: DataFrame) -> DataFrame:
+    """Wide values as 64-bit integers again; one that does not fit fails the job."""
+    return cells.withColumn("v", F.col("v").cast("bigint"))
+
+
 def drop_zeros(cells: DataFrame) -> DataFrame:
     """Remove the cells that are stored as zero or whose entries cancel."""
     return cells.where(F.col("v") != 0)

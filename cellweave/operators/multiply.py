@@ -9,20 +9,24 @@ outer_product       Each cell once, then the partial sums        Very sparse, ve
 row_block           All of the right operand, to every block     A small right operand
 row_block_pruned    To each block, only the rows that it needs   Blocks that touch few columns
 grid                Each cell along its grid row or column       Far more terms than cells
-grid_panels         As ``grid``, then a partial tile per panel   Tiles too big for one task
+grid_panels         As ``grid``; a tile sums panel by panel      The same
 ==================  ===========================================  ================================
 
-The block strategies copy operand cells so that a block can finish its part of the product without
-shuffling terms. That holds while a block is a fair load for one task. When the operands outgrow
-the block count, or hot rows make one block much heavier than the rest, the blocks are themselves
-split by inner index and their partial sums are shuffled.
+A product pays either for copies of the operands or for a shuffle of its terms, never for both.
+Blocks that are too few for the cluster, or too heavy, are cut into pieces that still finish their
+own cells. Only if the copies for those pieces would outnumber the terms does ``outer_product`` run
+instead, and ``plan_product`` says so.
 """
 
+import logging
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellweave.functions.indices import every_part, grid_side, hashed_part, require_positive
-from cellweave.operators.layout import needed_rows, row_blocks
+from cellweave.functions.indices import grid_side, hashed_part, require_positive
+from cellweave.operators.blocks import block_terms, grid_layout, plan_blocks, row_layout
+from cellweave.operators.cells import sum_cells, valid_entries
 from cellweave.operators.terms import (
     as_left,
     as_right,
@@ -30,14 +34,22 @@ from cellweave.operators.terms import (
     product_terms,
     sum_of_terms,
 )
-from cellweave.plans.sizing import fits_broadcast, looks_small, task_count
-from cellweave.plans.skew import balanced_join
+from cellweave.plans.sizing import fits_broadcast
+from cellweave.plans.skew import balanced_join, balanced_sides, has_hot_key
 from cellweave.session import enforce_overflow_checks
 
+logger = logging.getLogger(__name__)
+
 STRATEGIES = ("outer_product", "row_block", "row_block_pruned", "grid_panels", "grid")
+GRIDS = ("grid_panels", "grid")
+
 
-# Blocks keep a task each while the heaviest holds at most this many times the mean.
-TOLERATED_IMBALANCE = 2
+class PlannedProduct(NamedTuple):
+    """The ``cells`` of a product, the ``plan`` that makes them, and its number of block pieces."""
+
+    cells: DataFrame
+    plan: str
+    pieces: int | None = None
 
 
 def check_strategy(strategy: str, blocks: int) -> None:
@@ -45,97 +57,90 @@ def check_strategy(strategy: str, blocks: int) -> None:
     if strategy not in ("auto", *STRATEGIES):
         raise ValueError(f"unknown strategy {strategy!r}; choose auto, {', '.join(STRATEGIES)}")
     require_positive(blocks=blocks)
-    if strategy in ("grid", "grid_panels"):
+    if strategy in GRIDS:
         grid_side(blocks)
 
 
 def multiply(
-    left: DataFrame, right: DataFrame, strategy: str = "auto", blocks: int = 16
+    left: DataFrame,
+    right: DataFrame,
+    strategy: str = "auto",
+    blocks: int = 16,
+    broadcast: bool = False,
+    insist: bool = False,
 ) -> DataFrame:
     """The cells of ``left`` times ``right``. Every strategy gives the same rows.
 
     A product cell exists wherever there is a term, even if its terms cancel. No shape is needed,
-    and 64-bit overflow fails the job.
+    and 64-bit overflow fails the job. The options are those of ``plan_product``.
+    """
+    return plan_product(left, right, strategy, blocks, broadcast, insist).cells
+
+
+def plan_product(
+    left: DataFrame,
+    right: DataFrame,
+    strategy: str = "auto",
+    blocks: int = 16,
+    broadcast: bool = False,
+    insist: bool = False,
+) -> PlannedProduct:
+    """As ``multiply``, also telling which plan runs.
+
+    With ``broadcast``, a right operand that passes the size check goes to every executor instead
+    of being shuffled. With ``insist``, a block strategy runs however many copies it takes.
     """
     check_strategy(strategy, blocks)
     enforce_overflow_checks(left.sparkSession)
     left, right = left.select("i", "j", "v"), right.select("i", "j", "v")
-
-    cell = ["i", "j"]
     if strategy == "auto":
-        terms = product_terms(left, right)
-    elif strategy == "outer_product":
-        terms = balanced_join(as_left(left), as_right(right), ["k"])
-    elif strategy == "row_block" and fits_broadcast(right):
+        return PlannedProduct(_add_up(product_terms(left, right)), strategy)
+    if broadcast and fits_broadcast(right):
         terms = broadcast_terms(as_left(left), as_right(right), "i")
+        return PlannedProduct(_add_up(terms), "broadcast")
+    if strategy == "outer_product":
+        return _outer_product(left, right)
+
+    pruned = strategy == "row_block_pruned"
+    layout = grid_layout(blocks) if strategy in GRIDS else row_layout(blocks, pruned)
+    planned = plan_blocks(left, right, layout)
+    pieces = sum(block.pieces for block in planned)
+    surplus = sum(block.copies - block.terms for block in planned)
+    if pieces > blocks and surplus > 0 and not insist:
+        logger.warning("%s would copy more cells than it has terms; using outer_product", strategy)
+        return _outer_product(left, right)
+
+    # The piece follows from the cell; naming it shows Spark that no shuffle is needed.
+    terms = block_terms(left, right, layout, planned)
+    if strategy == "grid_panels":
+        panel = hashed_part("k", layout.row_parts)
+        partial = terms.groupBy("piece", "i", "j", panel).agg(sum_of_terms())
+        cells = partial.groupBy("piece", "i", "j").agg(F.sum("v").alias("v"))
     else:
-        terms = _block_terms(left, right, strategy, blocks)
-        if strategy != "grid_panels":
-            # The block follows from the cell; naming it shows Spark that no shuffle is needed.
-            cell.append("block")
-    return terms.groupBy(*cell).agg(sum_of_terms()).select("i", "j", "v")
-
+        cells = terms.groupBy("piece", "i", "j").agg(sum_of_terms())
+    return PlannedProduct(cells.drop("piece"), strategy, pieces)
 
-def _block_terms(left: DataFrame, right: DataFrame, strategy: str, blocks: int) -> DataFrame:
-    """Copy the operands into blocks, and pair the cells within each block."""
-    placed_left, placed_right, count = _PLACEMENTS[strategy](left, right, blocks)
-    placed_left, placed_right = as_left(placed_left), as_right(placed_right)
-    on = ["block", "k"]
 
-    small = looks_small(left) and looks_small(right)
-    if count < task_count(left, right) or not (small or _is_even(placed_left, placed_right, count)):
-        return balanced_join(placed_left, placed_right, on)
-    # A plain ``repartition`` would be replaced by hashing on both join keys. A hash join cannot
-    # spill its build side, so it is only for an operand of checked size.
-    placed_right = placed_right.repartitionById(count, "block")
-    return placed_left.repartitionById(count, "block").join(
-        placed_right.hint("shuffle_hash" if fits_broadcast(right) else "merge"), on
-    )
+def multiply_entries(left: DataFrame, right: DataFrame) -> DataFrame:
+    """The product of two tables of raw entries, as ``multiply`` gives it for their cells.
 
-
-def _is_even(placed_left: DataFrame, placed_right: DataFrame, count: int) -> bool:
-    loads = placed_left.select("block").union(placed_right.select("block")).groupBy("block").count()
-    heaviest, total = loads.agg(F.max("count"), F.sum("count")).first()
-    return total is None or heaviest * count <= TOLERATED_IMBALANCE * total
-
-
-Placement = tuple[DataFrame, DataFrame, int]
-
-
-def _place_row_blocks(left: DataFrame, right: DataFrame, blocks: int) -> Placement:
-    return row_blocks(left, blocks), right.withColumn("block", every_part(blocks)), blocks
-
-
-def _place_pruned_row_blocks(left: DataFrame, right: DataFrame, blocks: int) -> Placement:
-    return row_blocks(left, blocks), needed_rows(right, left, blocks), blocks
-
-
-def _place_grid(left: DataFrame, right: DataFrame, blocks: int) -> Placement:
-    """Tiles are hashed, not contiguous: they need no shape and stay even on banded matrices."""
-    side = grid_side(blocks)
-    along_row = hashed_part("i", side) * side + F.col("block")
-    down_column = F.col("block") * side + hashed_part("j", side)
-    return (
-        left.withColumn("block", every_part(side)).withColumn("block", along_row),
-        right.withColumn("block", every_part(side)).withColumn("block", down_column),
-        blocks,
-    )
+    Operands that are too large to broadcast are shuffled only once: their repeats are added up in
+    the tasks of the join. One that stores a single position very often is added up beforehand.
+    """
+    left, right = valid_entries(left), valid_entries(right)
+    if fits_broadcast(left) or fits_broadcast(right):
+        return multiply(sum_cells(left), sum_cells(right))
+    left, right = (sum_cells(side) if has_hot_key(side, "ij") else side for side in (left, right))
+    left, right, keys = balanced_sides(as_left(left), as_right(right), ["k"])
+    left = left.groupBy(*keys, "i").agg(F.sum("a").alias("a"))
+    right = right.groupBy(*keys, "j").agg(F.sum("b").alias("b"))
+    return _add_up(left.join(right.hint("merge"), keys))
 
 
-def _place_grid_panels(left: DataFrame, right: DataFrame, blocks: int) -> Placement:
-    """One block per tile and panel of the inner dimension, at no extra copies."""
-    side = grid_side(blocks)
-    left, right, _ = _place_grid(left, right, blocks)
-    return (
-        left.withColumn("block", F.col("block") * side + hashed_part("j", side)),
-        right.withColumn("block", F.col("block") * side + hashed_part("i", side)),
-        blocks * side,
-    )
+def _outer_product(left: DataFrame, right: DataFrame) -> PlannedProduct:
+    terms = balanced_join(as_left(left), as_right(right), ["k"])
+    return PlannedProduct(_add_up(terms), "outer_product")
 
 
-_PLACEMENTS = {
-    "row_block": _place_row_blocks,
-    "row_block_pruned": _place_pruned_row_blocks,
-    "grid": _place_grid,
-    "grid_panels": _place_grid_panels,
-}
+def _add_up(terms: DataFrame) -> DataFrame:
+    return terms.groupBy("i", "j").agg(sum_of_terms())

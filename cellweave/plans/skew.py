@@ -94,6 +94,12 @@ def salt_hot_keys(rows: DataFrame, on: Sequence[str], tasks: int) -> Salting:
     return Salting(on, {row.key: 2**halvings for row, halvings in _hot_keys(loads, tasks)})
 
 
+def has_hot_key(rows: DataFrame, on: Sequence[str]) -> bool:
+    """Whether a key would overload a task, judged from a sample that sees equal rows apart."""
+    counts = rows.sample(1 / COUNT_ONE_IN, seed=0).groupBy(*on).agg(F.count("*").alias("load"))
+    return bool(_hot_keys(counts, task_count(rows)))
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -122,12 +128,20 @@ def gather(rows: DataFrame, key: str) -> DataFrame:
     wider than its input, it is cheaper to move the narrow rows together first.
     """
     tasks = task_count(rows)
-    salting = Salting([key], {}) if looks_small(rows) else salt_hot_keys(rows, [key], tasks)
+    salting = Salting([key], {}) if fits_broadcast(rows) else salt_hot_keys(rows, [key], tasks)
     return salting.split(rows).repartition(tasks, key, *salting.columns).drop(*salting.columns)
 
 
 def balanced_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    """A shuffled many-to-many inner join in which no task gets much more than its share.
+    """A shuffled many-to-many inner join in which no task gets much more than its share."""
+    left, right, keys = balanced_sides(left, right, on)
+    return left.join(right.hint("merge"), keys).drop(*keys[len(on) :])
+
+
+def balanced_sides(
+    left: DataFrame, right: DataFrame, on: Sequence[str]
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides of a ``balanced_join``, partitioned by its keys: ``on`` and then any salts.
 
     The matches of a hot key form a rectangle, left rows by right rows. Its longer side is halved
     until the pieces are small enough, which copies the fewest rows. Both sides are evaluated once
@@ -148,7 +162,7 @@ def balanced_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataF
     salts = down.columns + across.columns
     left = across.replicate(down.split(left)).repartition(tasks, *on, *salts)
     right = down.replicate(across.split(right)).repartition(tasks, *on, *salts)
-    return left.join(right.hint("merge"), [*on, *salts]).drop(*salts)
+    return left, right, [*on, *salts]
 
 
 def _match_loads(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -105,6 +105,8 @@ def test_trial_runs_build_one_product_and_measure_what_moves(spark, supplied):
     trials = analysis.compare_strategy_run_times(spark, supplied.folder).collect()
     product = brute_force.product(supplied.matrix("left"), supplied.matrix("right"))
     assert {trial.strategy for trial in trials} == set(STRATEGIES)
+    assert all(trial.plan == trial.strategy for trial in trials)
+    assert len({trial.shuffled_rows for trial in trials if trial.plan == "row_block"}) == 3
     assert {trial.cells for trial in trials} == {len(product)}
     assert len({trial.checksum for trial in trials}) == 1
     assert all(trial.seconds > 0 and trial.shuffled_bytes > 0 for trial in trials)

@@ -3,11 +3,22 @@
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-
-from cellweave import STRATEGIES, equal, multiply, to_cells, transpose
+from pyspark import SparkContext
+
+from cellweave import (
+    STRATEGIES,
+    equal,
+    multiply,
+    multiply_entries,
+    plan_product,
+    to_cells,
+    transpose,
+)
 from cellweave.jobs.cross_check import StrategyMismatchError, cross_check
 from cellweave.operators import compare
-from cellweave.operators.algebra import panel_products, power, row_dot_products
+from cellweave.operators.algebra import min_plus, panel_products, power, row_dot_products
+from cellweave.operators.blocks import block_terms, plan_blocks, row_layout
+from cellweave.queries.products import multiply_tables
 from tests import brute_force
 from tests.support import (
     LONG_MAX,
@@ -15,6 +26,7 @@ from tests.support import (
     final_plan,
     frame,
     keyed,
+    largest_share,
     random_cells,
     shuffles_after_last_join,
     table,
@@ -101,6 +113,72 @@ def test_even_blocks_shuffle_no_terms(spark, either_plan, strategy):
     assert shuffles_after_last_join(plan) == 0
 
 
+@pytest.fixture
+def large_cluster(monkeypatch, no_broadcast):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 128)
+
+
+@pytest.mark.parametrize("strategy", STRATEGIES[1:])
+def test_blocks_are_cut_for_a_large_cluster_and_still_shuffle_no_terms(
+    spark, large_cluster, strategy
+):
+    left, right = random_cells(1, 160, 6, density=0.9), random_cells(2, 6, 120, density=0.9)
+    product, plan, pieces = plan_product(frame(spark, left), frame(spark, right), strategy)
+    assert plan == strategy and pieces >= 128
+    assert shuffles_after_last_join(final_plan(product)) == 0
+    assert keyed(product, 2) == brute_force.product(left, right)
+
+
+@pytest.mark.parametrize("strategy", STRATEGIES[1:])
+def test_copies_that_outnumber_the_terms_are_not_made(spark, large_cluster, strategy):
+    operand = frame(spark, {(n, n): 1 for n in range(500)})
+    product, plan, _ = plan_product(operand, operand, strategy)
+    assert plan == "outer_product"
+    assert "Generate" not in final_plan(product)
+    assert plan_product(operand, operand, strategy, insist=True).plan == strategy
+
+
+@pytest.mark.parametrize("pruned", [False, True])
+def test_blocks_are_balanced_by_their_terms(spark, no_broadcast, pruned):
+    diagonal = {(n, n): 1 for n in range(1, 3000)}
+    left = frame(spark, diagonal | {(16 * n, 0): 1 for n in range(180)})
+    right = frame(spark, diagonal | {(0, n): 1 for n in range(1000)})
+    layout = row_layout(16, pruned)
+    assert largest_share(block_terms(left, right, layout, plan_blocks(left, right, layout))) <= 0.25
+
+
+def test_a_broadcast_must_be_asked_for_and_pass_the_size_check(spark, request):
+    operand = frame(spark, random_cells(3, 64, 64))
+    assert plan_product(operand, operand, "row_block").plan == "row_block"
+    assert plan_product(operand, operand, "row_block", broadcast=True).plan == "broadcast"
+    request.getfixturevalue("no_broadcast")
+    assert plan_product(operand, operand, "row_block", broadcast=True).plan == "row_block"
+
+
+def test_raw_operands_are_shuffled_once_each(spark, no_broadcast, supplied):
+    assert final_plan(multiply_tables(spark, supplied.folder)).count("Exchange ") == 3
+
+
+def test_a_position_stored_very_often_is_added_up_before_it_moves(spark, no_broadcast):
+    left = spark.range(30_000).selectExpr("0L as i", "if(id % 3 = 0, 0, id) as j", "1L as v")
+    product = multiply_entries(left, spark.range(30_000).selectExpr("id i", "0L j", "2L v"))
+    assert final_plan(product).count("Exchange ") == 4
+    assert cells_of(product) == {(0, 0): 60_000}
+
+
+def test_the_cheapest_midpoint_is_exact_at_the_limits_and_needs_no_sort(spark):
+    left = frame(spark, {(0, 5): -LONG_MAX, (0, LONG_MAX): -LONG_MAX, (1, 5): LONG_MAX})
+    right = frame(spark, {(5, 0): 0, (LONG_MAX, 0): -1, (5, 1): 0, (LONG_MAX, 1): 0})
+    cheapest = min_plus(left, right)
+    assert "SortAggregate" not in final_plan(cheapest)
+    assert keyed(cheapest, 2) == {
+        (0, 0): (-LONG_MAX - 1, LONG_MAX),
+        (0, 1): (-LONG_MAX, 5),
+        (1, 0): (LONG_MAX, 5),
+        (1, 1): (LONG_MAX, 5),
+    }
+
+
 def test_an_overloaded_block_is_split(spark, no_broadcast):
     operand = frame(spark, {(16 * n, 16 * n): 1 for n in range(200)})
     plan = final_plan(multiply(operand, operand, "row_block_pruned"))
@@ -125,8 +203,8 @@ def test_large_operands_stay_distributed_and_in_the_jvm(spark, no_broadcast, str
     ids=["lost", "changed", "repeated"],
 )
 def test_cross_check_fails_on_a_wrong_cell(spark, monkeypatch, spoil):
-    def faulty(left, right, strategy, blocks):
-        product = multiply(left, right, strategy, blocks)
+    def faulty(left, right, strategy, blocks, insist):
+        product = multiply(left, right, strategy, blocks, insist=insist)
         return spoil(product) if strategy == "grid" else product
 
     monkeypatch.setattr(compare, "multiply", faulty)
