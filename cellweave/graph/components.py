@@ -12,7 +12,7 @@ from cellweave.plans.lineage import Iterates, materialize
 from cellweave.plans.skew import lookup
 from cellweave.plans.stacking import union_all
 
-SWEEPS_PER_CONTRACTION = 3
+HOPS_PER_CONTRACTION = 16
 ORDERS_PER_PHASE = 6
 
 
@@ -28,21 +28,22 @@ def weak_components(cells: DataFrame) -> DataFrame:
     A typical graph is done in one such phase. A long path shrinks by a constant factor per phase,
     so the number of phases is logarithmic in any case.
     """
-    edges = materialize(links(cells))
+    graphs, states, labellings = Iterates(), Iterates(), Iterates()
+    edges, _ = graphs.advance(links(cells))
     labelled = nodes_of(cells).selectExpr("i", "i as label")
     for phase in itertools.count():
         starts = nodes_of(edges).withColumn("value", _priority(phase, "i"))
         lowest, settled = relax(
-            both_ways(edges).withColumn("v", F.lit(0)), starts, SWEEPS_PER_CONTRACTION, Iterates()
+            both_ways(edges).withColumn("v", F.lit(0)), starts, HOPS_PER_CONTRACTION, states
         )
         # A finished group has no edges left. It takes its own priority, which no other can have.
-        own = _priority(phase, "label")
+        label = F.coalesce("value", _priority(phase, "label")).alias("label")
         merged = lookup(labelled, lowest.selectExpr("i as label", "value"), "label", "left")
-        labelled = materialize(merged.select("i", F.coalesce("value", own).alias("label")))
+        labelled, _ = labellings.advance(merged.select("i", label))
         if settled:
             return name_groups(labelled, "component")
         between = with_end_values(edges, lowest, "value")
-        edges = materialize(links(between.selectExpr("i_value as i", "j_value as j", "1 as v")))
+        edges, _ = graphs.advance(links(between.selectExpr("i_value i", "j_value j", "1 v")))
 
 
 def strongly_connected(cells: DataFrame) -> DataFrame:
@@ -52,11 +53,13 @@ def strongly_connected(cells: DataFrame) -> DataFrame:
     it. Where the two are the same, that priority's owner and the node lie on a cycle, and the
     whole component is found. Nodes that disagree on either cannot share a component, so the edges
     between them are dropped. Several random orders at once cut even long chains up in few phases.
+    Sources and sinks lie on no cycle, so they are trimmed off before each phase.
     """
     graphs = Iterates()
     edges, remaining = graphs.advance(cells.where("v != 0 and i != j").select("i", "j"))
     found = []
     while remaining["rows"]:
+        edges, _ = graphs.advance(_trimmed(edges))
         first_order = len(found) * ORDERS_PER_PHASE
         bounds = _priority_bounds(edges, range(first_order, first_order + ORDERS_PER_PHASE))
         found.append(bounds.where("label is not null").select("i", "label"))
@@ -68,6 +71,13 @@ def strongly_connected(cells: DataFrame) -> DataFrame:
     return name_groups(materialize(labelled), "component")
 
 
+def _trimmed(edges: DataFrame) -> DataFrame:
+    """The edges between nodes that have both an incoming and an outgoing one."""
+    ends = edges.selectExpr("stack(2, i, false, j, true) as (i, enters)")
+    inner = ends.groupBy("i").agg(F.expr("any(enters) and not every(enters) as through"))
+    return with_end_values(edges, materialize(inner.where("through")), "through").select("i", "j")
+
+
 def _priority_bounds(edges: DataFrame, orders: range) -> DataFrame:
     """Per node, a hash ``bounds`` of its lowest priorities, and a ``label`` if they close a cycle.
 

@@ -2,84 +2,122 @@
 
 A *state* has a node ``i`` and one further column per independent search, null where that search
 has not arrived. In a hop, node ``i`` takes ``v`` plus the value of ``j`` over an edge
-``(i, j, v)``, if that is less than what it has.
+``(i, j, v)``, if that is less than what it has. Only the *frontier*, the nodes that are ``fresh``
+from improving in the hop before, is joined with the edges.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellweave.plans.lineage import Iterates
+from cellweave.plans.lineage import Iterates, materialize, materialize_measured
 from cellweave.plans.pinned import PinnedMatrix, pinned
 from cellweave.plans.skew import lookup
 
-HOPS_PER_SWEEP = 6
-# Most graphs are crossed within this many sweeps. Only beyond it are shortcuts worth their cost.
-SWEEPS_BEFORE_SHORTCUTS = 6
-# A node is bypassed if it has at most this many pairs of an incoming and an outgoing edge.
-MAX_BYPASSES = 16
+# Most graphs are crossed within this many hops. Only beyond it is bypassing worth its cost.
+HOPS_BEFORE_BYPASSING = 24
+# A node can be bypassed if it has at most this many pairs of an incoming and an outgoing edge.
+MAX_BYPASSES = 256
 
 
 def relax(
-    edges: DataFrame, state: DataFrame, sweeps: int, states: Iterates
+    edges: DataFrame, state: DataFrame, hops: int, states: Iterates
 ) -> tuple[DataFrame, bool]:
-    """Advance ``state`` by at most ``sweeps`` sweeps. Return it and whether it has settled.
+    """Advance ``state``, which has a row for every node, by at most ``hops`` hops.
 
-    A null cost marks the loop by which a node keeps its values. With those loops each hop reads
-    the state just once, so a whole sweep is one plan without branches. Only nodes that improved in
-    the previous hop send along real edges.
+    Return it, stored and with its column ``fresh``, and whether it has settled.
     """
-    searches = [name for name in state.columns if name != "i"]
-    holders = edges.select("i").union(state.select("i")).distinct()
-    loops = holders.selectExpr("i", "i as j", "bigint(null) as v")
-    state = state.withColumn("fresh", F.lit(True))
-    with pinned(edges.unionByName(loops)) as (matrix,):
-        for _ in range(sweeps):
-            for _ in range(HOPS_PER_SWEEP):
-                state = _hop(matrix, state, searches)
-            state, seen = states.advance(state, fresh=F.count_if("fresh"))
+    if "fresh" not in state.columns:
+        state = state.withColumn("fresh", F.coalesce(*_searches(state)).isNotNull())
+    with pinned(edges) as (matrix,):
+        for hops_left in reversed(range(hops)):
+            improved = _hop(matrix, state)
+            state, seen = states.advance_cheaply(improved, hops_left, fresh=F.count_if("fresh"))
             if not seen["fresh"]:
-                break
-    return state.drop("fresh"), not seen["fresh"]
+                return states.finish(state), True
+    return state, False
 
 
-def _hop(matrix: PinnedMatrix, state: DataFrame, searches: list[str]) -> DataFrame:
-    best = {name: f"min({name} + coalesce(v, 0))" for name in searches}
-    improved = [f"{best[name]} is distinct from min(if(v is null, {name}, null))" for name in best]
-    offers = matrix.meet(state).where("fresh or v is null")
-    return offers.groupBy("i").agg(
-        *(F.expr(f"{best[name]} as {name}") for name in searches),
-        F.expr(f"{' or '.join(improved)} as fresh"),
+def _hop(matrix: PinnedMatrix, state: DataFrame) -> DataFrame:
+    return _accept(state, matrix.meet(state.where("fresh")))
+
+
+def _accept(state: DataFrame, offers: DataFrame) -> DataFrame:
+    """Improve ``state`` by edges ``(i, v)`` that come with the values of their other end."""
+    searches = _searches(state)
+    best = offers.groupBy("i").agg(*(F.expr(f"min({name} + v) offer_{name}") for name in searches))
+    least = {name: f"least({name}, offer_{name})" for name in searches}
+    return state.join(best.hint("merge"), "i", "left").selectExpr(
+        "i",
+        *(f"{least[name]} as {name}" for name in searches),
+        " or ".join(f"{least[name]} is distinct from {name}" for name in searches) + " as fresh",
     )
 
 
-def settle(edges: DataFrame, state: DataFrame) -> DataFrame:
-    """Relax until nothing improves. Costs must not be negative.
+def _searches(state: DataFrame) -> list[str]:
+    return [name for name in state.columns if name not in ("i", "fresh")]
+
+
+def settle(edges: DataFrame, starts: DataFrame) -> DataFrame:
+    """The final state of the nodes that a search reaches. Costs must not be negative.
 
-    Plain relaxation moves one node per hop along a long path or ring. Once a search drags on, each
-    sweep therefore first joins the newest edges end to end at nodes of low degree. Such shortcuts
-    are real paths, so the result is exact, and they double in length every time.
+    Plain relaxation moves one edge per hop. Once a search drags on, every hop therefore also takes
+    a share of the nodes of lowest degree out of the graph and joins their edges end to end, which
+    keeps all distances. A long thin graph thus shrinks by a constant factor per hop. At the end,
+    the bypassed nodes get their values from their former neighbours, in reverse order.
     """
-    states, graphs, generations = Iterates(), Iterates(), Iterates()
-    state, settled = relax(edges, state, SWEEPS_BEFORE_SHORTCUTS, states)
-    newest, can_grow = edges, True
+    searches = _searches(starts)
+    ends = edges.selectExpr("explode(array(i, j)) as i")
+    everyone = ends.unionByName(starts, allowMissingColumns=True).groupBy("i")
+    states, graphs, bypassed = Iterates(), Iterates(), []
+    state, _ = states.advance(everyone.agg(*(F.min(name).alias(name) for name in searches)))
+    state, settled = relax(edges, state, HOPS_BEFORE_BYPASSING, states)
     while not settled:
-        if can_grow:
-            newest, made = generations.advance(_shortcuts(newest))
-            edges, _ = graphs.advance(edges.unionByName(newest))
-            can_grow = made["rows"] > 0
-        state, settled = relax(edges, state, 1 if can_grow else SWEEPS_BEFORE_SHORTCUTS, states)
-    return state
-
-
-def _shortcuts(edges: DataFrame) -> DataFrame:
-    """The cheapest two-edge paths through nodes that have few of them."""
-    thin = (
-        edges.selectExpr("stack(2, i, false, j, true) as (k, enters)")
-        .groupBy("k")
-        .agg(F.expr("double(count_if(enters)) * count_if(not enters) as paths"))
-        .where(F.col("paths").between(1, MAX_BYPASSES))
-        .select("k")
+        around, seen = materialize_measured(_bypassable(edges, state, len(bypassed)))
+        if seen["rows"]:
+            bypassed.append(around.selectExpr("k as i", "inline(leaving) as (j, v)"))
+            edges, _ = graphs.advance(_bypass(edges, around))
+        state, settled = relax(edges, state, 1 if seen["rows"] else HOPS_BEFORE_BYPASSING, states)
+    for exits in reversed(bypassed):
+        offers = lookup(exits, state.withColumnRenamed("i", "j"), "j")
+        state, _ = states.advance(_accept(state, offers))
+    return state.drop("fresh").dropna("all", subset=searches)
+
+
+def _bypassable(edges: DataFrame, state: DataFrame, draw: int) -> DataFrame:
+    """Nodes ``k`` off the frontier, no two of them neighbours, with the lists of their edges.
+
+    A node is chosen if it has fewer paths through it than any neighbour that could be; a hash
+    decides between equals. Hubs are never candidates, so the lists are short.
+    """
+    ends = edges.where("i != j").selectExpr(
+        "stack(2, i, j, false, j, i, true) as (k, other, enters)", "v"
+    )
+    paths = "double(greatest(count_if(enters), 1)) * greatest(count_if(not enters), 1) as paths"
+    thin = materialize(
+        ends.groupBy("k")
+        .agg(F.expr(paths))
+        .where(F.col("paths") <= MAX_BYPASSES)
+        .join(state.where("fresh").selectExpr("i as k"), "k", "left_anti")
+        .selectExpr("k", f"struct(paths, xxhash64({draw}, k) as luck) as rank")
+    )
+    rivals = lookup(lookup(ends, thin, "k"), thin.toDF("other", "rival"), "other", "left")
+    around = rivals.groupBy("k").agg(
+        F.expr("every(rival is null or rank < rival) as chosen"),
+        F.expr("collect_list((other, v)) filter (where enters) as entering"),
+        F.expr("collect_list((other, v)) filter (where not enters) as leaving"),
+    )
+    return around.where("chosen")
+
+
+def _bypass(edges: DataFrame, around: DataFrame) -> DataFrame:
+    """Replace the edges at some nodes by the paths through them; a null cost strikes one out."""
+    entering = around.selectExpr("k", "inline(entering) as (i, a)", "leaving")
+    through = entering.selectExpr("i", "a", "inline(leaving) as (j, b)").where("i != j")
+    leaving = around.selectExpr("k", "explode(leaving.other) as j")
+    changes = (
+        through.selectExpr("i", "j", "a + b as v")
+        .union(entering.selectExpr("i", "k", "null"))
+        .union(leaving.selectExpr("k", "j", "null"))
     )
-    first = lookup(edges.selectExpr("i", "j as k", "v as a"), thin, "k", "left_semi")
-    second = lookup(edges.selectExpr("i as k", "j", "v as b"), thin, "k", "left_semi")
-    return first.join(second, "k").where("i != j").groupBy("i", "j").agg(F.expr("min(a + b) as v"))
+    merged = edges.select("i", "j", "v").union(changes).groupBy("i", "j")
+    return merged.agg(F.expr("if(count(v) = count(*), min(v), null) as v")).dropna()

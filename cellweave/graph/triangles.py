@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellweave.graph.edges import degrees, links, with_end_values
-from cellweave.plans.lineage import Iterates, materialize
+from cellweave.plans.lineage import Iterates, Scratch, materialize
 from cellweave.plans.skew import lookup
 from cellweave.plans.stacking import union_all
 
@@ -14,13 +14,20 @@ def list_triangles(undirected: DataFrame) -> DataFrame:
 
     Edges point from the end of lower degree to that of higher degree. A hub then has almost no
     outgoing edges, and no node has more than ``sqrt(2 * edges)``, which bounds its list here.
+    An edge travels with only that part of the list which ranks above its own far end.
     """
     weighed = with_end_values(undirected, degrees(undirected), "degree")
     upward = weighed.selectExpr(
-        "if(i_degree <= j_degree, i, j) as low", "if(i_degree <= j_degree, j, i) as high"
+        "if(i_degree <= j_degree, i, j) as low",
+        "struct(greatest(i_degree, j_degree), if(i_degree <= j_degree, j, i) as node) as high",
+    )
+    ranked = F.sort_array(F.collect_list("high"))["node"]
+    lists = materialize(upward.groupBy("low").agg(ranked.alias("above")))
+    edges = (
+        lists.selectExpr("low", "above", "posexplode(above) as (place, middle)")
+        .where("place + 1 < size(above)")
+        .selectExpr("low", "middle", "slice(above, place + 2, size(above)) as above")
     )
-    lists = materialize(upward.groupBy("low").agg(F.collect_list("high").alias("above")))
-    edges = lists.withColumn("middle", F.explode("above"))
     closed = lookup(edges, lists.toDF("middle", "above_middle"), "middle").withColumn(
         "high", F.explode(F.array_intersect("above", "above_middle"))
     )
@@ -46,22 +53,39 @@ def triangles_per_node(cells: DataFrame) -> DataFrame:
 def four_truss(cells: DataFrame) -> DataFrame:
     """The largest set of edges ``(i, j, triangles)`` that each lie in two triangles of the set.
 
-    Triangles are listed once and then peeled: one with a side that no other shares is removed,
-    until none is left to remove. Such a side names its only triangle, so the removal is a join on
-    unique keys however many triangles share a busy edge.
+    Triangles are listed once, to give each edge its count and the exclusive or of its apexes. An
+    edge that is down to one triangle thus names it. Peeling removes such triangles from their three
+    sides, and only those sides are looked up, written and examined again.
     """
-    survivors = Iterates()
-    triangles, now = survivors.advance(list_triangles(materialize(links(cells))))
-    before = None
-    while now != before:
-        lonely = _sides(triangles).where("triangles = 1")
-        doomed = lonely.select(F.sort_array(F.array("i", "j", "apex")).alias("corners"))
-        before = now
-        triangles, now = survivors.advance(triangles.join(doomed, "corners", "left_anti"))
-    return _sides(triangles).drop("apex")
+    initial = materialize(_sides(list_triangles(materialize(links(cells)))))
+    peelings = Iterates()
+    changed, lonely = initial.limit(0), initial.where("triangles = 1")
+    while True:
+        doomed = lonely.select(F.sort_array(F.array("i", "j", "apex")).alias("corners")).distinct()
+        with Scratch(cells.sparkSession) as scratch:
+            lost, seen = scratch.store_measured(_sides(doomed))
+            if not seen["rows"]:
+                break
+            changed, _ = peelings.advance(_peeled(initial, changed, lost))
+        lonely = changed.where("triangles = 1")
+    current = lookup(initial, changed.select("i", "j"), ["i", "j"], "left_anti").union(changed)
+    return current.where("triangles > 0").drop("apex")
+
+
+def _peeled(initial: DataFrame, changed: DataFrame, lost: DataFrame) -> DataFrame:
+    """The sides that differ from ``initial``, once the triangles in ``lost`` are gone as well."""
+    touched = lookup(initial, lost.select("i", "j"), ["i", "j"], "left_semi")
+    first_touched = lookup(touched, changed.select("i", "j"), ["i", "j"], "left_anti")
+    losses = lost.withColumn("triangles", -F.col("triangles"))
+    return _add_sides(union_all([first_touched, changed, losses]))
 
 
 def _sides(triangles: DataFrame) -> DataFrame:
     corners = triangles.selectExpr("corners[0] as a", "corners[1] as b", "corners[2] as c")
-    sides = corners.selectExpr("stack(3, a, b, c, a, c, b, b, c, a) as (i, j, apex)")
-    return sides.groupBy("i", "j").agg(F.count("*").alias("triangles"), F.min("apex").alias("apex"))
+    sides = "stack(3, a, b, c, a, c, b, b, c, a) as (i, j, apex)"
+    return _add_sides(corners.selectExpr(sides, "1L as triangles"))
+
+
+def _add_sides(sides: DataFrame) -> DataFrame:
+    totals = F.sum("triangles").alias("triangles"), F.bit_xor("apex").alias("apex")
+    return sides.groupBy("i", "j").agg(*totals)
