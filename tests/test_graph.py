@@ -38,6 +38,15 @@ def test_a_long_road_takes_far_fewer_hops_than_it_has_nodes(spark, hops):
     assert len(hops) < 100
 
 
+def test_a_wide_band_is_crossed_in_few_hops(spark, hops):
+    draw, nodes = random.Random(2), range(5000)
+    edges = [(i, j) for i in nodes for j in nodes[max(i - 3, 0) : i + 4] if i != j]
+    band = {edge: draw.randint(1, 9) for edge in edges}
+    found = keyed(routes_to(frame(spark, band), [0]).drop("next_node"))
+    assert found == brute_force.distances_to(band, 0)
+    assert len(hops) < 100
+
+
 def test_long_paths_are_contracted(spark, hops):
     paths = {(n, n + 1): int(n not in (5, 6, 1200)) for n in range(2000)}
     expected = brute_force.components(paths, strong=False)
@@ -79,3 +88,21 @@ def test_flow_separates_bridged_cliques(spark):
     assert keyed(flow_clusters(graph)) == expected
     with pytest.raises(RuntimeError, match="not settled"):
         flow_clusters(graph, max_iterations=1)
+
+
+def test_flow_clusters_do_not_depend_on_the_numbering(spark, supplied):
+    square = supplied.matrix("square")
+    nodes = sorted(brute_force.nodes(square))
+
+    def clusters(number):
+        graph = frame(spark, {(number[i], number[j]): v for (i, j), v in square.items()})
+        found = keyed(flow_clusters(graph))
+        return {frozenset(n for n in nodes if found[number[n]] == own) for own in found.values()}
+
+    shuffled = random.Random(1).sample(nodes, len(nodes))
+    assert clusters(dict(zip(nodes, nodes))) == clusters(dict(zip(nodes, shuffled)))
+
+
+def test_the_flow_of_a_star_stays_linear(spark):
+    star = spark.range(1, 50_000).selectExpr("0L as i", "id as j", "1L as v")
+    assert flow_clusters(star).select("cluster_id", "members").distinct().collect() == [(0, 50_000)]
