@@ -1,19 +1,14 @@
 """Node classes from a node's own features and those of the nodes that it points to."""
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellweave.functions.vectors import argmax, elementwise
 from cellweave.operators.cells import transpose
-from cellweave.operators.dense import times_dense
-from cellweave.plans.lineage import materialize, materialize_measured
+from cellweave.operators.dense import times_vector
+from cellweave.operators.multiply import multiply
+from cellweave.plans.lineage import materialize
 from cellweave.plans.skew import lookup
 
-# Each node carries one score per class. Labels with more values than this are refused.
-MAX_CLASSES = 1000
-
 
 def classify(
     graph: DataFrame, features: DataFrame, labels: DataFrame, neighbour_weight: float = 2.0
@@ -23,42 +18,48 @@ def classify(
     The model is multinomial naive Bayes, whose training is one product: the transposed features
     times the labels. A node is scored on its own row of ``features`` plus ``neighbour_weight``
     times its row of ``graph * features``, scaled to the weight of one neighbour. Scores are linear
-    in the features, so the neighbours' few scores are gathered instead of their many features.
+    in the features, so the neighbours' scores are gathered instead of their features.
+
+    Scores are a sparse matrix of nodes by classes, so there may be any number of classes. A node
+    chooses among those that share a feature with it, and else gets the most common one.
     """
     reach = graph.selectExpr("stack(2, i, abs(double(v)), j, 0D) as (i, weight)")
     nodes = materialize(reach.groupBy("i").agg(F.sum("weight").alias("weight")))
     taught = labels.where(F.col("label").isNotNull()).join(nodes, "i", "left_semi")
-    tally = taught.groupBy("label").count().orderBy("label").limit(MAX_CLASSES + 1).collect()
-    if len(tally) > MAX_CLASSES:
-        raise ValueError(f"labels take more than {MAX_CLASSES} values")
-    if not tally:
+    membership = materialize(taught.selectExpr("i", "label as j", "1D as v"))
+    sizes = membership.groupBy("j").agg(F.count("*").alias("members"))
+    most_common = sizes.orderBy(F.desc("members"), "j").first()
+    if most_common is None:
         if not nodes.isEmpty():
             raise ValueError("no node has a label to learn from")
         return taught.selectExpr("i as node", "label as predicted")
-    classes = F.lit([label for label, _ in tally])
-    priors = F.lit([math.log(count) for _, count in tally])
 
-    one_hot = F.transform(classes, lambda label: (label == F.col("label")).cast("double"))
-    membership = taught.select("i", one_hot.alias("vals"))
-    evidence = times_dense(features, _log_likelihoods(features, membership, len(tally)), len(tally))
     neighbours = lookup(graph.where("v != 0"), nodes, "i").select(
         "i", "j", (neighbour_weight * F.col("v") / F.col("weight")).alias("v")
     )
-    gather = neighbours.unionByName(nodes.selectExpr("i", "i as j", "1D as v"))
-    scores = (
-        times_dense(gather, materialize(evidence), len(tally))
-        .unionByName(nodes.select("i", priors.alias("vals")))
-        .groupBy("i")
-        .agg(elementwise("sum(vals[{n}])", len(tally)).alias("vals"))
-    )
-    return scores.select(F.col("i").alias("node"), classes[argmax("vals")].alias("predicted"))
+    gather = materialize(neighbours.unionByName(nodes.selectExpr("i", "i as j", "1D as v")))
+    scores = _class_scores(gather, materialize(features), membership, sizes)
+    # Single precision drops the bits that depend on the order of a sum, so that ties stay ties.
+    best = scores.groupBy("i").agg(F.expr("min_by(j, (-float(score), j)) as best"))
+    predicted = F.coalesce("best", F.lit(most_common.j)).alias("predicted")
+    return nodes.join(best, "i", "left").select(F.col("i").alias("node"), predicted)
 
 
-def _log_likelihoods(features: DataFrame, membership: DataFrame, classes: int) -> DataFrame:
-    """Per feature, the log of its share in each class, with add-one smoothing."""
-    counts = times_dense(transpose(features), membership, classes)
-    counts = counts.withColumn("vals", elementwise("greatest(vals[{n}], 0) + 1", classes))
-    totals = elementwise("coalesce(sum(vals[{n}]), 1)", classes)
-    counts, seen = materialize_measured(counts, totals=totals)
-    shares = elementwise("ln(vals[{n}] / totals[{n}])", classes)
-    return counts.withColumn("totals", F.lit(seen["totals"])).select("i", shares.alias("vals"))
+def _class_scores(
+    gather: DataFrame, features: DataFrame, membership: DataFrame, sizes: DataFrame
+) -> DataFrame:
+    """``(i, j, score)``: the log probability of class ``j`` for node ``i``, up to a constant.
+
+    With add-one smoothing a feature weighs ``ln(count + 1) - ln(class total)``. The first part is
+    zero where the count is, and the second needs only the sum of a node's features.
+    """
+    counts = multiply(transpose(features), membership).withColumn("v", F.expr("greatest(v, 0)"))
+    counts = materialize(counts)
+    vocabulary = counts.select("i").distinct().count()
+    totals = counts.groupBy("j").agg((F.sum("v") + vocabulary).alias("total"))
+    evidence = materialize(multiply(features, counts.withColumn("v", F.log1p("v"))))
+    mass = times_vector(gather, features.groupBy("i").agg(F.expr("sum(double(v)) as x")))
+
+    scored = lookup(materialize(multiply(gather, evidence)), materialize(mass), "i")
+    scored = lookup(scored, materialize(totals.join(sizes, "j")), "j")
+    return scored.selectExpr("i", "j", "ln(members) + v - y * ln(total) as score")

@@ -3,21 +3,15 @@
 from collections.abc import Callable
 from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellweave.graph.edges import degrees, links, nodes_of
-from cellweave.operators.algebra import gram
 from cellweave.operators.cells import both_ways, transpose
-from cellweave.plans.lineage import Iterates, materialize, materialize_measured
+from cellweave.plans.lineage import Iterates, materialize
 from cellweave.plans.pinned import pinned
 from cellweave.plans.skew import lookup
 
-# Up to this many unknowns, the normal equations take at most 32 MiB and are solved directly.
-DIRECT_SOLVE_LIMIT = 2048
-
 
 class Progress(NamedTuple):
     """How far an iterate ``x`` is from solving ``M x = b``, with residual ``r = b - M x``."""
@@ -105,20 +99,18 @@ def ridge_weights(
     penalty: float = 10.0,
     tolerance: float = 1e-3,
     max_iterations: int = 500,
-    direct_limit: int = DIRECT_SOLVE_LIMIT,
 ) -> DataFrame:
     """``(j, support, weight)`` with the least squared error plus ``penalty`` times squared weights.
 
     Training rows have a cell and a non-null ``target``; ``support`` counts a column's cells there.
-    With at most ``direct_limit`` columns, Spark sums the normal equations and NumPy solves them.
-    Wider problems are solved iteratively, until the loss is provably within ``tolerance`` of its
-    minimum.
+    Conjugate gradients run until the loss is provably within ``tolerance`` of its minimum. The
+    normal equations are never formed, so an iteration is linear in the number of cells.
     """
     if penalty <= 0:
         raise ValueError(f"penalty must be positive, not {penalty!r}")
     known = targets.where(F.col("target").isNotNull()).selectExpr("i", "double(target) as target")
     training = materialize(lookup(features.selectExpr("i", "j", "double(v) as v"), known, "i"))
-    system, size = materialize_measured(
+    system = materialize(
         training.groupBy(F.col("j").alias("i")).agg(
             F.count("*").alias("support"),
             F.expr("sum(v * target) as b"),
@@ -126,23 +118,10 @@ def ridge_weights(
             (F.expr("sum(v * v)") + penalty).alias("diagonal"),
         )
     )
-    if size["rows"] <= direct_limit:
-        weights = _solve_normal_equations(gram(training.drop("target")), system, penalty)
-    else:
-        weights = _descend(training, system, penalty, tolerance, max_iterations)
+    weights = _descend(training, system, penalty, tolerance, max_iterations)
     return system.join(weights, "i").selectExpr("i as j", "support", "x as weight")
 
 
-def _solve_normal_equations(upper: DataFrame, system: DataFrame, penalty: float) -> DataFrame:
-    unknowns = system.select("i", "b").toArrow().sort_by("i")
-    sums = upper.select("i", "j", "v").toArrow()
-    row, col = (np.searchsorted(unknowns["i"].to_numpy(), sums[name].to_numpy()) for name in "ij")
-    matrix = np.zeros((len(unknowns), len(unknowns)))
-    matrix[row, col] = matrix[col, row] = sums["v"].to_numpy()
-    solution = np.linalg.solve(matrix + penalty * np.eye(len(matrix)), unknowns["b"].to_numpy())
-    return system.sparkSession.createDataFrame(pa.table({"i": unknowns["i"], "x": solution}))
-
-
 def _descend(
     training: DataFrame, system: DataFrame, penalty: float, tolerance: float, max_iterations: int
 ) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 
 from cellweave.queries import learning
 from tests import brute_force
+from tests.datasets import write_tables
 from tests.support import keyed
 
 
@@ -21,16 +22,21 @@ def test_linear_system_is_solved_to_the_stated_residual(spark, data):
     assert math.hypot(*residual) <= 1e-4 * math.hypot(*b.values())
 
 
-def test_least_squares_weights_are_optimal(spark, data):
+def test_least_squares_loss_is_within_its_tolerance(spark, data):
     targets = dict(data.rows("SELECT i, target FROM row_labels WHERE target IS NOT NULL"))
     training = {(i, j): v for (i, j), v in data.matrix("features").items() if i in targets}
     design, rows, cols = brute_force.dense(training)
     normal = design.T @ design + 10 * np.eye(len(cols))
     best = np.linalg.solve(normal, design.T @ [targets[i] for i in rows])
     support = Counter(j for _, j in training)
-    assert keyed(learning.sparse_least_squares(spark, data.folder)) == {
-        j: (support[j], pytest.approx(weight, abs=1e-8)) for j, weight in zip(cols, best)
-    }
+    found = keyed(learning.sparse_least_squares(spark, data.folder))
+    assert {j: count for j, (count, _) in found.items()} == support
+
+    def loss(weights):
+        errors = design @ weights - [targets[i] for i in rows]
+        return errors @ errors + 10 * np.dot(weights, weights)
+
+    assert loss([found[j][1] for j in cols]) <= 1.001 * loss(best)
 
 
 def test_singular_vectors_are_orthonormal_and_strong(spark, data):
@@ -86,3 +92,16 @@ def test_classes_of_held_out_nodes_beat_the_commonest_label(spark, supplied):
     held_out = {i: label for i, label in known if i % 5 == 0 and i in found}
     lead = [(found[i] == label) - (commonest == label) for i, label in held_out.items()]
     assert np.mean(lead) >= 0.4
+
+
+def test_held_out_values_and_labels_never_influence_predictions(spark, awkward, tmp_path):
+    names = ("square_entries", "row_vectors")
+    tables = {name: awkward.rows(f"SELECT * FROM {name}") for name in names}
+    left, labels = awkward.matrix("left"), awkward.rows("SELECT * FROM row_labels")
+    tables["left_entries"] = [(*at, v if sum(at) % 10 else 999) for at, v in left.items()]
+    tables["row_labels"] = [(i, label if i % 5 else 77, target) for i, label, target in labels]
+    folders = awkward.folder, write_tables(tmp_path, tables).folder
+    before, after = (keyed(learning.complete_matrix(spark, at).drop("v"), 2) for at in folders)
+    assert after == pytest.approx(before)
+    before, after = (keyed(learning.classify_nodes(spark, at)) for at in folders)
+    assert after == before
