@@ -6,18 +6,16 @@ folder to its inputs.
 
 import hashlib
 import itertools
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from cellweave.operators.cells import is_valid_entry, shape_of, to_cells, transpose
-from cellweave.operators.dense import cells_to_dense, dense_to_cells, times_dense
+from cellweave.operators.cells import is_valid_entry, shape_of, to_cells
 from cellweave.operators.layout import grid_tiles
 from cellweave.operators.multiply import multiply
-from cellweave.plans.lineage import materialize
 from cellweave.plans.stacking import stack
 from cellweave.sources.files import matching, touch
 from cellweave.sources.store import Steps
@@ -25,8 +23,6 @@ from cellweave.sources.tables import ENTRY_SCHEMA
 
 # Tiles in progress at once, so that the last tasks of one do not leave the cluster idle.
 CONCURRENT_TILES = 8
-# Products with at most this many columns are carried as dense rows.
-DENSE_CHAIN_WIDTH = 32
 
 
 def _steps_for(operands: Sequence[DataFrame], settings: str, folder: str) -> Steps:
@@ -48,34 +44,20 @@ def multiply_chain(chain: Sequence[DataFrame], folder: str, from_right: bool = T
     """The product of two or more matrices, stored in ``folder`` with every intermediate product.
 
     Start ``from_right`` if the last matrix is narrow, and from the left if the first is short:
-    every intermediate product is then narrow or short as well. Very narrow ones are multiplied and
-    stored as dense rows, which takes one joined row per cell instead of one per term.
+    every intermediate product is then narrow or short as well. Each is stored as cells under
+    ``product-of-<number of factors>``.
     """
     if len(chain) < 2:
         raise ValueError("a chain needs at least two matrices")
     spark = chain[0].sparkSession
-    steps = _steps_for(chain, f"chain of {len(chain)}, from_right={from_right}", folder)
-
-    def stored(length: int, build: Callable[[], DataFrame]) -> DataFrame:
-        return spark.read.parquet(steps.once(f"product-of-{length}", build))
-
-    # From the left is the same as from the right on the transposed chain.
-    matrices = [to_cells(entries) for entries in chain]
-    product, *inner, outermost = reversed(matrices) if from_right else map(transpose, matrices)
-    width = shape_of(product).cols
-    dense = 0 < width <= DENSE_CHAIN_WIDTH
-    times = partial(times_dense, width=width) if dense else multiply
-    if dense:
-        product = materialize(cells_to_dense(product, width))
-    for length, factor in enumerate(inner, start=2):
-        product = stored(length, partial(times, factor, product))
-
-    def whole_chain() -> DataFrame:
-        result = times(outermost, product)
-        cells = dense_to_cells(result) if dense else result
-        return cells if from_right else transpose(cells)
-
-    return stored(len(chain), whole_chain)
+    steps = _steps_for(chain, f"cells of a chain of {len(chain)}, from_right={from_right}", folder)
+
+    product, *factors = map(to_cells, reversed(chain) if from_right else chain)
+    for length, factor in enumerate(factors, start=2):
+        operands = (factor, product) if from_right else (product, factor)
+        stored = steps.once(f"product-of-{length}", partial(multiply, *operands))
+        product = spark.read.schema(ENTRY_SCHEMA).parquet(stored)
+    return product
 
 
 def square_by_tiles(entries: DataFrame, folder: str, side: int = 4) -> DataFrame:

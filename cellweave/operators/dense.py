@@ -7,7 +7,7 @@ have the same small width. Both have one row per index.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellweave.functions.vectors import dot, elementwise, weighted_sums
+from cellweave.functions.vectors import dot, weighted_sums
 from cellweave.plans.sizing import looks_small
 from cellweave.plans.skew import gather, lookup
 
@@ -24,12 +24,6 @@ def dense_to_cells(dense: DataFrame) -> DataFrame:
     return elements.withColumn("j", F.col("j").cast("bigint"))
 
 
-def cells_to_dense(cells: DataFrame, width: int) -> DataFrame:
-    """A matrix of at most ``width`` columns in dense form, with null where it has no cell."""
-    elements = elementwise("sum(if(j = {n}, v, null))", width)
-    return gather(cells, "i").groupBy("i").agg(elements.alias("vals"))
-
-
 def times_vector(cells: DataFrame, vector: DataFrame) -> DataFrame:
     """``(i, y)`` for every row with a cell. Missing and null elements of the vector count as 0."""
     met = lookup(cells, vector.selectExpr("i as j", "x"), "j", "left")
