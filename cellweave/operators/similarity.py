@@ -5,40 +5,34 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellweave.functions.draws import draw_uniform
 from cellweave.operators.algebra import row_dot_products
-from cellweave.operators.cells import both_ways, drop_zeros, transpose
-from cellweave.operators.terms import product_terms
-from cellweave.plans.lineage import materialize
+from cellweave.operators.cells import both_ways, drop_zeros, sum_cells, transpose, widened
+from cellweave.operators.terms import product_terms, sum_of_terms
+from cellweave.plans.lineage import materialize, materialize_measured
 from cellweave.plans.ordering import top_per_group
 from cellweave.plans.skew import lookup
 
 # Cosines that agree to nine decimals are ties, so that the last bits cannot reorder neighbours.
 TIE_SCALE = 1e9
-# A sampled cosine has a standard deviation of about 0.5 / oversampling; allow four of them.
-SAMPLING_SLACK = 2.0
 # In rows with more cells than this, columns meet only if those rows could make them similar.
 LONG_ROW = 128
 
 
-def _as_doubles(cells: DataFrame) -> DataFrame:
-    return drop_zeros(cells).selectExpr("i", "j", "double(v) as v")
-
-
 def nearest_columns(cells: DataFrame, count: int = 5) -> DataFrame:
     """Each column's most similar others as ``(j, place, neighbor, cosine)``, exactly.
 
     Only positive cosines qualify. Each pair is summed once and then offered to both its columns.
-    The lengths travel with the cells, so the much larger table of pairs is never joined.
+    The lengths travel with the cells, so the much larger table of pairs is never joined. Dot
+    products are summed as wide integers, so their sign is right however much cancels.
     """
-    values = _as_doubles(cells)
-    lengths = values.groupBy("j").agg(F.expr("sqrt(sum(v * v)) as length"))
-    measured = materialize(lookup(values, lengths, "j"))
+    values = drop_zeros(cells).select("i", "j", "v")
+    lengths = values.groupBy("j").agg(F.expr("sqrt(sum(double(v) * v)) as length"))
+    measured = widened(materialize(lookup(values, lengths, "j")))
     terms = product_terms(transpose(measured).withColumnRenamed("length", "own_length"), measured)
     pairs = (
         terms.where("i < j")
         .groupBy("i", "j")
-        .agg(F.expr("sum(a * b) / max(own_length * length) as cosine"))
+        .agg(F.expr("double(sum(a * b)) / max(own_length * length) as cosine"))
         .where("cosine > 0")
         .withColumn("closeness", F.floor(F.col("cosine") * TIE_SCALE + 0.5))
     )
@@ -46,44 +40,42 @@ def nearest_columns(cells: DataFrame, count: int = 5) -> DataFrame:
     return nearest.selectExpr("i as j", "place", "j as neighbor", "cosine")
 
 
-def similar_columns(
-    cells: DataFrame, threshold: float = 0.5, oversampling: float = 12.0, seed: int = 42
-) -> DataFrame:
-    """Nearly all pairs ``(i, j, cosine)``, ``i < j``, whose cosine reaches ``threshold``.
+def similar_columns(cells: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """All pairs ``(i, j, cosine)``, ``i < j``, whose cosine reaches ``threshold``.
 
-    Cosines are first estimated from a part of the terms. The pairs that come near the threshold
-    are then measured exactly, so a pair can be missed but never misreported. More ``oversampling``
-    misses fewer.
+    Long rows cause most of the terms, so a norm bound stands in for them: pairs that cannot reach
+    the threshold never meet there, and only the few that might are completed. No pair is lost, and
+    pairs below the threshold are dropped in the task that sums them.
     """
-    if not (0 < threshold <= 1 and threshold * oversampling > SAMPLING_SLACK):
-        raise ValueError(f"need {SAMPLING_SLACK} / oversampling < threshold <= 1")
+    if not 0 < threshold <= 1:
+        raise ValueError(f"threshold must lie in (0, 1], not {threshold}")
+    cutoff = threshold * (1 - 1 / TIE_SCALE)
     unit = _unit_columns(cells)
-    # As in Zadeh and Carlsson's DIMSUM, a column of n cells thins to oversampling * sqrt(n).
-    chance = F.least(F.abs("v") * oversampling, F.lit(1.0))
-    sample = unit.where(draw_uniform(seed, "similar", "i", "j") < chance)
-    sample = sample.withColumn("v", F.col("v") / chance)
-
-    candidates = _pairs_that_may_reach(sample, threshold - SAMPLING_SLACK / oversampling)
-    measured = row_dot_products(transpose(unit.select("i", "j", "v")), materialize(candidates))
-    cosines = measured.selectExpr("least(i, j) as i", "greatest(i, j) as j", "v as cosine")
-    return cosines.where(F.col("cosine") >= threshold - 1 / TIE_SCALE)
+    pairs, seen = materialize_measured(_pairs_that_may_reach(unit, cutoff), open=F.max("unseen"))
+    sums = pairs.select("i", "j", "v")
+    if seen["open"]:
+        long_part = transpose(unit.where("long").select("i", "j", "v"))
+        rest = row_dot_products(long_part, pairs.where("unseen > 0")).drop("terms")
+        sums = sum_cells(sums.unionByName(rest))
+    reaching = sums.where(F.col("v") >= cutoff)
+    return reaching.selectExpr("least(i, j) as i", "greatest(i, j) as j", "v as cosine")
 
 
 def _unit_columns(cells: DataFrame) -> DataFrame:
     """Columns scaled to length 1, each with ``reach``: the length of its part in long rows."""
-    values = _as_doubles(cells)
+    values = materialize(drop_zeros(cells).selectExpr("i", "j", "double(v) as v"))
     long_rows = values.groupBy("i").agg((F.count("*") > LONG_ROW).alias("long")).where("long")
     values = lookup(values, materialize(long_rows), "i", "left")
     columns = values.groupBy("j").agg(
         F.expr("sqrt(sum(v * v)) as length"),
         F.expr("sqrt(sum(if(long, v * v, 0)) / sum(v * v)) as reach"),
     )
-    scaled = lookup(values, columns, "j").selectExpr("i", "j", "v / length as v", "long", "reach")
-    return materialize(scaled)
+    scaled = lookup(values, materialize(columns), "j")
+    return materialize(scaled.selectExpr("i", "j", "v / length as v", "long", "reach"))
 
 
 def _pairs_that_may_reach(unit: DataFrame, cutoff: float) -> DataFrame:
-    """The column pairs whose dot product is, or for all that is known could be, ``cutoff`` or more.
+    """The column pairs whose dot product, between ``v - unseen`` and ``v + unseen``, may suffice.
 
     Long rows add at most the product of two columns' ``reach``. They are joined only for columns
     where that could be enough alone, and the bound stands in for them elsewhere. So even a row
@@ -97,7 +89,6 @@ def _pairs_that_may_reach(unit: DataFrame, cutoff: float) -> DataFrame:
     return (
         terms.where("first_reach > reach or (first_reach = reach and i < j)")
         .groupBy("i", "j")
-        .agg(F.expr(f"sum(a * b) + max({unseen}) as bound"))
-        .where(F.col("bound") >= cutoff)
-        .select("i", "j")
+        .agg(sum_of_terms(), F.expr(f"max({unseen}) as unseen"))
+        .where(F.expr("v + unseen") >= cutoff)
     )
