@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellweave.operators.cells import operand
-from cellweave.operators.terms import product_terms, sum_of_terms
+from cellweave.operators.cells import narrowed, operand
+from cellweave.operators.terms import product_terms
 from cellweave.operators.updates import CELL, refusal_reason, updated_cells
 from cellweave.plans.lineage import Scratch
 from cellweave.plans.stacking import stack
-from cellweave.sources.store import APPENDING, VersionedTable, newest, summing
-from cellweave.sources.tables import ENTRY_SCHEMA, UPDATE_SCHEMA
+from cellweave.sources.store import APPENDING, VersionedTable, keys_of, newest, summing
+from cellweave.sources.tables import ENTRY_SCHEMA, INCREMENT_SCHEMA, UPDATE_SCHEMA
 
 INITIAL = 0
 
@@ -19,17 +19,19 @@ class OperandStore:
 
     Version 0 is what was loaded, and each merge that brings new updates adds a version. Keeping
     the updates lets a late one take its proper place among those that were merged long before.
+    Everything is stored by matrix row, and a merge reads back only the rows that it touches.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         with_reason = f"{UPDATE_SCHEMA}, reason string"
-        self._updates = VersionedTable(spark, f"{folder}/updates", with_reason, APPENDING)
+        self._updates = VersionedTable(spark, f"{folder}/updates", with_reason, APPENDING, ["i"])
         self._quarantine = VersionedTable(spark, f"{folder}/quarantine", with_reason, APPENDING)
         self._cells = VersionedTable(
             spark,
             f"{folder}/cells",
             f"tag string, {ENTRY_SCHEMA}, last_update_id bigint, version int",
             newest(CELL, ["v", "last_update_id"]),
+            sorted_by=["i"],
         )
 
     def version(self) -> int:
@@ -53,7 +55,8 @@ class OperandStore:
         delivered = updates.select("update_id", "ts", "tag", "op", "i", "j", "v").distinct()
         recorded = self._updates.version()
         if recorded > INITIAL:
-            seen = self._updates.read().join(delivered, "update_id", "left_semi")
+            nearby = self._updates.read().where(keys_of(updates, "i"))
+            seen = nearby.join(delivered, "update_id", "left_semi")
             delivered = delivered.join(seen, "update_id", "left_anti")
             if delivered.isEmpty():
                 return
@@ -68,10 +71,11 @@ class OperandStore:
         arrived = self._updates.read(after=version - 1)
         self._quarantine.commit(version, lambda: arrived.where(F.col("reason").isNotNull()))
         usable = arrived.where(F.col("reason").isNull())
-        earlier = self._updates.read(version - 1).where(F.col("reason").isNull())
+        is_touched = keys_of(usable, "i")
+        earlier = self._updates.read(version - 1).where(is_touched & F.col("reason").isNull())
         earlier = earlier.join(usable.select(*CELL).distinct(), CELL, "left_semi")
         history = usable.unionByName(earlier)
-        outcome = updated_cells(self.cells(INITIAL), history)
+        outcome = updated_cells(self.cells(INITIAL).where(is_touched), history)
         self._cells.commit(version, lambda: outcome.withColumn("version", F.lit(version)))
 
     def cells(self, version: int | None = None) -> DataFrame:
@@ -93,7 +97,9 @@ class ProductStore:
     """The product ``L * R`` of an ``OperandStore``, kept current at the cost of the changes.
 
     Beside its value a cell stores its number of terms. That tells a cell whose terms cancel, which
-    stays, from one that has lost its last term, which goes.
+    stays, from one that has lost its last term, which goes. A refresh takes back the old terms of
+    the changed cells and adds their new ones, so it forms no term that is in neither product. Sums
+    are stored wide; a cell beyond 64 bits fails whatever reads it, until an update corrects it.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -102,7 +108,7 @@ class ProductStore:
         self._product = VersionedTable(
             spark,
             f"{folder}/product",
-            f"{ENTRY_SCHEMA}, terms bigint",
+            f"{INCREMENT_SCHEMA}, terms bigint",
             summing(["i", "j"], ["v", "terms"]),
         )
 
@@ -118,21 +124,18 @@ class ProductStore:
         if stored < INITIAL:
             cells = self.operands.cells().select(*CELL, "v")
             terms = product_terms(operand(cells, "L"), operand(cells, "R"))
-            terms = terms.withColumn("gained", F.lit(1))
-            self._product.commit(current, lambda: _counted_cells(terms))
+            self._product.commit(current, lambda: _counted_cells({1: terms}))
             return
         with Scratch(self._spark) as scratch:
-            changes = scratch.store(_differences(self.operands.touched(stored)))
-            old, new = (self.operands.cells(at).select(*CELL, "v") for at in (stored, current))
-            # new L * new R - old L * old R = (change of L) * new R + old L * (change of R)
-            terms = product_terms(operand(changes, "L"), operand(new, "R")).unionByName(
-                product_terms(operand(old, "L"), operand(changes, "R"))
-            )
-            self._product.commit(current, lambda: _counted_cells(terms))
+            touched = self.operands.touched(stored)
+            changes = scratch.store(touched.where("old_v is distinct from new_v"))
+            old = _terms_through(changes, "old_v", self.operands.cells(stored))
+            new = _terms_through(changes, "new_v", self.operands.cells(current))
+            self._product.commit(current, lambda: _counted_cells({-1: old, 1: new}))
 
     def cells(self, version: int | None = None) -> DataFrame:
         """The product's cells at ``version``, by default now."""
-        return self._product.read(version).where("terms > 0").drop("terms")
+        return narrowed(self._product.read(version).where("terms > 0").drop("terms"))
 
     def changes(self, after: int = INITIAL) -> DataFrame:
         """``(i, j, old_v, new_v)`` for cells that differ from a version; null is absent."""
@@ -141,20 +144,24 @@ class ProductStore:
         compared = shifts.join(old, ["i", "j"], "left").selectExpr(
             "i",
             "j",
-            "if(terms > 0, v, null) as old_v",
-            "if(coalesce(terms, 0) + added_terms > 0, coalesce(v, 0) + added_v, null) as new_v",
+            "if(terms > 0, bigint(v), null) as old_v",
+            "if(nvl(terms, 0) + added_terms > 0, bigint(nvl(v, 0) + added_v), null) as new_v",
         )
         return compared.where("old_v is distinct from new_v")
 
 
-def _differences(touched: DataFrame) -> DataFrame:
-    """Per changed cell, its change ``v`` and whether it was ``gained`` (1), lost (-1) or kept."""
-    return touched.where("old_v is distinct from new_v").selectExpr(
-        *CELL,
-        "coalesce(new_v, 0) - coalesce(old_v, 0) as v",
-        "int(old_v is null) - int(new_v is null) as gained",
+def _terms_through(changes: DataFrame, value: str, cells: DataFrame) -> DataFrame:
+    """The terms of ``L * R`` in ``cells`` that involve a changed cell, each once."""
+    changed = changes.selectExpr(*CELL, f"{value} as v").dropna()
+    changed_left, changed_right = operand(changed, "L"), operand(changed, "R")
+    left, right = (operand(cells.select(*CELL, "v"), tag) for tag in "LR")
+    unchanged_left = left.join(changed_left, ["i", "j"], "left_anti")
+    return product_terms(changed_left, right.where(keys_of(changed_left, "j", "i"))).unionByName(
+        product_terms(unchanged_left, changed_right)
     )
 
 
-def _counted_cells(terms: DataFrame) -> DataFrame:
-    return terms.groupBy("i", "j").agg(sum_of_terms(), F.sum("gained").alias("terms"))
+def _counted_cells(terms_by_sign: dict[int, DataFrame]) -> DataFrame:
+    signed = stack(terms_by_sign, "sign").groupBy("i", "j")
+    value = F.expr("sum(sign * cast(a * b as decimal(19, 0))) as v")
+    return signed.agg(value, F.sum("sign").alias("terms"))

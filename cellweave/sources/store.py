@@ -11,7 +11,7 @@ from functools import partial
 from posixpath import basename, dirname
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellweave.plans.sizing import fits_broadcast, looks_small
@@ -19,6 +19,8 @@ from cellweave.sources.files import matching, touch
 
 FINISHED_MARKER = "_FINISHED"
 VERSIONS_PER_FOLD = 8
+# A scan is given at most this many keys one by one; beyond that, their range.
+LISTED_KEYS = 1024
 
 
 class Steps:
@@ -81,14 +83,23 @@ class VersionedTable:
 
     A commit costs as much as its changes, not as the table, and committing a version twice does
     nothing, which makes a replayed batch harmless. Every 8 versions are also stored folded into
-    one piece, every 64 likewise and so on, so a reader opens a logarithmic number of pieces.
+    one piece, every 64 likewise and so on, so a reader opens a logarithmic number of pieces. Files
+    are ``sorted_by`` some columns, so that a filter from ``keys_of`` skips most of their pages.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, fold: Fold) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        fold: Fold,
+        sorted_by: Sequence[str] = (),
+    ) -> None:
         self._spark = spark
         self._steps = Steps(spark, folder)
         self._schema = schema
         self._fold = fold
+        self._sorted_by = sorted_by
 
     def version(self) -> int:
         """The last committed version, or -1 for a new table."""
@@ -137,4 +148,17 @@ class VersionedTable:
         return {tuple(map(int, name.split("-"))): folder for name, folder in finished.items()}
 
     def _store(self, first: int, last: int, build: Callable[[], DataFrame]) -> None:
-        self._steps.once(f"{first:010d}-{last:010d}", build)
+        def in_order() -> DataFrame:
+            rows = build().to(self._scan([]).schema)
+            return rows.sortWithinPartitions(*self._sorted_by) if self._sorted_by else rows
+
+        self._steps.once(f"{first:010d}-{last:010d}", in_order)
+
+
+def keys_of(batch: DataFrame, key: str, column: str | None = None) -> Column:
+    """A filter for scans that keeps at least the rows whose ``column`` is a batch's ``key``."""
+    stored = F.col(column or key)
+    keys = [row[0] for row in batch.select(key).distinct().take(LISTED_KEYS + 1)]
+    if len(keys) > LISTED_KEYS:
+        return stored.between(*batch.agg(F.min(key), F.max(key)).first()) | stored.isNull()
+    return stored.isin([value for value in keys if value is not None]) | stored.isNull()

@@ -6,6 +6,8 @@ from pyspark.sql.streaming import DataStreamReader
 BATCH_BYTES_PER_CORE = 128 * 2**20
 
 ENTRY_SCHEMA = "i bigint, j bigint, v bigint"
+# For amounts that are added to a matrix, which may be larger than any cell before or after.
+INCREMENT_SCHEMA = "i bigint, j bigint, v decimal(38, 0)"
 UPDATE_SCHEMA = f"update_id bigint, ts timestamp, tag string, op string, {ENTRY_SCHEMA}"
 
 # Declaring a schema saves the job that Spark would run to infer it, and streams need one.
@@ -15,6 +17,9 @@ SCHEMAS = {
     "right_replica": ENTRY_SCHEMA,
     "square_entries": ENTRY_SCHEMA,
     "weight_entries": ENTRY_SCHEMA,
+    "audit_left": ENTRY_SCHEMA,
+    "audit_right": ENTRY_SCHEMA,
+    "audit_product": ENTRY_SCHEMA,
     "operand_lines": "line_id bigint, folder string, line string",
     "entry_updates": UPDATE_SCHEMA,
     "pair_shapes": "pair_id bigint, left_rows bigint, inner_size bigint, right_cols bigint",

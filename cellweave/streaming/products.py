@@ -2,17 +2,19 @@
 
 A product is linear in each operand, so a batch contributes a matrix of increments that is simply
 added to the stored one. Redeliveries are dropped by ``update_id``. Updates need no time and may
-return arbitrarily late, so those ids are kept for good: use the RocksDB state store at scale.
+return arbitrarily late, so those ids are kept for good, on disk. Increments are wide integers,
+since what one batch adds may be cancelled by the next; only the cells that are read must fit in 64
+bits. Operands are stored by inner index, and a batch reads only the indices that it touches.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cellweave.operators.cells import operand, sum_cells
+from cellweave.operators.cells import narrowed, operand, sum_cells, widened
 from cellweave.operators.multiply import multiply
 from cellweave.operators.updates import CELL, additions
-from cellweave.sources.store import VersionedTable, summing
-from cellweave.sources.tables import ENTRY_SCHEMA
+from cellweave.sources.store import VersionedTable, keys_of, summing
+from cellweave.sources.tables import ENTRY_SCHEMA, INCREMENT_SCHEMA
 from cellweave.streaming.runner import start_merging
 
 ADDING_CELLS = summing(["i", "j"], ["v"])
@@ -27,8 +29,8 @@ class FixedRightProduct:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._folder = folder
-        self._right = VersionedTable(spark, f"{folder}/right", ENTRY_SCHEMA, ADDING_CELLS)
-        self._product = VersionedTable(spark, f"{folder}/product", ENTRY_SCHEMA, ADDING_CELLS)
+        self._right = VersionedTable(spark, f"{folder}/right", ENTRY_SCHEMA, ADDING_CELLS, ["i"])
+        self._product = VersionedTable(spark, f"{folder}/product", INCREMENT_SCHEMA, ADDING_CELLS)
 
     def follow(
         self, updates: DataFrame, right: DataFrame, interval: str | None = None
@@ -39,11 +41,12 @@ class FixedRightProduct:
         return start_merging(entries, self._folder, self._merge, interval)
 
     def _merge(self, entries: DataFrame, batch_id: int) -> None:
-        self._product.commit(batch_id, lambda: multiply(sum_cells(entries), self._right.read()))
+        right = self._right.read().where(keys_of(entries, "j", "i"))
+        self._product.commit(batch_id, lambda: multiply(sum_cells(widened(entries)), right))
 
     def cells(self) -> DataFrame:
         """The product so far."""
-        return self._product.read()
+        return narrowed(self._product.read())
 
 
 class TwoSidedProduct:
@@ -55,11 +58,15 @@ class TwoSidedProduct:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._folder = folder
-        self._add_up = summing(CELL, ["v"])
+        self._add_up = summing([*CELL, "inner"], ["v"])
         self._operands = VersionedTable(
-            spark, f"{folder}/operands", f"tag string, {ENTRY_SCHEMA}", self._add_up
+            spark,
+            f"{folder}/operands",
+            f"tag string, inner bigint, {INCREMENT_SCHEMA}",
+            self._add_up,
+            sorted_by=["tag", "inner"],
         )
-        self._product = VersionedTable(spark, f"{folder}/product", ENTRY_SCHEMA, ADDING_CELLS)
+        self._product = VersionedTable(spark, f"{folder}/product", INCREMENT_SCHEMA, ADDING_CELLS)
 
     def follow(self, updates: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start merging the additions to ``L`` and ``R`` from a stream of updates."""
@@ -67,17 +74,19 @@ class TwoSidedProduct:
         return start_merging(entries, self._folder, self._merge, interval)
 
     def _merge(self, entries: DataFrame, batch_id: int) -> None:
-        self._operands.commit(batch_id, lambda: self._add_up(entries))
+        indexed = widened(entries).selectExpr("*", "if(tag = 'L', j, i) as inner")
+        self._operands.commit(batch_id, lambda: self._add_up(indexed))
         self._product.commit(batch_id, lambda: self._increments(batch_id))
 
     def _increments(self, batch_id: int) -> DataFrame:
         """``arrived L * all R + earlier L * arrived R``, which meets each pair exactly once."""
         arrived = self._operands.read(batch_id, after=batch_id - 1)
-        earlier, so_far = self._operands.read(batch_id - 1), self._operands.read(batch_id)
+        is_met = keys_of(arrived, "inner")
+        earlier, so_far = (self._operands.read(at).where(is_met) for at in (batch_id - 1, batch_id))
         from_left = multiply(operand(arrived, "L"), operand(so_far, "R"))
         from_right = multiply(operand(earlier, "L"), operand(arrived, "R"))
         return sum_cells(from_left.unionByName(from_right))
 
     def cells(self) -> DataFrame:
         """The product so far."""
-        return self._product.read()
+        return narrowed(self._product.read())

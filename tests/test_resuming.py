@@ -41,6 +41,9 @@ def test_a_chain_resumes_from_its_finished_products(spark, tmp_path, from_right,
     resumed = multiply_chain(chain, str(tmp_path), from_right)
     assert cells_of(resumed) == brute_force.product(*matrices) != {}
     assert attempts(tmp_path) == {"product-of-2": 1, "product-of-3": 2, "product-of-4": 1}
+    (middle,) = (tmp_path / "product-of-2").iterdir()
+    factors = matrices[2:] if from_right else matrices[:2]
+    assert cells_of(spark.read.parquet(str(middle))) == brute_force.product(*factors)
 
 
 def test_steps_of_other_operands_are_not_reused(spark, tmp_path):
@@ -120,3 +123,18 @@ def test_a_merge_that_overflows_fails(spark, tmp_path):
     store.load(frame(spark, {(0, 0): LONG_MAX}), frame(spark, {}))
     with pytest.raises(Exception, match="ARITHMETIC_OVERFLOW"):
         store.merge(table(spark, [(1, START, "L", "add", 0, 0, 1)], UPDATE_SCHEMA))
+
+
+def test_a_refresh_overflows_only_if_the_product_does(spark, tmp_path):
+    big, product = 4 * 10**9, ProductStore(spark, str(tmp_path))
+
+    def refresh_with(*updates):
+        product.operands.merge(table(spark, updates, UPDATE_SCHEMA))
+        product.refresh()
+
+    product.operands.load(frame(spark, {(0, 0): big}), frame(spark, {(0, 0): 1}))
+    product.refresh()
+    refresh_with((1, START, "L", "set", 0, 0, 2), (2, START, "R", "set", 0, 0, big))
+    assert product.changes().collect() == [(0, 0, big, 2 * big)]
+    with pytest.raises(Exception, match="ARITHMETIC_OVERFLOW"):
+        refresh_with((3, START, "L", "set", 0, 0, big))

@@ -5,18 +5,19 @@ from collections import defaultdict
 
 import pytest
 
+from cellweave.analysis.timing import plan_nodes
 from cellweave.operators.cells import operand
 from cellweave.queries.updates import stream_product_both_sides
 from cellweave.session import settings
-from cellweave.sources import tables
+from cellweave.sources import store, tables
 from cellweave.sources.tables import UPDATE_SCHEMA
 from cellweave.sources.text import read_folder_lines
 from cellweave.streaming.activity import BlockActivity
 from cellweave.streaming.cells import LineIngest, LiveOperands
 from cellweave.streaming.products import FixedRightProduct, TwoSidedProduct
 from tests import brute_force
-from tests.datasets import awkward_updates, write_table
-from tests.support import cells_of, frame, keyed, random_cells, stopped_before, write_lines
+from tests.datasets import START, awkward_updates, write_table
+from tests.support import cells_of, frame, keyed, random_cells, stopped_before, table, write_lines
 
 UPDATES = awkward_updates(random.Random(2), 250)
 
@@ -47,13 +48,13 @@ def deliver(spark, tmp_path):
 
 
 def test_late_updates_take_their_place(spark, tmp_path, deliver):
-    store = LiveOperands(spark, str(tmp_path))
-    deliver(store.follow, "/cells/")
+    live = LiveOperands(spark, str(tmp_path))
+    deliver(live.follow, "/cells/")
     expected = brute_force.replayed({}, UPDATES)
-    assert {tag: cells_of(operand(store.cells(), tag)) for tag in "LR"} == expected
+    assert {tag: cells_of(operand(live.cells(), tag)) for tag in "LR"} == expected
     in_order = brute_force.usable_updates(UPDATES)
     last = {(tag, i, j): update_id for update_id, _, tag, _, i, j, _ in in_order}
-    assert keyed(store.cells().drop("v"), 3).items() <= last.items()
+    assert keyed(live.cells().drop("v"), 3).items() <= last.items()
 
 
 def test_product_with_a_fixed_right_operand(spark, tmp_path, deliver):
@@ -113,3 +114,37 @@ def test_landing_files_are_ingested_once(spark, tmp_path):
     catch_up()
     assert keyed(ingest.cells(), 3) == {("left", 0, 0): (0, 3), ("right", 0, 0): (7, 1)}
     assert sorted(row.line for row in ingest.quarantined().collect()) == ["(1,1", "oops"]
+
+
+def test_large_entries_may_cancel_across_batches_and_state_is_on_disk(spark, tmp_path):
+    big, feed, product = 4 * 10**9, tmp_path / "feed", TwoSidedProduct(spark, str(tmp_path))
+    feed.mkdir()
+    for batch in ([(1, "L", big)], [(2, "R", big), (3, "L", 2 - big)]):
+        rows = [(update_id, START, tag, "add", 0, 0, v) for update_id, tag, v in batch]
+        write_table(feed / f"{len(batch)}.parquet", "entry_updates", rows)
+        product.follow(spark.readStream.schema(UPDATE_SCHEMA).parquet(str(feed))).awaitTermination()
+    assert cells_of(product.cells()) == {(0, 0): 2 * big}
+    assert "RocksDB" in (tmp_path / "checkpoint/offsets/0").read_text()
+
+
+def test_the_rows_read_for_a_batch_do_not_grow_with_the_history(spark, tmp_path, monkeypatch):
+    scanned, once = [], store.Steps.once
+
+    def measured_once(steps, name, build):
+        rows = build()
+        rows.collect()
+        nodes = plan_nodes(rows._jdf.queryExecution().executedPlan())
+        scans = [node for node in nodes if node.nodeName().startswith("Scan parquet")]
+        scanned[-1] += sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+        return once(steps, name, build)
+
+    live = LiveOperands(spark, str(tmp_path))
+    for batch in range(20):
+        updates = [(n, START, "L", "add", n, 0, 1) for n in range(100 * batch, 100 * batch + 100)]
+        with monkeypatch.context() as patched:
+            if batch in (1, 19):
+                scanned.append(0)
+                patched.setattr(store.Steps, "once", measured_once)
+            live.merge(table(spark, updates, UPDATE_SCHEMA).coalesce(1))
+    assert 0 < scanned[1] <= scanned[0]
+    assert live.cells().count() == 2000
