@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cellweave.jobs.cross_check import StrategyMismatchError, cross_check
 from cellweave.jobs.generate import random_squares, write_square_pair, write_tagged_pair
 from cellweave.jobs.resumable import multiply_chain
-from cellweave.jobs.text import import_lines, multiply_folders
+from cellweave.jobs.text import DEFAULT_SIZE, import_lines, multiply_folders
 from cellweave.operators.cells import to_cells
 from cellweave.operators.multiply import STRATEGIES, check_strategy
 from cellweave.queries.catalog import QUERIES
@@ -27,7 +27,8 @@ FEED_FOLLOWERS = {"cells": LiveOperands, "product": TwoSidedProduct, "activity":
 
 def _multiply(spark: SparkSession, args: Namespace) -> None:
     """Multiply two text matrices into a new text folder."""
-    options = (args.strategy, args.blocks, args.strict, args.quarantine)
+    shape = (args.size,) * 3 if args.size else args.shape
+    options = (args.strategy, args.blocks, args.strict, args.quarantine, shape)
     multiply_folders(spark, args.left, args.right, args.output, *options)
 
 
@@ -134,8 +135,10 @@ def build_parser() -> ArgumentParser:
     add("right")
     add("output")
     add("--strategy", choices=["auto", *STRATEGIES], default="grid")
-    add("--strict", action="store_true", help="fail on a line that cannot be read")
-    add("--quarantine", help="folder for such lines otherwise (default: OUTPUT-rejected)")
+    add("--shape", type=positive_integer, nargs=3, metavar=("ROWS", "INNER", "COLS"))
+    add("--size", type=positive_integer, nargs="?", const=DEFAULT_SIZE, help="all three alike")
+    add("--strict", action="store_true", help="fail on a bad line or a cell beyond the shape")
+    add("--quarantine", help="folder for those otherwise (default: OUTPUT-rejected)")
 
     add = command("generate-square", _generate_square, "--seed")
     add("size", type=positive_integer)

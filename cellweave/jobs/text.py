@@ -10,7 +10,7 @@ from cellweave.operators.multiply import check_strategy, multiply
 from cellweave.plans.lineage import Scratch
 from cellweave.plans.stacking import stack
 from cellweave.session import enforce_overflow_checks
-from cellweave.sources.files import refuse_existing
+from cellweave.sources.files import refuse_existing, staged
 from cellweave.sources.text import (
     accepted_lines,
     parse_lines,
@@ -21,6 +21,8 @@ from cellweave.sources.text import (
 
 logger = logging.getLogger(__name__)
 
+DEFAULT_SIZE = 6000
+
 
 def multiply_folders(
     spark: SparkSession,
@@ -31,12 +33,15 @@ def multiply_folders(
     blocks: int = 16,
     strict: bool = False,
     quarantine: str | None = None,
+    shape: tuple[int, int, int] | None = None,
 ) -> int:
-    """Multiply two text matrices into the new text folder ``output``. Return the lines rejected.
+    """Multiply two text matrices into the new text folder ``output``. Return the rows set aside.
 
-    Rejected lines go to the Parquet folder ``quarantine`` (default: ``<output>-rejected``) with
-    their operand and reason. If ``strict``, one of them is quoted in a ``ValueError`` instead, and
-    nothing is written. The text is parsed once, however often the strategy reads its operands.
+    ``shape`` may declare the rows, the inner size and the columns. Cells beyond it, and lines that
+    cannot be read, go to the Parquet folder ``quarantine`` (default: ``<output>-rejected``) with
+    their operand and reason. If ``strict``, one of them is named in a ``ValueError`` instead. Both
+    folders appear only once all work has succeeded, so a failed run does not block the next. The
+    text is parsed once, however often the strategy reads its operands.
     """
     check_strategy(strategy, blocks)
     enforce_overflow_checks(spark)
@@ -50,15 +55,47 @@ def multiply_folders(
         if rejected and strict:
             bad = rejected_lines(parsed).first()
             raise ValueError(f"cannot read {bad.line!r} of the {bad.operand} operand: {bad.reason}")
-        entries = accepted_lines(parsed)
+        entries, faults = accepted_lines(parsed), rejected_lines(parsed)
+        if shape is not None:
+            entries, strays = _within_shape(entries, shape, strict)
+            faults = faults.unionByName(strays, allowMissingColumns=True)
+            rejected += strays.count()
         left, right = (sum_cells(entries.where(F.col("operand") == side)) for side in folders)
-        if rejected:
-            rejected_lines(parsed).write.parquet(quarantine)
-            logger.warning("%d lines were rejected; see %s", rejected, quarantine)
-        write_text(multiply(left, right, strategy, blocks), output)
+        with staged(spark, output) as product_folder:
+            write_text(multiply(left, right, strategy, blocks), product_folder)
+            if rejected:
+                with staged(spark, quarantine) as faults_folder:
+                    faults.write.parquet(faults_folder)
+                logger.warning("%d lines or cells were rejected; see %s", rejected, quarantine)
     return rejected
 
 
+def multiply_square_folders(
+    spark: SparkSession,
+    left_folder: str,
+    right_folder: str,
+    output: str,
+    size: int = DEFAULT_SIZE,
+    strict: bool = False,
+) -> int:
+    """``multiply_folders`` for two matrices that are declared to be ``size`` by ``size``."""
+    shape = (size, size, size)
+    return multiply_folders(spark, left_folder, right_folder, output, strict=strict, shape=shape)
+
+
+def _within_shape(
+    entries: DataFrame, shape: tuple[int, int, int], strict: bool
+) -> tuple[DataFrame, DataFrame]:
+    """The entries inside the declared shape, and the cells outside it with a ``reason``."""
+    rows, inner, cols = shape
+    fits = F.expr(f"if(operand = 'left', i < {rows} and j < {inner}, i < {inner} and j < {cols})")
+    strays = entries.where(~fits).groupBy("operand", "i", "j").agg(F.sum("v").alias("v"))
+    reason = f"lies outside the declared shape {tuple(shape)}"
+    if strict and (bad := strays.first()):
+        raise ValueError(f"cell ({bad.i},{bad.j}) of the {bad.operand} operand {reason}")
+    return entries.where(fits), strays.withColumn("reason", F.lit(reason))
+
+
 def _parse_once(lines: DataFrame, scratch: Scratch) -> tuple[DataFrame, int]:
     """Store parsed lines, keeping the text of the rejected ones only, and count those."""
     parsed = parse_lines(lines).withColumn("line", F.expr("if(reason is null, null, line)"))

@@ -1,5 +1,9 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -18,6 +22,21 @@ def refuse_existing(spark: SparkSession, *paths: str) -> None:
             raise FileExistsError(f"output already exists: {path}")
 
 
+@contextmanager
+def staged(spark: SparkSession, path: str) -> Iterator[str]:
+    """A new folder to write to. It becomes ``path`` if the block succeeds, and else is removed."""
+    files, target = hadoop_path(spark, path)
+    staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex}"
+    _, location = hadoop_path(spark, staging)
+    try:
+        yield staging
+        refuse_existing(spark, path)
+        if not files.rename(location, target):
+            raise OSError(f"cannot move {staging} to {path}")
+    finally:
+        files.delete(location, True)
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
     files, location = hadoop_path(spark, pattern)

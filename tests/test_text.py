@@ -3,7 +3,7 @@
 import pytest
 
 from cellweave import STRATEGIES, read_text, write_text, write_text_file
-from cellweave.jobs.text import export_pair, multiply_folders
+from cellweave.jobs.text import export_pair, multiply_folders, multiply_square_folders
 from cellweave.sources.text import parse_lines, read_folder_lines
 from tests.support import LONG_MAX, cells_of, frame, keyed, lines_in, table, write_lines
 
@@ -130,3 +130,25 @@ def test_the_strict_job_quotes_a_bad_line_and_writes_nothing(spark, tmp_path, op
 def test_the_job_refuses_an_existing_output(spark, operands):
     with pytest.raises(FileExistsError):
         multiply_folders(spark, *operands, operands[0])
+
+
+def test_a_failed_job_leaves_nothing_in_the_way_of_its_rerun(spark, tmp_path, operands):
+    huge = write_lines(tmp_path / "huge", f"(0,1,{LONG_MAX})")
+    with pytest.raises(Exception, match="ARITHMETIC_OVERFLOW"):
+        multiply_folders(spark, huge, operands[1], f"{tmp_path}/out")
+    assert not (tmp_path / "out").exists() and not (tmp_path / "out-rejected").exists()
+    multiply_folders(spark, *operands, f"{tmp_path}/out")
+    assert lines_in(tmp_path / "out") == ["(0,5,0)", "(1,5,-12)"]
+    with pytest.raises(FileExistsError):
+        multiply_folders(spark, *operands, f"{tmp_path}/out")
+
+
+def test_cells_beyond_the_declared_size_are_set_aside_or_named(spark, tmp_path):
+    left = write_lines(tmp_path / "left", "(0,5999,2)", "(6000,5999,1)", "(6000,5999,3)")
+    right = write_lines(tmp_path / "right", "(5999,1,5)")
+    with pytest.raises(ValueError, match=r"cell \(6000,5999\) of the left operand"):
+        multiply_square_folders(spark, left, right, f"{tmp_path}/out", strict=True)
+    assert multiply_square_folders(spark, left, right, f"{tmp_path}/out") == 1
+    assert lines_in(tmp_path / "out") == ["(0,1,10)"]
+    assert cells_of(spark.read.parquet(f"{tmp_path}/out-rejected")) == {(6000, 5999): 4}
+    assert multiply_folders(spark, left, right, f"{tmp_path}/tall", shape=(6001, 6000, 2)) == 0
