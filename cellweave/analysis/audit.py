@@ -39,17 +39,33 @@ def rows_changed_by(
     probability about 1e-18, or up to 1e-6 if its differences are multiples of one or two of the
     primes; only differences that are all multiples of the three, above 1e18, go unseen.
     """
-    width = len(PRIMES)
+    drift = _row_residues(_probed(right, 1, seed).union(_probed(replica, -1, seed)))
+    return _row_residues(_times_residues(left, drift)).select("i")
+
+
+def wrong_rows(left: DataFrame, right: DataFrame, stored: DataFrame, seed: int = 42) -> DataFrame:
+    """The rows ``i`` in which ``stored`` differs from ``left * right``, an absent cell being 0.
+
+    ``left * (right * x) - stored * x`` is tested as in ``rows_changed_by``, with the same one-sided
+    error. Residues add up, so the three tables may be valid entries as well as cells.
+    """
+    expected = _times_residues(left, _row_residues(_probed(right, 1, seed)))
+    return _row_residues(expected.union(_probed(stored, -1, seed))).select("i")
+
+
+def _probed(cells: DataFrame, sign: int, seed: int) -> DataFrame:
+    """Each cell with its column's element of the random vector, as ``vals`` by prime."""
+    probe = [sign * draw_below(modulus, seed, f"probe/{modulus}", "j") for modulus in PRIMES]
+    return cells.select("i", "v", F.array(*probe).alias("vals"))
+
+
+def _times_residues(cells: DataFrame, residues: DataFrame) -> DataFrame:
+    return lookup(cells, residues.withColumnRenamed("i", "j"), "j").select("i", "v", "vals")
+
+
+def _row_residues(terms: DataFrame) -> DataFrame:
+    """Per row, the sums ``vals`` of ``v`` times ``vals`` modulo each prime, unless all are zero."""
     prime = f"array{PRIMES}[{{n}}]"
-    residue = f"sum(v % {prime} * vals[{{n}}] % {prime}) % {prime}"
-    residues = elementwise(residue, width).alias("vals")
-    is_non_zero = F.expr(" or ".join(f"vals[{n}] != 0" for n in range(width)))
-
-    def probed(cells: DataFrame, sign: int) -> DataFrame:
-        probe = [sign * draw_below(modulus, seed, f"probe/{modulus}", "j") for modulus in PRIMES]
-        return cells.select("i", "v", F.array(*probe).alias("vals"))
-
-    difference = probed(right, 1).union(probed(replica, -1))
-    drift = difference.groupBy("i").agg(residues).where(is_non_zero)
-    met = lookup(left, drift.withColumnRenamed("i", "j"), "j")
-    return met.groupBy("i").agg(residues).where(is_non_zero).select("i")
+    sums = elementwise(f"sum(v % {prime} * vals[{{n}}] % {prime}) % {prime}", len(PRIMES))
+    is_non_zero = " or ".join(f"vals[{n}] != 0" for n in range(len(PRIMES)))
+    return terms.groupBy("i").agg(sums.alias("vals")).where(is_non_zero)

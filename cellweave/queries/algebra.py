@@ -19,6 +19,7 @@ from cellweave.operators.dense import (
     times_vector,
 )
 from cellweave.operators.multiply import multiply
+from cellweave.operators.scaling import equilibrate
 from cellweave.operators.similarity import nearest_columns, similar_columns
 from cellweave.plans.lineage import materialize
 from cellweave.queries.inputs import (
@@ -171,6 +172,11 @@ SELECT j,
 FROM cosines QUALIFY place <= 5"""
 
 
+def equilibrate_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The left operand, scaled so that the largest cell of every row and column is near 1."""
+    return equilibrate(matrix(spark, data_dir, "left"))
+
+
 def approximate_similar_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly all column pairs of the left operand with a cosine of at least one half."""
     return similar_columns(matrix(spark, data_dir, "left"), threshold=0.5)

@@ -6,7 +6,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellweave.analysis.audit import expected_checksums, rows_changed_by
+from cellweave.analysis.audit import expected_checksums, rows_changed_by, wrong_rows
 from cellweave.analysis.estimates import chain_norm, product_size, value_quantiles
 from cellweave.analysis.profile import profile
 from cellweave.analysis.sampling import project_rows, sampled_gram, sparsify
@@ -18,11 +18,13 @@ from cellweave.analysis.workload import (
     tile_load,
     work_by_inner_index,
 )
+from cellweave.operators.cells import valid_entries
 from cellweave.operators.multiply import multiply
 from cellweave.plans.stacking import stack
-from cellweave.queries.inputs import CHAIN, matrices, matrix, product_sql, with_cells
+from cellweave.queries.inputs import CHAIN, entries, matrices, matrix, product_sql, with_cells
 from cellweave.sources.tables import read_table
 
+AUDITED = ("audit_left", "audit_right", "audit_product")
 PROFILED_TABLES = ("left_entries", "right_entries", "square_entries")
 
 _WITH_TERMS = f"""{with_cells("left", "right")},
@@ -137,6 +139,17 @@ SELECT 'row' AS axis, i AS idx, count(*) AS terms, sum(v)::BIGINT AS total FROM
 UNION ALL SELECT 'column', j, count(*), sum(v)::BIGINT FROM terms GROUP BY j"""
 
 
+def audit_stored_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows in which a stored product is wrong, found without multiplying its operands again."""
+    return wrong_rows(*(valid_entries(entries(spark, data_dir, name)) for name in AUDITED))
+
+
+AUDIT_STORED_PRODUCT_SQL = f"""{with_cells(*AUDITED)}
+SELECT DISTINCT i FROM {product_sql("audit_left_cells", "audit_right_cells")} expected
+FULL JOIN audit_product_cells found USING (i, j)
+WHERE coalesce(expected.v, 0) <> coalesce(found.v, 0)"""
+
+
 def compare_strategy_run_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time and the data moved for left times right, per strategy and block count."""
     return time_strategies(*matrices(spark, data_dir, "left", "right"))

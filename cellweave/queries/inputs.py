@@ -18,6 +18,9 @@ ENTRY_TABLES = {
     "replica": "right_replica",
     "square": "square_entries",
     "weights": "weight_entries",
+    "audit_left": "audit_left",
+    "audit_right": "audit_right",
+    "audit_product": "audit_product",
 }
 
 

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from cellweave import random_matrix
-from cellweave.analysis.audit import PRIMES, rows_changed_by
+from cellweave.analysis.audit import PRIMES, rows_changed_by, wrong_rows
 from cellweave.analysis.estimates import chain_norm, product_size, value_quantiles
 from cellweave.analysis.sampling import project_rows, sampled_gram, sparsify
 from cellweave.learning.classifier import classify
@@ -14,7 +14,8 @@ from cellweave.learning.completion import fit_completion
 from cellweave.learning.factors import top_singular_vectors
 from cellweave.learning.solvers import ridge_weights, smooth_over_graph
 from cellweave.operators.algebra import gram
-from cellweave.operators.similarity import similar_columns
+from cellweave.operators.scaling import equilibrate
+from cellweave.operators.similarity import nearest_columns, similar_columns
 from tests import brute_force
 from tests.support import LONG_MAX, cells_of, frame, keyed, random_cells, table
 
@@ -106,9 +107,11 @@ def test_wide_ridge_problems_are_solved_iteratively(spark):
         return np.sum((design @ weights - targets) ** 2) + 10 * np.sum(np.square(weights))
 
     labels = table(spark, zip(rows, targets.tolist()), "i bigint, target bigint")
-    found = keyed(ridge_weights(frame(spark, features), labels, direct_limit=0).drop("support"))
+    found = keyed(ridge_weights(frame(spark, features), labels).drop("support"))
     best = np.linalg.solve(design.T @ design + 10 * np.eye(len(cols)), design.T @ targets)
     assert loss([found[j] for j in cols]) <= 1.001 * loss(best)
+    exact = keyed(ridge_weights(frame(spark, features), labels, tolerance=1e-20).drop("support"))
+    assert [exact[j] for j in cols] == pytest.approx(best, abs=1e-8)
 
 
 def test_an_unfinished_solve_fails(spark):
@@ -134,3 +137,36 @@ def test_classes_cannot_be_learnt_without_labels(spark):
     cells = frame(spark, {(0, 1): 1})
     with pytest.raises(ValueError, match="no node has a label"):
         classify(cells, cells, table(spark, [(0, None), (5, 1)], "i bigint, label int"))
+
+
+def test_there_is_no_limit_on_the_number_of_classes(spark):
+    own = spark.range(3000).selectExpr("id as i", "id % 1500 as j", "1L as v")
+    labels = spark.range(1500).selectExpr("id as i", "int(id - 700) as label")
+    assert keyed(classify(own, own, labels)) == {n: n % 1500 - 700 for n in range(3000)}
+
+
+def test_a_dot_product_of_one_survives_huge_terms_that_cancel(spark):
+    big = 10**9
+    cells = frame(spark, {(0, 0): big, (1, 0): big + 1, (0, 1): big, (1, 1): 1 - big})
+    assert keyed(nearest_columns(cells).select("j", "neighbor")) == {0: 1, 1: 0}
+
+
+def test_an_audit_names_lost_added_and_reshuffled_rows_only(spark):
+    left, right = {(n, 0): 1 for n in range(4)}, {(0, 0): 2**60, (0, 1): 7}
+    stored = {(0, 0): 2**60, (0, 1): 7, (0, 2): 0, (1, 0): 2**60 + 1, (1, 1): 6, (9, 9): 1}
+    stored |= {(3, 0): 2**60, (3, 1): 7}
+    found = wrong_rows(*(frame(spark, matrix) for matrix in (left, right, stored)))
+    assert keyed(found).keys() == {1, 2, 9}
+
+
+def test_equilibration_is_symmetric_and_reaches_its_bound(spark, either_plan):
+    half = random_cells(4, 12, 12) | {(0, 1): LONG_MAX, (20, 20): 0}
+    matrix = {at: v for (i, j), v in half.items() if i <= j for at in [(i, j), (j, i)]}
+    found = keyed(equilibrate(frame(spark, matrix)), 2)
+    assert {at: row[0] for at, row in found.items()} == matrix
+    assert found[20, 20] == (0, 1, 1, 0)
+    assert all(row[1] == found[j, i][2] for (i, j), row in found.items())
+    scaled = brute_force.by_row({at: abs(row[3]) for at, row in found.items() if row[0]})
+    assert all(0.99 <= max(row.values()) <= 1.01 for row in scaled.values())
+    with pytest.raises(RuntimeError, match="not settled"):
+        equilibrate(frame(spark, matrix), max_iterations=1)
