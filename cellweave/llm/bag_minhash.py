@@ -61,7 +61,7 @@ def band_keys(signature_rows: np.ndarray, bands: int) -> np.ndarray:
 
 
 def _single_levels(bags: Bags, entries: np.ndarray, horizon: np.ndarray) -> Iterator[_Processes]:
-    """The owned levels with a point before the horizon, from trees over 0, 1, 2-3, 4-7 and so on."""
+    """The owned levels with a point before the horizon, from trees over 0, 1, 2-3, 4-7 etc."""
 
     def relevant(nodes: _Processes) -> _Processes:
         is_owned = nodes.level < bags.counts[nodes.entry]

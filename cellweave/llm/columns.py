@@ -41,5 +41,5 @@ def join_by_key(docs: DataFrame, findings: DataFrame, how: str = "inner") -> Dat
 
 
 def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
-    """Free the shuffle files of each stored step at once, so that the steps' disk does not add up."""
+    """Free the shuffle files of each stored step at once, so that they do not pile up."""
     return settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True})

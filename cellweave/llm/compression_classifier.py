@@ -44,7 +44,7 @@ def fit_classifier(
     sample_rows: int = SAMPLE_ROWS,
     sample_bytes: int = SAMPLE_BYTES,
 ) -> CompressionModel:
-    """Learn from ``labels``, a table of ``doc_id`` and a ``label`` that is 1 for good and 0 for bad.
+    """Learn from ``labels``, a table of ``doc_id`` and ``label``: 1 for good and 0 for bad.
 
     Of each class, distinct whole texts are taken in the order of a hash, up to ``sample_rows`` and
     ``sample_bytes``; all labelled rows count towards the classes' shares. The curve is fitted on
@@ -102,7 +102,7 @@ def _sample(
         .groupBy("doc_id")
         .agg(F.expr("if(min(label) = max(label), min(label), null) as label"))
     )
-    texts = docs.select("doc_id", whole_text().alias("text"), F.xxhash64(whole_text()).alias("draw"))
+    texts = docs.select("doc_id", whole_text().alias("text")).withColumn("draw", F.xxhash64("text"))
     sizes = texts.select("doc_id", "draw", F.octet_length("text").alias("n_bytes"))
     labelled, seen = materialize_measured(
         sizes.join(agreed.hint("merge"), "doc_id"),
@@ -124,10 +124,11 @@ def _sample(
 
 def _dictionary(texts: list[bytes]) -> bytes:
     try:
-        return zstandard.train_dictionary(DICTIONARY_BYTES, texts, k=256, d=8, level=LEVEL).as_bytes()
+        trained = zstandard.train_dictionary(DICTIONARY_BYTES, texts, k=256, d=8, level=LEVEL)
     except zstandard.ZstdError:
         # There are too few texts to train on, but they can serve as a dictionary themselves.
         return b"\n".join(texts)
+    return trained.as_bytes()
 
 
 def _calibrate(bad: list[float], good: list[float], prior: float) -> tuple[float, float]:

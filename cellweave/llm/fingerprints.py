@@ -57,11 +57,12 @@ def fingerprint(
 
 def likeness(one: Column | str, other: Column | str) -> Column:
     """The share of samples on which two fingerprints agree, from 0 to 1."""
+
+    def agree(at: Column) -> Column:
+        return F.substring(one, at, SAMPLE_BYTES) == F.substring(other, at, SAMPLE_BYTES)
+
     starts = F.sequence(F.lit(1), F.length(one), F.lit(SAMPLE_BYTES))
-    agreeing = F.filter(
-        starts, lambda at: F.substring(one, at, SAMPLE_BYTES) == F.substring(other, at, SAMPLE_BYTES)
-    )
-    return F.size(agreeing) * SAMPLE_BYTES / F.length(one)
+    return F.size(F.filter(starts, agree)) * SAMPLE_BYTES / F.length(one)
 
 
 def weighted_samples(bags: Bags, samples: int) -> np.ndarray:

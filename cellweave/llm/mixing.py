@@ -102,7 +102,8 @@ def _identity(seed: int) -> list[Column]:
 
 def _sizes(docs: DataFrame, tokens: Column | None, seed: int) -> DataFrame:
     counted = F.size(words(whole_text())) if tokens is None else tokens
-    return docs.select(*_identity(seed), F.greatest(counted.cast("bigint"), F.lit(0)).alias("tokens"))
+    never_null = F.greatest(counted.cast("bigint"), F.lit(0))
+    return docs.select(*_identity(seed), never_null.alias("tokens"))
 
 
 def _weigh(sizes: DataFrame, target: MixTarget) -> DataFrame:

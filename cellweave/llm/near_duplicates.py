@@ -107,7 +107,8 @@ def _sign(texts: DataFrame, likeness: Likeness) -> DataFrame:
         bags = hashing.shingle_bags(coded.dictionary, likeness.shingle_words)
         keys = band_keys(signatures(bags, likeness.bands * likeness.band_rows), likeness.bands)
         buckets = pa.ListArray.from_arrays(likeness.bands * np.arange(len(keys) + 1), keys.ravel())
-        return {"doc_id": chunk["doc_id"], "key": chunk["key"], "buckets": buckets.take(coded.indices)}
+        by_row = buckets.take(coded.indices)
+        return {"doc_id": chunk["doc_id"], "key": chunk["key"], "buckets": by_row}
 
     return map_chunks(texts, sign, "doc_id bigint, key binary, buckets array<bigint>")
 

@@ -25,7 +25,7 @@ class _Stage(NamedTuple):
 
 
 class PrefixTable:
-    """Splits text into the tokens of a vocabulary in which lower ranks merge first, then leftmost."""
+    """Splits text into tokens as if lower ranks merged first, and of equal ones the leftmost."""
 
     def __init__(self, ranks: Mapping[str, float]) -> None:
         self._ranks = ranks

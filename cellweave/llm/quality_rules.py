@@ -42,7 +42,7 @@ def rule_bits(*names: str) -> int:
 
 @dataclass(frozen=True)
 class Policy:
-    """Rejects a document that fails any ``fatal`` rule, or more than ``tolerated`` ``minor`` ones."""
+    """Rejects for any ``fatal`` failure, or for more than ``tolerated`` ``minor`` ones."""
 
     version: int
     fatal: int
@@ -59,7 +59,9 @@ BASE_POLICY = Policy(version=1, fatal=rule_bits("few_words", "repeated_phrases")
 CURRENT_POLICY = Policy(
     version=2,
     fatal=BASE_POLICY.fatal | rule_bits("many_symbols", "few_letters", "mostly_capitals"),
-    minor=rule_bits("many_words", "short_words", "long_words", "repeated_lines", "unfinished_lines"),
+    minor=rule_bits(
+        "many_words", "short_words", "long_words", "repeated_lines", "unfinished_lines"
+    ),
     tolerated=1,
 )
 
@@ -109,7 +111,7 @@ def ablations(ledger: DataFrame, policy: Policy = CURRENT_POLICY) -> DataFrame:
 
 
 def _ledger(docs: DataFrame, carried: Column) -> DataFrame:
-    """Measurements come out of generators, which a filter cannot sink below to compute them anew."""
+    """Measurements come out of a generator, so that a later filter cannot compute them anew."""
     texts = docs.select(carried, F.explode(F.array(whole_text())).alias("text"))
     text = F.col("text")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))

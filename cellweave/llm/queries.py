@@ -95,7 +95,11 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = read_table(spark, data_dir, "labels").selectExpr("doc_id", "quality as label")
     docs = documents(spark, data_dir)
     return score_quality(docs, fit_classifier(docs, labels.where(~held_out))).select(
-        "doc_id", held_out.alias("held_out"), "score", F.expr("int(score >= 0.5) predicted"), "margin"
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        F.expr("int(score >= 0.5) as predicted"),
+        "margin",
     )
 
 

@@ -147,7 +147,7 @@ def _match_in_shards(passages: DataFrame, min_words: int) -> DataFrame:
 
 
 def _shards(rows: Iterable[tuple]) -> Iterator[dict[bytes, list[tuple[bytes, int]]]]:
-    """Pack whole anchors into shards, which map each distinct passage to the places that have it."""
+    """Pack whole anchors into shards, which map each distinct passage to its places."""
     shard, size = defaultdict(list), 0
     for _, of_anchor in groupby(rows, key=itemgetter(0)):
         for _, passage, key, start in of_anchor:

@@ -72,4 +72,5 @@ class SuffixAutomaton:
     def repeated_spans(self, words: Iterable[Hashable], min_words: int) -> list[tuple[int, int]]:
         """The maximal matches of at least ``min_words`` words, as ``(start, end)``."""
         statistics = enumerate(self.matching_statistics(words), start=1)
-        return list({end - length: end for end, length in statistics if length >= min_words}.items())
+        last_end = {end - length: end for end, length in statistics if length >= min_words}
+        return list(last_end.items())

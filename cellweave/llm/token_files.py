@@ -44,7 +44,7 @@ PROBE_WORDS = ("It's ", "one  ", "of ", "the\n\n", "New\t", "York, ", "12 ", "34
 def write_token_files(
     docs: DataFrame, folder: str, end_id: int, tokenizer_path: str | None = None
 ) -> None:
-    """Store the ids of every text, followed by ``end_id``, in a new folder, by ascending ``doc_id``.
+    """Store every text's ids and then ``end_id`` in a new folder, by ascending ``doc_id``.
 
     A null or empty text is just the end id. Null ids come first, and rows with equal ids follow the
     hash of their text. A document of any length stays within one part, and an empty table gives an

@@ -18,7 +18,7 @@ WORDS_PER_CALL = 4096
 
 
 def broadcast_vocabulary(spark: SparkSession, path: str | None, default: str) -> Broadcast[bytes]:
-    """Send the executors a local file, by default the one named ``default`` in ``TOKENIZER_DIR``."""
+    """Send the executors a local file: ``path``, or else ``default`` in ``TOKENIZER_DIR``."""
     file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], default)
     if file.stat().st_size > MAX_VOCABULARY_BYTES:
         raise ValueError(f"{file} is too large for a vocabulary")

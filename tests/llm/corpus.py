@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tests.datasets import supplied_folder
 from tests.support import table
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -93,9 +94,5 @@ def supplied_rows(name: str, scale: str = "sf0.001") -> list[dict]:
     return pq.read_table(f"{supplied_folder(scale)}/{name}.parquet").to_pylist()
 
 
-def supplied_folder(scale: str = "sf0.001") -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
-
-
 def vocabulary_path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)

@@ -46,7 +46,8 @@ def test_each_source_fills_its_quota_in_whole_epochs_and_one_part(spark, either_
         epochs = planned.quota // planned.tokens
         assert {reads[n] for n, own in enumerate(SOURCES) if own == source} <= {epochs, epochs + 1}
     early = Counter(row.source for row in rows if row.progress < 0.5)
-    assert all(0.3 < early[source] / n < 0.7 for source, n in Counter(r.source for r in rows).items())
+    for source, count in Counter(row.source for row in rows).items():
+        assert 0.3 < early[source] / count < 0.7
 
 
 def test_the_mixture_depends_on_the_seed_but_not_on_the_layout(spark):

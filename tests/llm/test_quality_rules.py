@@ -15,12 +15,12 @@ from cellweave.llm.quality_rules import (
     rule_ledger,
 )
 from cellweave.plans.lineage import materialize
+from tests.datasets import supplied_folder
 from tests.llm.corpus import (
     ODD_DOCS,
     cluttered,
     documents,
     prose,
-    supplied_folder,
     supplied_rows,
     tally,
     words_of,
@@ -44,7 +44,7 @@ def measure(text):
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     phrases = list(zip(words, words[1:], words[2:]))
     counts = Counter(phrases)
-    repeats = {at + step for at, seen in enumerate(phrases) if counts[seen] > 1 for step in range(3)}
+    repeats = {at + n for at, seen in enumerate(phrases) if counts[seen] > 1 for n in range(3)}
     return (
         len(words),
         sum(map(len, words)),
@@ -63,7 +63,8 @@ def test_the_query_measures_odd_rows_as_plain_python_does(spark, corpus):
 
 
 def test_short_and_overlapping_repeats_are_counted_exactly(spark):
-    texts = ["a a a", "a a a a", "a b c a b c", "a b c x a b", "a\n \na\n \n a\na\r", "ab c d a bc d"]
+    texts = ["a a a", "a a a a", "a b c a b c", "a b c x a b", "a\n \na\n \n a\na\r"]
+    texts.append("ab c d a bc d")
     rows = rule_ledger(documents(spark, enumerate(texts))).collect()
     assert tally(row[:6] for row in rows) == tally(
         (n, *measure(text)[:5]) for n, text in enumerate(texts)

@@ -53,7 +53,8 @@ def test_the_query_reads_odd_rows_back_in_order_of_id(spark, corpus, library):
     assert tally((row.doc_id, row.n_tokens, row.ids_crc32) for row in rows) == tally(
         (doc_id, len(ids), zlib.crc32(ids)) for doc_id, ids in encoded
     )
-    assert [row.doc_id for row in rows] == [None, None, *sorted(n for n, _ in docs if n is not None)]
+    ascending = sorted(doc_id for doc_id, _ in docs if doc_id is not None)
+    assert [row.doc_id for row in rows] == [None, None, *ascending]
     assert [row.start for row in rows] == [0, *accumulate(row.n_tokens for row in rows[:-1])]
 
 
