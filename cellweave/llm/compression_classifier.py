@@ -1,7 +1,7 @@
 """A quality classifier that asks which of two zstandard dictionaries compresses a text better.
 
 One dictionary is built from good text and one from bad. The difference of the two compressed sizes
-over their sum is a text's *margin*, and a logistic curve turns it into the probability of being
+per byte of text is its *margin*, and a logistic curve turns that into the probability of being
 good. Fitting reads a bounded sample; scoring is one pass without a shuffle.
 """
 
@@ -25,6 +25,8 @@ SAMPLE_ROWS = 2000
 SAMPLE_BYTES = 8 * 2**20
 DICTIONARY_BYTES = 110 * 2**10
 LEVEL = 3
+# Texts are compressed in slices. A long text would otherwise soon become its own dictionary.
+SLICE_BYTES = 512
 FOLDS = 4
 NEWTON_STEPS = 50
 
@@ -82,15 +84,16 @@ def score_quality(docs: DataFrame, model: CompressionModel) -> DataFrame:
 
 
 def margins(texts: Sequence[bytes], dictionaries: Sequence[bytes]) -> np.ndarray:
-    """Between -1 and 1 for each text; positive if the good dictionary compresses it better."""
+    """The bytes that the good dictionary saves over the bad one, per byte of each text."""
+    slices = [
+        [text[at : at + SLICE_BYTES] for at in range(0, len(text), SLICE_BYTES)] for text in texts
+    ]
     sizes = []
     for content in dictionaries:
-        compressor = zstandard.ZstdCompressor(
-            LEVEL, zstandard.ZstdCompressionDict(content), write_dict_id=False
-        )
-        sizes.append(np.array([len(compressor.compress(text)) for text in texts], float))
-    bad, good = sizes
-    return (bad - good) / (bad + good)
+        dictionary = zstandard.ZstdCompressionDict(content)
+        compress = zstandard.ZstdCompressor(LEVEL, dictionary, write_dict_id=False).compress
+        sizes.append([sum(len(compress(part)) for part in parts) for parts in slices])
+    return np.subtract(*sizes) / np.maximum([len(text) for text in texts], 1)
 
 
 def _sample(
@@ -124,7 +127,7 @@ def _sample(
 
 def _dictionary(texts: list[bytes]) -> bytes:
     try:
-        trained = zstandard.train_dictionary(DICTIONARY_BYTES, texts, k=256, d=8, level=LEVEL)
+        trained = zstandard.train_dictionary(DICTIONARY_BYTES, texts, k=64, d=8, level=LEVEL)
     except zstandard.ZstdError:
         # There are too few texts to train on, but they can serve as a dictionary themselves.
         return b"\n".join(texts)
