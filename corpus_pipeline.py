@@ -5,6 +5,8 @@ last return the columns that they were given. A null text counts as empty, ids m
 repeated, and an empty table stays empty; the operators describe the details.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cellweave.llm.columns import short_lived_shuffles
@@ -15,6 +17,8 @@ from cellweave.llm.queries import documents
 from cellweave.llm.secret_scan import redact_secrets
 from cellweave.llm.sentence_pieces import encode_pieces
 from cellweave.plans.lineage import Iterates
+from cellweave.session import build_session
+from cellweave.sources.files import refuse_existing
 
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,3 +66,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in STAGES:
             docs, _ = results.advance(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on a data folder, and save the encoded mixture as a new Parquet table."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output")
+    args = parser.parse_args()
+    spark = build_session("corpus pipeline")
+    refuse_existing(spark, args.output)
+    run(spark, args.data_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
