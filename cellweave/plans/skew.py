@@ -71,7 +71,8 @@ def _identity(rows: DataFrame, on: Sequence[str]) -> list[str]:
     A filter on indices alone sinks below the aggregate that made the cells, down to the scan.
     """
     indices = [name for name in rows.columns if name in ("i", "j", "k") and name not in on]
-    return [*on, *indices] if indices else rows.columns
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
+    return [*on, *indices] if indices else hashable
 
 
 def _hot_keys(loads: DataFrame, tasks: int) -> list[tuple[Row, int]]:
