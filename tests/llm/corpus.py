@@ -82,7 +82,8 @@ def documents(spark: SparkSession, docs: Iterable[Doc], sources: Iterable = ())
 
 def cluttered(docs: DataFrame) -> DataFrame:
     """Add columns named like those that the operators work with."""
-    return docs.withColumns({name: F.lit(name) for name in WORKING_NAMES})
+    extras = {name: F.lit(name) for name in WORKING_NAMES}
+    return docs.withColumns({**extras, "address": F.create_map(F.lit("host"), F.lit("none"))})
 
 
 def tally(rows: Iterable) -> Counter:

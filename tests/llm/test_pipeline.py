@@ -26,8 +26,9 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(spark):
 
     assert ids(filtered) == [1, 6, 6, 7, 7, 10, *range(100, 140), 200, 201, 2**62]
     assert ids(distinct) == ids(redacted) == [1, 6, 7, 7, 10, *range(100, 140), 201, 2**62]
-    assert [row.text[:20] for row in set(redacted) - set(distinct)] == ["password: [REDACTED]"]
-    assert set(mixed) < set(redacted) and ids(mixed).count(201) > 1
+    assert [row.text[:20] for row in redacted if row not in distinct] == ["password: [REDACTED]"]
+    assert all(row in redacted for row in mixed) and not all(row in mixed for row in redacted)
+    assert ids(mixed).count(201) > 1
     library = SentencePieceProcessor(vocabulary_path(DEFAULT_MODEL), add_bos=True, add_eos=True)
     assert sorted(row.ids for row in encoded) == sorted(library.encode(row.text) for row in mixed)
 
