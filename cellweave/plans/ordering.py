@@ -30,8 +30,9 @@ def number_rows(rows: DataFrame, order: Order, name: str) -> tuple[DataFrame, in
         .sortWithinPartitions(*order)
         .withColumns({"_range": F.spark_partition_id(), name: in_range})
     )
-    start, total = _range_starts(ranged, F.lit(1), tasks)
-    return ranged.withColumn(name, start + F.col(name)).drop("_range"), total
+    starts = _range_starts(ranged, F.lit(1))
+    numbered = ranged.withColumn(name, constants(starts)[F.col("_range")] + F.col(name))
+    return numbered.drop("_range"), starts[-1]
 
 
 def sum_before(rows: DataFrame, order: Order, amount: Column, name: str) -> tuple[DataFrame, int]:
@@ -40,18 +41,19 @@ def sum_before(rows: DataFrame, order: Order, amount: Column, name: str) -> tupl
     ranged = materialize(
         rows.repartitionByRange(tasks, *order).withColumn("_range", F.spark_partition_id())
     )
-    start, total = _range_starts(ranged, amount, tasks)
+    starts = _range_starts(ranged, amount)
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    summed = ranged.repartitionById(tasks, "_range").withColumn(
-        name, start + F.sum(amount).over(so_far) - amount
+    summed = ranged.repartitionById(len(starts), "_range").withColumn(
+        name, constants(starts)[F.col("_range")] + F.sum(amount).over(so_far) - amount
     )
-    return summed.drop("_range"), total
+    return summed.drop("_range"), starts[-1]
 
 
-def _range_starts(ranged: DataFrame, amount: Column, ranges: int) -> tuple[Column, int]:
+def _range_starts(ranged: DataFrame, amount: Column) -> list[int]:
+    """The sum before each of the ranges that were actually made, and then the total."""
     subtotals = dict(ranged.groupBy("_range").agg(F.sum(amount)).collect())
-    starts = list(accumulate((subtotals.get(part, 0) for part in range(ranges)), initial=0))
-    return constants(starts)[F.col("_range")], starts[-1]
+    ranges = range(max(subtotals, default=0) + 1)
+    return list(accumulate((subtotals.get(part, 0) for part in ranges), initial=0))
 
 
 def top_per_group(rows: DataFrame, group: str, order: Order, count: int) -> DataFrame:
