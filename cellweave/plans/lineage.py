@@ -7,6 +7,8 @@ its true size, so later broadcast decisions rest on a measurement instead of a g
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar, copy_context
 from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -20,6 +22,8 @@ STEPS_PER_CUT = 4
 # A stored table, and aggregates over its rows by name.
 Measured = tuple[DataFrame, dict[str, Any]]
 
+_ON_THE_WAY: ContextVar[list["Scratch"]] = ContextVar("on_the_way")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session without one gets a temporary folder."""
@@ -64,6 +68,7 @@ class Scratch:
         return stored, seen.get
 
     def _write(self, rows: DataFrame) -> DataFrame:
+        _ON_THE_WAY.get([]).append(self)
         # Indices and scores hardly repeat, so building dictionaries for them is wasted time.
         rows.write.option("parquet.enable.dictionary", False).parquet(self.folder, mode="append")
         return self._spark.read.schema(rows.schema).parquet(self.folder)
@@ -84,6 +89,18 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> Measured:
     return Scratch(rows.sparkSession).store_measured(rows, **measures)
 
 
+def materialize_alone(build: Callable[[], DataFrame]) -> DataFrame:
+    """Store the result of ``build``, and remove all tables that it stored on the way there."""
+    steps: list[Scratch] = []
+    tracked = copy_context()
+    tracked.run(_ON_THE_WAY.set, steps)
+    try:
+        return materialize(tracked.run(build))
+    finally:
+        for step in steps:
+            step.remove()
+
+
 class Iterates:
     """Stores the successive states of a loop, keeping only the last ``keep`` of them."""
 
