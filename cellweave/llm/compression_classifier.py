@@ -12,7 +12,7 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from cellweave.functions.indices import require_positive
@@ -49,9 +49,10 @@ def fit_classifier(
     """Learn from ``labels``, a table of ``doc_id`` and ``label``: 1 for good and 0 for bad.
 
     Of each class, distinct whole texts are taken in the order of a hash, up to ``sample_rows`` and
-    ``sample_bytes``; all labelled rows count towards the classes' shares. The curve is fitted on
-    texts that the dictionaries in question have not seen. Null ids, other labels and ids with both
-    labels are ignored. Without two texts of each class, every score is the smoothed share of ones.
+    ``sample_bytes``; a text that would fill over a quarter of that is passed over. All labelled
+    rows count towards the classes' shares. The curve is fitted on texts that the dictionaries in
+    question have not seen. Null ids, other labels and ids with both labels are ignored. Without two
+    texts of each class, every score is the smoothed share of ones.
     """
     require_positive(sample_rows=sample_rows, sample_bytes=sample_bytes)
     samples, counts = _sample(docs, labels, sample_rows, sample_bytes)
@@ -107,22 +108,27 @@ def _sample(
     )
     texts = docs.select("doc_id", whole_text().alias("text")).withColumn("draw", F.xxhash64("text"))
     sizes = texts.select("doc_id", "draw", F.octet_length("text").alias("n_bytes"))
+    classes = [F.col("label") == label for label in (0, 1)]
     labelled, seen = materialize_measured(
-        sizes.join(agreed.hint("merge"), "doc_id"),
-        bad=F.expr("count_if(label = 0)"),
-        good=F.expr("count_if(label = 1)"),
+        sizes.join(agreed.hint("merge"), "doc_id"), counts=F.array(*map(F.count_if, classes))
     )
 
     chosen = []
-    for label in (0, 1):
-        usable = labelled.where(f"label = {label} and n_bytes between 1 and {max_bytes // FOLDS}")
-        first = usable.select("draw", "n_bytes").distinct().orderBy("draw").take(max_rows)
+    for in_class in classes:
+        usable = labelled.where(in_class & F.col("n_bytes").between(1, max_bytes // FOLDS))
+        first = _lowest_draws(usable.select("draw", "n_bytes").distinct(), max_rows)
         totals = accumulate(row.n_bytes for row in first)
         chosen.append([row.draw for row, total in zip(first, totals) if total <= max_bytes])
     listed = ", ".join(f"{draw}L" for draws in chosen for draw in draws) or "null"
     fetched = dict(texts.where(f"draw in ({listed})").select("draw", "text").distinct().collect())
     samples = [[fetched[draw].encode() for draw in draws] for draws in chosen]
-    return samples, [seen["bad"], seen["good"]]
+    return samples, seen["counts"]
+
+
+def _lowest_draws(rows: DataFrame, count: int) -> list[Row]:
+    """Draws are uniform, so a generous cut-off spares most partitions from sending their lowest."""
+    share = (2 * count + 100) / max(rows.count(), 1)
+    return rows.where(F.col("draw") / 2.0**64 + 0.5 <= share).orderBy("draw").take(count)
 
 
 def _dictionary(texts: list[bytes]) -> bytes:
