@@ -38,7 +38,8 @@ MIN_WORDS = 35
 CROWD = 256
 # A shard is closed at the first change of anchor after this many passages.
 SHARD_PASSAGES = 512
-# The broadcast shard holds at most this many passages of at most this size: 4 MiB of text.
+# A passage is broadcast if it makes up more than one in this many crowded ones, so that fewer than
+# this many are. With the limit on their size, that is at most 4 MiB of text.
 BROADCAST_PASSAGES = 2048
 BROADCAST_PASSAGE_BYTES = 2048
 
@@ -166,10 +167,11 @@ def _match_crowded(passages: DataFrame, min_words: int) -> DataFrame:
     the unmatched windows misses none of its occurrences.
     """
     quotable = passages.where(F.length("passage") <= BROADCAST_PASSAGE_BYTES)
-    by_copies = quotable.groupBy("passage").count().orderBy(F.desc("count"), "passage")
-    most_copied = by_copies.limit(BROADCAST_PASSAGES).collect()
+    copies = quotable.groupBy("passage").count()
+    share = copies.agg(F.sum("count") / BROADCAST_PASSAGES).scalar()
+    most_copied = copies.where(F.col("count") > share).collect()
     reference = passages.sparkSession.sparkContext.broadcast(
-        SuffixAutomaton((bytes(passage).split(), copies) for passage, copies in most_copied)
+        SuffixAutomaton((bytes(passage).split(), count) for passage, count in most_copied)
     )
 
     def stream(chunk: pa.RecordBatch) -> Columns:

@@ -51,7 +51,7 @@ def test_the_query_removes_the_repeats_of_odd_rows(spark, corpus):
 
 @pytest.mark.parametrize(("width", "crowd"), [(8, 1), (8, 150), (9, 10_000), (1, 3)])
 def test_every_route_gives_the_same_words(spark, no_broadcast, monkeypatch, width, crowd):
-    monkeypatch.setattr(substrings, "BROADCAST_PASSAGES", 5)
+    monkeypatch.setattr(substrings, "BROADCAST_PASSAGES", 100)
     draw = random.Random(width)
     texts = [
         "".join(draw.choice("abc") + draw.choice([" ", " ", "\n "]) for _ in range(n))
