@@ -33,7 +33,7 @@ from cellweave.llm.columns import (
     whole_text,
 )
 from cellweave.llm.overlap import open_pairs, rare_shingle_buckets, verified, with_labels
-from cellweave.plans.lineage import materialize
+from cellweave.plans.lineage import materialize, materialize_alone
 from cellweave.plans.skew import lookup
 
 
@@ -63,7 +63,7 @@ def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) ->
     of any length are compared whole.
     """
     with short_lived_shuffles(docs.sparkSession):
-        rows = _label_rows(docs, likeness)
+        rows = materialize_alone(lambda: _label_rows(docs, likeness))
         classes = materialize(
             rows.groupBy("label").agg(F.expr("min(doc_id) class_id"), F.expr("count(*) class_size"))
         )
@@ -77,8 +77,9 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     both id and text, any one stays.
     """
     with short_lived_shuffles(docs.sparkSession):
+        rows = materialize_alone(lambda: _label_rows(docs, likeness))
         first = F.expr("min_by(key, (doc_id is null, doc_id, key)) as key")
-        staying = materialize(_label_rows(docs, likeness).groupBy("label").agg(first).select("key"))
+        staying = materialize(rows.groupBy("label").agg(first).select("key"))
     distinct = docs.select(whole_row(), row_key().alias("key")).dropDuplicates(["key"])
     return join_by_key(distinct, staying, "left_semi").select("row.*")
 
@@ -98,7 +99,7 @@ def _label_rows(docs: DataFrame, likeness: Likeness) -> DataFrame:
     bags = materialize(_shingle(join_by_key(texts, candidates), likeness.shingle_words))
     labels = _connect(members, bags, likeness.threshold)
     of_text = materialize(with_labels(nodes, labels).select("digest", "label"))
-    return materialize(lookup(signed.drop("buckets"), of_text, "digest").drop("digest"))
+    return lookup(signed.drop("buckets"), of_text, "digest").drop("digest")
 
 
 def _sign(texts: DataFrame, likeness: Likeness) -> DataFrame:

@@ -29,7 +29,7 @@ from cellweave.llm import hashing
 from cellweave.llm.batches import Columns, map_chunks, map_partitions
 from cellweave.llm.columns import join_by_key, row_key, short_lived_shuffles, whole_text
 from cellweave.llm.suffix_automaton import SuffixAutomaton
-from cellweave.plans.lineage import materialize
+from cellweave.plans.lineage import materialize, materialize_alone
 from cellweave.plans.sizing import task_count
 from cellweave.plans.skew import lookup
 
@@ -58,16 +58,21 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS, crowd: int = CRO
     require_positive(min_words=min_words, crowd=crowd)
     texts = docs.select("doc_id", row_key().alias("key"), whole_text().alias("text"))
     with short_lived_shuffles(docs.sparkSession):
-        passages = _shared_passages(texts.drop("doc_id"), min_words)
-        is_crowded = F.col("occurrences") > crowd
-        spans = _match_in_shards(passages.where(~is_crowded), min_words).unionByName(
-            _match_crowded(passages.where(is_crowded), min_words)
-        )
-        found = materialize(spans.groupBy("key").agg(F.expr("collect_set((start, end)) as spans")))
+        found = materialize_alone(lambda: _repeats(texts.drop("doc_id"), min_words, crowd))
     schema = f"doc_id bigint, n_words bigint, n_removed bigint, spans {SPANS}, text string"
     return map_chunks(join_by_key(texts, found, "left").drop("key"), _cut_out, schema)
 
 
+def _repeats(texts: DataFrame, min_words: int, crowd: int) -> DataFrame:
+    """``(key, spans)`` for the texts that hold a repeat. The spans may overlap."""
+    passages = _shared_passages(texts, min_words)
+    is_crowded = F.col("occurrences") > crowd
+    spans = _match_in_shards(passages.where(~is_crowded), min_words).unionByName(
+        _match_crowded(passages.where(is_crowded), min_words)
+    )
+    return spans.groupBy("key").agg(F.expr("collect_set((start, end)) as spans"))
+
+
 def _shared_passages(texts: DataFrame, min_words: int) -> DataFrame:
     """``(key, start, anchor, occurrences, passage)`` for the passages that share their anchor."""
     marked = map_chunks(
