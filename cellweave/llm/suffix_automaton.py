@@ -5,66 +5,76 @@ from collections.abc import Hashable, Iterable, Sequence
 ROOT = 0
 
 
+class _Moves(dict[int, dict[Hashable, int]]):
+    """The moves of each state. Most prefixes only ever lead to the next one, and need no entry."""
+
+    def __init__(self, text: Sequence[Hashable]) -> None:
+        self._text = text
+
+    def __missing__(self, prefix: int) -> dict[Hashable, int]:
+        self[prefix] = moves = {self._text[prefix]: prefix + 1}
+        return moves
+
+
 class SuffixAutomaton:
     """Recognises every run of words in a shard of passages, in space linear in their length.
 
     Each passage comes with its number of copies. A state stands for runs that end at the same
     places, and its link leads to their longest suffix that ends at more places. A run therefore
-    occurs twice if some link leads to its state, or if it is part of a passage with copies.
+    occurs twice if some link leads to its state, or if it is part of a passage with copies. State
+    ``n`` is that of the first ``n`` words of the shard; states that are split off follow those.
     """
 
     def __init__(self, passages: Iterable[tuple[Sequence[Hashable], int]]) -> None:
-        self._moves: list[dict[Hashable, int]] = [{}]
-        self._links = [-1]
-        self._lengths = [0]
+        # No word equals a separator, so no run reaches from one passage into the next.
+        self._text: list[Hashable] = [()]
         self._repeated = {ROOT}
-        state = ROOT
         for number, (words, copies) in enumerate(passages):
-            # No word equals this separator, so no run reaches from one passage into the next.
-            state = self._extend(state, (number,))
-            for word in words:
-                state = self._extend(state, word)
-                if copies > 1:
-                    self._repeated.add(state)
+            if copies > 1:
+                self._repeated.update(range(len(self._text), len(self._text) + len(words) + 1))
+            self._text += *words, (number,)
+        self._moves = _Moves(self._text)
+        self._links = [-1] + [ROOT] * len(self._text)
+        self._lengths = list(range(len(self._links)))
+        self._link_prefixes()
         self._repeated.update(self._links)
 
-    def _extend(self, state: int, word: Hashable) -> int:
+    def _link_prefixes(self) -> None:
         moves, links, lengths = self._moves, self._links, self._lengths
-        added = len(moves)
-        moves.append({})
-        links.append(ROOT)
-        lengths.append(lengths[state] + 1)
-        while state >= 0 and word not in moves[state]:
-            moves[state][word] = added
-            state = links[state]
-        if state < 0:
-            return added
-        target = moves[state][word]
-        if lengths[target] == lengths[state] + 1:
-            links[added] = target
-            return added
-        clone = added + 1
-        moves.append(moves[target].copy())
-        links.append(links[target])
-        lengths.append(lengths[state] + 1)
-        links[target] = links[added] = clone
-        while state >= 0 and moves[state][word] == target:
-            moves[state][word] = clone
-            state = links[state]
-        return added
+        for prefix, word in enumerate(self._text, start=1):
+            state = links[prefix - 1]
+            while state >= 0 and (target := moves[state].setdefault(word, prefix)) == prefix:
+                state = links[state]
+            if state < 0:
+                continue
+            if lengths[target] == lengths[state] + 1:
+                links[prefix] = target
+                continue
+            clone = len(links)
+            moves[clone] = moves[target].copy()
+            lengths.append(lengths[state] + 1)
+            links.append(links[target])
+            links[target] = links[prefix] = clone
+            while state >= 0 and moves[state][word] == target:
+                moves[state][word] = clone
+                state = links[state]
 
     def matching_statistics(self, words: Iterable[Hashable]) -> list[int]:
         """For each word, the length of the longest run ending there that the shard holds twice."""
         moves, links, lengths, repeated = self._moves, self._links, self._lengths, self._repeated
+        text, size = self._text, len(self._text)
         state, length, statistics = ROOT, 0, []
         for word in words:
-            while state and word not in moves[state]:
-                state = links[state]
-                length = lengths[state]
-            state = moves[state].get(word, ROOT)
-            length = length + 1 if state else 0
-            if state not in repeated:
-                state = links[state]
+            if state < size and text[state] == word:
+                target = state + 1
+            else:
+                while not (target := moves[state].get(word, ROOT)) and state:
+                    state = links[state]
+                    length = lengths[state]
+            if target in repeated:
+                state, length = target, length + 1 if target else 0
+            else:
+                state = links[target]
                 length = lengths[state]
             statistics.append(length)
         return statistics
