@@ -15,6 +15,7 @@ Anchors say which shard a stretch of text has to meet:
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from functools import cache
 from itertools import groupby
 from operator import itemgetter
 
@@ -180,12 +181,16 @@ def _match_crowded(passages: DataFrame, min_words: int) -> DataFrame:
     )
 
     def stream(chunk: pa.RecordBatch) -> Columns:
-        matched, unmatched = [], []
-        for _, offset, passage in _rows(chunk):
+        @cache
+        def match(passage: bytes) -> tuple[list, list]:
             words = passage.split()
             spans = reference.value.repeated_spans(words, min_words)
+            return spans, list(_open_windows(words, spans, min_words))
+
+        matched, unmatched = [], []
+        for _, offset, passage in _rows(chunk):
+            spans, windows = match(passage)
             matched.append([(offset + start, offset + end) for start, end in spans])
-            windows = _open_windows(words, spans, min_words)
             unmatched.append([(offset + a, offset + b, digest) for a, b, digest in windows])
         return {"key": chunk["key"], "spans": matched, "marks": unmatched}
 
