@@ -1,13 +1,14 @@
 """The document operators applied to the tables of a data folder, with compact results.
 
 Where an operator returns texts or ids, its query returns their digests, so that runs and tools can
-be compared without moving the corpus.
+be compared without moving the corpus. A ``_SQL`` constant states the same result for DuckDB, by
+brute force.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellweave.llm.columns import words
+from cellweave.llm.columns import WORD, words
 from cellweave.llm.compression_classifier import fit_classifier, score_quality
 from cellweave.llm.mixing import PLACEMENT, mix_sources
 from cellweave.llm.near_duplicates import near_duplicate_classes
@@ -23,6 +24,14 @@ from cellweave.sources.tables import read_table
 
 END_OF_DOCUMENT = 2
 
+_NUMBERED_WORDS = f"""texts AS MATERIALIZED (
+    SELECT row_number() OVER () AS n, doc_id, text FROM documents
+),
+places AS (
+    SELECT n, unnest(words) AS word, generate_subscripts(words, 1) AS place
+    FROM (SELECT n, regexp_extract_all(text, '{WORD}') AS words FROM texts)
+)"""
+
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus: ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``."""
@@ -81,6 +90,22 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", digest)
 
 
+REPEATED_PASSAGE_REMOVAL_SQL = f"""WITH {_NUMBERED_WORDS},
+windows AS (
+    SELECT *, if(count(*) OVER ahead = 35, string_agg(word, ' ') OVER ahead, NULL) AS phrase
+    FROM places
+    WINDOW ahead AS (PARTITION BY n ORDER BY place ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING)
+),
+counted AS (SELECT n, place, word, count(phrase) OVER (PARTITION BY phrase) AS copies FROM windows),
+judged AS (
+    SELECT *, max(copies) OVER (PARTITION BY n ORDER BY place ROWS 34 PRECEDING) > 1 AS removed
+    FROM counted
+)
+SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) kept_sha256
+FROM texts LEFT JOIN judged USING (n) GROUP BY n, doc_id"""
+
+
 def token_file_index(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the corpus as token files, and report from them each document's place and checksum."""
     folder = output_folder(spark, output)
@@ -108,6 +133,28 @@ def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_classes(documents(spark, data_dir))
 
 
+DUPLICATE_CLASSES_SQL = f"""WITH RECURSIVE {_NUMBERED_WORDS},
+shingles AS (
+    SELECT n, coalesce(string_agg(word, ' ') OVER ahead, '') AS shingle
+    FROM texts LEFT JOIN places USING (n)
+    WINDOW ahead AS (PARTITION BY n ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+    QUALIFY count(word) OVER ahead = 5 OR coalesce(place, 1) = 1
+),
+bags AS (
+    SELECT n, shingle, count(*) AS weight, sum(count(*)) OVER (PARTITION BY n) AS total
+    FROM shingles GROUP BY n, shingle
+),
+pairs AS (
+    SELECT a.n, b.n AS other, a.total + b.total AS total, sum(least(a.weight, b.weight)) AS shared
+    FROM bags a JOIN bags b USING (shingle) GROUP BY ALL
+),
+links AS MATERIALIZED (SELECT n, other FROM pairs WHERE shared >= 0.8 * (total - shared)),
+reached AS (FROM links UNION SELECT r.n, l.other FROM reached r JOIN links l ON l.n = r.other)
+SELECT own.doc_id, min(member.doc_id) AS class_id, count(*) AS class_size
+FROM reached JOIN texts own USING (n) JOIN texts member ON member.n = other
+GROUP BY own.n, own.doc_id"""
+
+
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reading plan of a flattened mixture: a row for each time that a document is read."""
     return mix_sources(documents(spark, data_dir)).select("doc_id", "source", *PLACEMENT)
