@@ -21,13 +21,18 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD), 0)
 
 
+def digest(value: Column | str) -> Column:
+    """``DIGEST_BYTES`` bytes that stand in for a text in joins."""
+    return F.unhex(F.substring(F.sha2(value, 256), 1, 2 * DIGEST_BYTES))
+
+
 def row_key() -> Column:
     """A join key that is never null, and equal only for rows with the same id and text.
 
     Its first ``DIGEST_BYTES`` bytes depend on the text alone.
     """
-    digest = F.unhex(F.substring(F.sha2(whole_text(), 256), 1, 2 * DIGEST_BYTES))
-    return F.concat(digest, F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary"))
+    spelled_id = F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
+    return F.concat(digest(whole_text()), spelled_id.cast("binary"))
 
 
 def whole_row() -> Column:

@@ -8,27 +8,27 @@ Anchors say which shard a stretch of text has to meet:
    anchors. Neighbouring windows with one anchor form a *passage*. A passage whose anchor occurs
    nowhere else holds no repeat and is never read again.
 2. All passages of an ordinary anchor meet in one small shard, whose automaton is built in place.
-3. A *crowded* anchor would overload a shard. Its passages stay where they are, and the automaton
-   of the most copied ones, a shard of bounded size, is broadcast to them.
+3. A *crowded* anchor would overload a shard. Its distinct passages are spread over all tasks, and
+   the automaton of the most copied ones, a shard of bounded size, is broadcast to them.
 4. The windows of crowded passages that this leaves open are counted one by one, by 128-bit digest.
 """
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from functools import cache
 from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellweave.functions.indices import require_positive
 from cellweave.llm import hashing
 from cellweave.llm.batches import Columns, map_chunks, map_partitions
-from cellweave.llm.columns import join_by_key, row_key, short_lived_shuffles, whole_text
+from cellweave.llm.columns import digest, join_by_key, row_key, short_lived_shuffles, whole_text
 from cellweave.llm.suffix_automaton import SuffixAutomaton
 from cellweave.plans.lineage import materialize, materialize_alone
 from cellweave.plans.sizing import task_count
@@ -169,37 +169,53 @@ def _shards(rows: Iterable[tuple]) -> Iterator[dict[bytes, list[tuple[bytes, int
 def _match_crowded(passages: DataFrame, min_words: int) -> DataFrame:
     """The repeats ``(key, start, end)`` among passages of crowded anchors.
 
+    Each distinct passage is matched once in the whole corpus, and its copies look the result up.
+    """
+    distinct = materialize(passages.groupBy("passage").agg(F.count("*").alias("copies")))
+    found = materialize(
+        _match_distinct(distinct, min_words)
+        .groupBy(F.col("key").alias("digest"))
+        .agg(F.expr("collect_set((start, end)) as spans"))
+    )
+    places = passages.select("key", "start", digest("passage")).toDF("key", "shift", "digest")
+    spans = lookup(places, found, "digest").select("key", "shift", F.inline("spans"))
+    return spans.selectExpr("key", "shift + start as start", "shift + end as end")
+
+
+def _match_distinct(distinct: DataFrame, min_words: int) -> DataFrame:
+    """The repeats ``(key, start, end)`` within each ``passage``, whose digest is the key.
+
     A window that the broadcast shard does not match is unmatched wherever it occurs, so counting
     the unmatched windows misses none of its occurrences.
     """
-    quotable = passages.where(F.length("passage") <= BROADCAST_PASSAGE_BYTES)
-    copies = quotable.groupBy("passage").count()
-    share = copies.agg(F.sum("count") / BROADCAST_PASSAGES).scalar()
-    most_copied = copies.where(F.col("count") > share).collect()
-    reference = passages.sparkSession.sparkContext.broadcast(
-        SuffixAutomaton((bytes(passage).split(), count) for passage, count in most_copied)
-    )
+    reference = _broadcast_shard(distinct)
 
     def stream(chunk: pa.RecordBatch) -> Columns:
-        @cache
-        def match(passage: bytes) -> tuple[list, list]:
+        matched, unmatched = [], []
+        for _, passage, copies in _rows(chunk):
             words = passage.split()
             spans = reference.value.repeated_spans(words, min_words)
-            return spans, list(_open_windows(words, spans, min_words))
-
-        matched, unmatched = [], []
-        for _, offset, passage in _rows(chunk):
-            spans, windows = match(passage)
-            matched.append([(offset + start, offset + end) for start, end in spans])
-            unmatched.append([(offset + a, offset + b, digest) for a, b, digest in windows])
+            matched.append([(0, len(words))] if copies > 1 else spans)
+            unmatched.append(list(_open_windows(words, spans, min_words)))
         return {"key": chunk["key"], "spans": matched, "marks": unmatched}
 
+    keyed = distinct.select(digest("passage").alias("key"), "passage", "copies")
     schema = f"key binary, spans {SPANS}, marks array<struct<start: int, end: int, anchor: binary>>"
-    streamed = materialize(map_chunks(passages.select("key", "start", "passage"), stream, schema))
+    streamed = materialize(map_chunks(keyed, stream, schema))
     counted = _recurring(streamed).select("key", "start", "end")
     return streamed.select("key", F.inline("spans")).unionByName(counted)
 
 
+def _broadcast_shard(distinct: DataFrame) -> Broadcast[SuffixAutomaton]:
+    """The automaton of the most copied passages, fewer than ``BROADCAST_PASSAGES`` of them."""
+    quotable = distinct.where(F.length("passage") <= BROADCAST_PASSAGE_BYTES)
+    share = quotable.agg(F.sum("copies") / BROADCAST_PASSAGES).scalar()
+    most_copied = quotable.where(F.col("copies") > share).collect()
+    return distinct.sparkSession.sparkContext.broadcast(
+        SuffixAutomaton((bytes(passage).split(), copies) for passage, copies in most_copied)
+    )
+
+
 def _open_windows(
     words: list[bytes], spans: list[tuple[int, int]], width: int
 ) -> Iterator[tuple[int, int, bytes]]:

@@ -64,6 +64,15 @@ def test_every_route_gives_the_same_words(spark, no_broadcast, monkeypatch, widt
     )
 
 
+def test_a_copied_passage_outside_the_broadcast_still_matches_a_quotation(spark, monkeypatch):
+    monkeypatch.setattr(substrings, "BROADCAST_PASSAGES", 1)
+    copied = prose(1, 90)
+    quoting = f"{prose(2, 10)} {'  '.join(words_of(copied)[20:55])} {prose(3, 10)}"
+    result = remove_repeats(documents(spark, enumerate([quoting, *[copied] * 30])), crowd=4)
+    spans = {row.doc_id: row.spans for row in result.collect()}
+    assert spans == {0: [(10, 45)]} | dict.fromkeys(range(1, 31), [(0, 90)])
+
+
 def test_spans_are_maximal_and_the_rest_keeps_its_layout(spark):
     shared, too_short = prose(1, 35), prose(2, 34)
     texts = [f"Intro:\n{shared}\n\nOwn  end.", f"{too_short} X {shared}", f"Y {too_short}"]
