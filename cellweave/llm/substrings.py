@@ -15,7 +15,7 @@ Anchors say which shard a stretch of text has to meet:
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import groupby
+from itertools import chain, groupby, product
 from operator import itemgetter
 
 import numpy as np
@@ -46,6 +46,9 @@ BROADCAST_PASSAGE_BYTES = 2048
 
 SPANS = "array<struct<start: int, end: int>>"
 
+# The distinct passages of one anchor, each with its places ``(key, start)``.
+Anchored = dict[bytes, list[tuple[bytes, int]]]
+
 
 def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS, crowd: int = CROWD) -> DataFrame:
     """``(doc_id, n_words, n_removed, spans, text)`` for every row.
@@ -137,15 +140,7 @@ def _match_in_shards(passages: DataFrame, min_words: int) -> DataFrame:
 
     def match(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for shard in _shards(row for chunk in chunks for row in _rows(chunk)):
-            quoted = [(passage.split(), places) for passage, places in shard.items()]
-            automaton = SuffixAutomaton((words, len(places)) for words, places in quoted)
-            found = [
-                (key, offset + start, offset + end)
-                for words, places in quoted
-                for start, end in automaton.repeated_spans(words, min_words)
-                for key, offset in places
-            ]
-            if found:
+            if found := list(_match_shard(shard, min_words)):
                 yield dict(zip(("key", "start", "end"), zip(*found)))
 
     narrow = passages.select("anchor", "passage", "key", "start")
@@ -153,19 +148,39 @@ def _match_in_shards(passages: DataFrame, min_words: int) -> DataFrame:
     return map_partitions(gathered, match, "key binary, start int, end int")
 
 
-def _shards(rows: Iterable[tuple]) -> Iterator[dict[bytes, list[tuple[bytes, int]]]]:
-    """Pack whole anchors into shards, which map each distinct passage to its places."""
-    shard, size = defaultdict(list), 0
+def _shards(rows: Iterable[tuple]) -> Iterator[list[Anchored]]:
+    """Pack whole anchors into shards."""
+    shard, size = [], 0
     for _, of_anchor in groupby(rows, key=itemgetter(0)):
+        shard.append(defaultdict(list))
         for _, passage, key, start in of_anchor:
-            shard[passage].append((key, start))
+            shard[-1][passage].append((key, start))
             size += 1
         if size >= SHARD_PASSAGES:
             yield shard
-            shard, size = defaultdict(list), 0
+            shard, size = [], 0
     yield shard
 
 
+def _match_shard(shard: list[Anchored], min_words: int) -> Iterator[tuple[bytes, int, int]]:
+    """The repeats ``(key, start, end)`` of a shard.
+
+    A passage with copies is a repeat as it stands, so the automaton holds only the anchors that
+    also have a passage without any.
+    """
+    automaton = SuffixAutomaton(
+        (passage.split(), len(places))
+        for anchored in shard
+        if min(map(len, anchored.values())) == 1
+        for passage, places in anchored.items()
+    )
+    for passage, places in chain.from_iterable(anchored.items() for anchored in shard):
+        words = passage.split()
+        spans = [(0, len(words))] if len(places) > 1 else automaton.repeated_spans(words, min_words)
+        for (key, shift), (start, end) in product(places, spans):
+            yield key, shift + start, shift + end
+
+
 def _match_crowded(passages: DataFrame, min_words: int) -> DataFrame:
     """The repeats ``(key, start, end)`` among passages of crowded anchors.
 
