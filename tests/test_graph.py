@@ -90,6 +90,24 @@ def test_flow_separates_bridged_cliques(spark):
         flow_clusters(graph, max_iterations=1)
 
 
+def test_flow_separates_bridged_cliques_whose_chances_are_all_small(spark):
+    graph = frame(spark, clique(range(150)) | clique(range(150, 300)) | {(149, 150): 1})
+    found = keyed(flow_clusters(graph))
+    assert len(set(found.values())) == 2
+    assert found == {n: (0, 150) if n < 150 else (150, 150) for n in range(300)}
+
+
+def test_a_large_uneven_community_keeps_its_leaf_and_spares_its_neighbours(spark, no_broadcast):
+    # Only the chances within a pair reach the threshold, and they are 3% of a row's flow.
+    paired = clique(range(130)) | {(n, n + 1): 2 for n in range(0, 130, 2)}
+    bridges = {(0, 130): 1, (2, 131): 1, (4, 232): 1}
+    graph = frame(spark, paired | clique(range(131, 232)) | clique(range(232, 235)) | bridges)
+    groups = range(131), range(131, 232), range(232, 235)
+    found = keyed(flow_clusters(graph))
+    assert len(set(found.values())) == 3
+    assert found == {n: (group[0], len(group)) for group in groups for n in group}
+
+
 def test_flow_clusters_do_not_depend_on_the_numbering(spark, supplied):
     square = supplied.matrix("square")
     nodes = sorted(brute_force.nodes(square))
