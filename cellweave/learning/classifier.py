@@ -1,6 +1,6 @@
 """Node classes from a node's own features and those of the nodes that it points to."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellweave.operators.cells import transpose
@@ -21,7 +21,8 @@ def classify(
     in the features, so the neighbours' scores are gathered instead of their features.
 
     Scores are a sparse matrix of nodes by classes, so there may be any number of classes. A node
-    chooses among those that share a feature with it, and else gets the most common one.
+    gets the best of them all, whether or not they share a feature; without features, that is the
+    most common one.
     """
     reach = graph.selectExpr("stack(2, i, abs(double(v)), j, 0D) as (i, weight)")
     nodes = materialize(reach.groupBy("i").agg(F.sum("weight").alias("weight")))
@@ -51,15 +52,38 @@ def _class_scores(
     """``(i, j, score)``: the log probability of class ``j`` for node ``i``, up to a constant.
 
     With add-one smoothing a feature weighs ``ln(count + 1) - ln(class total)``. The first part is
-    zero where the count is, and the second needs only the sum of a node's features.
+    zero where the count is, and the second needs only the sum of a node's features. A class is
+    left out for a node only if it cannot be the best.
     """
     counts = multiply(transpose(features), membership).withColumn("v", F.expr("greatest(v, 0)"))
     counts = materialize(counts)
     vocabulary = counts.select("i").distinct().count()
-    totals = counts.groupBy("j").agg((F.sum("v") + vocabulary).alias("total"))
+    totals = sizes.join(counts.groupBy("j").agg(F.sum("v").alias("total")), "j", "left")
+    classes = materialize(totals.withColumn("total", F.expr("coalesce(total, 0)") + vocabulary))
     evidence = materialize(multiply(features, counts.withColumn("v", F.log1p("v"))))
     mass = times_vector(gather, features.groupBy("i").agg(F.expr("sum(double(v)) as x")))
+    mass = materialize(mass)
 
-    scored = lookup(materialize(multiply(gather, evidence)), materialize(mass), "i")
-    scored = lookup(scored, materialize(totals.join(sizes, "j")), "j")
-    return scored.selectExpr("i", "j", "ln(members) + v - y * ln(total) as score")
+    shared = materialize(multiply(gather, evidence))
+    offered = shared.unionByName(_best_without_evidence(shared, mass, classes))
+    offered = materialize(offered.groupBy("i", "j").agg(F.sum("v").alias("v")))
+    scored = lookup(lookup(offered, mass, "i"), classes, "j")
+    # Totals are zero only if no labelled node has a feature, and then the sizes alone decide.
+    return scored.selectExpr("i", "j", "ln(members) + v - y * ln(greatest(total, 1)) as score")
+
+
+def _best_without_evidence(shared: DataFrame, mass: DataFrame, classes: DataFrame) -> DataFrame:
+    """Zero cells ``(i, j, v)`` for the classes that can win on ``ln(members) - y * ln(total)``.
+
+    Among classes of one size, that score's order depends only on the sign of ``y``. A node is
+    offered the first of each size, and one more for each negative cell that it has in ``shared``,
+    since each can put a leader behind. ``n`` labels make fewer than ``sqrt(2 * n)`` sizes.
+    """
+    signed = classes.withColumn("sign", F.expr("explode(array(-1, 0, 1))"))
+    order = Window.partitionBy("sign", "members").orderBy(F.expr("sign * total"), "j")
+    ranked = materialize(signed.select("sign", F.row_number().over(order).alias("place"), "j"))
+    against = shared.where("v < 0").groupBy("i").agg(F.expr("int(count(*)) as setbacks"))
+    wanted = mass.join(against, "i", "left").selectExpr(
+        "i", "int(sign(y)) as sign", "explode(sequence(1, 1 + coalesce(setbacks, 0))) as place"
+    )
+    return lookup(wanted, ranked, ["sign", "place"]).selectExpr("i", "j", "0D as v")

@@ -145,6 +145,31 @@ def test_there_is_no_limit_on_the_number_of_classes(spark):
     assert keyed(classify(own, own, labels)) == {n: n % 1500 - 700 for n in range(3000)}
 
 
+@pytest.mark.parametrize("common", [{(n, 0): 1 for n in range(50)}, {}])
+def test_a_large_class_can_win_without_sharing_a_feature(spark, common):
+    graph = frame(spark, {(n, n): 0 for n in range(52)})
+    features = frame(spark, common | {(50, 1): 1, (50, 2): 9, (51, 1): 1})
+    labels = table(spark, [(n, n // 50) for n in range(51)], "i bigint, label int")
+    assert keyed(classify(graph, features, labels))[51] == 0
+
+
+def test_the_best_of_all_classes_is_chosen_even_against_negative_evidence(spark, no_broadcast):
+    edges = {(n, n): 0 for n in range(120)} | random_cells(1, 120, 120, 0.005)
+    features = random_cells(2, 120, 40, 0.04)
+    labels = [(n, n % 12 if n < 40 else n % 3) for n in range(60)]
+    graph, own, membership = np.zeros((120, 120)), np.zeros((120, 40)), np.zeros((120, 12))
+    for dense, cells in (graph, edges), (own, features), (membership, dict.fromkeys(labels, 1)):
+        dense[tuple(zip(*cells))] = list(cells.values())
+    seen = own + 2 * graph @ own / np.maximum(abs(graph).sum(1, keepdims=True), 1)
+    counts = np.maximum(own.T @ membership, 0)
+    totals = counts.sum(0) + len({j for i, j in features if i < 60})
+    scores = np.log(membership.sum(0)) + seen @ np.log((counts + 1) / totals)
+
+    taught = table(spark, labels, "i bigint, label int")
+    found = keyed(classify(frame(spark, edges), frame(spark, features), taught))
+    assert sum(scores[n, found[n]] < scores[n].max() - 1e-5 for n in range(120)) == 0
+
+
 def test_a_dot_product_of_one_survives_huge_terms_that_cancel(spark):
     big = 10**9
     cells = frame(spark, {(0, 0): big, (1, 0): big + 1, (0, 1): big, (1, 1): 1 - big})
