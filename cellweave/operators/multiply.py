@@ -4,7 +4,7 @@
 Strategy            What moves                                   Suits
 ==================  ===========================================  ================================
 auto                A small operand is broadcast; otherwise      Anything not measured yet
-                    as ``outer_product``
+                    packed right rows go to the result rows
 outer_product       Each cell once, then the partial sums        Very sparse, very large operands
 row_block           All of the right operand, to every block     A small right operand
 row_block_pruned    To each block, only the rows that it needs   Blocks that touch few columns
@@ -27,13 +27,8 @@ from pyspark.sql import functions as F
 from cellweave.functions.indices import grid_side, hashed_part, require_positive
 from cellweave.operators.blocks import block_terms, grid_layout, plan_blocks, row_layout
 from cellweave.operators.cells import sum_cells, valid_entries
-from cellweave.operators.terms import (
-    as_left,
-    as_right,
-    broadcast_terms,
-    product_terms,
-    sum_of_terms,
-)
+from cellweave.operators.rowwise import RowParts, terms_by_row
+from cellweave.operators.terms import as_left, as_right, broadcast_terms, sum_of_terms
 from cellweave.plans.sizing import fits_broadcast
 from cellweave.plans.skew import balanced_join, balanced_sides, has_hot_key
 from cellweave.session import enforce_overflow_checks
@@ -94,7 +89,7 @@ def plan_product(
     enforce_overflow_checks(left.sparkSession)
     left, right = left.select("i", "j", "v"), right.select("i", "j", "v")
     if strategy == "auto":
-        return PlannedProduct(_add_up(product_terms(left, right)), strategy)
+        return PlannedProduct(multiply_by_row(left, right).together(), strategy)
     if broadcast and fits_broadcast(right):
         terms = broadcast_terms(as_left(left), as_right(right), "i")
         return PlannedProduct(_add_up(terms), "broadcast")
@@ -121,6 +116,12 @@ def plan_product(
     return PlannedProduct(cells.drop("piece"), strategy, pieces)
 
 
+def multiply_by_row(left: DataFrame, right: DataFrame) -> RowParts:
+    """The product under ``auto``, with the rows that lie in one task each apart from the rest."""
+    terms = terms_by_row(left.select("i", "j", "v"), right.select("i", "j", "v"))
+    return terms.per_cell(sum_of_terms())
+
+
 def multiply_entries(left: DataFrame, right: DataFrame) -> DataFrame:
     """The product of two tables of raw entries, as ``multiply`` gives it for their cells.
 

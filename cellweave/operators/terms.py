@@ -36,12 +36,16 @@ def product_terms(left: DataFrame, right: DataFrame, by: Sequence[str] = ()) ->
     """
     enforce_overflow_checks(left.sparkSession)
     left, right = as_left(left), as_right(right)
+    terms = terms_if_small(left, right, by)
+    return balanced_join(left, right, [*by, "k"]) if terms is None else terms
+
+
+def terms_if_small(left: DataFrame, right: DataFrame, by: Sequence[str]) -> DataFrame | None:
+    """The terms of renamed operands by a broadcast, or None if the smaller fails the size check."""
     small, large, line = right, left, "i"
     if estimated_bytes(left) < estimated_bytes(right):
         small, large, line = left, right, "j"
-    if fits_broadcast(small):
-        return broadcast_terms(large, small, line, by)
-    return balanced_join(left, right, [*by, "k"])
+    return broadcast_terms(large, small, line, by) if fits_broadcast(small) else None
 
 
 def broadcast_terms(

@@ -42,6 +42,11 @@ class Salting:
         """What to add to the join keys."""
         return [self.column] if self.pieces else []
 
+    @property
+    def is_hot(self) -> Column:
+        """True for the rows of a hot key."""
+        return self._piece_count() > 1
+
     def split(self, rows: DataFrame) -> DataFrame:
         """Give each row one piece, chosen by its content so that a retried task agrees."""
         if not self.pieces:
@@ -90,8 +95,17 @@ def salt_hot_keys(rows: DataFrame, on: Sequence[str], tasks: int) -> Salting:
 
     Keys are counted on a sample. It decides only where rows go, never which rows are kept.
     """
-    counted = rows.where(F.hash(*_identity(rows, on)) % COUNT_ONE_IN == 0)
-    loads = counted.groupBy(F.xxhash64(*on).alias("key")).agg(F.count("*").alias("load"))
+    return salt_by_load(counted_rows(rows, on), on, F.lit(1), tasks)
+
+
+def counted_rows(rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The one row in ``COUNT_ONE_IN`` on which keys are counted."""
+    return rows.where(F.hash(*_identity(rows, on)) % COUNT_ONE_IN == 0)
+
+
+def salt_by_load(rows: DataFrame, on: Sequence[str], load: Column, tasks: int) -> Salting:
+    """Plan pieces for the keys whose rows have more ``load`` than one of ``tasks`` should get."""
+    loads = rows.groupBy(F.xxhash64(*on).alias("key")).agg(F.sum(load).alias("load"))
     return Salting(on, {row.key: 2**halvings for row, halvings in _hot_keys(loads, tasks)})
 
 
