@@ -105,3 +105,11 @@ def test_a_hot_result_row_is_added_up_across_tasks(spark, no_coalescing):
     product = multiply(frame(spark, left), frame(spark, right))
     assert cells_of(product) == brute_force.product(left, right)
     assert largest_share(product) < 0.2
+
+
+def test_flow_is_pruned_before_it_is_stored(spark, watch):
+    stored = watch(Scratch, "_write", lambda table, *_: table.count())
+    links = SQUARE | {(j, i): 1 for i, j in SQUARE}
+    with pytest.raises(RuntimeError, match="not settled"):
+        flow_clusters(frame(spark, SQUARE), max_iterations=1)
+    assert max(stored) < len(brute_force.product(links, links)) / 3
