@@ -5,6 +5,7 @@ import itertools
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cellweave.functions.vectors import constants
 from cellweave.graph.edges import links, name_groups, nodes_of, with_end_values
 from cellweave.graph.relaxation import relax, settle
 from cellweave.operators.cells import both_ways
@@ -14,6 +15,9 @@ from cellweave.plans.stacking import union_all
 
 HOPS_PER_CONTRACTION = 16
 ORDERS_PER_PHASE = 6
+# Large components are sought around this many nodes, with at least so many edges in and out.
+PIVOTS = 256
+MIN_PIVOT_DEGREE = 3
 
 
 def _priority(order: int, node: str) -> Column:
@@ -54,10 +58,16 @@ def strongly_connected(cells: DataFrame) -> DataFrame:
     whole component is found. Nodes that disagree on either cannot share a component, so the edges
     between them are dropped. Several random orders at once cut even long chains up in few phases.
     Sources and sinks lie on no cycle, so they are trimmed off before each phase.
+
+    A phase sends all its priorities along every edge many times. The bulk of large components is
+    therefore merged first, after a search that crosses most edges only a few times.
     """
     graphs = Iterates()
     edges, remaining = graphs.advance(cells.where("v != 0 and i != j").select("i", "j"))
     found = []
+    merged = _around_pivots(edges)
+    if merged is not None:
+        edges, remaining = graphs.advance(_contracted(edges, merged))
     while remaining["rows"]:
         edges, _ = graphs.advance(_trimmed(edges))
         first_order = len(found) * ORDERS_PER_PHASE
@@ -68,9 +78,49 @@ def strongly_connected(cells: DataFrame) -> DataFrame:
 
     alone = nodes_of(cells).selectExpr("i", "struct(-1 as draw, i as owner) as label")
     labelled = union_all([alone, *found]).groupBy("i").agg(F.max("label").alias("label"))
+    if merged is not None:
+        labelled = materialize(labelled)
+        inherited = lookup(merged, labelled.toDF("pivot", "label"), "pivot").select("i", "label")
+        labelled = labelled.join(merged, "i", "left_anti").unionByName(inherited)
     return name_groups(materialize(labelled), "component")
 
 
+def _around_pivots(edges: DataFrame) -> DataFrame | None:
+    """Nodes ``(i, pivot)`` found on a cycle with a well-linked node; None without such pivots.
+
+    The search may stop short of a component's far ends, which then share a cycle with the pivot in
+    the contracted graph.
+    """
+    ends = edges.selectExpr("stack(2, i, false, j, true) as (i, enters)")
+    degrees = ends.groupBy("i").agg(F.expr("least(count_if(enters), count_if(not enters)) degree"))
+    best = degrees.where(F.col("degree") >= MIN_PIVOT_DEGREE).orderBy(F.desc("degree"), "i")
+    if not (chosen := [row.i for row in best.take(PIVOTS)]):
+        return None
+    pivots = constants(chosen)
+    rank = F.when(F.col("i").isin(chosen), F.array_position(pivots, F.col("i")) - 1)
+    starts = nodes_of(edges).select(F.expr("explode(array(i, ~i)) as node"), rank.alias("rank"))
+    states = Iterates()
+    state, _ = states.advance(starts.toDF("i", "rank"))
+    state, _ = relax(_both_directions(edges), state, HOPS_PER_CONTRACTION, states)
+    ranks = state.groupBy(F.expr("greatest(i, ~i) as i")).agg(
+        F.expr("if(count(rank) = 2 and min(rank) = max(rank), int(min(rank)), null) as rank")
+    )
+    return states.advance(ranks.dropna().select("i", pivots[F.col("rank")].alias("pivot")))[0]
+
+
+def _contracted(edges: DataFrame, merged: DataFrame) -> DataFrame:
+    """The edges that remain when the nodes of ``merged`` are replaced by their pivots."""
+    for end in "ij":
+        edges = lookup(edges, merged.toDF(end, "pivot"), end, "left")
+        edges = edges.withColumn(end, F.coalesce("pivot", end)).drop("pivot")
+    return edges.where("i != j").select("i", "j").distinct()
+
+
+def _both_directions(edges: DataFrame) -> DataFrame:
+    """The graph at no cost, beside the reversed graph on mirrored nodes ``~i`` below zero."""
+    return edges.selectExpr("stack(2, i, j, ~j, ~i) as (i, j)", "0L as v")
+
+
 def _trimmed(edges: DataFrame) -> DataFrame:
     """The edges between nodes that have both an incoming and an outgoing one."""
     ends = edges.selectExpr("stack(2, i, false, j, true) as (i, enters)")
@@ -81,9 +131,9 @@ def _trimmed(edges: DataFrame) -> DataFrame:
 def _priority_bounds(edges: DataFrame, orders: range) -> DataFrame:
     """Per node, a hash ``bounds`` of its lowest priorities, and a ``label`` if they close a cycle.
 
-    Both directions are searched at once, the reversed graph on mirrored nodes ``~i`` below zero.
+    Both directions are searched at once.
     """
-    doubled = edges.selectExpr("stack(2, i, j, ~j, ~i) as (i, j)", "0L as v")
+    doubled = _both_directions(edges)
     starts = nodes_of(edges).withColumns({f"lowest{n}": _priority(n, "i") for n in orders})
     lowest = settle(doubled, starts.withColumn("i", F.expr("explode(array(i, ~i))")))
     labels = [

@@ -84,6 +84,16 @@ def watch(monkeypatch):
     return start
 
 
+def test_the_bulk_of_a_large_component_is_merged_before_the_phases(spark, watch):
+    rings = {(n, n + 1): 1 for n in range(1000, 1006)} | {(1003, 1001): 1, (1006, 1005): 1}
+    graph = scattered(3, 300, 300, 6) | rings | {(0, 1000): 1, (2000, 0): 1}
+    graph |= {(n, n + 1): 1 for n in range(3000, 3018)} | {(1, 3000): 1, (3018, 2): 1}
+    searched = watch(components, "_priority_bounds", lambda _, edges, orders: edges.count())
+    found = keyed(components.strongly_connected(frame(spark, graph)))
+    assert found == brute_force.components(graph, strong=True)
+    assert sum(searched) < len(graph) / 10
+
+
 def test_the_largest_cells_of_a_product_are_found_without_shuffling_it(spark):
     product = brute_force.product(SQUARE, WIDE)
     largest = largest_per_row(multiply(frame(spark, SQUARE), frame(spark, WIDE)), 1)
