@@ -3,10 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellweave.operators.cells import both_ways
 from cellweave.plans.lineage import Iterates, materialize
 from cellweave.plans.pinned import pinned
 from cellweave.plans.skew import lookup
 
+# A relative gain this small is the rounding of a few operations on doubles.
+ROUNDING = 1e-15
+
 
 def equilibrate(cells: DataFrame, tolerance: float = 0.005, max_iterations: int = 39) -> DataFrame:
     """Add ``row_scale``, ``col_scale`` and ``scaled_v``, the product of both with ``v``.
@@ -26,23 +30,49 @@ def equilibrate(cells: DataFrame, tolerance: float = 0.005, max_iterations: int
 
 
 def _line_scales(cells: DataFrame, tolerance: float, max_iterations: int) -> DataFrame:
-    """A factor ``(i, x)`` per line, where column ``j`` is line ``~j``, below zero."""
-    mirrored = cells.where("v != 0").selectExpr(
-        "stack(2, i, ~j, ~j, i) as (i, j)", "abs(double(v)) as v"
-    )
+    """A factor ``(i, x)`` per line, where column ``j`` is line ``~j``, below zero.
+
+    A line's ``peak`` is its largest cell under the factors of the crossing lines alone. After the
+    first iteration no scaled cell exceeds 1, so factors and peaks only grow, and the later ones
+    need just the cells that could still raise a peak.
+    """
+    sizes = cells.where("v != 0").selectExpr("i", "~j as j", "abs(double(v)) as v")
+    error = F.expr("coalesce(max(abs(x * peak - 1)), 0)")
     states = Iterates()
-    scales = materialize(mirrored.selectExpr("i", "1D as x").distinct())
-    # A null on the diagonal hands each line its own factor, so an iteration reads them only once.
-    with pinned(mirrored.union(scales.selectExpr("i", "i", "null"))) as (matrix,):
-        for steps_left in range(max_iterations, -1, -1):
-            own = "max(if(v is null, x, null))"
-            measured = matrix.meet(scales).groupBy("i")
-            measured, seen = states.advance_cheaply(
-                measured.agg(F.expr(f"{own} as x"), F.expr(f"{own} * max(v * x) as largest")),
-                steps_left,
-                error=F.expr("coalesce(max(abs(largest - 1)), 0)"),
-            )
-            if seen["error"] <= tolerance:
-                return states.advance(measured.select("i", "x"))[0]
-            scales = measured.selectExpr("i", "x / sqrt(largest) as x")
-    raise RuntimeError(f"the scaling has not settled after {max_iterations} iterations")
+    unscaled = both_ways(sizes).groupBy("i").agg(F.expr("1D as x"), F.max("v").alias("peak"))
+    lines, seen = states.advance(unscaled, error=error)
+    if seen["error"] > tolerance and max_iterations > 0:
+        # The unscaled peaks are whole numbers, which travel in fewer bytes than the factors.
+        crossing = lookup(both_ways(sizes), lines.selectExpr("i as j", "peak"), "j")
+        offers = crossing.selectExpr("i", "v", "1 / sqrt(peak) as x")
+        scales = _rescaled(lines).withColumn("peak", F.lit(0.0))
+        lines, seen = states.advance(_raised(scales, offers), error=error)
+    if seen["error"] > tolerance and max_iterations > 1:
+        with pinned(both_ways(materialize(_contenders(sizes, lines)))) as (matrix,):
+            for steps_left in reversed(range(max_iterations - 1)):
+                scales = _rescaled(lines)
+                raised = _raised(scales, matrix.meet(scales.select("i", "x")))
+                lines, seen = states.advance_cheaply(raised, steps_left, error=error)
+                if seen["error"] <= tolerance:
+                    return states.advance(lines.select("i", "x"))[0]
+    if seen["error"] > tolerance:
+        raise RuntimeError(f"the scaling has not settled after {max_iterations} iterations")
+    return lines.select("i", "x")
+
+
+def _rescaled(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("x", F.expr("x / sqrt(x * peak)"))
+
+
+def _raised(lines: DataFrame, offers: DataFrame) -> DataFrame:
+    """Raise the peaks by cells ``(i, v)`` that come with the factor ``x`` of their other line."""
+    best = offers.groupBy("i").agg(F.expr("max(v * x) as offer"))
+    met = lines.join(best.hint("merge"), "i", "left")
+    return met.selectExpr("i", "x", "greatest(peak, offer) as peak")
+
+
+def _contenders(sizes: DataFrame, lines: DataFrame) -> DataFrame:
+    """The cells that could raise a peak, given that no factor ever exceeds ``1 / peak``."""
+    met = lookup(sizes, lines.where("i < 0").selectExpr("i as j", "peak as col_peak"), "j")
+    met = lookup(met, lines.where("i >= 0").selectExpr("i", "peak as row_peak"), "i")
+    return met.where(F.col("v") > F.expr("row_peak * col_peak") * (1 + ROUNDING)).select(*"ijv")

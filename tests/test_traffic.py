@@ -94,6 +94,18 @@ def test_the_bulk_of_a_large_component_is_merged_before_the_phases(spark, watch)
     assert sum(searched) < len(graph) / 10
 
 
+def test_scaling_iterates_over_few_cells_and_finds_the_factors_of_all(spark, watch):
+    cells = scattered(4, 300, 120, 8)
+    iterated = watch(scaling, "pinned", lambda _, mirrored: mirrored.count() / 2)
+    found = keyed(scaling.equilibrate(frame(spark, cells)).select("i", "j", "scaled_v"), 2)
+    dense = np.zeros((300, 120))
+    dense[*zip(*cells)] = list(cells.values())
+    while np.abs(np.append(dense.max(axis=0), dense.max(axis=1)) - 1).max() > 0.005:
+        dense /= np.sqrt(np.outer(dense.max(axis=1), dense.max(axis=0)))
+    assert found == pytest.approx({position: dense[position] for position in cells}, rel=1e-12)
+    assert sum(iterated) < len(cells) / 3
+
+
 def test_the_largest_cells_of_a_product_are_found_without_shuffling_it(spark):
     product = brute_force.product(SQUARE, WIDE)
     largest = largest_per_row(multiply(frame(spark, SQUARE), frame(spark, WIDE)), 1)
