@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellweave.operators.cells import narrowed, operand
-from cellweave.operators.terms import product_terms
+from cellweave.operators.rowwise import RowParts, terms_by_row
 from cellweave.operators.updates import CELL, refusal_reason, updated_cells
 from cellweave.plans.lineage import Scratch
 from cellweave.plans.stacking import stack
@@ -123,15 +123,14 @@ class ProductStore:
             return
         if stored < INITIAL:
             cells = self.operands.cells().select(*CELL, "v")
-            terms = product_terms(operand(cells, "L"), operand(cells, "R"))
-            self._product.commit(current, lambda: _counted_cells({1: terms}))
+            terms = terms_by_row(operand(cells, "L"), operand(cells, "R"))
+            self._product.commit(current, lambda: _counted_cells(terms, "1"))
             return
         with Scratch(self._spark) as scratch:
             touched = self.operands.touched(stored)
             changes = scratch.store(touched.where("old_v is distinct from new_v"))
-            old = _terms_through(changes, "old_v", self.operands.cells(stored))
-            new = _terms_through(changes, "new_v", self.operands.cells(current))
-            self._product.commit(current, lambda: _counted_cells({-1: old, 1: new}))
+            terms = _terms_through(changes, *map(self.operands.cells, (stored, current)))
+            self._product.commit(current, lambda: _counted_cells(terms, "sign"))
 
     def cells(self, version: int | None = None) -> DataFrame:
         """The product's cells at ``version``, by default now."""
@@ -150,18 +149,27 @@ class ProductStore:
         return compared.where("old_v is distinct from new_v")
 
 
-def _terms_through(changes: DataFrame, value: str, cells: DataFrame) -> DataFrame:
-    """The terms of ``L * R`` in ``cells`` that involve a changed cell, each once."""
-    changed = changes.selectExpr(*CELL, f"{value} as v").dropna()
+def _terms_through(changes: DataFrame, before: DataFrame, after: DataFrame) -> RowParts:
+    """The terms that involve a changed cell, each once, with ``sign`` -1 if old and 1 if new.
+
+    They make up a single product. In ``pairing`` -1 and 1, the changed left cells meet all right
+    cells of their version. In ``pairing`` 0, the other left cells meet the changed right cells.
+    """
+    changed = changes.selectExpr(*CELL, "stack(2, -1, old_v, 1, new_v) as (sign, v)").dropna()
     changed_left, changed_right = operand(changed, "L"), operand(changed, "R")
-    left, right = (operand(cells.select(*CELL, "v"), tag) for tag in "LR")
-    unchanged_left = left.join(changed_left, ["i", "j"], "left_anti")
-    return product_terms(changed_left, right.where(keys_of(changed_left, "j", "i"))).unionByName(
-        product_terms(unchanged_left, changed_right)
+    before, after = (cells.select(*CELL, "v") for cells in (before, after))
+    unchanged_left = operand(before, "L").join(operand(changes, "L"), ["i", "j"], "left_anti")
+    right = operand(stack({-1: before, 1: after}, "sign"), "R")
+    needed_right = right.where(keys_of(changed_left, "j", "i"))
+    lefts = changed_left.withColumnRenamed("sign", "pairing").unionByName(
+        unchanged_left.withColumn("pairing", F.lit(0))
+    )
+    rights = needed_right.withColumn("pairing", F.col("sign")).unionByName(
+        changed_right.withColumn("pairing", F.lit(0))
     )
+    return terms_by_row(lefts, rights, by=["pairing"])
 
 
-def _counted_cells(terms_by_sign: dict[int, DataFrame]) -> DataFrame:
-    signed = stack(terms_by_sign, "sign").groupBy("i", "j")
-    value = F.expr("sum(sign * cast(a * b as decimal(19, 0))) as v")
-    return signed.agg(value, F.sum("sign").alias("terms"))
+def _counted_cells(terms: RowParts, sign: str) -> DataFrame:
+    value = F.expr(f"sum({sign} * cast(a * b as decimal(19, 0))) as v")
+    return terms.per_cell(value, F.expr(f"sum({sign}) as terms")).together()

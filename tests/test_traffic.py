@@ -135,3 +135,13 @@ def test_flow_is_pruned_before_it_is_stored(spark, watch):
     with pytest.raises(RuntimeError, match="not settled"):
         flow_clusters(frame(spark, SQUARE), max_iterations=1)
     assert max(stored) < len(brute_force.product(links, links)) / 3
+
+
+def test_a_stored_product_shuffles_no_terms(spark, tmp_path, watch):
+    moved = watch(incremental, "_counted_cells", lambda cells, *_: shuffled_rows(cells))
+    store = incremental.ProductStore(spark, str(tmp_path))
+    store.operands.load(frame(spark, SQUARE), frame(spark, WIDE))
+    store.refresh()
+    product = brute_force.product(SQUARE, WIDE)
+    assert cells_of(store.cells()) == product
+    assert max(moved) < len(product) / 3
