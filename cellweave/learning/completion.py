@@ -59,27 +59,34 @@ def fit_completion(
         raise ValueError("penalties must be positive")
     known, seen = materialize_measured(known, mean=F.avg("v"), scale=F.stddev_pop("v"))
     mean, scale = seen["mean"] or 0.0, seen["scale"] or 1.0
-    scaled = known.withColumn("v", (F.col("v") - mean) / scale)
+    scaled = f"(v - {mean!r}D) / {scale!r}D"
     penalty = np.diag([factor_penalty] * rank + [offset_penalty])
 
     start = F.transform(draw_signs(rank, seed, "start", "i"), lambda sign: sign * INITIAL_FACTOR)
     columns = known.selectExpr("j as i").distinct().withColumn("vals", F.array_append(start, 0.0))
     sides = Iterates(keep=2)
-    with pinned(scaled, transpose(scaled)) as (to_rows, to_columns):
+    with pinned(known, transpose(known)) as (to_rows, to_columns):
         for _ in range(iterations):
-            rows, _ = sides.advance(_best_response(to_rows, columns, penalty))
-            columns, _ = sides.advance(_best_response(to_columns, rows, penalty))
+            rows, _ = sides.advance(_best_response(to_rows, scaled, columns, penalty))
+            columns, _ = sides.advance(_best_response(to_columns, scaled, rows, penalty))
     return CompletionModel(mean, scale, rank, rows, columns)
 
 
-def _best_response(matrix: PinnedMatrix, other_side: DataFrame, penalty: np.ndarray) -> DataFrame:
-    """The ridge regression of each row of ``matrix`` on the other side's factors and a constant."""
+def _best_response(
+    matrix: PinnedMatrix, scaled: str, other_side: DataFrame, penalty: np.ndarray
+) -> DataFrame:
+    """Per row, the ridge regression of SQL ``scaled`` on the other side's factors and a constant.
+
+    The equations have far more numbers than their inputs, so the inputs are what is shuffled.
+    """
     size = len(penalty)
-    inputs = [*(f"vals[{n}]" for n in range(size - 1)), "1D"]
+    factors = [f"vals[{n}] as factor{n}" for n in range(size - 1)]
+    met = matrix.meet_by_row(other_side, *factors, f"{scaled} - vals[{size - 1}] as target")
+    inputs = [*(f"factor{n}" for n in range(size - 1)), "1D"]
     lower = np.tril_indices(size)
-    sums = [f"sum({term} * (v - vals[{size - 1}]))" for term in inputs]
+    sums = [f"sum({term} * target)" for term in inputs]
     sums += [f"sum({inputs[a]} * {inputs[b]})" for a, b in zip(*lower)]
-    equations = matrix.meet(other_side).groupBy("i").agg(F.array(*map(F.expr, sums)).alias("vals"))
+    equations = met.groupBy("i").agg(F.array(*map(F.expr, sums)).alias("vals"))
 
     def solve(packed: np.ndarray) -> np.ndarray:
         grams = np.zeros((len(packed), size, size))

@@ -2,13 +2,14 @@
 
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellweave.functions.vectors import weighted_sums
 from cellweave.plans.sizing import input_bytes, task_count
-from cellweave.plans.skew import salt_hot_keys
+from cellweave.plans.skew import Salting, salt_hot_keys
 from cellweave.session import for_execution, own_session
 
 # A matrix smaller than this per core is not worth a task on every core in every iteration.
@@ -32,6 +33,7 @@ class PinnedMatrix:
     """
 
     def __init__(self, cells: DataFrame, tasks: int) -> None:
+        self._source = cells
         self._tasks = tasks
         self._salting = salt_hot_keys(cells, ["j"], tasks)
         self._keys = ["j", *self._salting.columns]
@@ -49,6 +51,19 @@ class PinnedMatrix:
         sent = sent.repartition(self._tasks, *self._keys).hint("merge")
         return self._cells.join(sent, self._keys)
 
+    def meet_by_row(self, vector: DataFrame, *columns: str) -> DataFrame:
+        """``i`` and the SQL ``columns`` of ``meet``, a row in one task and a hot row in several.
+
+        For sums that are much wider than their inputs, this moves less than partial sums would.
+        """
+        keys = ["i", *self._row_salting.columns]
+        met = self._row_salting.split(self.meet(vector)).selectExpr(*columns, *keys)
+        return met.repartition(self._tasks, *keys).drop(*self._row_salting.columns)
+
+    @cached_property
+    def _row_salting(self) -> Salting:
+        return salt_hot_keys(self._source, ["i"], self._tasks)
+
     def times_vector(self, vector: DataFrame) -> DataFrame:
         """The product with a vector ``(i, x)``, in the same form."""
         return self.meet(vector).groupBy("i").agg(F.expr("sum(v * x) as x"))

@@ -145,3 +145,10 @@ def test_a_stored_product_shuffles_no_terms(spark, tmp_path, watch):
     product = brute_force.product(SQUARE, WIDE)
     assert cells_of(store.cells()) == product
     assert max(moved) < len(product) / 3
+
+
+def test_completion_shuffles_no_normal_equations(spark, watch):
+    plans = watch(completion, "_best_response", lambda fitted, *_: final_plan(fitted))
+    completion.fit_completion(frame(spark, WIDE), iterations=1)
+    assert len(plans) == 2
+    assert not any("Exchange" in plan.split("partial_sum")[0] for plan in plans)
