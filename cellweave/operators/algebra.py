@@ -27,7 +27,7 @@ def power(cells: DataFrame, exponent: int) -> DataFrame:
     """A square matrix multiplied by itself, ``exponent`` factors in all.
 
     Powers fill in quickly, so each step multiplies by the sparse original. Repeated squaring would
-    take fewer steps but far more terms.
+    take fewer steps but far more terms. The power stands on the right, where long rows pack well.
     """
     require_positive(exponent=exponent)
     powers = Iterates()
@@ -35,7 +35,7 @@ def power(cells: DataFrame, exponent: int) -> DataFrame:
     for step in range(1, exponent):
         if step > 1:
             result, _ = powers.advance(result)
-        result = multiply(result, cells)
+        result = multiply(cells, result)
     return result
 
 

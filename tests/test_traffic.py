@@ -152,3 +152,9 @@ def test_completion_shuffles_no_normal_equations(spark, watch):
     completion.fit_completion(frame(spark, WIDE), iterations=1)
     assert len(plans) == 2
     assert not any("Exchange" in plan.split("partial_sum")[0] for plan in plans)
+
+
+def test_a_cube_shuffles_nothing_larger_than_the_square(spark):
+    cube = power(frame(spark, SQUARE), 3)
+    assert shuffled_rows(cube) < 1.5 * len(brute_force.product(SQUARE, SQUARE))
+    assert cells_of(cube) == brute_force.product(SQUARE, SQUARE, SQUARE)
