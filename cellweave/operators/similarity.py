@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cellweave.operators.algebra import row_dot_products
 from cellweave.operators.cells import both_ways, drop_zeros, sum_cells, transpose, widened
+from cellweave.operators.rowwise import terms_by_row
 from cellweave.operators.terms import product_terms, sum_of_terms
 from cellweave.plans.lineage import materialize, materialize_measured
 from cellweave.plans.ordering import top_per_group
@@ -16,27 +17,34 @@ from cellweave.plans.skew import lookup
 TIE_SCALE = 1e9
 # In rows with more cells than this, columns meet only if those rows could make them similar.
 LONG_ROW = 128
+# No part of a dot product exceeds the largest squared length, so up to this 64 bits are enough.
+LARGEST_NARROW_SQUARE = 2**62
 
 
 def nearest_columns(cells: DataFrame, count: int = 5) -> DataFrame:
     """Each column's most similar others as ``(j, place, neighbor, cosine)``, exactly.
 
-    Only positive cosines qualify. Each pair is summed once and then offered to both its columns.
+    Only positive cosines qualify. A large sparse matrix sums and ranks each column's pairs in one
+    task, so they are never shuffled; otherwise a pair is summed once and offered to both columns.
     The lengths travel with the cells, so the much larger table of pairs is never joined. Dot
-    products are summed as wide integers, so their sign is right however much cancels.
+    products are summed as exact integers, so their sign is right however much cancels.
     """
     values = drop_zeros(cells).select("i", "j", "v")
-    lengths = values.groupBy("j").agg(F.expr("sqrt(sum(double(v) * v)) as length"))
-    measured = widened(materialize(lookup(values, lengths, "j")))
-    terms = product_terms(transpose(measured).withColumnRenamed("length", "own_length"), measured)
+    squares = values.groupBy("j").agg(F.expr("sum(double(v) * v) as square"))
+    measured, seen = materialize_measured(lookup(values, squares, "j"), largest=F.max("square"))
+    if (seen["largest"] or 0) > LARGEST_NARROW_SQUARE or dict(values.dtypes)["v"] != "bigint":
+        measured = widened(measured)
+    terms = terms_by_row(transpose(measured).withColumnRenamed("square", "own_square"), measured)
+    once = terms.whole is None
     pairs = (
-        terms.where("i < j")
-        .groupBy("i", "j")
-        .agg(F.expr("double(sum(a * b)) / max(own_length * length) as cosine"))
+        terms.each(lambda part: part.where("i < j" if once else "i != j"))
+        .per_cell(F.expr("double(sum(a * b)) / max(sqrt(own_square) * sqrt(square)) as cosine"))
+        .together()
         .where("cosine > 0")
         .withColumn("closeness", F.floor(F.col("cosine") * TIE_SCALE + 0.5))
     )
-    nearest = top_per_group(both_ways(pairs), "i", [F.desc("closeness"), "j"], count)
+    offers = both_ways(pairs) if once else pairs
+    nearest = top_per_group(offers, "i", [F.desc("closeness"), "j"], count)
     return nearest.selectExpr("i as j", "place", "j as neighbor", "cosine")
 
 

@@ -158,3 +158,14 @@ def test_a_cube_shuffles_nothing_larger_than_the_square(spark):
     cube = power(frame(spark, SQUARE), 3)
     assert shuffled_rows(cube) < 1.5 * len(brute_force.product(SQUARE, SQUARE))
     assert cells_of(cube) == brute_force.product(SQUARE, SQUARE, SQUARE)
+
+
+def test_column_pairs_are_ranked_where_they_are_summed(spark):
+    cells = scattered(7, 600, 500, 12)
+    dense = np.zeros((600, 500))
+    dense[*zip(*cells)] = list(cells.values())
+    dense /= np.linalg.norm(dense, axis=0)
+    cosines = dense.T @ dense - np.eye(500)
+    nearest = nearest_columns(frame(spark, cells), count=1)
+    assert shuffled_rows(nearest) < 2 * len(cells)
+    assert keyed(nearest.select("j", "cosine")) == pytest.approx(dict(enumerate(cosines.max(0))))
