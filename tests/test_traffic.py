@@ -169,3 +169,11 @@ def test_column_pairs_are_ranked_where_they_are_summed(spark):
     nearest = nearest_columns(frame(spark, cells), count=1)
     assert shuffled_rows(nearest) < 2 * len(cells)
     assert keyed(nearest.select("j", "cosine")) == pytest.approx(dict(enumerate(cosines.max(0))))
+
+
+def test_a_projection_shuffles_no_terms(spark):
+    basis = scattered(8, 1000, 800, 4)
+    expected = brute_force.product({(j, i): v for (i, j), v in basis.items()}, SQUARE, basis)
+    projected = project(frame(spark, SQUARE), frame(spark, basis))
+    assert shuffled_rows(projected) < len(expected) / 3
+    assert cells_of(projected) == expected
