@@ -177,3 +177,12 @@ def test_a_projection_shuffles_no_terms(spark):
     projected = project(frame(spark, SQUARE), frame(spark, basis))
     assert shuffled_rows(projected) < len(expected) / 3
     assert cells_of(projected) == expected
+
+
+def test_a_chain_shuffles_no_terms(spark, tmp_path, watch):
+    narrow = scattered(9, 1000, 16, 16)
+    moved = watch(resumable, "multiply", lambda product, *_: shuffled_rows(product))
+    chain = [frame(spark, factor) for factor in (SQUARE, SQUARE, narrow)]
+    product = cells_of(resumable.multiply_chain(chain, str(tmp_path)))
+    assert product == brute_force.product(SQUARE, SQUARE, narrow)
+    assert max(moved) < 1.5 * len(narrow)
