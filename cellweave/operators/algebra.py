@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cellweave.functions.indices import LONG_MAX, range_part, require_positive
 from cellweave.operators.cells import shapes_of, sum_cells, transpose
 from cellweave.operators.multiply import multiply
+from cellweave.operators.rowwise import terms_by_row
 from cellweave.operators.terms import product_terms, sum_of_terms
 from cellweave.plans.lineage import Iterates, materialize
 from cellweave.plans.ordering import top_per_group
@@ -88,10 +89,10 @@ def panel_products(left: DataFrame, right: DataFrame, panels: int = 4) -> DataFr
     require_positive(panels=panels)
     left_shape, right_shape = shapes_of(left, right)
     inner_size = max(left_shape.cols, right_shape.rows)
-    terms = product_terms(left, right).withColumn("panel", range_part("k", inner_size, panels))
-    sums = terms.groupBy("i", "j").agg(
+    terms = terms_by_row(left.withColumn("panel", range_part("j", inner_size, panels)), right)
+    sums = terms.per_cell(
         *(F.expr(f"sum(a * b) filter (where panel = {n}) as v{n}") for n in range(panels))
-    )
+    ).together()
     running = list(accumulate((f"coalesce(v{n}, 0)" for n in range(panels)), "{} + {}".format))
     parts = ", ".join(f"{n}, v{n}, {running[n]}" for n in range(panels))
     partial = sums.selectExpr("i", "j", f"stack({panels}, {parts}) as (panel, v, running_v)")

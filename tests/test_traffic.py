@@ -186,3 +186,11 @@ def test_a_chain_shuffles_no_terms(spark, tmp_path, watch):
     product = cells_of(resumable.multiply_chain(chain, str(tmp_path)))
     assert product == brute_force.product(SQUARE, SQUARE, narrow)
     assert max(moved) < 1.5 * len(narrow)
+
+
+def test_panels_shuffle_no_terms(spark):
+    product = brute_force.product(SQUARE, WIDE)
+    partial = panel_products(frame(spark, SQUARE), frame(spark, WIDE))
+    assert shuffled_rows(partial) < len(product) / 3
+    second = {(i, k): v for (i, k), v in SQUARE.items() if 250 <= k < 500}
+    assert cells_of(partial.where("panel = 1")) == brute_force.product(second, WIDE)
