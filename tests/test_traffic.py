@@ -194,3 +194,10 @@ def test_panels_shuffle_no_terms(spark):
     assert shuffled_rows(partial) < len(product) / 3
     second = {(i, k): v for (i, k), v in SQUARE.items() if 250 <= k < 500}
     assert cells_of(partial.where("panel = 1")) == brute_force.product(second, WIDE)
+
+
+def test_quantiles_of_a_product_shuffle_no_terms(spark):
+    values = list(brute_force.product(SQUARE, WIDE).values())
+    median = value_quantiles(multiply(frame(spark, SQUARE), frame(spark, WIDE)), [50])
+    assert shuffled_rows(median) < len(values) / 3
+    assert np.percentile(values, 49.5) <= median.first().v <= np.percentile(values, 50.5)
