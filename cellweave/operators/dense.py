@@ -34,10 +34,14 @@ def times_dense(cells: DataFrame, dense: DataFrame, width: int) -> DataFrame:
     """The dense product, for the rows that meet a row of ``dense``.
 
     A dense row travels as one record, so the join and the sum handle ``width`` times fewer rows
-    than they would with the matrix in coordinate form. An element without any term is null.
+    than they would with the matrix in coordinate form. An element without any term is null. Rows
+    are gathered before they are summed, so a task holds a sum per result row and not per cell.
     """
     dense = dense.selectExpr("i as j", "vals")
-    met = lookup(gather(cells, "i") if looks_small(dense) else cells, dense, "j")
+    if looks_small(dense):
+        met = lookup(gather(cells, "i"), dense, "j")
+    else:
+        met = gather(lookup(cells, dense, "j"), "i", origin=cells)
     return met.groupBy("i").agg(weighted_sums(width))
 
 

@@ -136,14 +136,16 @@ def lookup(
     return joined.drop(*salting.columns)
 
 
-def gather(rows: DataFrame, key: str) -> DataFrame:
+def gather(rows: DataFrame, key: str, origin: DataFrame | None = None) -> DataFrame:
     """Bring the rows of each key into one task, and those of a hot key into several.
 
     A partial aggregate gains nothing while a key's rows are scattered. Where its sums are much
-    wider than its input, it is cheaper to move the narrow rows together first.
+    wider than its input, it is cheaper to move the narrow rows together first. For rows that come
+    from a lookup, name its ``origin``, so that keys are counted without running the join.
     """
+    origin = rows if origin is None else origin
     tasks = task_count(rows)
-    salting = Salting([key], {}) if fits_broadcast(rows) else salt_hot_keys(rows, [key], tasks)
+    salting = Salting([key], {}) if fits_broadcast(origin) else salt_hot_keys(origin, [key], tasks)
     return salting.split(rows).repartition(tasks, key, *salting.columns).drop(*salting.columns)
 
 

@@ -201,3 +201,13 @@ def test_quantiles_of_a_product_shuffle_no_terms(spark):
     median = value_quantiles(multiply(frame(spark, SQUARE), frame(spark, WIDE)), [50])
     assert shuffled_rows(median) < len(values) / 3
     assert np.percentile(values, 49.5) <= median.first().v <= np.percentile(values, 50.5)
+
+
+def test_a_task_holds_one_dense_sum_per_result_row(spark):
+    dense = spark.range(5000).selectExpr("id as i", "array(1L, id) as vals")
+    product = times_dense(frame(spark, WIDE), dense, 2)
+    assert "Exchange" not in final_plan(product).split("partial_sum")[0]
+    assert keyed(product) == {
+        i: [sum(row.values()), sum(j * v for j, v in row.items())]
+        for i, row in brute_force.by_row(WIDE).items()
+    }
