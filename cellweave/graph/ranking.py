@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cellweave.functions.indices import require_positive
 from cellweave.operators.cells import positive_cells, transpose
+from cellweave.operators.tall import sum_by_index
 from cellweave.plans.lineage import Iterates, materialize, materialize_measured
 from cellweave.plans.pinned import pinned
 from cellweave.plans.skew import lookup
@@ -54,7 +55,7 @@ def hubs_and_authorities(cells: DataFrame, iterations: int = 10) -> tuple[DataFr
     unit_scores = []
     with pinned(weights, transpose(weights)) as both_directions:
         for done, matrix in enumerate(both_directions * iterations, start=1):
-            scores = matrix.times_vector(scores)
+            scores = sum_by_index(matrix.meet(scores).selectExpr("i", "v * x as x"))
             if done % PRODUCTS_PER_RESCALE == 0 or done >= 2 * iterations - 1:
                 scores, seen = states.advance(scores, square=F.expr("sum(x * x)"))
                 scores = scores.withColumn("x", F.col("x") / math.sqrt(seen["square"] or 1))

@@ -8,9 +8,13 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # Above this many triangular factors, they are merged in a stage of their own before being fetched.
 FACTORS_FETCHED = 256
+# A task adds up this many amounts at a time, and sends a record per block of 2**12 indices.
+AMOUNTS_PER_SUM = 2**21
+BLOCK_BITS = 12
 
 
 def map_rows(dense: DataFrame, rule: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
@@ -26,6 +30,40 @@ def map_rows(dense: DataFrame, rule: Callable[[np.ndarray], np.ndarray]) -> Data
     return dense.select("i", "vals").mapInArrow(apply, "i bigint, vals array<double>")
 
 
+def sum_by_index(amounts: DataFrame) -> DataFrame:
+    """Add up doubles ``(i, x)`` by index, moving little more than the 8 bytes of each partial sum.
+
+    Each task sums what it has, so no index is hot, and packs neighbouring indices into one record.
+    """
+    limit, bits = AMOUNTS_PER_SUM, BLOCK_BITS
+
+    def pack(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        rows = pa.Table.from_batches(held)
+        indices, places = np.unique(rows["i"].to_numpy(), return_inverse=True)
+        blocks, starts = np.unique(indices >> bits, return_index=True)
+        bounds = np.append(starts, len(indices)).astype(np.int32)
+        offsets = pa.ListArray.from_arrays(bounds, (indices % 2**bits).astype(np.int16))
+        sums = pa.ListArray.from_arrays(bounds, np.bincount(places, rows["x"].to_numpy()))
+        return pa.record_batch({"block": blocks, "offsets": offsets, "sums": sums})
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in filter(len, batches):
+            held.append(batch)
+            if sum(map(len, held)) >= limit:
+                yield pack(held)
+                held = []
+        if held:
+            yield pack(held)
+
+    schema = "block bigint, offsets array<smallint>, sums array<double>"
+    packed = amounts.selectExpr("bigint(i) as i", "double(x) as x").mapInArrow(partial_sums, schema)
+    arrived = packed.repartition("block").selectExpr("*", "posexplode(offsets) as (place, low)")
+    summed = arrived.groupBy("block", "low").agg(F.expr("sum(sums[place]) as x"))
+    index = F.expr(f"shiftleft(block, {bits}) + low").cast(amounts.schema["i"].dataType)
+    return summed.select(index.alias("i"), "x")
+
+
 def triangular_factor(dense: DataFrame, width: int) -> np.ndarray:
     """``R`` of the QR decomposition of a stored matrix. It has the same singular values.
 

@@ -211,3 +211,13 @@ def test_a_task_holds_one_dense_sum_per_result_row(spark):
         i: [sum(row.values()), sum(j * v for j, v in row.items())]
         for i, row in brute_force.by_row(WIDE).items()
     }
+
+
+def test_partial_scores_travel_in_blocks(spark, watch):
+    plans = watch(Iterates, "advance", lambda _, states, scores: final_plan(scores))
+    cells = SQUARE | {(LONG_MAX, 2**40): 5, (4096, 4095): 7}
+    rows, _ = hubs_and_authorities(frame(spark, cells), iterations=1)
+    assert not any("Exchange" in plan.split("partial_sum")[0] for plan in plans)
+    sums = {i: sum(row.values()) for i, row in brute_force.by_row(cells).items()}
+    length = np.linalg.norm(list(sums.values()))
+    assert keyed(rows) == pytest.approx({i: total / length for i, total in sums.items()})
