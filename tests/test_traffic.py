@@ -221,3 +221,9 @@ def test_partial_scores_travel_in_blocks(spark, watch):
     sums = {i: sum(row.values()) for i, row in brute_force.by_row(cells).items()}
     length = np.linalg.norm(list(sums.values()))
     assert keyed(rows) == pytest.approx({i: total / length for i, total in sums.items()})
+
+
+def test_products_are_compared_without_widening_their_rows_first(spark):
+    agreement = strategy_agreement(frame(spark, SQUARE), frame(spark, SQUARE))
+    assert "Exchange" in final_plan(agreement).split("Union")[0].rsplit("HashAggregate", 1)[1]
+    assert {row.mismatches for row in agreement.collect()} == {0}
