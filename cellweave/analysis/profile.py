@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellweave.operators.cells import is_valid_entry
+from cellweave.plans.lineage import materialize_in_small_tasks
 
 
 def profile(entries: DataFrame) -> DataFrame:
-    """One row of figures about raw entries, from a single scan.
+    """One row of figures about raw entries, from a single scan. Runs a job.
 
     ``invalid`` entries have a null field or a negative index, and take no part in the figures on
     cells. ``repeated_cells`` have several entries. ``longest_row`` and ``longest_col`` are the most
@@ -39,4 +40,5 @@ def profile(entries: DataFrame) -> DataFrame:
     }
     totals = lines.selectExpr(*(f"coalesce({sql}, 0L) as {name}" for name, sql in figures.items()))
     density = F.expr("try_divide(cells, double(n_rows) * n_cols) as density")
-    return totals.select(*totals.columns[:-2], density, *totals.columns[-2:])
+    ordered = totals.select(*totals.columns[:-2], density, *totals.columns[-2:])
+    return materialize_in_small_tasks(ordered)

@@ -14,7 +14,8 @@ from typing import Any, Self
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from cellweave.session import for_execution
+from cellweave.plans.sizing import small_task_settings
+from cellweave.session import for_execution, own_session
 from cellweave.sources.files import hadoop_path
 
 STEPS_PER_CUT = 4
@@ -89,6 +90,12 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> Measured:
     return Scratch(rows.sparkSession).store_measured(rows, **measures)
 
 
+def materialize_in_small_tasks(rows: DataFrame) -> DataFrame:
+    """As ``materialize``, for aggregates that take many times the room of what they shuffle."""
+    with own_session(rows.sparkSession, small_task_settings(rows)):
+        return materialize(rows)
+
+
 def materialize_alone(build: Callable[[], DataFrame]) -> DataFrame:
     """Store the result of ``build``, and remove all tables that it stored on the way there."""
     steps: list[Scratch] = []

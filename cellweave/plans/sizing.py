@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame
 STORED_BYTES_PER_TASK = 8 * 2**20
 # What a row counts towards the broadcast threshold, however well it is compressed.
 MIN_BYTES_PER_ROW = 4
+# Rows compress less well in a shuffle than columns do in Parquet.
+SHUFFLED_PER_STORED_BYTE = 3
+MAX_PARTITIONS = 2**15
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -76,3 +79,16 @@ def task_count(*inputs: DataFrame, growth: int = 1) -> int:
     cores = spark.sparkContext.defaultParallelism
     waves = 1 + growth * sum(map(input_bytes, inputs)) // (STORED_BYTES_PER_TASK * cores)
     return min(waves * cores, max(spark._jconf.numShufflePartitions(), growth * cores))
+
+
+def small_task_settings(rows: DataFrame) -> dict[str, int]:
+    """Settings that give the shuffles of ``rows`` more tasks, not larger ones, as input grows."""
+    by_size = SHUFFLED_PER_STORED_BYTE * input_bytes(rows) // STORED_BYTES_PER_TASK
+    # Spark takes a source that is not made of files to be as large as can be.
+    wanted = min(by_size, MAX_PARTITIONS) if rows.inputFiles() else 0
+    partitions = max(wanted, rows.sparkSession._jconf.numShufflePartitions())
+    return {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": STORED_BYTES_PER_TASK,
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": partitions,
+        "spark.sql.shuffle.partitions": partitions,
+    }

@@ -227,3 +227,9 @@ def test_products_are_compared_without_widening_their_rows_first(spark):
     agreement = strategy_agreement(frame(spark, SQUARE), frame(spark, SQUARE))
     assert "Exchange" in final_plan(agreement).split("Union")[0].rsplit("HashAggregate", 1)[1]
     assert {row.mismatches for row in agreement.collect()} == {0}
+
+
+def test_a_larger_matrix_is_profiled_in_more_tasks(spark, no_coalescing, monkeypatch):
+    monkeypatch.setattr(sizing, "STORED_BYTES_PER_TASK", 2**13)
+    entries = materialize(frame(spark, WIDE))
+    assert max(map(max, stage_tasks(spark, lambda: profile(entries).collect()))) > 32
