@@ -15,6 +15,8 @@ REJECTION_REASON = """
          when i is null or j is null or v is null then 'not a 64-bit integer'
          when i < 0 or j < 0 then 'negative index'
     end"""
+# The second version of the format stores integers as packed differences.
+COMPACT_PARQUET = {"parquet.writer.version": "v2", "parquet.enable.dictionary": False}
 SINGLE_FILE_NAME = "part-00000"
 
 
@@ -96,7 +98,8 @@ def write_text(cells: DataFrame, folder: str, tag: str | None = None) -> None:
 def write_text_file(cells: DataFrame, folder: str, tag: str | None = None) -> None:
     """Write a matrix as the only file of ``folder``, replacing the file of an earlier call.
 
-    Lines are made in parallel and only the last step, which appends them to the file, is one task.
+    Cells are computed and staged in parallel, as Parquet, which is far smaller than their lines.
+    Only the last step, which streams them into the file, is one task.
     The finished file is renamed over the old one, so a failed run leaves the old matrix in place.
     A folder that holds any other data is refused, not emptied.
     """
@@ -108,8 +111,11 @@ def write_text_file(cells: DataFrame, folder: str, tag: str | None = None) -> No
     staging = f"{folder}/_staging-{uuid.uuid4().hex}"
     files, staging_path = hadoop_path(spark, staging)
     try:
-        format_lines(cells, tag).repartition(1).write.text(staging)
-        (written,) = matching(spark, f"{staging}/part-*")
+        cells = cells.select("i", "j", "v")
+        cells.write.options(**COMPACT_PARQUET).parquet(f"{staging}/cells")
+        staged = spark.read.schema(cells.schema).parquet(f"{staging}/cells")
+        format_lines(staged, tag).coalesce(1).write.text(f"{staging}/text")
+        (written,) = matching(spark, f"{staging}/text/part-*")
         _rename_over(spark, written, f"{folder}/{SINGLE_FILE_NAME}")
     finally:
         files.delete(staging_path, True)

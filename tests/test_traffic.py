@@ -233,3 +233,10 @@ def test_a_larger_matrix_is_profiled_in_more_tasks(spark, no_coalescing, monkeyp
     monkeypatch.setattr(sizing, "STORED_BYTES_PER_TASK", 2**13)
     entries = materialize(frame(spark, WIDE))
     assert max(map(max, stage_tasks(spark, lambda: profile(entries).collect()))) > 32
+
+
+def test_a_single_file_is_written_without_shuffling_its_lines(spark, tmp_path):
+    jobs = stage_tasks(spark, lambda: write_text_file(frame(spark, WIDE), str(tmp_path)))
+    assert {len(stages) for stages in jobs} == {1}
+    assert [file.name for file in tmp_path.glob("[!.]*")] == ["part-00000"]
+    assert cells_of(read_text(spark, str(tmp_path))) == WIDE
