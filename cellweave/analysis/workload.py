@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cellweave.functions.indices import grid_side, range_part
 from cellweave.operators.cells import shapes_of
-from cellweave.plans.lineage import materialize
+from cellweave.plans.lineage import materialize, materialize_in_small_tasks
 from cellweave.plans.ordering import sum_before
 from cellweave.plans.skew import lookup
 from cellweave.plans.stacking import report, total, union_all
@@ -81,7 +81,7 @@ def replication_cost(
             ("grid", grid_side(count), grid_side(count)),
         )
     ]
-    return report(per_index, costs)
+    return materialize_in_small_tasks(report(per_index, costs))
 
 
 def _blocks_with_a_row(blocks: int) -> Column:

@@ -235,6 +235,12 @@ def test_a_larger_matrix_is_profiled_in_more_tasks(spark, no_coalescing, monkeyp
     assert max(map(max, stage_tasks(spark, lambda: profile(entries).collect()))) > 32
 
 
+def test_larger_operands_are_costed_in_more_tasks(spark, no_coalescing, monkeypatch):
+    monkeypatch.setattr(sizing, "STORED_BYTES_PER_TASK", 2**14)
+    cells = materialize(frame(spark, WIDE))
+    assert max(map(max, stage_tasks(spark, lambda: replication_cost(cells, cells).collect()))) > 32
+
+
 def test_a_single_file_is_written_without_shuffling_its_lines(spark, tmp_path):
     jobs = stage_tasks(spark, lambda: write_text_file(frame(spark, WIDE), str(tmp_path)))
     assert {len(stages) for stages in jobs} == {1}
