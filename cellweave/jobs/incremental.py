@@ -7,7 +7,9 @@ from cellweave.operators.cells import narrowed, operand
 from cellweave.operators.rowwise import RowParts, terms_by_row
 from cellweave.operators.updates import CELL, refusal_reason, updated_cells
 from cellweave.plans.lineage import Scratch
+from cellweave.plans.sizing import small_task_settings
 from cellweave.plans.stacking import stack
+from cellweave.session import own_session
 from cellweave.sources.store import APPENDING, VersionedTable, keys_of, newest, summing
 from cellweave.sources.tables import ENTRY_SCHEMA, INCREMENT_SCHEMA, UPDATE_SCHEMA
 
@@ -43,7 +45,8 @@ class OperandStore:
         cells = stack({"L": left, "R": right}, "tag").withColumns(
             {"last_update_id": F.lit(None).cast("bigint"), "version": F.lit(INITIAL)}
         )
-        self._cells.commit(INITIAL, lambda: cells)
+        with own_session(cells.sparkSession, small_task_settings(cells)):
+            self._cells.commit(INITIAL, lambda: cells)
 
     def merge(self, updates: DataFrame) -> None:
         """Apply the updates that the store has not seen, and quarantine the unusable ones.
@@ -61,7 +64,8 @@ class OperandStore:
             if delivered.isEmpty():
                 return
         checked = delivered.withColumn("reason", refusal_reason())
-        self._updates.commit(max(recorded, INITIAL) + 1, lambda: checked)
+        with own_session(updates.sparkSession, small_task_settings(checked)):
+            self._updates.commit(max(recorded, INITIAL) + 1, lambda: checked)
         self._catch_up()
 
     def _catch_up(self) -> None:
@@ -76,7 +80,8 @@ class OperandStore:
         earlier = earlier.join(usable.select(*CELL).distinct(), CELL, "left_semi")
         history = usable.unionByName(earlier)
         outcome = updated_cells(self.cells(INITIAL).where(is_touched), history)
-        self._cells.commit(version, lambda: outcome.withColumn("version", F.lit(version)))
+        with own_session(outcome.sparkSession, small_task_settings(outcome)):
+            self._cells.commit(version, lambda: outcome.withColumn("version", F.lit(version)))
 
     def cells(self, version: int | None = None) -> DataFrame:
         """The cells ``(tag, i, j, v, last_update_id)`` at ``version``, by default now."""

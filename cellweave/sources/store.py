@@ -14,13 +14,16 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellweave.plans.sizing import fits_broadcast, looks_small
+from cellweave.plans.sizing import fits_broadcast, looks_small, task_count
+from cellweave.session import for_execution
 from cellweave.sources.files import matching, touch
 
 FINISHED_MARKER = "_FINISHED"
 VERSIONS_PER_FOLD = 8
 # A scan is given at most this many keys one by one; beyond that, their range.
 LISTED_KEYS = 1024
+# A fold keeps several numbers per key, so it gets this many times the tasks of a plain sum.
+FOLD_GROWTH = 2
 
 
 class Steps:
@@ -50,7 +53,7 @@ class Steps:
         if attempt := self._finished_attempt(name):
             return attempt
         attempt = f"{self._folder}/{name}/{uuid.uuid4().hex}"
-        build().write.partitionBy(*partition_by).parquet(attempt)
+        for_execution(build()).write.partitionBy(*partition_by).parquet(attempt)
         touch(self._spark, f"{attempt}/{FINISHED_MARKER}")
         return attempt
 
@@ -132,8 +135,14 @@ class VersionedTable:
     def _folded(self, folders: Sequence[str]) -> DataFrame:
         base, later = self._scan(folders[:1]), self._scan(folders[1:])
         changed = later.select(*self._fold.keys)
-        if looks_small(base) or not fits_broadcast(changed):
+        if looks_small(base):
             return self._fold(self._scan(folders))
+        if not fits_broadcast(changed):
+            # A piece holds each key once: no key is hot, and folding before the shuffle would only
+            # keep all that a task reads in memory.
+            rows = self._scan(folders)
+            tasks = task_count(rows, growth=FOLD_GROWTH)
+            return self._fold(rows.repartition(tasks, *self._fold.keys))
         # Few keys have changed, so the other rows of a large first piece need no shuffle.
         untouched, touched = (
             base.join(F.broadcast(changed), changed.columns, how) for how in ("anti", "semi")

@@ -246,3 +246,11 @@ def test_a_single_file_is_written_without_shuffling_its_lines(spark, tmp_path):
     assert {len(stages) for stages in jobs} == {1}
     assert [file.name for file in tmp_path.glob("[!.]*")] == ["part-00000"]
     assert cells_of(read_text(spark, str(tmp_path))) == WIDE
+
+
+def test_large_pieces_are_folded_only_after_the_shuffle(spark, tmp_path):
+    stored = VersionedTable(spark, str(tmp_path), ENTRY_SCHEMA, summing(["i", "j"], ["v"]))
+    for version in range(2):
+        stored.commit(version, lambda: frame(spark, SQUARE))
+    assert "Aggregate" not in final_plan(stored.read()).split("Exchange")[1]
+    assert cells_of(stored.read()) == {position: 2 * v for position, v in SQUARE.items()}
