@@ -84,6 +84,26 @@ def watch(monkeypatch):
     return start
 
 
+def test_trial_block_counts_do_not_grow_with_the_operands(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "STORED_BYTES_PER_TASK", 1)
+    monkeypatch.setattr(timing, "_trial", lambda left, right, *choice: (*choice, *[None] * 8))
+    with settings(spark, {"spark.sql.shuffle.partitions": 200}):
+        trials = timing.time_strategies(frame(spark, SQUARE), frame(spark, SQUARE))
+    assert {trial.blocks for trial in trials.collect()} == {None, 9, 16, 36}
+
+
+def test_trials_leave_no_copies_on_disk(spark):
+    disks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirs()
+
+    def shuffle_files():
+        return {file for disk in disks for file in Path(disk.getPath()).rglob("shuffle_*.data")}
+
+    before = shuffle_files()
+    trials = timing.time_strategies(frame(spark, SQUARE), frame(spark, WIDE), [16])
+    remaining = sum(file.stat().st_size for file in shuffle_files() - before)
+    assert remaining < min(trial.shuffled_bytes for trial in trials.collect())
+
+
 def test_the_bulk_of_a_large_component_is_merged_before_the_phases(spark, watch):
     rings = {(n, n + 1): 1 for n in range(1000, 1006)} | {(1003, 1001): 1, (1006, 1005): 1}
     graph = scattered(3, 300, 300, 6) | rings | {(0, 1000): 1, (2000, 0): 1}
