@@ -3,7 +3,7 @@
 import itertools
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellweave.functions.draws import draw_uniform
@@ -11,21 +11,33 @@ from cellweave.functions.indices import require_positive
 from cellweave.functions.vectors import constants
 from cellweave.operators.cells import positive_cells, transpose
 from cellweave.operators.tall import map_rows, triangular_factor
-from cellweave.plans.lineage import Iterates, materialize
+from cellweave.plans.lineage import Iterates, materialize, materialize_measured
 from cellweave.plans.pinned import pinned
+from cellweave.plans.pinned_gram import PinnedGram, pinned_gram, rows_fit_bands
+from cellweave.plans.sizing import fits_broadcast
 
 # Directions carried beyond the wanted ones. They cost little and speed up convergence.
 SPARE_DIRECTIONS = 11
 # A singular value this far below the largest is noise from floating-point sums.
 NUMERICAL_ZERO = 1e-12
+# Two products in one pass square the singular values. Within this ratio, eight digits survive that.
+WEAKEST_WHEN_SQUARED = 1e-4
 COORDINATE_SWEEPS = 30
 
+# Singular values, and the right singular vectors as a dense matrix ``(i, vals)``.
+Spectrum = tuple[np.ndarray, DataFrame]
+
+
+def _random_row(index: Column, width: int, seed: int, centre: float) -> Column:
+    """An array of uniform values around ``centre``."""
+    return F.transform(
+        constants(range(width)), lambda n: draw_uniform(seed, "start", index, n) + (centre - 0.5)
+    )
+
 
 def _random_columns(cells: DataFrame, width: int, seed: int, centre: float) -> DataFrame:
     """A dense row of uniform values around ``centre`` for every column of ``cells``."""
-    draws = F.transform(
-        constants(range(width)), lambda n: draw_uniform(seed, "start", "i", n) + (centre - 0.5)
-    )
+    draws = _random_row(F.col("i"), width, seed, centre)
     return cells.selectExpr("j as i").distinct().withColumn("vals", draws)
 
 
@@ -38,10 +50,32 @@ def top_singular_vectors(
     after each product. Even without a gap in the spectrum the error falls as one over the number
     of products, so the last gain times that number estimates it, and must drop below
     ``tolerance``. A matrix of lower rank gives fewer components.
+
+    A large matrix takes the same steps two products at a time, which moves far less, unless a row
+    is too long for one task or its singular values lie too far apart.
     """
     require_positive(count=count)
-    values = materialize(cells)
+    values, size = materialize_measured(cells, columns=F.approx_count_distinct("j"))
     width = count + SPARE_DIRECTIONS
+    found = None
+    if size["rows"] and not fits_broadcast(values) and rows_fit_bands(values, size["rows"]):
+        with pinned_gram(values, size["rows"], size["columns"], width) as gram:
+            found = _iterate_in_pairs(gram, count, width, tolerance, seed)
+    sigmas, vectors = found or _iterate_singly(values, count, width, tolerance, seed)
+
+    sigma = constants(sigmas)[F.col("pos")]
+    return vectors.select("i", F.posexplode("vals")).select(
+        F.expr("pos + 1 as component"),
+        F.col("i").alias("j"),
+        sigma.alias("sigma"),
+        F.col("col").alias("loading"),
+    )
+
+
+def _iterate_singly(
+    values: DataFrame, count: int, width: int, tolerance: float, seed: int
+) -> Spectrum:
+    """Subspace iteration that stores every product, and suits any matrix."""
     basis = _random_columns(values, width, seed, centre=0)
     images = Iterates(keep=2)
     earlier = np.zeros(width)
@@ -51,20 +85,39 @@ def top_singular_vectors(
             _, sigmas, directions = np.linalg.svd(triangular_factor(image, width))
             width = int(np.sum(sigmas > NUMERICAL_ZERO * sigmas[0]))
             count = min(count, width)
-            gain = np.abs(1 - earlier[:count] / sigmas[:count]).max(initial=0)
-            if count == 0 or (matrix is forward and products > 1 and gain * products < tolerance):
-                break
+            error = _remaining_error(earlier[:count], sigmas[:count], products)
+            if count == 0 or (matrix is forward and error < tolerance):
+                return sigmas, _times_small(basis, directions[:count].T)
             basis = _times_small(image, directions[:width].T / sigmas[:width])
             earlier = sigmas
 
-    loadings = _times_small(basis, directions[:count].T).select("i", F.posexplode("vals"))
-    sigma = constants(sigmas)[F.col("pos")]
-    return loadings.select(
-        F.expr("pos + 1 as component"),
-        F.col("i").alias("j"),
-        sigma.alias("sigma"),
-        F.col("col").alias("loading"),
-    )
+
+def _iterate_in_pairs(
+    gram: PinnedGram, count: int, width: int, tolerance: float, seed: int
+) -> Spectrum | None:
+    """The same iteration with both products in one pass, or None if that would lose a direction.
+
+    The small matrix that makes the first product orthonormal is applied after the second.
+    """
+    basis = gram.vectors(lambda index: _random_row(index, width, seed, centre=0))
+    earlier = np.zeros(width)
+    for products in itertools.count(1, 2):
+        image = gram.times(basis)
+        dots, triangle = gram.measure(basis, image)
+        _, squares, directions = np.linalg.svd(dots, hermitian=True)
+        sigmas = np.sqrt(squares)
+        if sigmas[-1] <= WEAKEST_WHEN_SQUARED * sigmas[0]:
+            return None
+        if _remaining_error(earlier[:count], sigmas[:count], products) < tolerance:
+            return sigmas, materialize(gram.rows(basis.times(directions[:count].T)))
+        halfway = directions.T / sigmas
+        _, earlier, directions = np.linalg.svd(triangle @ halfway)
+        basis = image.times(halfway @ directions.T / earlier)
+
+
+def _remaining_error(earlier: np.ndarray, sigmas: np.ndarray, products: int) -> float:
+    gain = np.abs(1 - earlier / sigmas).max(initial=0)
+    return gain * products if products > 1 else np.inf
 
 
 def _times_small(dense: DataFrame, small: np.ndarray) -> DataFrame:

@@ -2,7 +2,8 @@
 
 import random
 import re
-from collections.abc import Iterable, Iterator, Mapping
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
 from unittest.mock import patch
@@ -100,3 +101,18 @@ def largest_share(rows: DataFrame) -> float:
 
 def shuffles_after_last_join(plan: str) -> int:
     return len(re.findall(r"\bExchange ", plan.split("Join")[0]))
+
+
+def shuffled_bytes(spark: SparkSession, run: Callable[[], object]) -> tuple[object, int]:
+    """The result of ``run``, and the bytes that all its jobs wrote to shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        result = run()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, status = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    return result, sum(status.lastStageAttempt(stage).shuffleWriteBytes() for stage in stages)
