@@ -25,7 +25,7 @@ def nearest_columns(cells: DataFrame, count: int = 5) -> DataFrame:
     """Each column's most similar others as ``(j, place, neighbor, cosine)``, exactly.
 
     Only positive cosines qualify. A large sparse matrix sums and ranks each column's pairs in one
-    task, so they are never shuffled; otherwise a pair is summed once and offered to both columns.
+    task, so only the best ones move; otherwise a pair is summed once and offered to both columns.
     The lengths travel with the cells, so the much larger table of pairs is never joined. Dot
     products are summed as exact integers, so their sign is right however much cancels.
     """

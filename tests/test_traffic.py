@@ -28,7 +28,15 @@ from cellweave.session import settings
 from cellweave.sources.store import VersionedTable, summing
 from cellweave.sources.tables import ENTRY_SCHEMA
 from tests import brute_force
-from tests.support import LONG_MAX, cells_of, final_plan, frame, keyed, largest_share
+from tests.support import (
+    LONG_MAX,
+    cells_of,
+    final_plan,
+    frame,
+    keyed,
+    largest_share,
+    shuffled_bytes,
+)
 
 pytestmark = pytest.mark.usefixtures("no_broadcast")
 
@@ -274,3 +282,11 @@ def test_large_pieces_are_folded_only_after_the_shuffle(spark, tmp_path):
         stored.commit(version, lambda: frame(spark, SQUARE))
     assert "Aggregate" not in final_plan(stored.read()).split("Exchange")[1]
     assert cells_of(stored.read()) == {position: 2 * v for position, v in SQUARE.items()}
+
+
+def test_a_projection_sends_its_cells_and_rows_in_bundles(spark):
+    basis = scattered(10, 1000, 800, 5)
+    projected = project(frame(spark, SQUARE), frame(spark, basis))
+    assert shuffled_rows(projected) < len(basis) / 20
+    transposed = {(j, i): v for (i, j), v in basis.items()}
+    assert cells_of(projected) == brute_force.product(transposed, SQUARE, basis)
