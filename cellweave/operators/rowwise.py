@@ -85,7 +85,8 @@ def terms_by_row(left: DataFrame, right: DataFrame, by: Sequence[str] = ()) -> R
 
     keys = [*on, *inner.columns]
     listed = bundled(inner.replicate(right), tasks, keys).groupBy(*keys, TASK)
-    packed = listed.agg(F.collect_list(F.struct(*types)).alias("cells")).select(
+    # In sorted order, rows that have the same columns compress to little more than their values.
+    packed = listed.agg(F.sort_array(F.collect_list(F.struct(*types))).alias("cells")).select(
         *keys,
         TASK,
         *(_packed(name, kind, seen.get(f"largest_{name}")) for name, kind in types.items()),

@@ -290,3 +290,12 @@ def test_a_projection_sends_its_cells_and_rows_in_bundles(spark):
     assert shuffled_rows(projected) < len(basis) / 20
     transposed = {(j, i): v for (i, j), v in basis.items()}
     assert cells_of(projected) == brute_force.product(transposed, SQUARE, basis)
+
+
+def test_a_chain_with_full_narrow_rows_shuffles_few_bytes_per_term(spark, tmp_path):
+    narrow = scattered(11, 1000, 16, 16)
+    chain = [frame(spark, factor) for factor in (SQUARE, SQUARE, narrow)]
+    product, moved = shuffled_bytes(spark, lambda: resumable.multiply_chain(chain, str(tmp_path)))
+    terms = 2 * 16 * len(SQUARE)
+    assert moved / terms < 6.5
+    assert cells_of(product) == brute_force.product(SQUARE, SQUARE, narrow)
