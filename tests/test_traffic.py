@@ -299,3 +299,12 @@ def test_a_chain_with_full_narrow_rows_shuffles_few_bytes_per_term(spark, tmp_pa
     terms = 2 * 16 * len(SQUARE)
     assert moved / terms < 6.5
     assert cells_of(product) == brute_force.product(SQUARE, SQUARE, narrow)
+
+
+def test_quantiles_of_a_product_with_short_rows_shuffle_few_bytes_per_term(spark):
+    left, right = scattered(12, 3000, 2000, 8), scattered(13, 2000, 50_000, 5)
+    quantiles = value_quantiles(multiply(frame(spark, left), frame(spark, right)), [50])
+    median, moved = shuffled_bytes(spark, lambda: keyed(quantiles)[50])
+    assert moved / (5 * len(left)) < 8
+    values = list(brute_force.product(left, right).values())
+    assert np.percentile(values, 49.5) <= median <= np.percentile(values, 50.5)
