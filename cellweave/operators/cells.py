@@ -7,6 +7,7 @@ return cells, so they compose.
 """
 
 from typing import NamedTuple
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,8 @@ from pyspark.sql.types import IntegralType
 from cellweave.plans.stacking import stack
 from cellweave.session import enforce_overflow_checks
 
+_SUMMED_FROM: WeakKeyDictionary[DataFrame, DataFrame] = WeakKeyDictionary()
+
 
 class Shape(NamedTuple):
     """The number of rows and columns of a matrix."""
@@ -37,7 +40,23 @@ def to_cells(
     declared ``shape``, an entry beyond it always fails the job. Repeats are added before the
     shuffle, so a position that is stored millions of times costs one row per task.
     """
-    return sum_cells(valid_entries(entries, strict, shape))
+    valid = valid_entries(entries, strict, shape)
+    cells = sum_cells(valid)
+    _SUMMED_FROM[cells] = valid
+    return cells
+
+
+def entries_behind(cells: DataFrame) -> DataFrame | None:
+    """The valid entries of an uncached table that comes straight from ``to_cells``, or else None.
+
+    An operator that shuffles the matrix anyway can add them up on arrival, which saves a shuffle.
+    """
+    return None if cells.is_cached else _SUMMED_FROM.get(cells)
+
+
+def bare_cells(cells: DataFrame) -> DataFrame:
+    """Only ``(i, j, v)``. A table of just these is returned as it is, for ``entries_behind``."""
+    return cells if cells.columns == ["i", "j", "v"] else cells.select("i", "j", "v")
 
 
 def valid_entries(

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from cellweave.functions.indices import grid_side, hashed_part, require_positive
 from cellweave.operators.blocks import block_terms, grid_layout, plan_blocks, row_layout
-from cellweave.operators.cells import sum_cells, valid_entries
+from cellweave.operators.cells import bare_cells, sum_cells, valid_entries
 from cellweave.operators.rowwise import RowParts, terms_by_row
 from cellweave.operators.terms import as_left, as_right, broadcast_terms, sum_of_terms
 from cellweave.plans.sizing import fits_broadcast
@@ -87,7 +87,7 @@ def plan_product(
     """
     check_strategy(strategy, blocks)
     enforce_overflow_checks(left.sparkSession)
-    left, right = left.select("i", "j", "v"), right.select("i", "j", "v")
+    left, right = bare_cells(left), bare_cells(right)
     if strategy == "auto":
         return PlannedProduct(multiply_by_row(left, right).together(), strategy)
     if broadcast and fits_broadcast(right):
@@ -118,7 +118,7 @@ def plan_product(
 
 def multiply_by_row(left: DataFrame, right: DataFrame) -> RowParts:
     """The product under ``auto``, with the rows that lie in one task each apart from the rest."""
-    terms = terms_by_row(left.select("i", "j", "v"), right.select("i", "j", "v"))
+    terms = terms_by_row(bare_cells(left), bare_cells(right))
     return terms.per_cell(sum_of_terms())
 
 

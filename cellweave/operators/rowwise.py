@@ -3,6 +3,7 @@
 Each left cell fetches its right row as one packed record and takes it to the task of its result
 row. The terms are formed and added up there, so they are never shuffled one by one, and whatever
 is done to whole result rows next needs no shuffle either. Cells and packed rows travel in bundles.
+An operand straight from ``to_cells`` travels as its entries, which become cells where they arrive.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,6 +12,7 @@ from typing import NamedTuple, Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cellweave.operators.cells import entries_behind
 from cellweave.operators.terms import as_left, as_right, terms_if_small
 from cellweave.plans.bundles import INTEGER_BITS, TASK, bundled
 from cellweave.plans.lineage import Measured, Scratch
@@ -21,6 +23,7 @@ from cellweave.plans.skew import (
     balanced_join,
     counted_rows,
     salt_by_load,
+    seldom_repeated,
 )
 from cellweave.plans.stacking import union_all
 from cellweave.session import enforce_overflow_checks
@@ -67,10 +70,12 @@ def terms_by_row(left: DataFrame, right: DataFrame, by: Sequence[str] = ()) -> R
     product with long right rows or few cells. A sample decides where terms go, never which exist.
     """
     enforce_overflow_checks(left.sparkSession)
-    left, right, on = as_left(left), as_right(right), [*by, "k"]
-    if (terms := terms_if_small(left, right, by)) is not None:
+    operands, on = (as_left(left), as_right(right)), [*by, "k"]
+    if (terms := terms_if_small(*operands, by)) is not None:
         return RowParts(None, terms.drop("k"))
 
+    (left, sum_left), (right, sum_right) = _to_send(left), _to_send(right)
+    left, right = as_left(left), as_right(right)
     types = {name: kind for name, kind in right.dtypes if name not in on}
     with Scratch(left.sparkSession) as scratch:
         met, seen = _weigh(left, right, on, scratch)
@@ -79,21 +84,26 @@ def terms_by_row(left: DataFrame, right: DataFrame, by: Sequence[str] = ()) -> R
         few_cells = (seen["last_row"] + 1) * (seen["largest_j"] + 1) * tasks < count
         dense = seen["terms"] > MAX_TERMS_PER_CELL * seen["cells"]
         if few_cells or dense or seen["longest"] > LONGEST_PACKED_ROW:
-            return RowParts(None, balanced_join(left, right, on).drop("k"))
+            return RowParts(None, balanced_join(*operands, on).drop("k"))
         sample, load = met.where("i is not null"), F.expr("1 + nvl(row_length, 0)")
         inner, rows = (salt_by_load(sample, key, load, tasks) for key in (on, ["i"]))
 
     keys = [*on, *inner.columns]
-    listed = bundled(inner.replicate(right), tasks, keys).groupBy(*keys, TASK)
+    bits = {name: seen.get(f"bits_{name}") for name in types}
+    right = bundled(inner.replicate(right), tasks, keys)
+    if sum_right:
+        right = _summed(right, "b")
+        # At most all entries of a row add into one cell.
+        bits["b"] += seen["longest"].bit_length()
+    listed = right.groupBy(*keys, TASK)
     # In sorted order, rows that have the same columns compress to little more than their values.
     packed = listed.agg(F.sort_array(F.collect_list(F.struct(*types))).alias("cells")).select(
-        *keys,
-        TASK,
-        *(_packed(name, kind, seen.get(f"largest_{name}")) for name, kind in types.items()),
+        *keys, TASK, *(_packed(name, kind, bits[name]) for name, kind in types.items())
     )
 
     def fetched(cells: DataFrame) -> DataFrame:
         placed = bundled(inner.split(cells), tasks, keys)
+        placed = _summed(placed, "a") if sum_left else placed
         return placed.join(packed.hint("merge"), [*keys, TASK]).drop("k", TASK, *inner.columns)
 
     whole = bundled(fetched(left.where(~rows.is_hot)), tasks, ["i"], listed=list(types))
@@ -102,14 +112,30 @@ def terms_by_row(left: DataFrame, right: DataFrame, by: Sequence[str] = ()) -> R
     return RowParts(whole, spread).each(lambda terms: terms.withColumns(declared))
 
 
+def _to_send(cells: DataFrame) -> tuple[DataFrame, bool]:
+    """The rows to shuffle for an operand, and whether they are entries that are yet to be summed.
+
+    Frequent repeats are added up beforehand, since all those of a position would meet in one task.
+    """
+    entries = entries_behind(cells)
+    if entries is not None and seldom_repeated(entries, ["i", "j"]):
+        return entries, True
+    return cells, False
+
+
+def _summed(placed: DataFrame, value: str) -> DataFrame:
+    """Cells from entries that have arrived in their task, without another shuffle."""
+    return placed.groupBy(*placed.drop(value).columns).agg(F.sum(value).alias(value))
+
+
 def _weigh(left: DataFrame, right: DataFrame, on: list[str], scratch: Scratch) -> Measured:
     """Store a sample of left cells with the ``row_length`` that they meet.
 
-    ``cells``, ``terms`` and ``last_row`` describe that sample. The ``longest`` right row and the
-    ``largest_<column>`` magnitudes of its integer columns are exact.
+    ``cells``, ``terms`` and ``last_row`` describe that sample. The ``longest`` right row, the
+    ``largest_j`` and the ``bits_<column>`` that its integer columns need are exact.
     """
-    largest = {
-        f"largest_{name}": F.expr(f"max(greatest(`{name}`, ~`{name}`))")
+    largest = {"largest_j": F.expr("max(greatest(j, ~j))")} | {
+        f"bits_{name}": F.max(_bits(name))
         for name, kind in right.dtypes
         if kind in INTEGER_BITS and name not in on
     }
@@ -128,10 +154,16 @@ def _weigh(left: DataFrame, right: DataFrame, on: list[str], scratch: Scratch) -
     )
 
 
-def _packed(name: str, kind: str, largest: int | None) -> Column:
-    """One column of a row's ``cells`` as an array, of the narrowest integers that hold them all."""
-    if largest is not None:
-        kind = next(kind for kind, bits in INTEGER_BITS.items() if largest.bit_length() < bits)
+def _bits(name: str) -> Column:
+    """The width of the narrowest type for an integer. Unlike its magnitude, it compresses away."""
+    size = F.expr(f"greatest(`{name}`, ~`{name}`)")
+    return F.coalesce(*(F.when(size <= 2 ** (n - 1) - 1, n) for n in INTEGER_BITS.values()))
+
+
+def _packed(name: str, kind: str, bits: int | None) -> Column:
+    """One column of a row's ``cells`` as an array, of the narrowest integers with such ``bits``."""
+    if bits is not None:
+        kind = next((narrow for narrow, width in INTEGER_BITS.items() if bits <= width), kind)
     return F.col("cells")[name].cast(f"array<{kind}>").alias(name)
 
 

@@ -36,6 +36,7 @@ def bundled(
 
     Name ``TASK`` among the keys of the next join, grouping or window, and it needs no shuffle.
     The columns ``listed`` are non-empty arrays of equal length; they arrive as a row per element.
+    Successive rows of a bundle that have the same arrays share one copy of them.
     """
     elements = {name: rows.schema[name].dataType.elementType.simpleString() for name in listed}
     types = dict(rows.dtypes) | elements
@@ -43,7 +44,7 @@ def bundled(
     layers = {name: _layers(name, kind) for name, kind in sent.items()}
     arrays = (f"`{name}` array<{kind}>" for own in layers.values() for name, kind in own.items())
     bundles = rows.withColumn(TASK, task_of(rows, tasks, keys)).mapInArrow(
-        _bundler(layers, list(listed)), f"{TASK} int, _rows int, {', '.join(arrays)}"
+        _bundler(layers, keys, list(listed)), f"{TASK} int, _rows int, {', '.join(arrays)}"
     )
     arrived = (
         bundles.repartitionById(tasks, TASK)
@@ -70,9 +71,13 @@ def _value(layers: Mapping[str, str], place: str) -> Column:
     return F.expr(" ^ ".join([first, *shifted]))
 
 
-def _bundler(layers: Mapping[str, Mapping[str, str]], listed: list[str]) -> Callable:
+def _bundler(
+    layers: Mapping[str, Mapping[str, str]], keys: Sequence[str], listed: list[str]
+) -> Callable:
     """The task function that turns batches of rows into bundles."""
     limit, size = BYTES_HELD, ROWS_PER_BUNDLE
+    # Sorted columns compress better. The sort is stable, so equal arrays stay together.
+    order = [(name, "ascending") for name in (TASK, *(["_length"] if listed else keys))]
 
     def split(values: pa.Array, count: int) -> Iterator[pa.Array]:
         for _ in range(count - 1):
@@ -82,18 +87,33 @@ def _bundler(layers: Mapping[str, Mapping[str, str]], listed: list[str]) -> Call
             values = pc.shift_right(pc.bit_wise_xor(values, low), pa.scalar(8, values.type))
         yield values
 
+    def as_before(lists: pa.ListArray) -> np.ndarray:
+        starts, values = lists.offsets.to_numpy(), lists.values
+        if pa.types.is_nested(values.type):
+            return np.zeros(len(lists), bool)
+        if pa.types.is_floating(values.type):
+            # As numbers, the two zeros would be equal.
+            values = values.view(pa.binary(values.type.byte_width))
+        lengths = np.diff(starts)
+        earlier = values.take(np.maximum(np.arange(len(values)) - np.repeat(lengths, lengths), 0))
+        equal = pc.equal(values, earlier).fill_null(False).to_numpy(zero_copy_only=False)
+        return np.logical_and.reduceat(equal, starts[:-1]) & (np.diff(lengths, prepend=0) == 0)
+
     def bundle(rows: pa.RecordBatch) -> pa.RecordBatch:
-        rows = rows.take(pc.sort_indices(rows[TASK]))
+        if listed:
+            rows = rows.append_column("_length", rows[listed[0]].value_lengths())
+        rows = rows.sort_by(order)
         targets = rows[TASK].to_numpy()
         in_bundle = (np.arange(len(rows)) - np.searchsorted(targets, targets)) % size
         bounds = np.append(np.flatnonzero(in_bundle == 0), len(rows)).astype(np.int32)
         columns = {name: (rows[name], bounds) for name in rows.schema.names}
         if listed:
-            starts = rows[listed[0]].offsets.to_numpy()
-            own_starts = starts[:-1] - np.repeat(starts[bounds[:-1]], np.diff(bounds))
-            columns |= {name: (rows[name].values, starts[bounds]) for name in listed}
+            new = (in_bundle == 0) | ~np.all([as_before(rows[name]) for name in listed], axis=0)
+            lengths = rows["_length"].to_numpy()
+            ends = np.append(0, np.cumsum(lengths * new)).astype(np.int32)
+            own_starts = ends[1:] - lengths - np.repeat(ends[bounds[:-1]], np.diff(bounds))
+            columns |= {name: (rows[name].filter(new).values, ends[bounds]) for name in listed}
             columns["_start"] = pa.array(own_starts), bounds
-            columns["_length"] = pa.array(np.diff(starts)), bounds
         fields = {TASK: targets[bounds[:-1]], "_rows": np.diff(bounds)}
         for column, names in layers.items():
             values, cuts = columns[column]

@@ -23,6 +23,9 @@ PIECES_PER_SHARE = 8
 COUNT_ONE_IN = 64
 # The stage of a many-to-many join is sized for this many matches per row.
 JOIN_GROWTH = 8
+# In a sample, these counts stand for about two rows per key, and a thousand for the largest key.
+SELDOM_MEAN_COUNT = 1.01
+SELDOM_MAX_COUNT = 16
 
 
 @dataclass(frozen=True)
@@ -111,8 +114,17 @@ def salt_by_load(rows: DataFrame, on: Sequence[str], load: Column, tasks: int) -
 
 def has_hot_key(rows: DataFrame, on: Sequence[str]) -> bool:
     """Whether a key would overload a task, judged from a sample that sees equal rows apart."""
-    counts = rows.sample(1 / COUNT_ONE_IN, seed=0).groupBy(*on).agg(F.count("*").alias("load"))
-    return bool(_hot_keys(counts, task_count(rows)))
+    return bool(_hot_keys(_sampled_counts(rows, on), task_count(rows)))
+
+
+def seldom_repeated(rows: DataFrame, on: Sequence[str]) -> bool:
+    """Whether a sample shows so few rows per key that merging before a shuffle gains little."""
+    seldom = (F.avg("load") <= SELDOM_MEAN_COUNT) & (F.max("load") <= SELDOM_MAX_COUNT)
+    return _sampled_counts(rows, on).agg(F.coalesce(seldom, F.lit(True))).first()[0]
+
+
+def _sampled_counts(rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    return rows.sample(1 / COUNT_ONE_IN, seed=0).groupBy(*on).agg(F.count("*").alias("load"))
 
 
 def lookup(

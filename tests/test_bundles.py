@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cellweave.plans import bundles
 from cellweave.plans.bundles import TASK, bundled
 from cellweave.session import settings
-from tests.support import LONG_MAX, final_plan, keyed, table
+from tests.support import LONG_MAX, final_plan, keyed, shuffled_bytes, table
 
 EDGES = [sign * 2**bits + step for bits in range(63) for sign in (1, -1) for step in (-1, 0)]
 NUMBERS = [*EDGES, LONG_MAX, -LONG_MAX - 1, None]
@@ -46,3 +46,23 @@ def test_equal_keys_of_any_width_meet_without_another_shuffle(spark, no_broadcas
     narrow = bundled(spark.range(-20, 20).selectExpr("int(id) as id"), 5, ["id"])
     assert keyed(wide) == keyed(narrow) == keyed(wide.select("id", F.spark_partition_id()))
     assert final_plan(wide.groupBy("id", TASK).count()).count("Exchange") == 1
+
+
+def test_only_arrays_that_are_the_same_in_every_column_are_shared(spark):
+    lists = [([1], [0.0]), ([1], [-0.0]), ([None], [0.0]), ([1, 1], [0.0, 0.0])]
+    lists += [([1, 2], [0.0, 0.0]), ([1, 2], [0.0, None]), ([2], [float("nan")])]
+    rows = [(n, *lists[n // 2 % len(lists)]) for n in range(100)]
+    sent = table(spark, rows, "n int, x array<bigint>, f array<double>").coalesce(1)
+    arrived = bundled(sent, 1, ["n"], listed=["x", "f"]).drop(TASK)
+    expected = [(n, *pair) for n, xs, fs in rows for pair in zip(xs, fs)]
+    assert Counter(repr(tuple(row)) for row in arrived.collect()) == Counter(map(repr, expected))
+
+
+def test_rows_of_a_bundle_send_their_common_array_once(spark):
+    common = "transform(sequence(1, 40000), n -> hash(n)) as x"
+
+    def moved(rows):
+        sent = spark.range(rows, numPartitions=1).selectExpr("0 as key", common)
+        return shuffled_bytes(spark, bundled(sent, 2, ["key"], ["x"]).agg(F.sum("x")).collect)[1]
+
+    assert moved(3) < 1.1 * moved(1)

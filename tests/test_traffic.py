@@ -7,7 +7,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from cellweave import multiply, read_text, write_text_file
+from cellweave import multiply, read_text, to_cells, write_text_file
 from cellweave.analysis import timing
 from cellweave.analysis.estimates import value_quantiles
 from cellweave.analysis.profile import profile
@@ -24,6 +24,7 @@ from cellweave.operators.dense import times_dense
 from cellweave.operators.similarity import nearest_columns
 from cellweave.plans import sizing
 from cellweave.plans.lineage import Iterates, Scratch, materialize
+from cellweave.queries.analysis import product_value_quantiles
 from cellweave.session import settings
 from cellweave.sources.store import VersionedTable, summing
 from cellweave.sources.tables import ENTRY_SCHEMA
@@ -36,6 +37,7 @@ from tests.support import (
     keyed,
     largest_share,
     shuffled_bytes,
+    table,
 )
 
 pytestmark = pytest.mark.usefixtures("no_broadcast")
@@ -308,3 +310,45 @@ def test_quantiles_of_a_product_with_short_rows_shuffle_few_bytes_per_term(spark
     assert moved / (5 * len(left)) < 8
     values = list(brute_force.product(left, right).values())
     assert np.percentile(values, 49.5) <= median <= np.percentile(values, 50.5)
+
+
+def entries_of(spark, *matrices):
+    return table(spark, [(i, j, v) for matrix in matrices for (i, j), v in matrix.items()])
+
+
+def test_quantiles_of_stored_entries_need_no_shuffle_to_add_up_repeats(spark, tmp_path):
+    entries_of(spark, SQUARE).write.parquet(f"{tmp_path}/left_entries.parquet")
+    entries_of(spark, WIDE).write.parquet(f"{tmp_path}/right_entries.parquet")
+    quantiles = product_value_quantiles(spark, str(tmp_path))
+    assert shuffled_rows(quantiles) < len(SQUARE) / 20
+    values, found = list(brute_force.product(SQUARE, WIDE).values()), keyed(quantiles)
+    for pct in (1, 10, 25, 50, 75, 90, 99):
+        assert np.percentile(values, pct - 0.5) <= found[pct] <= np.percentile(values, pct + 0.5)
+
+
+def test_entries_become_cells_before_they_are_narrowed_or_multiplied(spark):
+    left = scattered(14, 1000, 2000, 2) | {(0, k): 1 for k in range(2000)} | {(1, 2): LONG_MAX}
+    right = scattered(15, 2000, 10**6, 3) | {(1, 5): 127, (2, 6): -128, (3, 7): 9}
+    more_left = {(0, 1): 4, (1, 2): -LONG_MAX, (None, 1): 1, (2, -1): 1}
+    more_right = {(1, 5): 127, (2, 6): -128, (3, 7): -9, (4, 8): None}
+    operands = entries_of(spark, left, more_left), entries_of(spark, right, more_right)
+    product = multiply(*map(to_cells, operands))
+    left |= {(0, 1): 5, (1, 2): 0}
+    right |= {(1, 5): 254, (2, 6): -256, (3, 7): 0}
+    assert cells_of(product) == brute_force.product(left, right)
+
+
+@pytest.mark.parametrize("order", [1, -1])
+def test_entries_whose_cell_overflows_fail_the_product(spark, order):
+    one = {(0, 0): 1}
+    operands = entries_of(spark, {(0, 0): LONG_MAX}, one), entries_of(spark, one)
+    with pytest.raises(Exception, match="ARITHMETIC_OVERFLOW"):
+        multiply(*map(to_cells, operands[::order])).collect()
+
+
+def test_a_position_that_is_stored_very_often_is_added_up_before_it_travels(spark):
+    repeats = spark.range(200_000).selectExpr("0 as i", "0 as j", "hash(id) as v")
+    operands = to_cells(repeats), to_cells(frame(spark, {(0, 1): 2}))
+    product, moved = shuffled_bytes(spark, lambda: cells_of(multiply(*operands)))
+    assert product == {(0, 1): 2 * repeats.groupBy().sum("v").first()[0]}
+    assert moved < 20_000
